@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoal.operators.graph.links import FriendGraph, changed_links
 from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lists, recommend
 from shoal.sources.adjacency import parse_adjacency_lines
-from shoal.sources.lines import accepted, rejected
 from shoal.sources.tables import DELIVERED_LINES, LINE_RECENCY
 from shoal.storage.scratch import materialize
 from shoal.storage.upsert import NewestWinsTable
@@ -34,9 +33,7 @@ class FriendStore:
 
     def deliver(self, lines: DataFrame, version: int | None = None) -> None:
         """Let each user's newest delivered list replace the old one, and quarantine malformed lines."""
-        parsed = parse_adjacency_lines(lines)
-        self.quarantine.upsert(rejected(parsed).select(self.quarantine.columns).distinct(), version)
-        self.lists.merge(accepted(parsed), version)
+        self.lists.merge_or_quarantine(parse_adjacency_lines(lines), self.quarantine, version)
 
     def whole_lists(self) -> DataFrame:
         """One row per user: the sorted ``friends`` of all the user's rows, and the ``line_id`` they came in."""
@@ -57,7 +54,7 @@ class FriendStore:
         Returns the ``old_list`` and ``new_list`` of every user whose recommendations changed.
         """
         reflected, current = self.recommendations.version, self.lists.read()
-        senders = self.lists.changed_keys(after=reflected)
+        senders = self.lists.changes(after=reflected)
         before, after = (lists.join(senders, "user_id", "left_semi") for lists in (self.lists.read(reflected), current))
         graph = FriendGraph.as_listed(current)
         users = materialize(affected_users(graph, materialize(changed_links(before, after), "changed")), "affected")

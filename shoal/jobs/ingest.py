@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.session import run_together
 from shoal.sources.adjacency import parse_adjacency_lines
+from shoal.sources.conditions import RECORD_COLUMNS, parse_condition_lines, without_headers
 from shoal.sources.lines import OK, accepted, rejected
 from shoal.storage.files import check_paths
 from shoal.storage.scratch import save_counted
@@ -35,9 +37,18 @@ def ingest_adjacency(lines: DataFrame, table_path: str, quarantine_path: str) ->
     return _write(lists, table_path, rejected(parsed).select(*lines.columns, "status"), quarantine_path)
 
 
+def ingest_conditions(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
+    """Write each delivered condition record once, and each bad line with its status. Headers are dropped."""
+    parsed = parse_condition_lines(without_headers(lines).distinct())
+    records = accepted(parsed).select("line_id", "sent_at", *RECORD_COLUMNS)
+    return _write(records, table_path, rejected(parsed).select(*lines.columns, "status"), quarantine_path)
+
+
 def _write(usable: DataFrame, table_path: str, unusable: DataFrame, quarantine_path: str) -> Ingested:
-    check_paths(usable.sparkSession, outputs=[table_path, quarantine_path])
-    table, n_accepted = save_counted(usable, table_path)
-    quarantine, n_quarantined = save_counted(unusable, quarantine_path)
+    spark = usable.sparkSession
+    check_paths(spark, outputs=[table_path, quarantine_path])
+    (table, n_accepted), (quarantine, n_quarantined) = run_together(
+        spark, lambda: save_counted(usable, table_path), lambda: save_counted(unusable, quarantine_path)
+    )
     log.info("Wrote %d rows to %s and set %d aside in %s", n_accepted, table_path, n_quarantined, quarantine_path)
     return Ingested(table, quarantine, n_accepted, n_quarantined)

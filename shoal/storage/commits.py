@@ -44,3 +44,13 @@ class CommitLog:
         name = f"{number:010d}-{kind}-{uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         create_marker(self.spark, f"{self.path}/_commits/{name}")
+
+
+def pin_settings(spark: SparkSession, path: str, **settings: float) -> None:
+    """Record the settings that the state under ``path`` depends on, and refuse to continue it with others."""
+    wanted = ",".join(f"{name}={value}" for name, value in sorted(settings.items()))
+    recorded = list_names(spark, f"{path}/_settings")
+    if not recorded:
+        create_marker(spark, f"{path}/_settings/{wanted}")
+    elif recorded != [wanted]:
+        raise ValueError(f"The state in {path} was made with {recorded[0]}, not {wanted}")

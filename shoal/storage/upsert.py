@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from shoal.operators.joins import null_safe_join
 from shoal.operators.ranking import newest
+from shoal.session import run_together
+from shoal.sources.lines import accepted, rejected
 from shoal.storage.versioned import VersionedTable
 
 
@@ -41,3 +43,11 @@ class NewestWinsTable(VersionedTable):
         newer = winners.where(F.col("held_stamp").isNull() | (stamp > F.col("held_stamp")))
         origin = F.when(F.col("held_origin") != "inserted", "updated").otherwise("inserted")
         self.upsert(newer.withColumn("origin", origin), version)
+
+    def merge_or_quarantine(self, parsed: DataFrame, quarantine: VersionedTable, version: int | None = None) -> None:
+        """Merge the accepted rows of a parsed delivery, and put each rejected one in ``quarantine`` once."""
+        run_together(
+            self.spark,
+            lambda: self.merge(accepted(parsed), version),
+            lambda: quarantine.upsert(rejected(parsed).select(quarantine.columns).distinct(), version),
+        )

@@ -48,10 +48,10 @@ class VersionedTable:
             changes = newest(changes, self.keys, ["_version"])
         return untouched.unionByName(changes.where(~F.col("_removed")).select(self.columns))
 
-    def changed_keys(self, after: int) -> DataFrame:
-        """The keys upserted or removed in versions later than ``after``."""
+    def changes(self, after: int) -> DataFrame:
+        """All rows that were appended, upserted or removed in versions later than ``after``."""
         later = [commit for commit in self._log.finished() if commit.kind == CHANGES and commit.number > after]
-        return self._scan(later, self.schema).select(self.keys).distinct()
+        return self._scan(later, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
