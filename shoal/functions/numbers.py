@@ -21,6 +21,11 @@ def min_max_scale(value: Column, low: Column, high: Column) -> Column:
     return F.when(high > low, (value - low) / (high - low)).otherwise(1.0)
 
 
+def euclidean_distance(first: str, second: str) -> Column:
+    """The distance between the vectors in two array columns."""
+    return F.expr(f"sqrt(aggregate(zip_with({first}, {second}, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x))")
+
+
 def hashed_uniform(key: Column | str, seed: int, purpose: str) -> Column:
     """A uniform number strictly between 0 and 1 that depends on nothing but its arguments.
 

@@ -73,3 +73,8 @@ def joined(values: Column | str, separator: str = ",") -> Column:
     """The elements of an array as one text."""
     column = F.col(values) if isinstance(values, str) else values
     return F.array_join(column.cast("array<string>"), separator)
+
+
+def quoted_name(name: str) -> str:
+    """A column name as it must be written in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"

@@ -3,15 +3,19 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.text import integer_list
 from shoal.session import run_together
 from shoal.sources.adjacency import parse_adjacency_lines
 from shoal.sources.conditions import RECORD_COLUMNS, parse_condition_lines, without_headers
+from shoal.sources.features import checked_vectors, parse_feature_values
 from shoal.sources.lines import OK, accepted, rejected
+from shoal.sources.members import read_members
+from shoal.sources.tracks import in_blocks, parse_track_records
 from shoal.storage.files import check_paths
-from shoal.storage.scratch import save_counted
+from shoal.storage.scratch import save_counted, save_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +48,46 @@ def ingest_conditions(lines: DataFrame, table_path: str, quarantine_path: str) -
     return _write(records, table_path, rejected(parsed).select(*lines.columns, "status"), quarantine_path)
 
 
+def ingest_features(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
+    """Write every mean value of the delivered feature files. An unreadable value is null there.
+
+    The quarantine lists the skipped lines and, with the name of their column, the unreadable values.
+    """
+    parsed = parse_feature_values(lines)
+    values = parsed.where("feature IS NOT NULL").select("file_id", "line_no", "feature", "track_id", "value")
+    return _write(values, table_path, rejected(parsed).drop("value"), quarantine_path)
+
+
+def ingest_tracks(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
+    """Write the records of the delivered track files, and each skipped record with its status."""
+    columns = ["set__subset", "track__title", "track__information", "track__genres"]
+    parsed = parse_track_records(in_blocks(lines), columns)
+    tracks = accepted(parsed).select(
+        "file_id",
+        "track_id",
+        F.col("set__subset").alias("subset"),
+        F.col("track__title").alias("title"),
+        F.col("track__information").alias("information"),
+        F.coalesce(integer_list(F.col("track__genres"), "int"), F.array()).alias("genre_ids"),
+    )
+    skipped = rejected(parsed).select("file_id", "line_no", "record", "status")
+    return _write(tracks, table_path, skipped, quarantine_path)
+
+
+def ingest_vectors(wide: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
+    """Write the mean vector of each track that can be clustered, and the others with their count of bad values."""
+    vectors = checked_vectors(wide)
+    unusable = vectors.where("n_bad > 0").selectExpr("track_id", "n_bad", "'bad_value' AS status")
+    return _write(vectors.where("n_bad = 0"), table_path, unusable, quarantine_path)
+
+
+def ingest_members(spark: SparkSession, members_path: str, table_path: str) -> DataFrame:
+    """Write a member file as a table of ``cluster_id``, ``track_id`` and the ``times_listed``."""
+    check_paths(spark, [members_path], [table_path])
+    listed = read_members(spark, members_path).groupBy("cluster_id", "track_id")
+    return save_table(listed.agg(F.count("*").alias("times_listed")), table_path)
+
+
 def _write(usable: DataFrame, table_path: str, unusable: DataFrame, quarantine_path: str) -> Ingested:
     spark = usable.sparkSession
     check_paths(spark, outputs=[table_path, quarantine_path])

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.operators.baskets.baskets import Baskets
-from shoal.operators.baskets.itemsets import SupportRule, frequent_itemsets, top_itemsets
-from shoal.operators.baskets.rules import MIN_SCALED_LIFT, association_rules, record_priors, strong_only, with_lift
+from shoal.operators.baskets.itemsets import SupportRule, top_itemsets
+from shoal.operators.baskets.rules import MIN_SCALED_LIFT, mine_rules, strong_only
 from shoal.session import run_together
 from shoal.sources.conditions import basket_records, read_conditions
 from shoal.storage.files import check_paths
@@ -53,12 +52,8 @@ def mine_conditions(
     if n_rejected := measured["n_rejected"]:
         log.warning("Rejected %d malformed lines of %s", n_rejected, input_path)
 
-    records = basket_records(parsed)
-    itemsets, priors = run_together(
-        spark, lambda: frequent_itemsets(Baskets.from_records(records), support), lambda: record_priors(records)
-    )
-    top = top_itemsets(itemsets, top_n)
-    rules = strong_only(with_lift(association_rules(itemsets), priors), min_scaled_lift)
+    itemsets, all_rules = mine_rules(basket_records(parsed), support)
+    top, rules = top_itemsets(itemsets, top_n), strong_only(all_rules, min_scaled_lift)
     run_together(
         spark, lambda: write_itemset_report(top, itemsets_path, top_n), lambda: write_rule_report(rules, rules_path)
     )

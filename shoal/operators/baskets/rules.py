@@ -1,18 +1,38 @@
 """Association rules with one consequent: how they are formed, rated, applied and checked."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.numbers import min_max_scale
 from shoal.operators.baskets.baskets import Baskets, item_columns
-from shoal.operators.baskets.itemsets import as_level, count_itemsets, occurrences
+from shoal.operators.baskets.itemsets import SupportRule, as_level, count_itemsets, frequent_itemsets, occurrences
 from shoal.operators.frames import union_all
 from shoal.operators.ranking import top_per_group
+from shoal.session import run_together
 from shoal.storage.scratch import materialize
 
 MIN_SCALED_LIFT = 0.2
 
 
+class Mined(NamedTuple):
+    """An itemset table and all of its rules with their ratings."""
+
+    itemsets: DataFrame
+    rules: DataFrame
+
+
+def mine_rules(records: DataFrame, support: SupportRule, max_size: int = 3) -> Mined:
+    """Mine rows of ``basket_id`` and ``item``, rating the rules against each item's share of the records."""
+    itemsets, priors = run_together(
+        records.sparkSession,
+        lambda: frequent_itemsets(Baskets.from_records(records), support, max_size),
+        lambda: record_priors(records),
+    )
+    return Mined(itemsets, with_lift(association_rules(itemsets), priors))
+
+
 def association_rules(itemsets: DataFrame) -> DataFrame:
     """One rule per set of two or more items and member: the other items, the ``antecedent``, predict it.
 

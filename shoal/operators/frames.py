@@ -1,7 +1,6 @@
 """Small helpers for making and combining DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -22,19 +21,18 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
-def small_table(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
+def small_table(spark: SparkSession, schema: str, *columns: Collection) -> DataFrame:
     """A table of model-sized data given column by column. Reading it needs no Python worker."""
     struct = StructType.fromDDL(schema)
     if not len(columns[0]):
         return empty_table(spark, schema)
-    return spark.createDataFrame(pa.table(list(map(list, columns)), schema=to_arrow_schema(struct)), struct)
+    rows = pa.table(list(map(list, columns)), schema=to_arrow_schema(struct))
+    return spark.createDataFrame(rows, struct).coalesce(1)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """Fetch a model-sized table whole, or fail if it turns out to be larger than ``limit`` rows."""
+    fetched = rows.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        raise ValueError(f"There are more than {limit} {what}, too many to hold in memory")
+    return fetched

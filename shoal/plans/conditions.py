@@ -28,7 +28,7 @@ from shoal.operators.baskets.rules import (
     association_rules,
     basket_priors,
     check_on_holdout,
-    record_priors,
+    mine_rules,
     strong_only,
     suggest_items,
     with_lift,
@@ -149,13 +149,7 @@ def condition_support_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all rules with their ratings, so that any threshold can be applied later."""
-    records = _stored_records(spark, data_dir)
-    itemsets, priors = run_together(
-        spark,
-        lambda: frequent_itemsets(Baskets.from_records(records), RULE_SUPPORT),
-        lambda: record_priors(records),
-    )
-    rules = with_lift(association_rules(itemsets), priors)
+    rules = mine_rules(_stored_records(spark, data_dir), RULE_SUPPORT).rules
     return save_table(_rated_rules(rules), scratch_path(spark, "rules"))
 
 

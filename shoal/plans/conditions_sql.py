@@ -81,7 +81,8 @@ _PATTERNS = """
         WHERE item > items[-1] GROUP BY items, item
         HAVING count(*) >= (SELECT greatest((n_baskets + 99) // 100, 5) FROM totals))"""
 
-_TOP_SETS = """
+TOP_ITEMSETS = f"""
+    WITH {_TABLES}
     SELECT *, row_number() OVER (PARTITION BY k ORDER BY support DESC, items)::INT AS rank
     FROM frequent QUALIFY rank <= 10"""
 
@@ -123,10 +124,9 @@ FREQUENT_TRIPLES = f"""
     SELECT items[1] AS code_a, items[2] AS code_b, items[3] AS code_c, support FROM frequent WHERE k = 3"""
 
 TOP_ITEMSETS_REPORT = f"""
-    WITH {_TABLES}
     SELECT k, rank, support,
            format(if(k = 1, '{{}}', '({{}})'), array_to_string(items, ', ')) || chr(9) || support AS line
-    FROM ({_TOP_SETS})"""
+    FROM ({TOP_ITEMSETS})"""
 
 FREQUENT_ITEMSETS_ANY_SIZE = f"""
     WITH RECURSIVE {_TABLES}, {_PATTERNS}
@@ -163,14 +163,6 @@ ASSOCIATION_RULES_UNFILTERED = f"WITH {_TABLES} {rated_rules()}"
 ASSOCIATION_RULES_PATIENT_PRIOR = f"""
     WITH {_TABLES} SELECT * FROM ({rated_rules('support', 'n_baskets')}) WHERE scaled_lift >= 0.2"""
 
-REPORTED_SETS_AND_RULES = f"""
-    WITH {_TABLES}
-    SELECT 'rule' AS kind, k, antecedent || '->' || consequent AS label, support, scaled_lift, lift,
-           confidence, interest
-    FROM ({rated_rules()}) WHERE scaled_lift >= 0.2
-    UNION ALL
-    SELECT 'itemset', k, array_to_string(items, ','), support, NULL, NULL, NULL, NULL FROM ({_TOP_SETS})"""
-
 DESCRIBED_RULES = f"""
     WITH {_TABLES},
     names AS (

@@ -1,11 +1,11 @@
 """Text files as tables of lines, and the status by which parsers accept or reject a line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.storage.scratch import materialize
-
 OK = "ok"
+# In CSV files with several header lines, one more line holds nothing but this name of the first column.
+ID_LABEL = "track_id"
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -23,32 +23,15 @@ def read_text(spark: SparkSession, path: str, separator: str | None = None) -> D
     return spark.read.schema("line string").text(path, lineSep=separator, recursiveFileLookup=True)
 
 
-def read_in_order(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Text cut at ``separator``, in rows that ``file_id``, ``split`` and ``position`` put in file order.
+def read_in_order(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """Text cut at ``separator``, in rows that ``file_id``, ``block`` and ``line_no`` put in file order.
 
-    Files are read in parallel splits. The result is stored because Spark may split the same files differently
-    in a later scan, for example after executors have come or gone.
+    Files are read in parallel blocks, and ``line_no`` only grows within a block. Spark may cut the same files
+    differently in a later scan, so store the result before relating two uses of it to each other.
     """
-    pieces = read_text(spark, path, separator).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
+    return read_text(spark, path, separator).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
         "line",
     )
-    return materialize(pieces, "text")
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` with its ``file_id`` (the file's path) and its ``line_no`` in that file, from 0."""
-    lines = read_in_order(spark, path, "\n")
-    lines_before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("n_lines")
-    shifts = (
-        lines.groupBy("file_id", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-        .select("file_id", "split", (lines_before - F.col("first_position")).alias("shift"))
-    )
-    return lines.join(materialize(shifts, "splits"), ["file_id", "split"]).select(
-        "file_id",
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        F.rtrim("line", F.lit("\r")).alias("line"),
-    )

@@ -45,3 +45,8 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
     return read_parquet(spark, table_path(data_dir, name), name)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder."""
+    return [read_table(spark, data_dir, name) for name in names]

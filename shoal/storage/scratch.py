@@ -36,9 +36,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[parent]}/{label}-{uuid4().hex[:12]}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -98,3 +98,16 @@ class VersionedTable:
         if not commits:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+
+
+class RunningTotals(VersionedTable):
+    """Counts per key, to which batches are added. Each version is a whole snapshot, so keys should be few."""
+
+    def __init__(self, spark: SparkSession, path: str, key_schema: str, counters: Sequence[str]):
+        super().__init__(spark, path, ", ".join([key_schema, *(f"{name} bigint" for name in counters)]))
+        self.counters = list(counters)
+
+    def add(self, increments: DataFrame, version: int | None = None) -> None:
+        """Add rows with the table's columns; a key may come any number of times."""
+        per_key = self.read().unionByName(increments).groupBy(self.columns[: -len(self.counters)])
+        self.replace(per_key.agg(*(F.sum(name).alias(name) for name in self.counters)), version)
