@@ -1,5 +1,7 @@
 """NumPy routines that tasks apply to one Arrow batch at a time."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,8 +11,8 @@ import shoal
 # Task code travels with the task, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(shoal)
 
-# A matrix of point-to-centre scores has at most this many cells, which keeps it in the processor's cache.
-_BLOCK_CELLS = 1 << 17
+# Intermediate matrices have at most this many cells, which keeps them in the processor's cache.
+_BLOCK_CELLS = 1 << 16
 # Two scores closer than this, relative to the squared lengths involved, may be in the wrong order.
 _ROUNDING = 1e-12
 
@@ -20,6 +22,61 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that no value of it is divided between two."""
+    unfinished = []
+    for batch in batches:
+        last_start = batch[key].index(batch[key][-1]).as_py()
+        if last_start or (unfinished and unfinished[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*unfinished, batch[:last_start]])
+            unfinished = []
+        unfinished.append(batch[last_start:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def top_totals(groups: np.ndarray, members: np.ndarray, weights: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The group, rank, member and summed weight of each group's ``n`` heaviest members; ties go to the lowest.
+
+    Groups and members are small non-negative codes. A member with a zero among its weights is left out.
+    """
+    keys = groups.astype(np.int64) << 32 | members
+    order = np.argsort(keys)
+    keys, weights = keys[order], weights[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    is_kept = np.minimum.reduceat(weights, starts) > 0
+    keys, totals = keys[starts][is_kept], np.add.reduceat(weights, starts)[is_kept]
+
+    groups = keys >> 32
+    order = np.lexsort((-totals, groups))
+    ranks = np.arange(1, len(keys) + 1) - np.searchsorted(groups, groups)
+    best = order[ranks <= n]
+    return groups[best], ranks[ranks <= n], keys[best] & 0xFFFFFFFF, totals[best]
+
+
+def count_containing(baskets: pa.Array, vocabulary: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """How many of the baskets contain each set, given as a row of positions in the sorted ``vocabulary``.
+
+    Every item gets one bit per basket, so that 64 baskets are tested in one machine word.
+    """
+    items, holders = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
+    codes = np.searchsorted(vocabulary, items).clip(max=len(vocabulary) - 1)
+    is_known = vocabulary[codes] == items
+    words, bits = np.divmod(holders[is_known], 64)
+    bitmaps = np.zeros((len(vocabulary), len(baskets) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(bitmaps, (codes[is_known], words), np.uint64(1) << bits.astype(np.uint64))
+
+    counts = np.empty(len(sets), dtype=np.int64)
+    step = max(_BLOCK_CELLS // bitmaps.shape[1], 1)
+    for start in range(0, len(sets), step):
+        first, *others = sets[start : start + step].T
+        shared = bitmaps[first]
+        for column in others:
+            shared &= bitmaps[column]
+        counts[start : start + step] = np.bitwise_count(shared).sum(axis=1, dtype=np.uint32)
+    return counts
+
+
 def nearest_scaled(points: np.ndarray, centres: np.ndarray, divisors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and the squared distance to it, ties going to the first centre.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.graph.links import FriendGraph, changed_links
 from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lists, recommend
+from shoal.operators.ranking import newest
 from shoal.sources.adjacency import parse_adjacency_lines
 from shoal.sources.tables import DELIVERED_LINES, LINE_RECENCY
 from shoal.storage.scratch import materialize
@@ -54,10 +55,11 @@ class FriendStore:
         Returns the ``old_list`` and ``new_list`` of every user whose recommendations changed.
         """
         reflected, current = self.recommendations.version, self.lists.read()
-        senders = self.lists.changes(after=reflected)
-        before, after = (lists.join(senders, "user_id", "left_semi") for lists in (self.lists.read(reflected), current))
-        graph = FriendGraph.as_listed(current)
-        users = materialize(affected_users(graph, materialize(changed_links(before, after), "changed")), "affected")
+        sent = newest(self.lists.changes(after=reflected), ["user_id"], ["sent_at", "line_id"])
+        replaced = self.lists.read(reflected).join(self.lists.changes(after=reflected), "user_id", "left_semi")
+        changed = materialize(changed_links(replaced, sent), "changed")
+        users = materialize(affected_users(current, changed), "affected")
+        graph = FriendGraph.around(current, users)
 
         old = self.recommendations.read().join(users, "user_id", "left_semi").toDF("user_id", "old_list")
         new = candidate_lists(recommend(graph, self.top_n, users=users)).toDF("user_id", "new_list")

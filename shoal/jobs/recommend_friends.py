@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.recommend import TOP_N, Ties, candidate_lists, recommend
+from shoal.operators.graph.recommend import TOP_N, candidate_lists, recommend
+from shoal.operators.graph.scoring import Ties
 from shoal.sources.adjacency import read_adjacency
 from shoal.sources.lines import accepted, rejected
 from shoal.storage.files import check_paths

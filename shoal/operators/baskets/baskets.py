@@ -43,9 +43,8 @@ class Baskets:
 
     @classmethod
     def store(cls, rows: DataFrame) -> "Baskets":
-        """Store baskets spread over all tasks: searching them takes far more work than their size suggests."""
-        spread = rows.repartition(shuffle_width(rows.sparkSession), "basket_id")
-        stored, measured = materialize_measured(spread, "baskets", count=F.count("*"), widest=F.max(F.size("items")))
+        """Store the given baskets, which mining reads once per level."""
+        stored, measured = materialize_measured(rows, "baskets", count=F.count("*"), widest=F.max(F.size("items")))
         return cls(stored, measured["count"], measured["widest"] or 0)
 
     @classmethod

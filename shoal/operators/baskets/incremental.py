@@ -1,10 +1,14 @@
 """Keeping supports current while baskets grow, after the FUP method (Cheung et al., 1996)."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.baskets.baskets import Baskets, group_baskets, item_columns
-from shoal.operators.baskets.itemsets import SupportRule, as_itemsets, as_level, candidate_subsets, occurrences
+from shoal.operators.baskets.counting import given_sets, next_candidates
+from shoal.operators.baskets.itemsets import SupportRule, as_itemsets, as_level
 from shoal.storage.scratch import materialize, materialize_measured
 
 
@@ -24,16 +28,19 @@ def grow_baskets(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def support_gains(subsets: DataFrame, size: int) -> DataFrame:
-    """The ``gain`` of each set: the grown baskets in which an added item completes it."""
-    items = item_columns(size)
-    is_new = " OR ".join(f"array_contains(added, {item})" for item in items)
-    return subsets.where(is_new).groupBy(items).agg(F.count("*").alias("gain"))
+def support_gains(grown: Baskets, levels: Sequence[DataFrame]) -> DataFrame:
+    """The ``gain`` of each candidate that follows ``levels``: the grown baskets in which added items complete it."""
+    before = replace(grown, rows=grown.rows.withColumn("items", F.array_except("items", "added")))
+    candidates = next_candidates(levels)
+    lost = candidates.count_in(before).withColumn("support", -F.col("support"))
+    balances = candidates.count_in(grown).union(lost).groupBy(item_columns(len(levels) + 1))
+    return balances.agg(F.sum("support").alias("gain")).where("gain > 0")
 
 
 def pair_gains(grown: Baskets) -> DataFrame:
     """The ``support`` that each set of up to two ``items`` gains. The empty set counts the new baskets."""
-    gains = as_itemsets([support_gains(grown.subsets([None] * size), size) for size in (1, 2)])
+    vocabulary = grown.rows.selectExpr("explode(items) AS item_1").distinct()
+    gains = as_itemsets([support_gains(grown, []), support_gains(grown, [vocabulary])])
     new_baskets = grown.rows.where("size(added) = size(items)").selectExpr("array() AS items", "count(*) AS gain")
     return gains.drop("k").unionByName(new_baskets).withColumnRenamed("gain", "support")
 
@@ -64,13 +71,14 @@ def refresh_itemsets(
         if size == 2:
             before, grown = (baskets.narrowed(levels[0].select("item_1")) for baskets in (before, grown))
         items = item_columns(size)
-        gains = support_gains(candidate_subsets(grown, levels), size)
+        gains = support_gains(grown, levels)
         merged, measured = materialize_measured(
             as_level(frequent, size).join(gains, items, "full"), "gains", unknown=F.expr("any(support IS NULL)")
         )
         if measured["unknown"]:
-            recounted = occurrences(before, merged.where("support IS NULL"), size).groupBy(items).count()
-            merged = merged.join(recounted, items, "left").withColumn("support", F.coalesce("support", "count"))
+            unknown = merged.where("support IS NULL").drop("support")
+            recounted = unknown.join(given_sets(unknown, size).count_in(before), items, "left")
+            merged = merged.where("support IS NOT NULL").unionByName(recounted)
         level = merged.selectExpr(
             *items, "coalesce(support, 0) AS old_support", "old_support + coalesce(gain, 0) AS new_support"
         )

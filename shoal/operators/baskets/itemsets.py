@@ -1,7 +1,6 @@
 """Frequent itemsets, mined level by level (Agrawal and Srikant, 1994).
 
-Each level is one scan of the baskets. Only subsets whose beginning is frequent are formed, and they are counted
-inside the task that forms them, so the shuffle carries counts and a popular item causes no skew.
+Each level is one scan of the baskets, in which only the sets that can still be frequent are counted.
 
 An *itemset table* has the columns ``k``, ``items`` and ``support``. A *level* holds the sets of one size in the
 columns ``item_1``, ``item_2``, ..., which are cheaper to join and to count by.
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.numbers import hashed_uniform
 from shoal.operators.baskets.baskets import Baskets, item_columns
+from shoal.operators.baskets.counting import given_sets, next_candidates
 from shoal.operators.frames import union_all
 from shoal.operators.ranking import top_per_group
 from shoal.storage.scratch import materialize, materialize_measured
@@ -60,7 +60,7 @@ def frequent_itemsets(baskets: Baskets, support: SupportRule, max_size: int | No
         size = len(levels) + 1
         if size == 2:
             baskets, giants = _set_giants_aside(baskets.narrowed(levels[0].select("item_1")), min_support)
-        counts = candidate_subsets(baskets, levels).groupBy(item_columns(size)).agg(F.count("*").alias("support"))
+        counts = next_candidates(levels).count_in(baskets)
         if giants is not None:
             counts = _add_giants(counts, giants, size, min_support)
         level, found = materialize_measured(counts.where(f"support >= {min_support}"), "level", n=F.count("*"))
@@ -73,30 +73,11 @@ def frequent_itemsets(baskets: Baskets, support: SupportRule, max_size: int | No
     return as_itemsets(levels)
 
 
-def candidate_subsets(baskets: Baskets, levels: Sequence[DataFrame]) -> DataFrame:
-    """The subsets of the next size that can still be frequent, given the frequent ``levels`` so far."""
-    size = len(levels) + 1
-    filters = [level.select(item_columns(length)) for length, level in enumerate(levels, start=1)]
-    without_first = filters[-1].toDF(*item_columns(size)[1:]) if levels else None
-    return baskets.subsets([*filters, without_first])
-
-
-def occurrences(baskets: Baskets, level: DataFrame, size: int) -> DataFrame:
-    """One row for each basket and each set of ``level`` that it contains."""
-    return baskets.subsets([level.select(item_columns(length)) for length in range(1, size + 1)])
-
-
 def count_itemsets(baskets: Baskets, itemsets: DataFrame, max_size: int) -> DataFrame:
     """The support in ``baskets`` of those of the given sets that occur there at all."""
     baskets = baskets.narrowed(itemsets.select(F.explode("items")))
-    return as_itemsets(
-        [
-            occurrences(baskets, as_level(itemsets, size), size)
-            .groupBy(item_columns(size))
-            .agg(F.count("*").alias("support"))
-            for size in range(1, max_size + 1)
-        ]
-    )
+    sizes = range(1, max_size + 1)
+    return as_itemsets([given_sets(as_level(itemsets, size), size).count_in(baskets) for size in sizes])
 
 
 def as_level(sets: DataFrame, size: int, column: str = "items") -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoal.functions.numbers import min_max_scale
 from shoal.operators.baskets.baskets import Baskets, item_columns
-from shoal.operators.baskets.itemsets import SupportRule, as_level, count_itemsets, frequent_itemsets, occurrences
+from shoal.operators.baskets.counting import prefix_filters
+from shoal.operators.baskets.itemsets import SupportRule, as_level, count_itemsets, frequent_itemsets
 from shoal.operators.frames import union_all
 from shoal.operators.ranking import top_per_group
 from shoal.session import run_together
@@ -89,7 +90,7 @@ def suggest_items(baskets: Baskets, rules: DataFrame, n: int, max_antecedent: in
     applied = []
     for size in range(1, max_antecedent + 1):
         level = as_level(rules.select("antecedent", "consequent", "confidence"), size, "antecedent")
-        matches = occurrences(baskets, level, size).join(level, item_columns(size))
+        matches = baskets.subsets([*prefix_filters(level, size - 1), None]).join(level, item_columns(size))
         missing = matches.where("NOT array_contains(items, consequent)")
         applied.append(missing.selectExpr("basket_id", "consequent AS item", "confidence"))
     best = union_all(applied).groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))

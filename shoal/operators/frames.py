@@ -30,9 +30,14 @@ def small_table(spark: SparkSession, schema: str, *columns: Collection) -> DataF
     return spark.createDataFrame(rows, struct).coalesce(1)
 
 
+def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
+    """Fetch a whole table if it has at most ``limit`` rows."""
+    fetched = rows.limit(limit + 1).toArrow()
+    return fetched if fetched.num_rows <= limit else None
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a model-sized table whole, or fail if it turns out to be larger than ``limit`` rows."""
-    fetched = rows.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
+    if (fetched := collect_if_small(rows, limit)) is None:
         raise ValueError(f"There are more than {limit} {what}, too many to hold in memory")
     return fetched

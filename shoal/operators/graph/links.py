@@ -11,17 +11,20 @@ from shoal.operators import joins
 from shoal.storage.scratch import materialize, materialize_measured
 
 
-def count_links(lists: DataFrame) -> DataFrame:
-    """One row per distinct link from ``user_id`` to ``friend_id``, with the ``times_listed``."""
-    listings = lists.select("user_id", F.explode("friends").alias("friend_id"))
-    return listings.groupBy("user_id", "friend_id").agg(F.count("*").alias("times_listed"))
+def listings(lists: DataFrame) -> DataFrame:
+    """One row of ``user_id`` and ``friend_id`` per entry of a list, repeats included."""
+    return lists.select("user_id", F.explode("friends").alias("friend_id"))
+
+
+def count_links(entries: DataFrame) -> DataFrame:
+    """One row per distinct link among the given listings, with the ``times_listed``."""
+    return entries.groupBy("user_id", "friend_id").agg(F.count("*").alias("times_listed"))
 
 
 def changed_links(before: DataFrame, after: DataFrame) -> DataFrame:
     """The links, as ``user_id`` and ``friend_id``, that two tables of lists do not list equally often."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    listings = signed.select("user_id", F.explode("friends").alias("friend_id"), "sign")
-    balances = listings.groupBy("user_id", "friend_id").agg(F.sum("sign").alias("balance"))
+    signed = listings(before).withColumn("sign", F.lit(-1)).union(listings(after).withColumn("sign", F.lit(1)))
+    balances = signed.groupBy("user_id", "friend_id").agg(F.sum("sign").alias("balance"))
     return balances.where("balance <> 0").drop("balance")
 
 
@@ -32,7 +35,7 @@ def linked_pairs(lists: DataFrame) -> DataFrame:
     """
     user, friend = F.col("user_id"), F.col("friend_id")
     return (
-        lists.select("user_id", F.explode("friends").alias("friend_id"))
+        listings(lists)
         .groupBy(F.least(user, friend).alias("user_a"), F.greatest(user, friend).alias("user_b"))
         .agg(F.count_if(user <= friend).alias("a_to_b"), F.count_if(user >= friend).alias("b_to_a"))
     )
@@ -98,14 +101,24 @@ class FriendGraph:
             ),
             "degrees",
             paths_per_link=F.try_divide(F.sum(lists.cast("double") * listed_by), F.sum(lists)),
-            max_degree=F.max(lists + listed_by),
+            max_degree=F.max(F.greatest(lists, listed_by)),
         )
         return cls(links, degrees, measured["paths_per_link"] or 0.0, measured["max_degree"] or 0)
 
     @classmethod
     def as_listed(cls, lists: DataFrame) -> "FriendGraph":
         """The graph exactly as the lists give it: directed, with repeats and self-links."""
-        return cls.from_links(count_links(lists))
+        return cls.from_links(count_links(listings(lists)))
+
+    @classmethod
+    def around(cls, lists: DataFrame, users: DataFrame) -> "FriendGraph":
+        """As much of the listed graph as the recommendations for ``users`` depend on. The rest is not shuffled."""
+        entries = listings(lists)
+        middles = entries.join(users.toDF("friend_id"), "friend_id", "left_semi").select("user_id")
+        targets = materialize(middles.union(users).distinct().toDF("friend_id"), "targets")
+        on_paths = entries.join(targets, "friend_id", "left_semi")
+        own_lists = entries.join(users, "user_id", "left_semi").join(targets, "friend_id", "left_anti")
+        return cls.from_links(count_links(on_paths.unionByName(own_lists)))
 
     @classmethod
     def confirmed(cls, lists: DataFrame) -> "FriendGraph":

@@ -7,8 +7,9 @@ over its paths. Where every link is listed once from both ends, that is the numb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.operators import joins
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.joins import tiled_join
+from shoal.operators.joins import Tiling
 from shoal.storage.scratch import materialize
 
 PAIR = ["user_id", "candidate"]
@@ -24,10 +25,17 @@ def second_links(graph: FriendGraph) -> DataFrame:
     return graph.links.selectExpr("user_id AS middle", "friend_id AS user_id", "times_listed AS second_weight")
 
 
+def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
+    """How to join the first links to ``ends``, which are some of the second links."""
+    if graph.max_degree <= joins.TILE_SIDE:
+        return Tiling("middle")
+    listers = graph.degrees.selectExpr("user_id AS middle", "n_listed_by")
+    return Tiling.plan(listers.join(ends.groupBy("middle").count(), "middle", "left").fillna(0))
+
+
 def walk(graph: FriendGraph, ends: DataFrame) -> DataFrame:
-    """Every path that finishes with one of the links in ``ends``, a subset of ``second_links``."""
-    sizes = graph.degrees.selectExpr("user_id AS middle", "n_listed_by AS n_left", "n_lists AS n_right")
-    return tiled_join(first_links(graph), ends, "middle", sizes)
+    """One row for every path that finishes with one of the links in ``ends``."""
+    return tiling_for(graph, ends).join(first_links(graph), ends)
 
 
 def add_up(paths: DataFrame) -> DataFrame:

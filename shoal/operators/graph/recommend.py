@@ -11,42 +11,29 @@ user already lists too much of a shortlist to be sure of that, the chain is cut
 """
 
 from dataclasses import dataclass
-from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.text import joined
 from shoal.operators.frames import union_all
-from shoal.operators.graph.links import FriendGraph
+from shoal.operators.graph.links import FriendGraph, listings
 from shoal.operators.graph.paths import PAIR, add_up, first_links, second_links, strangers_only, walk
-from shoal.operators.joins import hot_keys, salted_join, tiled_join
+from shoal.operators.graph.scoring import Ties, best_candidates
+from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, top_per_group
 from shoal.storage.scratch import materialize
 
 TOP_N = 10
 
 
-class Ties(Enum):
-    """Which of two candidates with the same score comes first."""
-
-    TEXT_DESCENDING = "text-descending"
-    NUMBER_ASCENDING = "number-ascending"
-
-    def best_first(self) -> list[Column]:
-        """The sort order of a user's candidates."""
-        if self is Ties.TEXT_DESCENDING:
-            return [F.desc("mutual"), F.desc("candidate")]
-        return [F.desc("mutual"), F.length("candidate").asc(), F.asc("candidate")]
-
-
 @dataclass(frozen=True)
 class Shortlisting:
     """When and how hubs are shortlisted. These settings change the work, never the result."""
 
-    min_paths_per_link: float = 64
+    min_paths_per_link: float = 200
     """A graph with fewer paths per link is simply walked."""
-    min_listers: int = 256
+    min_listers: int = 1000
     """An account with more listers than this may enter a chain."""
     chain_length: int = 4
     spare: int = 22
@@ -74,11 +61,8 @@ def recommend(
         ends = graph.join(ends, hubs.select(F.col("user_id").alias("middle")), "middle", how="left_anti")
 
     if graph.paths_per_link < shortlisting.min_paths_per_link:
-        scores = strangers_only(graph, add_up(walk(graph, ends)))
-    else:
-        scores = _contender_scores(graph, ends, top_n, ties, shortlisting)
-    best = top_per_group(scores, ["user_id"], ties.best_first(), top_n)
-    return best.select("user_id", "rank", "candidate", "mutual")
+        return best_candidates(graph, ends, top_n, ties)
+    return _best_with_shortlists(graph, ends, top_n, ties, shortlisting)
 
 
 def candidate_lists(recommendations: DataFrame) -> DataFrame:
@@ -99,21 +83,21 @@ def hit_rates(recommendations: DataFrame, later_lists: DataFrame) -> DataFrame:
     )
 
 
-def affected_users(graph: FriendGraph, changed_links: DataFrame) -> DataFrame:
-    """The users whose candidates may differ now that links were added to, changed in or taken from ``graph``.
+def affected_users(lists: DataFrame, changed_links: DataFrame) -> DataFrame:
+    """The users whose candidates may differ now that links were added to, changed in or taken from ``lists``.
 
     A link decides what its source already lists, ends paths to its target and starts paths to all whom its target
     lists.
     """
-    targets = changed_links.select(F.col("friend_id").alias("middle")).distinct()
-    beyond = graph.join(second_links(graph), targets, "middle", how="left_semi").select("user_id")
-    return beyond.union(changed_links.select(F.explode(F.array("user_id", "friend_id")))).distinct()
+    targets = changed_links.select(F.col("friend_id").alias("user_id"))
+    beyond = listings(lists.join(targets, "user_id", "left_semi")).select("friend_id")
+    return changed_links.selectExpr("explode(array(user_id, friend_id)) AS user_id").union(beyond).distinct()
 
 
-def _contender_scores(
+def _best_with_shortlists(
     graph: FriendGraph, ends: DataFrame, top_n: int, ties: Ties, settings: Shortlisting
 ) -> DataFrame:
-    """Scores that are exact for each user's top candidates and never too high for the others."""
+    """Rank by three kinds of score. None is ever too high, and one of them is exact for every top candidate."""
     chains = _hub_chains(graph, ends, settings)
     prefixes = _chain_prefixes(chains)
     shortlists = _shortlists(graph, prefixes, top_n + settings.spare, ties)
@@ -122,9 +106,13 @@ def _contender_scores(
 
     chains = _cut_exhausted_chains(graph, chains, offers, settings.spare)
     in_chain = F.coalesce(F.array_contains(F.col("chain.hub"), F.col("middle")), F.lit(False))
-    walked = graph.join(ends, chains, "user_id", how="left").where(~in_chain)
-    scores = _chained_scores(graph, walked) + [offers.select(*PAIR, "mutual")]
-    return _highest([strangers_only(graph, part) for part in scores], top_n, ties)
+    walked = materialize(graph.join(ends, chains, "user_id", how="left").where(~in_chain), "walked")
+    scores = [
+        best_candidates(graph, walked.drop("chain"), top_n, ties),
+        strangers_only(graph, _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")))),
+        strangers_only(graph, offers),
+    ]
+    return _best_of(scores, top_n, ties)
 
 
 def _hub_chains(graph: FriendGraph, ends: DataFrame, settings: Shortlisting) -> DataFrame:
@@ -152,8 +140,8 @@ def _chain_prefixes(chains: DataFrame) -> DataFrame:
 def _shortlists(graph: FriendGraph, prefixes: DataFrame, length: int, ties: Ties) -> DataFrame:
     """The best listers of each prefix's last hub, scored as if the prefix were a user."""
     stand_ins = prefixes.select(F.col("prefix").alias("user_id"), "middle", "second_weight", "chain").distinct()
-    scores = _highest(_chained_scores(graph, stand_ins), length, ties)
-    best = top_per_group(scores, ["user_id"], ties.best_first(), length)
+    paths = walk(graph, materialize(stand_ins, "prefixes"))
+    best = _best_of([add_up(paths), _with_chain_bonus(graph, paths)], length, ties)
     return materialize(best.select(F.col("user_id").alias("prefix"), "candidate", "mutual"), "shortlists")
 
 
@@ -175,19 +163,19 @@ def _cut_exhausted_chains(graph: FriendGraph, chains: DataFrame, offers: DataFra
     return chains.join(cuts, "user_id", "left").select("user_id", kept.alias("chain"))
 
 
-def _chained_scores(graph: FriendGraph, ends: DataFrame) -> list[DataFrame]:
-    """Walk to ``ends``: the scores of the walked paths, and the full scores where the chain adds to them."""
-    paths = tiled_join(first_links(graph), materialize(ends, "ends"), "middle")
+def _with_chain_bonus(graph: FriendGraph, paths: DataFrame) -> DataFrame:
+    """The full score of those candidates on the walked ``paths`` who also list a hub of the user's chain."""
     hub_links = first_links(graph).withColumnsRenamed({"middle": "hub", "first_weight": "listed"})
-    through_hub = (
+    return (
         graph.join(paths.select("*", F.inline("chain")).drop("chain"), hub_links, "candidate", "hub")
         .groupBy(*PAIR, "hub", (F.col("listed") * F.col("hub_weight")).alias("bonus"))
         .agg(F.sum(F.col("first_weight") * F.col("second_weight")).alias("walked"))
+        .groupBy(PAIR)
+        .agg((F.max("walked") + F.sum("bonus")).alias("mutual"))
     )
-    return [add_up(paths), through_hub.groupBy(PAIR).agg((F.max("walked") + F.sum("bonus")).alias("mutual"))]
 
 
-def _highest(parts: list[DataFrame], n: int, ties: Ties) -> DataFrame:
-    """Each pair's highest score among the best ``n`` rows that every part has for the user."""
-    heads = union_all(top_per_group(part, ["user_id"], ties.best_first(), n) for part in parts)
-    return heads.groupBy(PAIR).agg(F.max("mutual").alias("mutual"))
+def _best_of(parts: list[DataFrame], n: int, ties: Ties) -> DataFrame:
+    """Each user's best ``n`` candidates by the highest score that any of the parts gives them."""
+    heads = union_all(ties.top(part, n) for part in parts)
+    return ties.top(heads.groupBy(PAIR).agg(F.max("mutual").alias("mutual")), n)

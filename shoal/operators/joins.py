@@ -5,6 +5,7 @@ shuffles it otherwise; these functions keep the shuffled case balanced.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -43,30 +44,43 @@ def salted_join(
     return salted.join(lookup.withColumn("_salt", _each_of(salts)), [*on, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Tiling:
     """A many-to-many inner join whose large keys are cut into tiles of bounded output.
 
-    Adaptive execution balances a join by its input, which says little about a key that multiplies its two
-    sides. ``sizes`` (``key``, ``n_left``, ``n_right``) saves counting them; upper bounds will do.
+    Adaptive execution balances a join by its input, which says little about a key that multiplies its two sides.
     """
-    if sizes is None:
-        sizes = _key_sizes(left, right, key)
-    pairs = F.col("n_left").cast("double") * F.col("n_right")
-    large = sizes.where(F.greatest("n_left", "n_right") > TILE_SIDE)
-    largest = large.orderBy((pairs + F.col("n_left") + F.col("n_right")).desc()).limit(MAX_HOT_KEYS).collect()
-
-    tile = [key]
-    if largest:
-        rows = _parts_of(key, {size[key]: ceil(size.n_left / TILE_SIDE) for size in largest})
-        columns = _parts_of(key, {size[key]: ceil(size.n_right / TILE_SIDE) for size in largest})
-        left = left.withColumn("_row", _one_of(rows, left)).withColumn("_column", _each_of(columns))
-        right = right.withColumn("_column", _one_of(columns, right)).withColumn("_row", _each_of(rows))
-        tile += ["_row", "_column"]
-
-    tiled_pairs = sum(size.n_left * size.n_right for size in largest)
-    tasks = max(shuffle_width(left.sparkSession), ceil(tiled_pairs / PAIRS_PER_TASK))
-    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    return joined.drop("_row", "_column")
+
+    key: str
+    large_keys: Sequence[tuple] = ()
+    """The value, left size and right size of each key that needs more than one tile."""
+
+    @classmethod
+    def plan(cls, sizes: DataFrame) -> "Tiling":
+        """Tile by a table of three columns: the key and its rows on the left and right. Upper bounds will do."""
+        key, left, right = sizes.columns
+        work = (F.col(left) + 1.0) * (F.col(right) + 1.0)
+        large = sizes.where(F.greatest(left, right) > TILE_SIDE)
+        return cls(key, large.orderBy(work.desc()).limit(MAX_HOT_KEYS).collect())
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join the two sides. A left row is copied along one row of tiles and a right row along one column."""
+        tile = [self.key]
+        if self.large_keys:
+            rows = self._parts({value: n_left for value, n_left, _ in self.large_keys})
+            columns = self._parts({value: n_right for value, _, n_right in self.large_keys})
+            left = left.withColumn("_row", _one_of(rows, left)).withColumn("_column", _each_of(columns))
+            right = right.withColumn("_column", _one_of(columns, right)).withColumn("_row", _each_of(rows))
+            tile += ["_row", "_column"]
+        tiled_pairs = sum(n_left * n_right for _, n_left, n_right in self.large_keys)
+        tasks = max(shuffle_width(left.sparkSession), ceil(tiled_pairs / PAIRS_PER_TASK))
+        joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+        return joined.drop("_row", "_column")
+
+    def _parts(self, sizes: dict) -> Column:
+        parts = [max(ceil(size / TILE_SIDE), 1) for size in sizes.values()]
+        key = F.col(self.key)
+        return F.when(key.isin(list(sizes)), F.map_from_arrays(F.lit(list(sizes)), F.lit(parts))[key]).otherwise(1)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -76,17 +90,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    is_left = F.col("is_left")
-    return both.groupBy(key).agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
-
-
-def _parts_of(key: str, parts: dict) -> Column:
-    by_key = F.create_map(*(F.lit(entry) for value, count in parts.items() for entry in (value, max(count, 1))))
-    return F.when(F.col(key).isin(list(parts)), by_key[F.col(key)]).otherwise(1)
-
-
 def _one_of(parts: Column, rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
 

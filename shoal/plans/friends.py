@@ -8,7 +8,8 @@ from shoal.jobs.ingest import ingest_adjacency
 from shoal.operators.graph.components import connected_components
 from shoal.operators.graph.links import FriendGraph, audit_lists, estimate_reach, links_with_reverse
 from shoal.operators.graph.paths import candidate_scores, with_go_betweens
-from shoal.operators.graph.recommend import Ties, hit_rates, recommend
+from shoal.operators.graph.recommend import hit_rates, recommend
+from shoal.operators.graph.scoring import Ties
 from shoal.operators.graph.triangles import friendship_strengths
 from shoal.operators.ranking import newest
 from shoal.sources.adjacency import parse_adjacency_lines, stored_lists

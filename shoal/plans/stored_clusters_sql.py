@@ -5,12 +5,17 @@ from shoal.plans.catalog_sql import POINTS, metrics, summaries
 _CLUSTERS = f"{POINTS}, summaries AS ({summaries('cluster_members', 'cluster_id')})"
 
 
-def _nearest(clusters: str = "true", variance_power: int = 1) -> str:
+def _distances(variance_power: int = 1) -> str:
     return f"""
-        SELECT track_id, cluster_id AS nearest_id,
+        SELECT track_id, cluster_id, n_points,
                sqrt(sum((value - centroid) ** 2 / greatest(variance, 1e-10) ** {variance_power} ORDER BY feature))
                    AS distance
-        FROM coordinates JOIN summaries USING (feature) WHERE {clusters} GROUP BY track_id, cluster_id
+        FROM coordinates JOIN summaries USING (feature) GROUP BY track_id, cluster_id, n_points"""
+
+
+def _nearest(variance_power: int = 1) -> str:
+    return f"""
+        SELECT track_id, cluster_id AS nearest_id, distance FROM ({_distances(variance_power)})
         QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY distance, cluster_id) = 1"""
 
 
@@ -18,7 +23,7 @@ def _unlisted_assignments(variance_power: int, limit: float) -> str:
     return f"""
         SELECT track_id, nearest_id, distance, if(distance < {limit}, nearest_id, NULL) AS cluster_id
         FROM points ANTI JOIN cluster_members USING (track_id)
-        LEFT JOIN ({_nearest(variance_power=variance_power)}) USING (track_id)"""
+        LEFT JOIN ({_nearest(variance_power)}) USING (track_id)"""
 
 
 CLUSTER_SUMMARIES = f"WITH {_CLUSTERS} SELECT * FROM summaries"
@@ -60,13 +65,13 @@ ALL_POINT_ASSIGNMENTS = f"""
 
 BFR_POINT_ROUTING = f"""
     WITH {_CLUSTERS},
-    settled AS (SELECT track_id FROM cluster_members JOIN summaries USING (cluster_id) WHERE n_points > 1)
-    SELECT track_id, CASE WHEN m.distance < 7.84 THEN 'DS' WHEN s.distance < 7.84 THEN 'CS' ELSE 'RS' END
-                         AS destination,
-           CASE destination WHEN 'DS' THEN m.nearest_id WHEN 'CS' THEN s.nearest_id END AS cluster_id
-    FROM points ANTI JOIN settled USING (track_id)
-    LEFT JOIN ({_nearest('n_points > 3')}) m USING (track_id)
-    LEFT JOIN ({_nearest('n_points IN (2, 3)')}) s USING (track_id)"""
+    settled AS (SELECT track_id FROM cluster_members JOIN summaries USING (cluster_id) WHERE n_points > 1),
+    routes AS (
+        SELECT track_id, if(n_points > 3, 'DS', 'CS') AS destination, cluster_id
+        FROM ({_distances()}) WHERE n_points > 1 AND distance < 7.84
+        QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY n_points <= 3, distance, cluster_id) = 1)
+    SELECT track_id, coalesce(destination, 'RS') AS destination, cluster_id
+    FROM points ANTI JOIN settled USING (track_id) LEFT JOIN routes USING (track_id)"""
 
 CLUSTER_SUMMARY_UPDATE = f"""
     WITH {_CLUSTERS},

@@ -3,23 +3,23 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(app_name: str) -> SparkSession:
-    """Start or join a session. The master, memory and shuffle width are left to ``spark-submit``."""
-    conf = SparkConf().setAll(list(DEFAULT_SETTINGS.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start or join a session. The master, memory, shuffle width and any override are left to ``spark-submit``."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

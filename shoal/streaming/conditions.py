@@ -87,5 +87,5 @@ class FrequentPairStream(StreamingJob):
     def process(self, batch: DataFrame, version: int) -> None:
         """Add the pairs that the batch's new codes complete, and publish those that are frequent now."""
         self.baskets.add(basket_records(batch), version)
-        self.supports.add(pair_gains(Baskets.store(self.baskets.changes(after=version - 1))), version)
+        self.supports.add(pair_gains(Baskets.measure(self.baskets.changes(after=version - 1))), version)
         self.pairs.replace(confident_pairs(self.supports.read(), self.support).toDF(*self.pairs.columns), version)
