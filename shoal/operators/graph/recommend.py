@@ -110,7 +110,7 @@ def _best_with_shortlists(
     scores = [
         best_candidates(graph, walked.drop("chain"), top_n, ties),
         strangers_only(graph, _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")))),
-        strangers_only(graph, offers),
+        strangers_only(graph, _highest(offers)),
     ]
     return _best_of(scores, top_n, ties)
 
@@ -175,7 +175,10 @@ def _with_chain_bonus(graph: FriendGraph, paths: DataFrame) -> DataFrame:
     )
 
 
+def _highest(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(PAIR).agg(F.max("mutual").alias("mutual"))
+
+
 def _best_of(parts: list[DataFrame], n: int, ties: Ties) -> DataFrame:
-    """Each user's best ``n`` candidates by the highest score that any of the parts gives them."""
-    heads = union_all(ties.top(part, n) for part in parts)
-    return ties.top(heads.groupBy(PAIR).agg(F.max("mutual").alias("mutual")), n)
+    """Each user's best ``n`` candidates by their highest score in any part. A part scores a pair only once."""
+    return ties.top(_highest(union_all(ties.top(part, n) for part in parts)), n)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoal.storage.scratch import CHECKPOINT_SETTING
+from tests import brute_force
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -71,3 +72,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def best_error(small_dir) -> float:
+    """The lowest squared error that ten K-Means++ runs reach with 11 clusters on the small tables."""
+    return brute_force.best_kmeans_error(brute_force.read_points(small_dir).to_numpy(), 11)

@@ -1,9 +1,12 @@
 """Helpers shared by the tests: small tables on disk, and comparing a DataFrame with SQL."""
 
 import math
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoal.operators.frames import empty_table, small_table
+from shoal.sources.tables import DELIVERED_LINES
 
 
 def table(spark, schema: str, rows) -> DataFrame:
@@ -19,6 +23,17 @@ def table(spark, schema: str, rows) -> DataFrame:
     return small_table(spark, schema, *zip(*rows)) if rows else empty_table(spark, schema)
 
 
+def delivery(spark, lines: dict[int, str]) -> DataFrame:
+    """Delivered lines by their ids, sent in the order of those ids."""
+    rows = [(line_id, datetime(2025, 1, 1, tzinfo=UTC) + timedelta(line_id), line) for line_id, line in lines.items()]
+    return table(spark, DELIVERED_LINES, rows)
+
+
+def points_table(spark, vectors) -> DataFrame:
+    """Points whose track ids are their row numbers."""
+    return table(spark, "track_id bigint, features array<double>", enumerate(np.asarray(vectors, float).tolist()))
+
+
 def write_parquet(path: Path, schema: str, rows) -> None:
     """Write the given tuples as one Parquet file."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -56,6 +71,13 @@ def _nulls_last(value):
     return value is None, value
 
 
+def labels_of(labelled: DataFrame, points: pd.DataFrame, column: str = "cluster_id") -> np.ndarray:
+    """The labels in the order of ``points``, after checking that every point has exactly one."""
+    ids, labels = zip(*tuples(labelled.select("track_id", column)))
+    assert list(ids) == list(points.index)
+    return np.array(labels)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
