@@ -35,6 +35,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(unfinished)
 
 
+def held_back(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 27) -> Iterator[pa.RecordBatch]:
+    """Release results only when the input is used up or much has gathered.
+
+    A worker shares one socket for both, and that can stall for good if it is ever full in both directions.
+    """
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) > max_bytes:
+            yield from held
+            held, n_bytes = [], 0
+    yield from held
+
+
 def top_totals(groups: np.ndarray, members: np.ndarray, weights: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     """The group, rank, member and summed weight of each group's ``n`` heaviest members; ties go to the lowest.
 

@@ -1,45 +1,18 @@
-"""Each user's best candidates by mutual friends: exact, yet without pairing up a hub's neighbours.
-
-An account with a million links in and out lies on a trillion paths, but everyone it lists sees its listers in
-the same order. So each user's largest hubs form a *chain* whose links are not walked. Every distinct prefix of a
-chain ranks the listers of its last hub once, and all users with that prefix share the *shortlist*.
-
-Nothing is lost. A candidate with a path outside the chain is found by the walk, and its paths through the chain
-are looked up. Any other candidate earns its whole score under the prefix that ends with the last hub it lists.
-Whoever beats it there beats it overall, so it can only reach the top from the head of that shortlist. Where a
-user already lists too much of a shortlist to be sure of that, the chain is cut and those links are walked.
-"""
-
-from dataclasses import dataclass
+"""Friend recommendations: each user's non-friends with the most mutual friends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.text import joined
-from shoal.operators.frames import union_all
+from shoal.operators.graph.hubs import Shortlisting, best_with_shortlists
 from shoal.operators.graph.links import FriendGraph, listings
-from shoal.operators.graph.paths import PAIR, add_up, first_links, second_links, strangers_only, walk
+from shoal.operators.graph.paths import PAIR, second_links
 from shoal.operators.graph.scoring import Ties, best_candidates
-from shoal.operators.joins import hot_keys, salted_join
-from shoal.operators.ranking import list_by_rank, top_per_group
-from shoal.storage.scratch import materialize
+from shoal.operators.ranking import list_by_rank
 
 TOP_N = 10
 
 
-@dataclass(frozen=True)
-class Shortlisting:
-    """When and how hubs are shortlisted. These settings change the work, never the result."""
-
-    min_paths_per_link: float = 200
-    """A graph with fewer paths per link is simply walked."""
-    min_listers: int = 1000
-    """An account with more listers than this may enter a chain."""
-    chain_length: int = 4
-    spare: int = 22
-    """Shortlist places beyond the top count, for candidates whom a user lists already."""
-
-
 def recommend(
     graph: FriendGraph,
     top_n: int = TOP_N,
@@ -60,9 +33,10 @@ def recommend(
         hubs = graph.degrees.where(F.greatest("n_lists", "n_listed_by") > hub_limit)
         ends = graph.join(ends, hubs.select(F.col("user_id").alias("middle")), "middle", how="left_anti")
 
-    if graph.paths_per_link < shortlisting.min_paths_per_link:
+    may_have_hubs = min(graph.max_degree, hub_limit or graph.max_degree) > shortlisting.min_listers
+    if not may_have_hubs or graph.paths_per_link < shortlisting.min_paths_per_link:
         return best_candidates(graph, ends, top_n, ties)
-    return _best_with_shortlists(graph, ends, top_n, ties, shortlisting)
+    return best_with_shortlists(graph, ends, top_n, ties, shortlisting)
 
 
 def candidate_lists(recommendations: DataFrame) -> DataFrame:
@@ -92,93 +66,3 @@ def affected_users(lists: DataFrame, changed_links: DataFrame) -> DataFrame:
     targets = changed_links.select(F.col("friend_id").alias("user_id"))
     beyond = listings(lists.join(targets, "user_id", "left_semi")).select("friend_id")
     return changed_links.selectExpr("explode(array(user_id, friend_id)) AS user_id").union(beyond).distinct()
-
-
-def _best_with_shortlists(
-    graph: FriendGraph, ends: DataFrame, top_n: int, ties: Ties, settings: Shortlisting
-) -> DataFrame:
-    """Rank by three kinds of score. None is ever too high, and one of them is exact for every top candidate."""
-    chains = _hub_chains(graph, ends, settings)
-    prefixes = _chain_prefixes(chains)
-    shortlists = _shortlists(graph, prefixes, top_n + settings.spare, ties)
-    holders = prefixes.select("prefix", "user_id", "depth")
-    offers = salted_join(holders, shortlists, ["prefix"], hot_keys(holders, "prefix"))
-
-    chains = _cut_exhausted_chains(graph, chains, offers, settings.spare)
-    in_chain = F.coalesce(F.array_contains(F.col("chain.hub"), F.col("middle")), F.lit(False))
-    walked = materialize(graph.join(ends, chains, "user_id", how="left").where(~in_chain), "walked")
-    scores = [
-        best_candidates(graph, walked.drop("chain"), top_n, ties),
-        strangers_only(graph, _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")))),
-        strangers_only(graph, _highest(offers)),
-    ]
-    return _best_of(scores, top_n, ties)
-
-
-def _hub_chains(graph: FriendGraph, ends: DataFrame, settings: Shortlisting) -> DataFrame:
-    """Each user's ``chain``: the largest hubs that list the user, largest first, with those links' weights."""
-    hubs = graph.degrees.where(F.col("n_listed_by") > settings.min_listers)
-    from_hubs = graph.join(ends, hubs.select(F.col("user_id").alias("middle"), "n_listed_by"), "middle")
-    largest = top_per_group(from_hubs, ["user_id"], [F.desc("n_listed_by"), "middle"], settings.chain_length)
-    link = F.struct(F.col("middle").alias("hub"), F.col("second_weight").alias("hub_weight"))
-    return materialize(largest.groupBy("user_id").agg(list_by_rank(link).alias("chain")), "chains")
-
-
-def _chain_prefixes(chains: DataFrame) -> DataFrame:
-    """One row per user and hub: the ``prefix`` that ends there, and the ``chain`` of ``depth`` hubs before."""
-    depth = F.col("depth")
-    return chains.select("*", F.posexplode("chain").alias("depth", "last")).select(
-        "user_id",
-        "depth",
-        F.to_json(F.slice("chain", 1, depth + 1)).alias("prefix"),
-        F.col("last.hub").alias("middle"),
-        F.col("last.hub_weight").alias("second_weight"),
-        F.slice("chain", 1, depth).alias("chain"),
-    )
-
-
-def _shortlists(graph: FriendGraph, prefixes: DataFrame, length: int, ties: Ties) -> DataFrame:
-    """The best listers of each prefix's last hub, scored as if the prefix were a user."""
-    stand_ins = prefixes.select(F.col("prefix").alias("user_id"), "middle", "second_weight", "chain").distinct()
-    paths = walk(graph, materialize(stand_ins, "prefixes"))
-    best = _best_of([add_up(paths), _with_chain_bonus(graph, paths)], length, ties)
-    return materialize(best.select(F.col("user_id").alias("prefix"), "candidate", "mutual"), "shortlists")
-
-
-def _cut_exhausted_chains(graph: FriendGraph, chains: DataFrame, offers: DataFrame, spare: int) -> DataFrame:
-    """End each chain before the first shortlist on which the user's own list takes up all spare places.
-
-    One spare place is kept for the user, who may be on the shortlist too.
-    """
-    listed = graph.links.select("user_id", F.col("friend_id").alias("candidate"))
-    cuts = (
-        offers.join(listed, PAIR, "left_semi")
-        .groupBy("user_id", "depth")
-        .count()
-        .where(F.col("count") >= spare)
-        .groupBy("user_id")
-        .agg(F.min("depth").alias("kept"))
-    )
-    kept = F.slice("chain", 1, F.coalesce("kept", F.size("chain")))
-    return chains.join(cuts, "user_id", "left").select("user_id", kept.alias("chain"))
-
-
-def _with_chain_bonus(graph: FriendGraph, paths: DataFrame) -> DataFrame:
-    """The full score of those candidates on the walked ``paths`` who also list a hub of the user's chain."""
-    hub_links = first_links(graph).withColumnsRenamed({"middle": "hub", "first_weight": "listed"})
-    return (
-        graph.join(paths.select("*", F.inline("chain")).drop("chain"), hub_links, "candidate", "hub")
-        .groupBy(*PAIR, "hub", (F.col("listed") * F.col("hub_weight")).alias("bonus"))
-        .agg(F.sum(F.col("first_weight") * F.col("second_weight")).alias("walked"))
-        .groupBy(PAIR)
-        .agg((F.max("walked") + F.sum("bonus")).alias("mutual"))
-    )
-
-
-def _highest(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(PAIR).agg(F.max("mutual").alias("mutual"))
-
-
-def _best_of(parts: list[DataFrame], n: int, ties: Ties) -> DataFrame:
-    """Each user's best ``n`` candidates by their highest score in any part. A part scores a pair only once."""
-    return ties.top(_highest(union_all(ties.top(part, n) for part in parts)), n)

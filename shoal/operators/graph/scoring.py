@@ -7,7 +7,6 @@ one task is scored by an ordinary aggregation instead, which spreads over all ta
 
 from collections.abc import Iterator
 from enum import Enum
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.functions.kernels import top_totals, whole_groups
+from shoal.functions.kernels import held_back, top_totals, whole_groups
 from shoal.operators.graph.links import FriendGraph
 from shoal.operators.graph.paths import add_up, first_links, strangers_only, tiling_for, walk
 from shoal.operators.ranking import top_per_group
@@ -76,24 +75,29 @@ def _rank_in_tasks(graph: FriendGraph, ends: DataFrame, listed: DataFrame, n: in
     offered = tiling_for(graph, ends).join(_lister_arrays(graph), ends).drop("middle")
     # A weight of zero strikes a candidate out.
     struck = listed.selectExpr("user_id", "array(friend_id) AS candidates", "array(0L) AS weights", "0L AS second_weight")
+    shortest_first = ties is Ties.NUMBER_ASCENDING
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return held_back(_rank_users(batch, n, shortest_first) for batch in whole_groups(batches, "user_id"))
+
     by_user = offered.unionByName(struck).repartition("user_id").sortWithinPartitions("user_id")
-    rank = partial(_rank_batches, n=n, shortest_first=ties is Ties.NUMBER_ASCENDING)
     return by_user.mapInArrow(rank, ", ".join(map(" ".join, _RANKED.items())))
 
 
-def _rank_batches(batches: Iterator[pa.RecordBatch], n: int, shortest_first: bool) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "user_id"):
-        users, candidates = batch["user_id"].dictionary_encode(), batch["candidates"].flatten().dictionary_encode()
-        texts = pa.table({"text": candidates.dictionary, "length": pc.utf8_length(candidates.dictionary)})
-        tie_order = [("length", "ascending"), ("text", "ascending")] if shortest_first else [("text", "descending")]
-        in_order = pc.sort_indices(texts, tie_order).to_numpy()
-        names = candidates.dictionary.take(in_order)
+def _rank_users(batch: pa.RecordBatch, n: int, shortest_first: bool) -> pa.RecordBatch:
+    """Rank a batch that holds all rows of its users. Candidates are numbered in the order that breaks ties."""
+    users, candidates = batch["user_id"].dictionary_encode(), batch["candidates"].flatten().dictionary_encode()
+    texts = pa.table({"text": candidates.dictionary, "length": pc.utf8_length(candidates.dictionary)})
+    tie_order = [("length", "ascending"), ("text", "ascending")] if shortest_first else [("text", "descending")]
+    in_order = pc.sort_indices(texts, tie_order).to_numpy()
+    names = candidates.dictionary.take(in_order)
 
-        row = batch["candidates"].value_parent_indices().to_numpy()
-        user, candidate = users.indices.to_numpy()[row], np.argsort(in_order)[candidates.indices.to_numpy()]
-        weight = batch["weights"].flatten().to_numpy() * batch["second_weight"].to_numpy()[row]
-        weight[candidate == pc.index_in(users.dictionary, names).fill_null(-1).to_numpy()[user]] = 0
+    row = batch["candidates"].value_parent_indices().to_numpy()
+    user, candidate = users.indices.to_numpy()[row], np.argsort(in_order)[candidates.indices.to_numpy()]
+    weight = batch["weights"].flatten().to_numpy() * batch["second_weight"].to_numpy()[row]
+    own_number = pc.index_in(users.dictionary, names).fill_null(-1).to_numpy()
+    weight[candidate == own_number[user]] = 0
 
-        user, rank, candidate, mutual = top_totals(user, candidate, weight, n)
-        columns = [users.dictionary.take(user), rank.astype(np.int32), names.take(candidate), mutual]
-        yield pa.record_batch(columns, names=list(_RANKED))
+    user, rank, candidate, mutual = top_totals(user, candidate, weight, n)
+    columns = [users.dictionary.take(user), rank.astype(np.int32), names.take(candidate), mutual]
+    return pa.record_batch(columns, names=list(_RANKED))

@@ -8,8 +8,9 @@ from shoal.jobs.friend_store import FriendStore
 from shoal.operators import joins
 from shoal.operators.graph import scoring
 from shoal.operators.graph.components import connected_components
+from shoal.operators.graph.hubs import Shortlisting
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.recommend import Shortlisting, recommend
+from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import friends, friends_sql
 from tests import brute_force
