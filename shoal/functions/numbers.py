@@ -11,9 +11,9 @@ SKETCH_BITS = 12
 _SECONDS_PER_DAY = 86_400
 
 
-def is_finite(value: Column) -> Column:
-    """False for null, NaN and the infinities."""
-    return value.isNotNull() & (F.abs(value) <= sys.float_info.max)
+def if_finite(value: Column) -> Column:
+    """The value, or null for NaN and the infinities."""
+    return F.when(F.abs(value) <= sys.float_info.max, value)
 
 
 def min_max_scale(value: Column, low: Column, high: Column) -> Column:

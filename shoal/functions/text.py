@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.numbers import is_finite
-
 # The quantifiers are possessive, so matching takes linear time and no stack, however long the text is.
 _IDENTIFIER = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -15,6 +13,11 @@ _JSON_INTEGER_LIST = rf"\A\s*+\[\s*+(?:{_JSON_INTEGER}\s*+(?:,\s*+{_JSON_INTEGER
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
+def computed_once(value: Column) -> Column:
+    """A column that is evaluated once per row. Catalyst copies an ordinary one into every filter that uses it."""
+    return F.explode_outer(F.array(value))
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.when(text != "", text)
@@ -30,10 +33,9 @@ def integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def finite_decimal(text: Column) -> Column:
-    """A finite decimal number, with or without an exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+def decimal(text: Column) -> Column:
+    """A decimal number, with or without an exponent. One beyond the range of doubles comes out infinite."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def iso_date(text: Column) -> Column:
@@ -48,8 +50,8 @@ def comma_tokens(text: Column) -> Column:
 
 def integer_list(text: Column, element_type: str = "bigint") -> Column:
     """A JSON list of integers that all fit ``element_type``."""
-    numbers = F.regexp_extract_all(text, F.lit("-?[0-9]+"), 0).try_cast(f"array<{element_type}>")
-    return F.when(text.rlike(_JSON_INTEGER_LIST) & F.forall(numbers, F.isnotnull), numbers)
+    compact = F.regexp_replace(text, r"[\f\x0B]", "")
+    return F.when(text.rlike(_JSON_INTEGER_LIST), F.from_json(compact, f"array<{element_type}>"))
 
 
 def csv_fields(record: Column) -> Column:

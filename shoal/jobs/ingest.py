@@ -43,9 +43,9 @@ def ingest_adjacency(lines: DataFrame, table_path: str, quarantine_path: str) ->
 
 def ingest_conditions(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
     """Write each delivered condition record once, and each bad line with its status. Headers are dropped."""
-    parsed = parse_condition_lines(without_headers(lines).distinct())
-    records = accepted(parsed).select("line_id", "sent_at", *RECORD_COLUMNS)
-    return _write(records, table_path, rejected(parsed).select(*lines.columns, "status"), quarantine_path)
+    parsed = parse_condition_lines(without_headers(lines))
+    records = accepted(parsed).select("line_id", "sent_at", *RECORD_COLUMNS).distinct()
+    return _write(records, table_path, rejected(parsed).select(*lines.columns, "status").distinct(), quarantine_path)
 
 
 def ingest_features(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:

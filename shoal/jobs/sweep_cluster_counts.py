@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.operators.clustering.preparation import in_subset
 from shoal.operators.clustering.quality import METRICS
-from shoal.operators.clustering.sweep import CLUSTER_COUNTS, Sweep, ward_sweep
+from shoal.operators.clustering.sweep import CLUSTER_COUNTS, Sweep, hierarchy_sweep
 from shoal.operators.clustering.ward import fit_ward
 from shoal.session import run_together
 from shoal.sources.features import read_features
@@ -34,7 +34,7 @@ def sweep_cluster_counts(
         spark, lambda: read_features(spark, features_path), lambda: read_tracks(spark, tracks_path, ["set__subset"])
     )
     points = materialize(in_subset(features.points, tracks, subset), "subset")
-    return report_sweep(ward_sweep(points, fit_ward(points), ks))
+    return report_sweep(hierarchy_sweep(points, fit_ward(points), ks))
 
 
 def report_sweep(sweep: Sweep) -> DataFrame:

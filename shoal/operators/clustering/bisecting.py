@@ -4,11 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoal.functions.kernels import nearest_euclidean, sum_by_label
 from shoal.operators.clustering.kmeans import MAX_PASSES, N_CLUSTERS, SEED, SETTLED_DRIFT, sketch_for, weighted_kmeans
-from shoal.operators.clustering.passes import MicroClusters, label_column, tally
+from shoal.operators.clustering.passes import MicroClusters, tally
 
 
 @dataclass(frozen=True)
@@ -27,6 +26,18 @@ class SplitTree:
             labels[inside[nearest_euclidean(points[inside], poles)[0] == 1]] = child
         return labels
 
+    @property
+    def n_leaves(self) -> int:
+        """The number of clusters after all splits."""
+        return len(self.centres)
+
+    def cut(self, k: int) -> np.ndarray:
+        """The cluster that each final cluster was part of when there were ``k``."""
+        owners = np.arange(self.n_leaves)
+        for child in range(k, self.n_leaves):
+            owners[child] = owners[self.parents[child - 1]]
+        return owners
+
     @classmethod
     def through(cls, parents: list[int], sizes: np.ndarray, means: np.ndarray) -> "SplitTree":
         """The tree whose poles are the means of the points on either side, given those of the final clusters."""
@@ -38,15 +49,15 @@ class SplitTree:
         return cls(parents, poles[::-1], means)
 
 
-def bisecting_labels(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Add each point's ``cluster_id`` among ``k`` clusters, or one per distinct vector if there are fewer.
+def fit_bisecting(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> SplitTree:
+    """Split the points into ``k`` clusters, or one per distinct vector if there are fewer.
 
     The splits are planned on micro-clusters, always in the cluster with the most squared error. Passes over all
     points then move the poles of every split at once, instead of converging one split after the other.
     """
     sketch = sketch_for(points, k, seed)
     if not len(sketch):
-        return points.withColumn("cluster_id", F.lit(0))
+        return SplitTree([], [], sketch.centroids)
     tree = proposal = _plan_splits(sketch, k, seed)
     for _ in range(0 if sketch.is_exact else MAX_PASSES):
         [found] = tally(points, [proposal])
@@ -55,7 +66,7 @@ def bisecting_labels(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -
         tree, proposal = proposal, SplitTree.through(tree.parents, found.sizes, found.means)
         if found.drift <= SETTLED_DRIFT:
             break
-    return points.withColumn("cluster_id", label_column(tree.assign))
+    return tree
 
 
 def _plan_splits(sketch: MicroClusters, k: int, seed: int) -> SplitTree:

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoal.operators.clustering.bisecting import SplitTree
 from shoal.operators.clustering.kmeans import SEED, fit_from_sketch, sketch_for
 from shoal.operators.clustering.passes import NearestCentre, labels_column
 from shoal.operators.clustering.quality import METRICS, cluster_metrics
@@ -46,11 +47,13 @@ class Sweep:
         return rows.select("*", F.inline(F.arrays_zip(counts, "labels")).alias("k", "cluster_id"))
 
 
-def ward_sweep(points: DataFrame, hierarchy: WardHierarchy, ks: Sequence[int] = CLUSTER_COUNTS) -> Sweep:
-    """Cut one hierarchy at each count, skipping counts above the number of distinct vectors."""
+def hierarchy_sweep(
+    points: DataFrame, hierarchy: WardHierarchy | SplitTree, ks: Sequence[int] = CLUSTER_COUNTS
+) -> Sweep:
+    """Cut one hierarchy at each count, skipping counts above its number of leaves."""
     ks = [k for k in ks if k <= hierarchy.n_leaves]
-    leaves, cuts = hierarchy.leaves, np.transpose([hierarchy.cut(k) for k in ks])
-    return _sweep(points, ks, lambda matrix: cuts[leaves.assign(matrix)])
+    cuts = np.transpose([hierarchy.cut(k) for k in ks])
+    return _sweep(points, ks, lambda matrix: cuts[hierarchy.assign(matrix)])
 
 
 def kmeans_sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED) -> Sweep:

@@ -30,6 +30,10 @@ class WardHierarchy:
         """The greatest number of clusters into which the hierarchy can be cut."""
         return len(self.leaves.centres)
 
+    def assign(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of each point."""
+        return self.leaves.assign(points)
+
     def cut(self, k: int) -> np.ndarray:
         """The cluster, from 0 to ``k`` - 1, of each leaf when ``k`` clusters are left."""
         owners = np.arange(self.n_leaves)

@@ -27,7 +27,7 @@ def connected_components(lists: DataFrame, remainder_edges: int = REMAINDER_EDGE
     while not steps or n_edges > remainder_edges:
         moves, hot = _lowest_neighbours(edges, n_edges, seed=len(steps))
         steps.append(moves)
-        edges, n_edges = _store_edges(_contract(edges, moves, hot))
+        edges, n_edges = _store_edges(_move_ends(edges, moves, hot))
 
     roots = edges.coalesce(1).mapInArrow(_finish_remainder, "node string, target string")
     for moves in reversed(steps):
@@ -54,7 +54,7 @@ def _lowest_neighbours(edges: DataFrame, n_edges: int, seed: int) -> tuple[DataF
     return materialize(moves, "moves"), hot_keys(arcs, "node") if n_edges > HOT_ROWS else []
 
 
-def _contract(edges: DataFrame, moves: DataFrame, hot: list[str]) -> DataFrame:
+def _move_ends(edges: DataFrame, moves: DataFrame, hot: list[str]) -> DataFrame:
     for end in ("a", "b"):
         edges = salted_join(edges, moves.toDF(end, f"new_{end}"), [end], hot)
     return edges.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b")

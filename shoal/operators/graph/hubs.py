@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.frames import union_all
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import PAIR, add_up, first_links, strangers_only, walk
+from shoal.operators.graph.paths import PAIR, add_up, first_links, lister_counts, strangers_only, walk
 from shoal.operators.graph.scoring import Ties, best_candidates
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, top_per_group
@@ -43,7 +43,7 @@ def best_with_shortlists(graph: FriendGraph, ends: DataFrame, n: int, ties: Ties
 
     None of them is ever too high, and for every top candidate one of them is exact.
     """
-    hubs = graph.degrees.where(F.col("n_listed_by") > settings.min_listers).selectExpr("user_id AS middle", "n_listed_by")
+    hubs = lister_counts(graph).where(F.col("n_listed_by") > settings.min_listers)
     chains, hub_links = run_together(
         ends.sparkSession,
         lambda: _hub_chains(graph.join(ends, hubs, "middle"), settings.chain_length),
@@ -52,20 +52,13 @@ def best_with_shortlists(graph: FriendGraph, ends: DataFrame, n: int, ties: Ties
     prefixes = _chain_prefixes(chains)
     shortlists = _shortlists(graph, prefixes, hub_links, n + settings.spare, ties, settings.chain_length)
     offers = _offers(graph, prefixes, shortlists)
-
-    cuts = offers.where(F.size("listed") >= settings.spare).groupBy("user_id").agg(F.min("depth").alias("kept"))
-    chains = chains.join(cuts, "user_id", "left").selectExpr("user_id", "slice(chain, 1, coalesce(kept, size(chain))) AS chain")
-    is_walked = "chain IS NULL OR NOT array_contains(chain.hub, middle)"
-    walked = materialize(graph.join(ends, chains, "user_id", how="left").where(is_walked), "walked")
+    walked = _links_to_walk(graph, ends, chains, exhausted=offers.where(F.size("listed") >= settings.spare))
 
     chained = _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")), hub_links, settings.chain_length)
-    is_new = "entry -> entry.candidate <> user_id AND NOT array_contains(listed, entry.candidate)"
     scores = [
         best_candidates(graph, walked.drop("chain"), n, ties),
         ties.top(strangers_only(graph, chained), n),
-        offers.selectExpr("user_id", "scale", f"inline(slice(filter(shortlist, {is_new}), 1, {n}))").withColumn(
-            "mutual", F.col("mutual") * F.col("scale")
-        ),
+        _first_strangers(offers, n),
     ]
     return _best_of(scores, n, ties)
 
@@ -121,6 +114,22 @@ def _offers(graph: FriendGraph, prefixes: DataFrame, shortlists: DataFrame) -> D
     return with_listed.withColumn("listed", F.coalesce("listed", F.array()))
 
 
+def _first_strangers(offers: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` candidates of each offered shortlist who are new to the user, with their scores."""
+    is_new = "entry -> entry.candidate <> user_id AND NOT array_contains(listed, entry.candidate)"
+    heads = offers.selectExpr("user_id", "scale", f"inline(slice(filter(shortlist, {is_new}), 1, {n}))")
+    return heads.selectExpr(*PAIR, "mutual * scale AS mutual")
+
+
+def _links_to_walk(graph: FriendGraph, ends: DataFrame, chains: DataFrame, exhausted: DataFrame) -> DataFrame:
+    """The links outside each user's ``chain``, once that is cut before the user's first exhausted shortlist."""
+    cuts = exhausted.groupBy("user_id").agg(F.min("depth").alias("kept"))
+    kept = "slice(chain, 1, coalesce(kept, size(chain))) AS chain"
+    chains = chains.join(cuts, "user_id", "left").selectExpr("user_id", kept)
+    with_chain = graph.join(ends, chains, "user_id", how="left")
+    return materialize(with_chain.where("chain IS NULL OR NOT array_contains(chain.hub, middle)"), "walked")
+
+
 def _with_chain_bonus(graph: FriendGraph, paths: DataFrame, hub_links: DataFrame, chain_length: int) -> DataFrame:
     """The full score of those candidates on the walked ``paths`` who also list a hub of the user's chain.
 

@@ -25,12 +25,16 @@ def second_links(graph: FriendGraph) -> DataFrame:
     return graph.links.selectExpr("user_id AS middle", "friend_id AS user_id", "times_listed AS second_weight")
 
 
+def lister_counts(graph: FriendGraph) -> DataFrame:
+    """Each ``middle`` account's ``n_listed_by``, which is the number of paths that each of its links finishes."""
+    return graph.degrees.selectExpr("user_id AS middle", "n_listed_by")
+
+
 def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
     """How to join the first links to ``ends``, which are some of the second links."""
     if graph.max_degree <= joins.TILE_SIDE:
         return Tiling("middle")
-    listers = graph.degrees.selectExpr("user_id AS middle", "n_listed_by")
-    return Tiling.plan(listers.join(ends.groupBy("middle").count(), "middle", "left").fillna(0))
+    return Tiling.plan(lister_counts(graph).join(ends.groupBy("middle").count(), "middle", "left").fillna(0))
 
 
 def walk(graph: FriendGraph, ends: DataFrame) -> DataFrame:

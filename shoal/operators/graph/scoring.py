@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.kernels import held_back, top_totals, whole_groups
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import add_up, first_links, strangers_only, tiling_for, walk
+from shoal.operators.graph.paths import add_up, first_links, lister_counts, strangers_only, tiling_for, walk
 from shoal.operators.ranking import top_per_group
 from shoal.storage.scratch import materialize_measured
 
@@ -52,8 +52,8 @@ def _heavy_users(graph: FriendGraph, ends: DataFrame) -> DataFrame | None:
     """The users whose paths and own list together are too much for one task, if there are any."""
     if graph.max_degree * (graph.max_degree + 1) <= MAX_PATHS_PER_USER:
         return None
-    paths = graph.join(ends, graph.degrees.selectExpr("user_id AS middle", "n_listed_by AS load"), "middle")
-    loads = paths.select("user_id", "load").union(graph.degrees.select("user_id", "n_lists"))
+    paths = graph.join(ends, lister_counts(graph), "middle").selectExpr("user_id", "n_listed_by AS load")
+    loads = paths.union(graph.degrees.select("user_id", "n_lists"))
     totals = loads.groupBy("user_id").agg(F.sum("load").alias("load"))
     heavy, found = materialize_measured(totals.where(F.col("load") > MAX_PATHS_PER_USER), "heavy", n=F.count("*"))
     return heavy if found["n"] else None
@@ -74,7 +74,9 @@ def _lister_arrays(graph: FriendGraph) -> DataFrame:
 def _rank_in_tasks(graph: FriendGraph, ends: DataFrame, listed: DataFrame, n: int, ties: Ties) -> DataFrame:
     offered = tiling_for(graph, ends).join(_lister_arrays(graph), ends).drop("middle")
     # A weight of zero strikes a candidate out.
-    struck = listed.selectExpr("user_id", "array(friend_id) AS candidates", "array(0L) AS weights", "0L AS second_weight")
+    struck = listed.selectExpr(
+        "user_id", "array(friend_id) AS candidates", "array(0L) AS weights", "0L AS second_weight"
+    )
     shortest_first = ties is Ties.NUMBER_ASCENDING
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

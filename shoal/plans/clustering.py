@@ -6,11 +6,12 @@ from shoal.jobs.cluster_tracks import run_rounds
 from shoal.jobs.describe_clusters import cluster_and_describe, run_study
 from shoal.jobs.sweep_cluster_counts import report_sweep
 from shoal.operators.clustering.bfr import BfrSettings, open_clusters, set_name
-from shoal.operators.clustering.bisecting import bisecting_labels
+from shoal.operators.clustering.bisecting import fit_bisecting
 from shoal.operators.clustering.kmeans import N_CLUSTERS, KMeansModel, fit_kmeans, sketch_for
+from shoal.operators.clustering.passes import label_column
 from shoal.operators.clustering.quality import METRICS
 from shoal.operators.clustering.summaries import name_positions, summarize
-from shoal.operators.clustering.sweep import kmeans_sweep, ward_sweep
+from shoal.operators.clustering.sweep import CLUSTER_COUNTS, hierarchy_sweep, kmeans_sweep
 from shoal.operators.clustering.ward import fit_ward, merge_table
 from shoal.operators.ranking import newest
 from shoal.session import run_together
@@ -61,7 +62,14 @@ def kmeans_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bisecting_cluster_labels(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS) -> DataFrame:
     """Each track's cluster under bisecting K-Means, the top-down alternative to Ward clustering."""
-    return bisecting_labels(_points_for_passes(spark, data_dir), k).drop("features")
+    points = _points_for_passes(spark, data_dir)
+    return points.select("track_id", label_column(fit_bisecting(points, k).assign).alias("cluster_id"))
+
+
+def bisecting_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics, their averages and the cost of 8 to 16 clusters of all tracks, from one tree of splits."""
+    points = _points_for_passes(spark, data_dir)
+    return report_sweep(hierarchy_sweep(points, fit_bisecting(points, max(CLUSTER_COUNTS))))
 
 
 def ward_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def ward_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _points_for_passes(spark, data_dir)
     hierarchy = fit_ward(points)
     merge_table(spark, hierarchy.merges, range(hierarchy.n_leaves)).write.parquet(scratch_path(spark, "merges"))
-    return ward_sweep(points, hierarchy).assignments()
+    return hierarchy_sweep(points, hierarchy).assignments()
 
 
 def bfr_initial_sets(spark: SparkSession, data_dir: str, settings: BfrSettings = BfrSettings()) -> DataFrame:

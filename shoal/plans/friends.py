@@ -1,7 +1,6 @@
 """Analyses of the friend graph: the tables ``friend_lists`` and ``adjacency_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoal.jobs.friend_store import FriendStore
 from shoal.jobs.ingest import ingest_adjacency

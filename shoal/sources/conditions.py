@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.text import identifier, integer, iso_date, non_empty
+from shoal.functions.text import computed_once, identifier, integer, iso_date, non_empty
 from shoal.sources.lines import OK, read_text
 
 HEADER_LINE = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
@@ -21,7 +21,7 @@ def parse_condition_lines(lines: DataFrame, parse_code: Callable[[Column], Colum
     is the rest of the line, commas included.
     """
     start, stop, patient, encounter, code_text, description = (F.get("_fields", index) for index in range(6))
-    code = parse_code(F.trim(code_text))
+    code = F.col("_code")
     status = (
         F.when(F.col("line") == HEADER_LINE, HEADER)
         .when(code_text.isNull(), "short")
@@ -32,10 +32,11 @@ def parse_condition_lines(lines: DataFrame, parse_code: Callable[[Column], Colum
     values = iso_date(start), iso_date(stop), patient, non_empty(encounter), code, non_empty(description)
     is_ok = F.col("status") == OK
     return (
-        lines.withColumn("_fields", F.split("line", ",", len(RECORD_COLUMNS)))
+        lines.withColumn("_fields", computed_once(F.split("line", ",", len(RECORD_COLUMNS))))
+        .withColumn("_code", computed_once(parse_code(F.trim(code_text))))
         .withColumn("status", status)
         .withColumns({name: F.when(is_ok, value) for name, value in zip(RECORD_COLUMNS, values)})
-        .drop("_fields")
+        .drop("_fields", "_code")
     )
 
 

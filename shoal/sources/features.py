@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.text import finite_decimal, identifier, quoted_name
+from shoal.functions.numbers import if_finite
+from shoal.functions.text import computed_once, decimal, identifier, integer, quoted_name
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import top_per_group
 from shoal.sources.lines import ID_LABEL, OK, accepted, read_in_order
@@ -72,10 +73,10 @@ def parse_feature_values(lines: DataFrame) -> DataFrame:
     or whose file names no mean column ('no_columns') gives one row without a feature.
     """
     records = _with_layout(_body(lines), _layouts(lines), hot_keys(lines, "file_id"))
-    value = finite_decimal(F.expr("get(fields, position)"))
     return (
         records.selectExpr("*", "inline_outer(if(track_id IS NULL, NULL, columns))")
-        .select(*lines.columns, "track_id", "feature", value.alias("value"))
+        .select(*lines.columns, "track_id", "feature", decimal(F.get("fields", "position")).alias("value"))
+        .withColumn("value", if_finite(F.col("value")))
         .selectExpr(
             "*",
             f"""CASE WHEN track_id IS NULL THEN 'no_track_id' WHEN feature IS NULL THEN 'no_columns'
@@ -96,16 +97,16 @@ def read_features(spark: SparkSession, path: str) -> Features:
     """The usable points of a wide Parquet table, or of CSV files with the mean columns of the first file."""
     if is_parquet(path):
         return mean_features(spark.read.parquet(path))
-    lines = read_in_order(spark, path)
+    lines = read_in_order(spark, path).withColumn("track_id", integer(F.substring_index("line", ",", 1)))
     # Headers are looked for among the few lines that are no records, which spares sorting the files.
-    is_record = F.col("line").rlike("^[0-9]+,")
+    is_record = F.col("track_id").isNotNull()
     headers = top_per_group(lines.where(~is_record), ["file_id"], ["block", "line_no"], HEADER_LINES)
     layouts = _layouts(headers.withColumn("line_no", F.col("rank") - 1))
     first = layouts.where("size(columns) > 0").orderBy("file_id").select("columns.feature").first()
     if first is None:
         raise ValueError(f"No file in {path} has three header lines with the statistic {MEAN!r}")
 
-    vectors = _vectors(lines.select("file_id", "line").where(is_record), layouts, first.feature, hot_files=[])
+    vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, first.feature, hot_files=[])
     vectors, measured = materialize_measured(
         vectors.drop("file_id", "line"), "points", n_unusable=F.count_if(F.col("status") != OK)
     )
@@ -123,7 +124,8 @@ def _vector(names: Sequence[str]) -> str:
 
 
 def _body(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") >= HEADER_LINES) & ~F.col("line").startswith(f"{ID_LABEL},"))
+    body = lines.where((F.col("line_no") >= HEADER_LINES) & ~F.col("line").startswith(f"{ID_LABEL},"))
+    return body.withColumn("track_id", identifier(F.substring_index("line", ",", 1)))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -151,19 +153,14 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def _with_layout(body: DataFrame, layouts: DataFrame, hot_files: Sequence) -> DataFrame:
-    return salted_join(body, layouts, ["file_id"], hot_files, "left").withColumns(
-        {"track_id": identifier(F.substring_index("line", ",", 1)), "fields": F.split("line", ",")}
-    )
+    return salted_join(body, layouts, ["file_id"], hot_files, "left").withColumn("fields", F.split("line", ","))
 
 
 def _vectors(body: DataFrame, layouts: DataFrame, names: Sequence[str], hot_files: Sequence) -> DataFrame:
     position_of = F.map_from_arrays("columns.feature", "columns.position")
     wanted = layouts.select("file_id", F.transform(F.lit(list(names)), lambda name: position_of[name]).alias("at"))
-    values = F.transform("at", lambda position: finite_decimal(F.get("fields", position)))
-    # Exploding the one vector keeps a later filter on the status from parsing the line a second time.
-    parsed = _with_layout(body, wanted, hot_files).select(
-        *body.columns, "track_id", F.explode(F.array(values)).alias("features")
-    )
+    values = F.transform(F.transform("at", lambda position: decimal(F.get("fields", position))), if_finite)
+    parsed = _with_layout(body, wanted, hot_files).select(*body.columns, computed_once(values).alias("features"))
     return parsed.selectExpr(
         "*",
         f"""CASE WHEN track_id IS NULL THEN 'no_track_id' WHEN forall(features, x -> x IS NOT NULL) THEN '{OK}'

@@ -3,13 +3,13 @@
 A track file has two header records, group and field, and a column is called ``group__field``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoal.functions.text import count_character, csv_fields, identifier, non_empty, unquote
+from shoal.functions.text import computed_once, count_character, csv_fields, identifier, integer, non_empty, unquote
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, running_total, top_per_group
 from shoal.session import run_together
@@ -28,7 +28,9 @@ def in_blocks(lines: DataFrame) -> DataFrame:
     return lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
 
 
-def parse_track_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_track_records(
+    lines: DataFrame, columns: Sequence[str], parse_id: Callable[[Column], Column] = identifier
+) -> DataFrame:
     """The records after each file's headers, with ``track_id``, the named text ``columns`` and a ``status``.
 
     ``lines`` has ``file_id``, ``block``, ``line_no`` and ``line``. Each file's own headers say where the columns
@@ -42,10 +44,10 @@ def parse_track_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     body = (
         salted_join(records, layouts, ["file_id"], hot_files)
         .where(f"(block, line_no) > last_header AND NOT startswith(record, '{ID_LABEL},')")
-        .withColumn("fields", csv_fields(F.col("record")))
+        .withColumn("fields", computed_once(csv_fields(F.col("record"))))
     )
     fields = [non_empty(unquote(F.get("fields", f"at_{index}"))).alias(name) for index, name in enumerate(columns)]
-    track_id = identifier(unquote(F.substring_index("record", ",", 1))).alias("track_id")
+    track_id = parse_id(unquote(F.substring_index("record", ",", 1))).alias("track_id")
     return body.select("file_id", "line_no", "record", "is_closed", track_id, *fields).selectExpr(
         "* EXCEPT (is_closed)",
         f"""CASE WHEN NOT is_closed THEN 'unclosed_quote' WHEN track_id IS NULL THEN 'no_track_id'
@@ -58,7 +60,7 @@ def read_tracks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     if is_parquet(path):
         return read_parquet(spark, path, "tracks").select("track_id", *columns)
     lines = read_in_order(spark, path, "\n").withColumn("line", F.rtrim("line", F.lit("\r")))
-    tracks = accepted(parse_track_records(materialize(lines, "lines"), columns))
+    tracks = accepted(parse_track_records(materialize(lines, "lines"), columns, parse_id=integer))
     return _as_declared(tracks, "tracks", ["track_id", *columns])
 
 
@@ -66,6 +68,7 @@ def read_genres(spark: SparkSession, path: str) -> DataFrame:
     """``genre_id`` and ``title`` of the genre table. In a CSV file they may stand among any other columns."""
     if is_parquet(path):
         return read_parquet(spark, path, "genres")
+    # With a null marker of its own, a quoted empty title stays empty while a missing one is null.
     texts = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\\N", enforceSchema=False)
     return _as_declared(texts, "genres", ["genre_id", "title"]).where("genre_id IS NOT NULL")
 

@@ -102,7 +102,8 @@ def _features() -> list[tuple]:
     vectors = [(chance.normal(size=16) + 4 * (number % 3)).round(3).tolist() for number in range(60)]
     vectors += [[0.1] * 16] * 7 + [[900.0] * 16]
     vectors += [[bad] + [1.0] * 15 for bad in (None, NAN, INF, -INF)] + [[None] * 16]
-    return [(track_id, NAN, *vector) for track_id, vector in enumerate(vectors)] + [(2**40, None, *vectors[0])]
+    extremes = [(2**62, None, *vectors[0]), (-4, None, *vectors[1])]
+    return [(track_id, NAN, *vector) for track_id, vector in enumerate(vectors)] + extremes
 
 
 def _tracks() -> list[tuple]:
@@ -117,14 +118,14 @@ def _tracks() -> list[tuple]:
             '<p>"made\nup"</p>' if track_id % 5 == 0 else None,
             None if track_id % 9 == 0 else f'Take, "{track_id}"',
         )
-        for track_id in [*range(2, 72), 500]
+        for track_id in [*range(2, 72), 500, -4]
     ]
 
 
 def _members() -> list[tuple]:
     rows = [(10 * (track_id % 3) + track_id // 24, track_id) for track_id in range(45)]
     rows += [(30, 60), (30, 61), (30, 62), (30, 63), (31, 45), (31, 48), (31, 0), (32, 46), (-1, 47), (-1, 50)]
-    return [*rows, (0, 3), (0, 3), (10, 3), (10, 68), (2**40, 999)]
+    return [*rows, (0, 3), (0, 3), (10, 3), (10, 68), (10, -4), (2**40, 999)]
 
 
 def _feature_files() -> list[str]:

@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,9 @@ from shoal.storage.scratch import CHECKPOINT_SETTING
 from tests import brute_force
 from tests.awkward_tables import write_awkward_tables
 
+# The tests run thousands of tiny jobs, for which quick compilation matters more than peak speed.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +23,7 @@ def spark(tmp_path_factory):
         .appName("shoal tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny jobs, for which quick compilation matters more than peak speed.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's time zone.
@@ -69,6 +73,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), keep_rows=False)
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
@@ -78,3 +87,24 @@ def data_dir(request) -> str:
 def best_error(small_dir) -> float:
     """The lowest squared error that ten K-Means++ runs reach with 11 clusters on the small tables."""
     return brute_force.best_kmeans_error(brute_force.read_points(small_dir).to_numpy(), 11)
+
+
+@pytest.fixture(scope="module")
+def start_plan(spark):
+    """Start a plan on a data folder in the background, once per test module."""
+    with ThreadPoolExecutor(4) as pool:
+        yield cache(lambda plan, folder: pool.submit(plan, spark, folder))
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def plan_result(request, start_plan, plan):
+    """The result of the test's ``plan``. Those of its sibling cases start too, as one alone leaves most cores idle."""
+
+    def result(folder: str):
+        for item in request.session.items:
+            if item.function is request.function:
+                start_plan(item.callspec.params["plan"], folder)
+        return start_plan(plan, folder).result()
+
+    return result

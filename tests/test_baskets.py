@@ -88,7 +88,8 @@ def test_a_wide_basket_is_not_offered_what_it_holds(spark, monkeypatch):
     baskets = Baskets.from_records(records_of(spark, {"wide": [1, 2, 3, 50, 60], "narrow": [1]}))
     schema = "antecedent array<bigint>, consequent bigint, confidence double"
     rules = table(spark, schema, [([1], 3, 0.9), ([1], 4, 0.5), ([1, 2], 4, 0.8), ([2, 9], 5, 1.0)])
-    assert tuples(suggest_items(baskets, rules, 3)) == [("narrow", 3, 0.9, 1), ("narrow", 4, 0.5, 2), ("wide", 4, 0.8, 1)]
+    expected = [("narrow", 3, 0.9, 1), ("narrow", 4, 0.5, 2), ("wide", 4, 0.8, 1)]
+    assert tuples(suggest_items(baskets, rules, 3)) == expected
 
 
 def test_refreshed_supports_equal_a_recount_and_a_repeated_delivery_adds_nothing(spark, tmp_path, either_way):
@@ -138,6 +139,7 @@ def test_sketched_supports_ignore_repeats_and_row_order(spark):
         "if(id = 0, '', string(id)) AS basket_id", "least(id, 1) AS item", "string(id % 2) AS period"
     )
     shuffled = records.union(records).repartition(5).sortWithinPartitions(F.desc("basket_id"))
-    plain, repeated = (tuples(estimate_supports(sketch_supports(rows)).drop("n_records")) for rows in (records, shuffled))
+    sketches = map(sketch_supports, (records, shuffled))
+    plain, repeated = (tuples(estimate_supports(rows).drop("n_records")) for rows in sketches)
     assert plain == repeated
     assert plain[0] == (0, "0", 1)

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoal.operators.clustering.bisecting import bisecting_labels
+from shoal.operators.clustering.bisecting import fit_bisecting
 from shoal.operators.clustering.kmeans import KMeansModel, fit_kmeans
+from shoal.operators.clustering.passes import label_column
 from shoal.operators.clustering.preparation import deal_rounds, save_rounds
-from shoal.operators.clustering.sweep import kmeans_sweep, ward_sweep
+from shoal.operators.clustering.sweep import hierarchy_sweep, kmeans_sweep
 from shoal.operators.clustering.ward import fit_ward
 from shoal.plans import catalog, catalog_sql, clustering
 from shoal.sources.features import stored_features
@@ -75,6 +76,14 @@ def test_bisecting_uses_all_clusters_at_a_fair_error(spark, small_dir, points, b
     assert brute_force.squared_error(points.to_numpy(), labels) <= 1.3 * best_error
 
 
+def test_each_further_split_lowers_the_cost(spark, small_dir, points, best_error):
+    per_k = clustering.bisecting_count_sweep(spark, small_dir).toPandas().groupby("k")
+    assert per_k.size().to_dict() == {k: k for k in range(8, 17)}
+    assert (per_k.n_points.sum() == len(points)).all()
+    assert per_k.cost.first().is_monotonic_decreasing and per_k.cost.first()[11] <= 1.3 * best_error
+    assert np.allclose(per_k.radius.mean(), per_k.avg_radius.first())
+
+
 def test_ward_cuts_are_nested_and_near_exact_ward(spark, small_dir, points):
     cuts = clustering.ward_cluster_labels(spark, small_dir).toPandas()
     cuts = cuts.pivot(index="track_id", columns="k", values="cluster_id")
@@ -89,14 +98,14 @@ def test_ward_cuts_are_nested_and_near_exact_ward(spark, small_dir, points):
 def test_ward_is_exact_on_few_points(spark):
     vectors = np.random.default_rng(1).normal(size=(40, 3)).repeat([1, 3] * 20, axis=0)
     few = points_table(spark, vectors)
-    costs = dict(tuples(ward_sweep(few, fit_ward(few), [2, 9, 40, 41]).metrics().select("k", "cost")))
+    costs = dict(tuples(hierarchy_sweep(few, fit_ward(few), [2, 9, 40, 41]).metrics().select("k", "cost")))
     assert costs == pytest.approx({k: brute_force.ward_errors(vectors)[k] for k in (2, 9, 40)})
 
 
 def test_with_too_few_distinct_vectors_each_is_its_own_cluster(spark):
     few = points_table(spark, [(0.0, 1), (-0.0, 1), (5, 5), (5, 5), (9, 0)])
-    for labelled in (few.withColumn("cluster_id", fit_kmeans(few).label()), bisecting_labels(few)):
-        first, second, third, fourth, fifth = (label for *_, label in tuples(labelled))
+    for column in (fit_kmeans(few).label(), label_column(fit_bisecting(few).assign)):
+        first, second, third, fourth, fifth = (label for _, label in tuples(few.select("track_id", column)))
         assert (first, third) == (second, fourth) and {first, third, fifth} == {0, 1, 2}
     assert kmeans_sweep(few).metrics().isEmpty()
 

@@ -48,8 +48,14 @@ def low_limits(monkeypatch, no_broadcast, set_conf):
 
 def test_candidates_are_ranked_by_mutual_friends(spark):
     graph = graph_of(spark, both_ways("A-B A-C B-C B-D C-D D-E"))
-    expected = [("A", 1, "D", 2), ("B", 1, "E", 1), ("C", 1, "E", 1), ("D", 1, "A", 2), ("E", 1, "C", 1), ("E", 2, "B", 1)]
-    assert tuples(recommend(graph)) == expected
+    assert tuples(recommend(graph)) == [
+        ("A", 1, "D", 2),
+        ("B", 1, "E", 1),
+        ("C", 1, "E", 1),
+        ("D", 1, "A", 2),
+        ("E", 1, "C", 1),
+        ("E", 2, "B", 1),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -127,8 +133,8 @@ def test_a_refresh_after_several_deliveries_equals_a_rebuild(spark, tmp_path):
     store.deliver(delivery(spark, {1: "a\tb,d", 4: "a\tb,c", 5: "e\td"}))
 
     changes = tuples(store.refresh())
-    rebuilt = {}
-    for user, _, candidate, _ in brute_force.recommendations(tuples(store.lists.read().select("user_id", "friends")), 10):
+    final_lists, rebuilt = tuples(store.lists.read().select("user_id", "friends")), {}
+    for user, _, candidate, _ in brute_force.recommendations(final_lists, 10):
         rebuilt.setdefault(user, []).append(candidate)
     assert tuples(store.recommendations.read()) == [(user, ",".join(best)) for user, best in rebuilt.items()]
     assert changes == [("a", "c", None), ("c", "a", "e,a"), ("d", "b", "b,a"), ("p", "r", None), ("r", "p", None)]

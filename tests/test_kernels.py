@@ -35,7 +35,8 @@ def test_nearest_centre_is_exact_despite_ties_and_large_offsets(offset):
 @given(st.lists(small_codes, min_size=1), st.integers(1, 5))
 def test_recut_batches_keep_all_rows_and_divide_no_group(keys, size):
     keys.sort()
-    recut = [batch["key"].to_pylist() for batch in kernels.whole_groups(pa.table({"key": keys}).to_batches(size), "key")]
+    batches = kernels.whole_groups(pa.table({"key": keys}).to_batches(size), "key")
+    recut = [batch["key"].to_pylist() for batch in kernels.held_back(batches, max_bytes=40)]
     assert sum(recut, []) == keys
     assert sum(len(set(batch)) for batch in recut) == len(set(keys))
 

@@ -1,7 +1,11 @@
-"""Every plan that SQL can state gives the same columns, types and rows as its SQL."""
+"""Plans give the columns, types and rows of their SQL, cope with empty tables, and run in the intended shape."""
+
+import re
 
 import pytest
 
+from shoal.cli import plans
+from shoal.operators.genres import genre_profiles
 from shoal.plans import (
     catalog,
     catalog_sql,
@@ -13,6 +17,7 @@ from shoal.plans import (
     stored_clusters_sql,
     streams,
 )
+from shoal.sources.tables import read_tables
 from tests.support import assert_matches_sql
 
 PLANS_AND_SQL = [
@@ -77,5 +82,28 @@ PLANS_AND_SQL = [
 
 
 @pytest.mark.parametrize(("plan", "sql"), PLANS_AND_SQL, ids=[plan.__name__ for plan, _ in PLANS_AND_SQL])
-def test_plan_matches_its_sql(spark, data_dir, plan, sql):
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+def test_plan_matches_its_sql(plan_result, data_dir, plan, sql):
+    assert_matches_sql(plan_result(data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("plan", [plan for plan, _ in PLANS_AND_SQL])
+def test_plan_has_no_cross_join_and_no_row_by_row_python(plan_result, small_dir, capsys, plan):
+    plan_result(small_dir).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("plan", plans().values())
+def test_empty_tables_give_an_empty_result(plan_result, empty_dir, plan):
+    assert plan_result(empty_dir).isEmpty()
+
+
+def test_only_the_mean_columns_and_the_subset_are_read(spark, small_dir, capsys):
+    catalog.small_subset_vectors(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(set__subset,small)" in plan
+    assert "__std__" not in plan and "track__title" not in plan
+
+
+def test_rankings_are_cut_before_the_shuffle(spark, small_dir, capsys):
+    genre_profiles(*read_tables(spark, small_dir, "cluster_members", "tracks", "genres")).explain()
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", capsys.readouterr().out)

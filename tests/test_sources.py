@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shoal.functions.text import finite_decimal, integer_list, iso_date
+from shoal.functions.numbers import if_finite
+from shoal.functions.text import decimal, integer_list, iso_date
 from shoal.jobs.ingest import ingest_conditions, ingest_features, ingest_tracks
 from shoal.operators import genres
 from shoal.plans import catalog, catalog_sql
@@ -59,9 +60,15 @@ def random_track_file(n_records: int, line_end: str = "\n") -> tuple[str, list[t
 @pytest.mark.parametrize(
     ("parse", "cases"),
     [
-        (finite_decimal, {"1e3": 1000.0, "-.5": -0.5, "1e999": None, "NaN": None, "1d": None, " 1": None, "1\n": None}),
+        (
+            lambda text: if_finite(decimal(text)),
+            {"1e3": 1000.0, "-.5": -0.5, "1e999": None, "NaN": None, "1d": None, " 1": None, "1\n": None},
+        ),
         (iso_date, {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-1-5": None, "2025-01-05T": None}),
-        (integer_list, {" [ 1 ,-2 ] ": [1, -2], "[]": [], "[1,]": None, "[01]": None, "[1.0]": None, f"[{2**63}]": None}),
+        (
+            integer_list,
+            {" [ 1 ,\f-2 ] ": [1, -2], "[]": [], "[1,]": None, "[01]": None, "[1.0]": None, f"[1, {2**63}]": None},
+        ),
     ],
     ids=["decimal", "date", "list"],
 )
@@ -140,7 +147,7 @@ def test_a_corrupt_member_file_fails_the_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("long_line", [10, member_file.LONG_LINE])
-def test_the_member_file_is_the_same_text_whether_or_not_lines_are_cut(spark, tmp_path, monkeypatch, set_conf, long_line):
+def test_the_member_file_has_the_same_text_when_lines_are_cut(spark, tmp_path, monkeypatch, set_conf, long_line):
     monkeypatch.setattr(member_file, "LONG_LINE", long_line)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     clusters = {-3: [5], 4: [-9, 2, 2, 10, 2**40], 20: list(range(0, 900_000, 3000)), 21: [1] + [8] * 250_000}

@@ -33,7 +33,8 @@ def test_metrics_equal_those_from_all_pairs(spark, awkward_dir):
 
 
 def test_equal_points_have_exactly_no_spread_however_they_are_pooled(spark):
-    points = spark.range(1000, numPartitions=7).selectExpr("0 AS cluster_id", "id % 3 AS part", "array(0.1D) AS features")
+    rows = spark.range(1000, numPartitions=7)
+    points = rows.selectExpr("0 AS cluster_id", "id % 3 AS part", "array(0.1D) AS features")
     assert tuples(cluster_metrics(pool(summarize(points, ["cluster_id", "part"])))) == [(0, 1000, 0.0, 0.0, 0.0, 0.0)]
 
 

@@ -72,7 +72,7 @@ def test_recommendations(spark, stream_with_a_stop, small_dir):
 def test_condition_ingest(stream_with_a_stop, awkward_dir):
     job = stream_with_a_stop(ConditionIngestStream, data_dir=awkward_dir, source="condition_lines", failing="records")
     assert_matches_sql(job.daily_counts.read(), conditions_sql.DAILY_LINE_COUNTS, awkward_dir)
-    loaded = job.records.read().selectExpr("line_id", "'ok' AS status").union(job.quarantine.read()["line_id", "status"])
+    loaded = job.quarantine.read().select("line_id", "status").union(job.records.read().selectExpr("line_id", "'ok'"))
     assert tuples(loaded) == [row[:2] for row in tuples(run_sql(conditions_sql.CONDITION_CSV_INGEST, awkward_dir))]
 
 
@@ -88,14 +88,18 @@ def test_frequent_pairs(stream_with_a_stop, small_dir):
 
 def test_cluster_assignment(spark, stream_with_a_stop, awkward_dir):
     summaries = StoredClusters(spark, awkward_dir).summaries
-    job = stream_with_a_stop(AssignmentStream, summaries, data_dir=awkward_dir, source="track_features", failing="outliers")
+    job = stream_with_a_stop(
+        AssignmentStream, summaries, data_dir=awkward_dir, source="track_features", failing="outliers"
+    )
     labelled = job.assigned.read().unionByName(job.outliers.read(), allowMissingColumns=True)
     assert_matches_sql(labelled, stored_clusters_sql.ALL_POINT_ASSIGNMENTS, awkward_dir)
 
 
 def test_cluster_summaries(spark, stream_with_a_stop, small_dir):
     stored = StoredClusters(spark, small_dir)
-    job = stream_with_a_stop(SummaryStream, stored.points, data_dir=small_dir, source="cluster_members", failing="summaries")
+    job = stream_with_a_stop(
+        SummaryStream, stored.points, data_dir=small_dir, source="cluster_members", failing="summaries"
+    )
     moments = name_positions(job.summaries.read(), stored.names).drop("value_sum", "square_sum")
     assert_matches_sql(moments, stored_clusters_sql.CLUSTER_MOMENTS, small_dir)
 
