@@ -76,7 +76,7 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the most common genres of each cluster in a member file."""
-    rank_genres(spark, options.members, options.tracks, options.genres, options.top)
+    rank_genres(spark, options.members, options.tracks, options.genres, options.top, options.distinct_members)
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("describe", _describe, "members", "tracks", "genres")
     option("-t", "--top", type=int, default=genres.TOP_N, help="genres per cluster")
+    option("--distinct-members", action="store_true", help="count a track once even if a line repeats it")
 
     sweep_options(command("study", _study, "features", "tracks", "genres", "members_output"))
 

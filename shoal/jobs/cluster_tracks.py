@@ -12,7 +12,7 @@ from shoal.sources.features import read_features
 from shoal.storage.commits import CommitLog
 from shoal.storage.files import check_paths
 from shoal.storage.member_file import write_member_file
-from shoal.storage.scratch import materialize, scratch_path
+from shoal.storage.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def run_rounds(
 
     dealt = spark.read.schema("track_id bigint, features array<double>, round_no int").parquet(deal.folder)
     for round_no in range(deal.number)[:stop_after]:
-        run.read_round(round_no, dealt.where(F.col("round_no") == round_no))
+        with scratch_scope(spark):
+            run.read_round(round_no, dealt.where(F.col("round_no") == round_no))
     return run
 
 

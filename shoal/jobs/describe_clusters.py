@@ -46,9 +46,17 @@ class DescribedClustering:
 
 
 def rank_genres(
-    spark: SparkSession, members_path: str, tracks_path: str, genres_path: str, top_n: int = TOP_N
+    spark: SparkSession,
+    members_path: str,
+    tracks_path: str,
+    genres_path: str,
+    top_n: int = TOP_N,
+    distinct_members: bool = False,
 ) -> DataFrame:
-    """Report each cluster's most common genres, uncut and in order of cluster id, and return them."""
+    """Report each cluster's most common genres, uncut and in order of cluster id, and return them.
+
+    A track that a cluster lists twice counts twice, unless ``distinct_members`` is set.
+    """
     check_paths(spark, [members_path, tracks_path, genres_path])
     members, tracks, genres = run_together(
         spark,
@@ -56,6 +64,8 @@ def rank_genres(
         lambda: read_tracks(spark, tracks_path, ["track__genres"]),
         lambda: read_genres(spark, genres_path),
     )
+    if distinct_members:
+        members = members.distinct()
     profiles = materialize(genre_profiles(members, tracks, genres, top_n), "profiles")
     for cluster_id, top_genres in profiles.orderBy("cluster_id").toLocalIterator():
         log.info("Cluster %d: %s", cluster_id, ", ".join(f"{title} ({count})" for title, count in top_genres))

@@ -22,12 +22,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Ingested:
-    """The two tables that an ingest wrote, and their sizes."""
+    """The two tables that an ingest wrote, the size of the first, and the rows of the second by status."""
 
     table: DataFrame
     quarantine: DataFrame
     n_accepted: int
-    n_quarantined: int
+    faults: dict[str, int]
 
     def all_rows(self) -> DataFrame:
         """Both tables together, told apart by ``status``."""
@@ -91,8 +91,13 @@ def ingest_members(spark: SparkSession, members_path: str, table_path: str) -> D
 def _write(usable: DataFrame, table_path: str, unusable: DataFrame, quarantine_path: str) -> Ingested:
     spark = usable.sparkSession
     check_paths(spark, outputs=[table_path, quarantine_path])
-    (table, n_accepted), (quarantine, n_quarantined) = run_together(
-        spark, lambda: save_counted(usable, table_path), lambda: save_counted(unusable, quarantine_path)
-    )
-    log.info("Wrote %d rows to %s and set %d aside in %s", n_accepted, table_path, n_quarantined, quarantine_path)
-    return Ingested(table, quarantine, n_accepted, n_quarantined)
+
+    def set_aside() -> tuple[DataFrame, dict[str, int]]:
+        saved = save_table(unusable, quarantine_path)
+        return saved, dict(saved.groupBy("status").count().collect())
+
+    (table, n_rows), (quarantine, faults) = run_together(spark, lambda: save_counted(usable, table_path), set_aside)
+    log.info("Wrote %d rows to %s", n_rows, table_path)
+    for status, count in sorted(faults.items()):
+        log.warning("Set %d rows aside in %s as %s", count, quarantine_path, status)
+    return Ingested(table, quarantine, n_rows, faults)

@@ -19,6 +19,7 @@ from shoal.operators.clustering.nearest import Distance, nearest_of
 from shoal.operators.clustering.passes import MicroClusters, NearestCentre
 from shoal.operators.clustering.summaries import Summaries, summarize
 from shoal.operators.frames import small_table
+from shoal.session import run_together
 from shoal.storage.scratch import materialize, materialize_measured
 
 MAIN, SIDE, RETAINED = "DS", "CS", "RS"
@@ -88,8 +89,11 @@ def open_clusters(points: DataFrame, sketch: MicroClusters, settings: BfrSetting
 
     grouped = materialize(grouped, "groups")
     is_inlier = F.col("first_group").isin(np.flatnonzero(is_large).tolist())
-    [main] = fit_from_sketch(grouped.where(is_inlier), inner, [settings.k], settings.seed)
-    outliers = _regroup(grouped.where(~is_inlier), settings.k, settings)
+    [main], outliers = run_together(
+        points.sparkSession,
+        lambda: fit_from_sketch(grouped.where(is_inlier), inner, [settings.k], settings.seed),
+        lambda: _regroup(grouped.where(~is_inlier), settings.k, settings),
+    )
     return grouped.where(is_inlier).withColumn("cluster_id", main.label()).unionByName(outliers)
 
 

@@ -63,6 +63,6 @@ def affected_users(lists: DataFrame, changed_links: DataFrame) -> DataFrame:
     A link decides what its source already lists, ends paths to its target and starts paths to all whom its target
     lists.
     """
-    targets = changed_links.select(F.col("friend_id").alias("user_id"))
+    targets = changed_links.select(F.col("friend_id").alias("user_id")).distinct()
     beyond = listings(lists.join(targets, "user_id", "left_semi")).select("friend_id")
     return changed_links.selectExpr("explode(array(user_id, friend_id)) AS user_id").union(beyond).distinct()

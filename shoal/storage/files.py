@@ -42,10 +42,16 @@ def check_paths(spark: SparkSession, inputs: Iterable[str] = (), outputs: Iterab
             raise FileExistsError(f"Output {path} already exists")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder under ``parent`` that is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/shoal-{uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. It is removed on ``close``, or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/shoal-{uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -5,17 +5,21 @@ broadcasts it only while it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.storage.files import create_temporary_folder
+from shoal.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    parent = shared_folder(spark)
-    if parent not in _own_folders:
-        _own_folders[parent] = create_temporary_folder(spark, parent)
-    return f"{_own_folders[parent]}/{label}-{uuid4().hex[:12]}"
+    """An unused path that lasts as long as the enclosing ``scratch_scope``, or else as long as the application."""
+    folder = _scope_folder.get()
+    if folder is None:
+        parent = shared_folder(spark)
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent)
+        folder = _application_folders[parent]
+    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables that a block makes when it ends, so that repeated work does not pile them up."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from shoal.operators.joins import null_safe_join
 from shoal.operators.ranking import newest
 from shoal.session import run_together
 from shoal.sources.lines import accepted, rejected
+from shoal.storage.scratch import materialize
 from shoal.storage.versioned import VersionedTable
 
 
@@ -33,14 +34,13 @@ class NewestWinsTable(VersionedTable):
     def merge(self, delivered: DataFrame, version: int | None = None) -> None:
         """Upsert each key's newest delivered row if it is newer than what the table holds."""
         stamp = F.struct(*self._recency.names)
-        held = (
-            null_safe_join(self.read(), delivered, self.keys, "left_semi")
-            .select(*self.keys, stamp.alias("held_stamp"), F.col("origin").alias("held_origin"))
-            .distinct()
-        )
-        winners = null_safe_join(newest(delivered, self.keys, self._recency.names), held, self.keys, "left")
+        winners = materialize(newest(delivered, self.keys, self._recency.names).select(self.columns[:-1]), "winners")
+        # Copies collapse before any shuffle. While the winners are few, Spark filters by them first instead.
+        held = self.read().select(*self.keys, stamp.alias("held_stamp"), F.col("origin").alias("held_origin"))
+        touched = null_safe_join(held.distinct(), winners, self.keys, "left_semi")
         # The null fields of a stored row's stamp sort before every value.
-        newer = winners.where(F.col("held_stamp").isNull() | (stamp > F.col("held_stamp")))
+        is_newer = F.col("held_stamp").isNull() | (stamp > F.col("held_stamp"))
+        newer = null_safe_join(winners, touched, self.keys, "left").where(is_newer)
         origin = F.when(F.col("held_origin") != "inserted", "updated").otherwise("inserted")
         self.upsert(newer.withColumn("origin", origin), version)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoal.storage.scratch import scratch_scope
+
 FILES_PER_BATCH = 1000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -46,11 +48,8 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch at an interval such as '5 minutes'. Without one, stop once the waiting input is done."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
-        )
+        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
+        writer = writer.option("checkpointLocation", f"{self.path}/_checkpoint")
         with _state_on_disk(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -58,6 +57,10 @@ class StreamingJob(ABC):
         """Process all input that has arrived since the last run."""
         self.start(stream).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, version=batch_id + 1)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

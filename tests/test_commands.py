@@ -78,10 +78,14 @@ def test_cluster_writes_one_line_of_members_per_cluster(shoal, music_files, tmp_
     assert "Round 0" in caplog.text
 
 
-def test_describe_shows_the_clusters_in_order(shoal, music_files, tmp_path, caplog):
+@pytest.mark.parametrize(("option", "n_jazz"), [("", 3), ("--distinct-members", 2)])
+def test_describe_shows_the_clusters_in_order(shoal, music_files, tmp_path, caplog, option, n_jazz):
     (tmp_path / "members.txt").write_text("0,1,1,4\n999\n2")
-    shoal("describe @members.txt @tracks.csv @genres.csv")
-    assert caplog.messages == ["Cluster 0: None (4), Jazz, Free (3), Rock (1)", "Cluster 2: Folk (1), None (1)"]
+    shoal(f"describe @members.txt @tracks.csv @genres.csv {option}")
+    assert caplog.messages == [
+        f"Cluster 0: None ({n_jazz + 1}), Jazz, Free ({n_jazz}), Rock (1)",
+        "Cluster 2: Folk (1), None (1)",
+    ]
 
 
 def test_study_finds_the_planted_count_and_describes_its_clusters(shoal, music_files, caplog):

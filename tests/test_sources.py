@@ -85,7 +85,7 @@ def test_a_very_long_list_is_parsed_whole(spark):
 def test_bad_condition_lines_are_quarantined_with_their_text(spark, tmp_path):
     lines = delivery(spark, {1: HEADER_LINE, 2: ",,p,,7,a, b", 3: "a,b", 4: ",,,e,7", 5: ",,p,e,n/a"})
     ingested = ingest_conditions(lines.union(lines), *outputs(tmp_path))
-    assert (ingested.n_accepted, ingested.n_quarantined) == (1, 3)
+    assert (ingested.n_accepted, ingested.faults) == (1, {"short": 1, "no_patient": 1, "bad_code": 1})
     assert tuples(ingested.table.drop("sent_at")) == [(2, None, None, "p", None, 7, "a, b")]
     expected = [(3, "a,b", "short"), (4, ",,,e,7", "no_patient"), (5, ",,p,e,n/a", "bad_code")]
     assert tuples(ingested.quarantine.drop("sent_at")) == expected
@@ -111,7 +111,7 @@ def test_records_are_joined_across_blocks_of_lines(spark, tmp_path, monkeypatch,
     text, records = random_track_file(200)
     ingested = ingest_tracks(numbered(spark, text), *outputs(tmp_path))
     assert tuples(ingested.table.select("track_id", "title", "information")) == records
-    assert ingested.n_quarantined == 0
+    assert not ingested.faults
 
 
 def test_records_are_joined_across_file_splits(spark, tmp_path, tiny_splits):

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shoal.jobs.condition_store import ConditionStore
 from shoal.jobs.friend_store import FriendStore
 from shoal.jobs.track_store import VectorStore
+from shoal.session import run_together
 from shoal.sources.conditions import HEADER_LINE
 from shoal.sources.tables import FILE_LINES, SCHEMAS
 from shoal.storage import scratch, versioned
+from shoal.storage.files import exists
 from shoal.storage.versioned import RunningTotals, VersionedTable
 from tests.support import delivery, points_table, table, tuples
 
@@ -93,6 +95,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_scope_discards_only_the_scratch_tables_made_in_it(spark):
+    lasting = scratch.materialize(spark.range(1), "lasting")
+    with scratch.scratch_scope(spark):
+        [passing] = run_together(spark, lambda: scratch.materialize(spark.range(1), "passing"))
+    assert not any(exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
