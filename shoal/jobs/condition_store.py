@@ -6,7 +6,7 @@ from shoal.operators.baskets.baskets import Baskets
 from shoal.operators.baskets.incremental import grow_baskets, refresh_itemsets
 from shoal.operators.baskets.itemsets import SupportRule, frequent_itemsets
 from shoal.sources.conditions import parse_condition_lines, without_headers
-from shoal.sources.tables import DELIVERED_LINES, LINE_RECENCY, SCHEMAS
+from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES, SCHEMAS
 from shoal.storage.commits import pin_settings
 from shoal.storage.upsert import NewestWinsTable
 from shoal.storage.versioned import VersionedTable
@@ -19,9 +19,7 @@ class ConditionStore:
         self.records = NewestWinsTable(
             spark, f"{path}/records", SCHEMAS["conditions"], ["patient", "encounter", "code"], LINE_RECENCY
         )
-        self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", f"{DELIVERED_LINES}, status string", ["line_id"]
-        )
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINED_LINES, ["line_id"])
 
     def deliver(self, lines: DataFrame) -> None:
         """Merge new and corrected records, and quarantine the invalid lines other than headers."""

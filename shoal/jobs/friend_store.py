@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shoal.operators.graph.links import FriendGraph, changed_links
 from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lists, recommend
-from shoal.operators.ranking import newest
 from shoal.sources.adjacency import parse_adjacency_lines
-from shoal.sources.tables import DELIVERED_LINES, LINE_RECENCY
+from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES
 from shoal.storage.scratch import materialize
 from shoal.storage.upsert import NewestWinsTable
 from shoal.storage.versioned import VersionedTable
@@ -25,9 +24,7 @@ class FriendStore:
         self.lists = NewestWinsTable(
             spark, f"{path}/lists", "user_id string, friends array<string>", ["user_id"], LINE_RECENCY
         )
-        self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", f"{DELIVERED_LINES}, status string", ["line_id"]
-        )
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINED_LINES, ["line_id"])
         self.recommendations = VersionedTable(
             spark, f"{path}/recommendations", "user_id string, candidates string", ["user_id"]
         )
@@ -54,10 +51,11 @@ class FriendStore:
 
         Returns the ``old_list`` and ``new_list`` of every user whose recommendations changed.
         """
+        self.publish()
         reflected, current = self.recommendations.version, self.lists.read()
-        sent = newest(self.lists.changes(after=reflected), ["user_id"], ["sent_at", "line_id"])
-        replaced = self.lists.read(reflected).join(self.lists.changes(after=reflected), "user_id", "left_semi")
-        changed = materialize(changed_links(replaced, sent), "changed")
+        sent = self.lists.changes(after=reflected)
+        replaced = self.lists.read(reflected).join(sent, "user_id", "left_semi")
+        changed = materialize(changed_links(replaced, self.lists.newest_of(sent)), "changed")
         users = materialize(affected_users(current, changed), "affected")
         graph = FriendGraph.around(current, users)
 

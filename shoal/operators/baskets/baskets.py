@@ -68,6 +68,7 @@ class Baskets:
         if not self.has_wide:
             return self
         narrow, wide = self.by_width()
+        # A change log may hold several versions of one basket, which must stay apart.
         fingerprint = F.xxhash64("items").alias("fingerprint")
         kept = (
             wide.select("basket_id", fingerprint, F.explode("items").alias("item"))

@@ -18,7 +18,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 def small_table(spark: SparkSession, schema: str, *columns: Collection) -> DataFrame:

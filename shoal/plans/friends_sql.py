@@ -48,8 +48,6 @@ def _candidate_lists(links: str) -> str:
         FROM ({_top_ten(_scores(links))}) GROUP BY user_id"""
 
 
-STORED_CANDIDATE_LISTS = f"WITH {_GRAPHS} {_candidate_lists('links')}"
-
 CURRENT_CANDIDATE_LISTS = f"WITH {_GRAPHS} {_candidate_lists('new_links')}"
 
 NEWEST_DELIVERED_LISTS = f"WITH {_GRAPHS} SELECT user_id, line_id, friends FROM winners"

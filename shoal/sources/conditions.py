@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoal.functions.text import computed_once, identifier, integer, iso_date, non_empty
 from shoal.sources.lines import OK, read_text
 
+# The header line of the format, and the status that such a line gets.
 HEADER_LINE = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
 HEADER = "header"
 RECORD_COLUMNS = ["start_date", "stop_date", "patient", "encounter", "code", "description"]

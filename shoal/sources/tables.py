@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 DELIVERED_LINES = "line_id bigint, sent_at timestamp, line string"
+QUARANTINED_LINES = f"{DELIVERED_LINES}, status string"
 FILE_LINES = "file_id bigint, line_no int, line string"
 # The columns that decide which of two delivered lines is newer.
 LINE_RECENCY = "sent_at timestamp, line_id bigint"

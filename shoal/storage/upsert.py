@@ -31,10 +31,15 @@ class NewestWinsTable(VersionedTable):
         undated = {field.name: F.lit(None).cast(field.dataType) for field in self._recency}
         self.replace(stored.withColumns({**undated, "origin": F.lit("stored")}), version=0)
 
+    def newest_of(self, delivered: DataFrame) -> DataFrame:
+        """Each key's newest row among ``delivered``."""
+        columns = [name for name in self.columns if name != "origin"]
+        return newest(delivered.select(columns), self.keys, self._recency.names)
+
     def merge(self, delivered: DataFrame, version: int | None = None) -> None:
         """Upsert each key's newest delivered row if it is newer than what the table holds."""
         stamp = F.struct(*self._recency.names)
-        winners = materialize(newest(delivered, self.keys, self._recency.names).select(self.columns[:-1]), "winners")
+        winners = materialize(self.newest_of(delivered), "winners")
         # Copies collapse before any shuffle. While the winners are few, Spark filters by them first instead.
         held = self.read().select(*self.keys, stamp.alias("held_stamp"), F.col("origin").alias("held_origin"))
         touched = null_safe_join(held.distinct(), winners, self.keys, "left_semi")

@@ -11,7 +11,7 @@ from shoal.operators.baskets.itemsets import RULE_SUPPORT, SupportRule
 from shoal.session import run_together
 from shoal.sources.conditions import HEADER, basket_records, diagnoses, parse_condition_lines
 from shoal.sources.lines import OK, accepted
-from shoal.sources.tables import DELIVERED_LINES, LINE_RECENCY, SCHEMAS
+from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES, SCHEMAS
 from shoal.storage.scratch import materialize
 from shoal.storage.versioned import RunningTotals, VersionedTable
 from shoal.streaming.base import StreamingJob
@@ -23,7 +23,7 @@ class ConditionIngestStream(StreamingJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.records = VersionedTable(spark, f"{path}/records", f"{LINE_RECENCY}, {SCHEMAS['conditions']}")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine", f"{DELIVERED_LINES}, status string")
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", QUARANTINED_LINES)
         self.daily_counts = RunningTotals(
             spark, f"{path}/daily_counts", "sent_day date", ["n_valid", "n_headers", "n_rejected"]
         )
