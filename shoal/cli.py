@@ -87,8 +87,9 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a plan over a folder of Parquet tables and write its result as Parquet."""
-    check_paths(spark, [options.data_dir], [options.output])
-    plans()[options.name](spark, options.data_dir).write.parquet(options.output)
+    check_paths(spark, [options.data_dir], [options.result])
+    keywords = {"output": options.output} if options.output else {}
+    plans()[options.name](spark, options.data_dir, **keywords).write.parquet(options.result)
 
 
 def _counts(options: argparse.Namespace) -> range:
@@ -141,8 +142,17 @@ def _parser() -> argparse.ArgumentParser:
 
     sweep_options(command("study", _study, "features", "tracks", "genres", "members_output"))
 
-    option = command("plan", _plan)
-    option("name", choices=sorted(plans()), metavar="name", help="one of: %(choices)s")
-    option("data_dir")
-    option("output")
+    _add_plans(commands.add_parser("plan", help=_plan.__doc__, description=_plan.__doc__))
     return parser
+
+
+def _add_plans(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(run=_plan, output=None)
+    names = parser.add_subparsers(dest="name", metavar="name", required=True)
+    for name, plan in plans().items():
+        purpose = inspect.getdoc(plan)
+        added = names.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        added.add_argument("data_dir", help="the folder of input tables")
+        added.add_argument("result", help="where to write the result")
+        if "output" in inspect.signature(plan).parameters:
+            added.add_argument("--output", help="keep the plan's own tables, models and state in this folder")

@@ -1,6 +1,6 @@
 """Distances that allow for each cluster's spread, from points to clusters and between clusters."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +99,7 @@ def pair_distances(summaries: DataFrame, distance: Distance = Distance()) -> Dat
     return union_all([empty_table(summaries.sparkSession, schema), *parts])
 
 
-def _measure_against(page: Summaries, distance: Distance):
+def _measure_against(page: Summaries, distance: Distance) -> Callable:
     ids, centroids, variances = page.ids, page.centroids, page.variances
     limit = distance.limit(centroids.shape[1])
 

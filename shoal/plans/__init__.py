@@ -1,6 +1,8 @@
 """Ready-made analyses over a folder of Parquet tables.
 
-Every plan takes ``(spark, data_dir)`` and returns a DataFrame. What a plan writes along the way goes to the
-session's scratch folder; call the job behind it to keep those outputs. The ``*_sql`` modules state the same
-results in plain DuckDB SQL, which the tests compare with.
+Every plan takes ``(spark, data_dir)`` and returns a DataFrame. A plan that writes tables, models or reports also takes
+an ``output`` folder; without one they go to scratch and last only as long as the application. Given the same folder
+again, a stream or a store continues from what is there.
+
+The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare with.
 """

@@ -29,39 +29,39 @@ from shoal.storage.member_file import member_lines, write_member_file
 from shoal.storage.scratch import save_table, scratch_path
 
 
-def feature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the delivered feature files: one row per record and mean column."""
-    output = scratch_path(spark, "features")
+    output = output or scratch_path(spark, "features")
     lines = read_table(spark, data_dir, "feature_lines")
     return ingest_features(lines, f"{output}/values", f"{output}/quarantine").table
 
 
-def track_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the delivered track files, whose quoted fields may span lines."""
-    output = scratch_path(spark, "tracks")
+    output = output or scratch_path(spark, "tracks")
     lines = read_table(spark, data_dir, "track_lines")
     return ingest_tracks(lines, f"{output}/tracks", f"{output}/quarantine").table
 
 
-def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The table of vectors after merging in newly delivered and re-analysed tracks."""
     points, names = stored_features(spark, data_dir)
-    store = VectorStore(spark, scratch_path(spark, "vectors"), names)
+    store = VectorStore(spark, output or scratch_path(spark, "vectors"), names)
     store.points.load(points)
     store.deliver(read_table(spark, data_dir, "feature_lines"))
     return store.points.read().select("track_id", "features", "origin")
 
 
-def member_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored assignments as a member file, and return its lines."""
     members = read_table(spark, data_dir, "cluster_members")
-    write_member_file(members, scratch_path(spark, "members"))
+    write_member_file(members, output or scratch_path(spark, "members"))
     return member_lines(members)
 
 
-def mean_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each track's vector of means, or the number of bad values that keep it from being clustered."""
-    output = scratch_path(spark, "vectors")
+    output = output or scratch_path(spark, "vectors")
     wide = read_table(spark, data_dir, "track_features")
     ingested = ingest_vectors(wide, f"{output}/vectors", f"{output}/quarantine")
     return ingested.all_rows().select("track_id", "n_bad", "features")
@@ -83,11 +83,11 @@ def point_sample(spark: SparkSession, data_dir: str, size: int = POINTS_PER_ROUN
     return sample_points(stored_features(spark, data_dir).points, size, seed)
 
 
-def point_rounds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def point_rounds(spark: SparkSession, data_dir: str, seed: int = SEED, output: str | None = None) -> DataFrame:
     """Deal all tracks into random rounds of about 8000 and write them so that each can be read alone."""
     points = stored_features(spark, data_dir).points
     n_rounds = count_rounds(points.count())
-    saved = save_rounds(deal_rounds(points, n_rounds, seed), n_rounds, scratch_path(spark, "rounds"))
+    saved = save_rounds(deal_rounds(points, n_rounds, seed), n_rounds, output or scratch_path(spark, "rounds"))
     return saved.select("track_id", "round_no")
 
 
@@ -126,11 +126,11 @@ def genre_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.join(genres, "genre_id", "left").select("genre_id", "title", "n_points", *METRICS)
 
 
-def genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save one sound summary per editor's label, and propose the nearest for each unlabelled track."""
     points = stored_features(spark, data_dir).points
     labels = read_table(spark, data_dir, "tracks").selectExpr("track_id", "track__genre_top AS genre").dropna()
     summaries = summarize(points.join(labels, "track_id"), ["genre"]).where(F.col("n_points") > FEW_POINTS)
-    saved = save_table(summaries, scratch_path(spark, "genre-summaries"))
+    saved = save_table(summaries, output or scratch_path(spark, "genre-summaries"))
     proposals = assign_nearest(points.join(labels, "track_id", "left_anti"), saved, key="genre")
     return proposals.selectExpr("track_id", "nearest_id AS genre", "distance")

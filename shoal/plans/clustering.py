@@ -29,17 +29,19 @@ def _catalog_paths(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in ("track_features", "tracks", "genres")]
 
 
-def kmeans_labels(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS) -> DataFrame:
+def kmeans_labels(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS, output: str | None = None) -> DataFrame:
     """Fit K-Means on all tracks, save the centres, and label each track."""
     points = _points_for_passes(spark, data_dir)
     model = fit_kmeans(points, k)
-    model.save(spark, scratch_path(spark, "kmeans"))
+    model.save(spark, output or scratch_path(spark, "kmeans"))
     return points.select("track_id", model.label().alias("cluster_id"))
 
 
-def kmeans_delivery_scoring(spark: SparkSession, data_dir: str, k: int = N_CLUSTERS) -> DataFrame:
+def kmeans_delivery_scoring(
+    spark: SparkSession, data_dir: str, k: int = N_CLUSTERS, output: str | None = None
+) -> DataFrame:
     """Fit and save K-Means on the stored tracks, then label them and the delivered ones with the reloaded model."""
-    output = scratch_path(spark, "kmeans")
+    output = output or scratch_path(spark, "kmeans")
     points, names = stored_features(spark, data_dir)
     parsed, _ = run_together(
         spark,
@@ -72,17 +74,20 @@ def bisecting_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_sweep(hierarchy_sweep(points, fit_bisecting(points, max(CLUSTER_COUNTS))))
 
 
-def ward_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def ward_cluster_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build one Ward hierarchy, write its merges, and label each track at every count from 8 to 16."""
     points = _points_for_passes(spark, data_dir)
     hierarchy = fit_ward(points)
-    merge_table(spark, hierarchy.merges, range(hierarchy.n_leaves)).write.parquet(scratch_path(spark, "merges"))
+    merges = merge_table(spark, hierarchy.merges, range(hierarchy.n_leaves))
+    merges.write.parquet(output or scratch_path(spark, "merges"))
     return hierarchy_sweep(points, hierarchy).assignments()
 
 
-def bfr_initial_sets(spark: SparkSession, data_dir: str, settings: BfrSettings = BfrSettings()) -> DataFrame:
+def bfr_initial_sets(
+    spark: SparkSession, data_dir: str, settings: BfrSettings = BfrSettings(), output: str | None = None
+) -> DataFrame:
     """Separate outliers from inliers and save BFR's starting sets: main and side summaries, retained points."""
-    output = scratch_path(spark, "bfr-start")
+    output = output or scratch_path(spark, "bfr-start")
     points = _points_for_passes(spark, data_dir)
     sketch = sketch_for(points, settings.n_groups, settings.seed)
     placed = materialize(open_clusters(points, sketch, settings).withColumn("set_name", set_name(settings)), "placed")
@@ -96,9 +101,11 @@ def bfr_initial_sets(spark: SparkSession, data_dir: str, settings: BfrSettings =
     return placed.select("track_id", "first_group", "set_name", "cluster_id")
 
 
-def bfr_final_summaries(spark: SparkSession, data_dir: str, settings: BfrSettings = BfrSettings()) -> DataFrame:
+def bfr_final_summaries(
+    spark: SparkSession, data_dir: str, settings: BfrSettings = BfrSettings(), output: str | None = None
+) -> DataFrame:
     """Cluster all tracks by BFR and write the compact model together with the assignments that it describes."""
-    output = scratch_path(spark, "bfr")
+    output = output or scratch_path(spark, "bfr")
     points, names = stored_features(spark, data_dir)
     clustering = run_rounds(points, f"{output}/state", settings).finish()
     summaries, _ = run_together(
@@ -109,20 +116,22 @@ def bfr_final_summaries(spark: SparkSession, data_dir: str, settings: BfrSetting
     return summaries
 
 
-def bfr_resumable_job(spark: SparkSession, data_dir: str, n_rounds: int = 5, stop_after: int = 2) -> DataFrame:
+def bfr_resumable_job(
+    spark: SparkSession, data_dir: str, n_rounds: int = 5, stop_after: int = 2, output: str | None = None
+) -> DataFrame:
     """Run BFR in two sittings: stop after some rounds, then finish in a fresh run from the saved state."""
-    output = scratch_path(spark, "bfr")
+    output = output or scratch_path(spark, "bfr")
     points = stored_features(spark, data_dir).points
     run_rounds(points, f"{output}/state", n_rounds=n_rounds, stop_after=stop_after)
     resumed = run_rounds(points, f"{output}/state", n_rounds=n_rounds)
     return save_table(resumed.finish().assignments, f"{output}/assignments")
 
 
-def cluster_and_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_and_describe_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each track its BFR cluster and that cluster's ten most common genres."""
-    return cluster_and_describe(spark, *_catalog_paths(data_dir), scratch_path(spark, "members")).per_track()
+    return cluster_and_describe(spark, *_catalog_paths(data_dir), output or scratch_path(spark, "members")).per_track()
 
 
-def choose_k_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_k_and_cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study and return one row per cluster: the chosen k, its metrics and its genres."""
-    return run_study(spark, *_catalog_paths(data_dir), scratch_path(spark, "members")).per_cluster()
+    return run_study(spark, *_catalog_paths(data_dir), output or scratch_path(spark, "members")).per_cluster()

@@ -65,26 +65,26 @@ def _rated_rules(rules: DataFrame) -> DataFrame:
     return _labelled_rules(rules, "support", "confidence", "prior", "interest", "lift", "scaled_lift")
 
 
-def condition_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the delivered CSV lines and show what became of each that is not a header."""
-    output = scratch_path(spark, "conditions")
+    output = output or scratch_path(spark, "conditions")
     lines = read_table(spark, data_dir, "condition_lines")
     ingested = ingest_conditions(lines, f"{output}/records", f"{output}/quarantine")
     return ingested.all_rows().select("line_id", "status", *RECORD_COLUMNS)
 
 
-def condition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The condition records after merging in new diagnoses and corrected end dates."""
-    store = ConditionStore(spark, scratch_path(spark, "conditions"))
+    store = ConditionStore(spark, output or scratch_path(spark, "conditions"))
     store.records.load(diagnoses(read_table(spark, data_dir, "conditions")))
     store.deliver(read_table(spark, data_dir, "condition_lines"))
     return store.records.read().select("patient", "encounter", "code", "start_date", "stop_date", "origin")
 
 
-def patient_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_baskets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each patient's distinct codes and number of records."""
     baskets = group_baskets(_stored_records(spark, data_dir)).toDF("patient", "codes", "n_records")
-    return save_table(baskets, scratch_path(spark, "baskets"))
+    return save_table(baskets, output or scratch_path(spark, "baskets"))
 
 
 def condition_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,10 @@ def frequent_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_level(itemsets, 3).toDF("code_a", "code_b", "code_c", "support")
 
 
-def top_itemsets_report(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def top_itemsets_report(spark: SparkSession, data_dir: str, top_n: int = 10, output: str | None = None) -> DataFrame:
     """Write the report of the most common single conditions, pairs and triples, and return its lines."""
     ranked = top_itemsets(frequent_itemsets(_baskets(spark, data_dir), RULE_SUPPORT), top_n)
-    write_itemset_report(ranked, scratch_path(spark, "itemset-report"), top_n)
+    write_itemset_report(ranked, output or scratch_path(spark, "itemset-report"), top_n)
     return ranked.select("k", "rank", "support", itemset_line().alias("line"))
 
 
@@ -123,10 +123,10 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled_sets(closed_only(itemsets))
 
 
-def itemset_support_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemset_support_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the stored supports, merge the delivered records in, and show which sets have become frequent."""
     baskets = _baskets(spark, data_dir)
-    store = SupportStore(spark, scratch_path(spark, "supports"), RULE_SUPPORT.threshold(baskets.count))
+    store = SupportStore(spark, output or scratch_path(spark, "supports"), RULE_SUPPORT.threshold(baskets.count))
     store.load(baskets)
     refreshed = store.deliver(_delivered_records(spark, data_dir))
     return _labelled_sets(refreshed).withColumn("newly_frequent", F.col("old_support") < store.min_support)
@@ -138,19 +138,19 @@ def sampled_frequent_itemsets(spark: SparkSession, data_dir: str, seed: int = 42
     return _labelled_sets(estimate_itemsets(records, Fraction(1, 5), min_share=Fraction(2, 100), seed=seed))
 
 
-def condition_support_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_support_estimate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a patient sketch per condition and year, and estimate yearly and overall supports from them."""
     records = diagnoses(read_table(spark, data_dir, "conditions")).selectExpr(
         "patient AS basket_id", "code AS item", "coalesce(string(year(start_date)), 'unknown') AS period"
     )
-    sketches = save_table(sketch_supports(records), scratch_path(spark, "sketches"))
+    sketches = save_table(sketch_supports(records), output or scratch_path(spark, "sketches"))
     return estimate_supports(sketches).withColumnRenamed("item", "code")
 
 
-def association_rules_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_rules_unfiltered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all rules with their ratings, so that any threshold can be applied later."""
     rules = mine_rules(_stored_records(spark, data_dir), RULE_SUPPORT).rules
-    return save_table(_rated_rules(rules), scratch_path(spark, "rules"))
+    return save_table(_rated_rules(rules), output or scratch_path(spark, "rules"))
 
 
 def association_rules_patient_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +179,12 @@ def described_rules(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataF
 
 
 def rule_based_suggestions(
-    spark: SparkSession, data_dir: str, min_confidence: float = 0.5, top_n: int = 3
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.5, top_n: int = 3, output: str | None = None
 ) -> DataFrame:
     """Save the confident rules and suggest to each patient the likeliest conditions not yet on record."""
     baskets = _baskets(spark, data_dir)
     rules = association_rules(frequent_itemsets(baskets, RULE_SUPPORT))
-    saved = save_table(rules.where(F.col("confidence") >= min_confidence), scratch_path(spark, "rules"))
+    saved = save_table(rules.where(F.col("confidence") >= min_confidence), output or scratch_path(spark, "rules"))
     suggestions = suggest_items(baskets, saved, top_n)
     return suggestions.selectExpr("basket_id AS patient", "rank", "item AS code", "confidence")
 

@@ -21,30 +21,30 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_lists(read_table(spark, data_dir, "friend_lists"))
 
 
-def _loaded_store(spark: SparkSession, data_dir: str) -> FriendStore:
-    store = FriendStore(spark, scratch_path(spark, "friends"))
+def _loaded_store(spark: SparkSession, data_dir: str, output: str | None) -> FriendStore:
+    store = FriendStore(spark, output or scratch_path(spark, "friends"))
     store.lists.load(_lists(spark, data_dir))
     return store
 
 
-def adjacency_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacency_text_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the delivered adjacency lines and show what became of each."""
-    output = scratch_path(spark, "adjacency")
+    output = output or scratch_path(spark, "adjacency")
     lines = read_table(spark, data_dir, "adjacency_lines")
     ingested = ingest_adjacency(lines, f"{output}/lists", f"{output}/quarantine")
     return ingested.all_rows().select("line_id", "status", "user_id", "friends")
 
 
-def friend_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_list_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's sorted friends once the newest delivered lists have replaced the stored ones."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, output)
     store.deliver(read_table(spark, data_dir, "adjacency_lines"))
     return store.whole_lists()
 
 
-def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the edge table: every link with how often it and its reverse are listed."""
-    return save_table(links_with_reverse(_lists(spark, data_dir)), scratch_path(spark, "edges"))
+    return save_table(links_with_reverse(_lists(spark, data_dir)), output or scratch_path(spark, "edges"))
 
 
 def friend_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,9 @@ def hub_limited_recommendations(spark: SparkSession, data_dir: str, hub_limit: i
     return recommend(FriendGraph.as_listed(_lists(spark, data_dir)), hub_limit=hub_limit)
 
 
-def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish recommendations, apply the delivered lists, and return the users whose list changed."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, output)
     store.publish()
     store.deliver(read_table(spark, data_dir, "adjacency_lines"))
     return store.refresh()

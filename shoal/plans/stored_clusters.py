@@ -31,10 +31,10 @@ class StoredClusters:
         self.summaries = summarize(self.member_points)
 
 
-def cluster_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each cluster's count, sums, centroid and variance per feature."""
     stored = StoredClusters(spark, data_dir)
-    return save_table(name_positions(stored.summaries, stored.names), scratch_path(spark, "summaries"))
+    return save_table(name_positions(stored.summaries, stored.names), output or scratch_path(spark, "summaries"))
 
 
 def cluster_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def nearest_summary_variance_scaled(spark: SparkSession, data_dir: str) -> DataF
     return nearest_summary_assignment(spark, data_dir, Distance(by_variance=True))
 
 
-def bfr_point_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bfr_point_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route the waiting tracks as one BFR round would, and write them in one folder per destination.
 
     Clusters of two or three points act as side clusters. One-point clusters dissolve, so their tracks wait too.
@@ -80,14 +80,14 @@ def bfr_point_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     is_main = standing.counts > FEW_POINTS
     settled = stored.members.join(F.broadcast(small_table(spark, "cluster_id bigint", standing.ids)), "cluster_id")
     routed = route_points(unlisted_points(stored.points, settled), standing[is_main], standing[~is_main])
-    saved = save_table(routed, scratch_path(spark, "routed"), partition_by="destination")
+    saved = save_table(routed, output or scratch_path(spark, "routed"), partition_by="destination")
     return saved.select("track_id", "destination", "cluster_id")
 
 
-def cluster_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_summary_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the summaries and absorb the close unclustered tracks into them, without reading old members again."""
     stored = StoredClusters(spark, data_dir)
-    store = SummaryStore(spark, scratch_path(spark, "summaries"), len(stored.names))
+    store = SummaryStore(spark, output or scratch_path(spark, "summaries"), len(stored.names))
     store.load(stored.summaries)
     gains = store.absorb(stored.unlisted).groupBy("cluster_id").count()
     updated = name_positions(store.summaries.read(), stored.names).join(gains, "cluster_id", "left")
@@ -101,16 +101,16 @@ def summary_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_distances(materialize(StoredClusters(spark, data_dir).summaries, "summaries"))
 
 
-def greedy_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_summary_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge close clusters in one ordered pass, write the merged summaries, and map old ids to new ones."""
     merged, targets = merge_close(Summaries.collect(StoredClusters(spark, data_dir).summaries))
-    save_table(merged.to_table(spark), scratch_path(spark, "merged-summaries"))
+    save_table(merged.to_table(spark), output or scratch_path(spark, "merged-summaries"))
     sizes = dict(zip(merged.ids.tolist(), merged.counts.tolist()))
     schema = "cluster_id bigint, merged_id bigint, merged_points bigint"
     return small_table(spark, schema, targets, targets.values(), [sizes[target] for target in targets.values()])
 
 
-def leftover_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def leftover_fold_in(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold tiny clusters and unclustered tracks into their nearest main cluster, and write the assignments."""
     stored = StoredClusters(spark, data_dir)
     summaries = Summaries.collect(stored.summaries)
@@ -119,7 +119,7 @@ def leftover_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     moved, adopted, _ = fold_leftovers(listed, stored.unlisted, BfrModel(summaries[is_main], summaries[~is_main]))
     kept = moved.groupBy("track_id", "cluster_id").agg(F.expr("if(every(was_side), 'side', 'main') AS origin"))
     final = kept.union(adopted.selectExpr("track_id", "cluster_id", "'retained'"))
-    return save_table(final, scratch_path(spark, "assignments"))
+    return save_table(final, output or scratch_path(spark, "assignments"))
 
 
 def kmeans_refinement(spark: SparkSession, data_dir: str, n_passes: int = 10) -> DataFrame:

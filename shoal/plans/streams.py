@@ -18,60 +18,61 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_friend_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's newest list after streaming the adjacency lines."""
-    job = FriendListStream(spark, scratch_path(spark, "friend-lists"))
+    job = FriendListStream(spark, output or scratch_path(spark, "friend-lists"))
     job.catch_up(_stream(spark, data_dir, "adjacency_lines"))
     return job.store.lists.read().select("user_id", "line_id", "friends")
 
 
-def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_friend_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The published recommendations after streaming the adjacency lines over the stored lists."""
     stored = stored_lists(read_table(spark, data_dir, "friend_lists"))
-    job = RecommendationStream(spark, scratch_path(spark, "recommendations"), stored)
+    job = RecommendationStream(spark, output or scratch_path(spark, "recommendations"), stored)
     job.catch_up(_stream(spark, data_dir, "adjacency_lines"))
     return job.store.recommendations.read()
 
 
-def stream_condition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_condition_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid, header and rejected lines per day after streaming the CSV lines into a typed table."""
-    job = ConditionIngestStream(spark, scratch_path(spark, "condition-ingest"))
+    job = ConditionIngestStream(spark, output or scratch_path(spark, "condition-ingest"))
     job.catch_up(_stream(spark, data_dir, "condition_lines"))
     return job.daily_counts.read()
 
 
-def stream_condition_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_condition_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each condition's distinct patients and records after streaming the diagnoses."""
-    job = ConditionFrequencyStream(spark, scratch_path(spark, "frequencies"))
+    job = ConditionFrequencyStream(spark, output or scratch_path(spark, "frequencies"))
     job.catch_up(_stream(spark, data_dir, "conditions"))
     return job.frequencies.read()
 
 
-def stream_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequent_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The frequent pairs of conditions and their confidences after streaming the diagnoses."""
-    job = FrequentPairStream(spark, scratch_path(spark, "pairs"))
+    job = FrequentPairStream(spark, output or scratch_path(spark, "pairs"))
     job.catch_up(_stream(spark, data_dir, "conditions"))
     return job.pairs.read()
 
 
-def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_assignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every streamed track with its distance to the nearest stored cluster, and that cluster if it is close."""
     stored = StoredClusters(spark, data_dir)
-    job = AssignmentStream(spark, scratch_path(spark, "assignment"), stored.summaries)
+    job = AssignmentStream(spark, output or scratch_path(spark, "assignment"), stored.summaries)
     job.catch_up(parquet_stream(spark, table_path(data_dir, "track_features"), wide_schema(stored.names)))
     return job.assigned.read().unionByName(job.outliers.read(), allowMissingColumns=True)
 
 
-def stream_cluster_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cluster's count, centroid and variance per feature after streaming the member rows."""
     points, names = stored_features(spark, data_dir)
-    job = SummaryStream(spark, scratch_path(spark, "summaries"), points)
+    job = SummaryStream(spark, output or scratch_path(spark, "summaries"), points)
     job.catch_up(_stream(spark, data_dir, "cluster_members"))
     return name_positions(job.summaries.read(), names).drop("value_sum", "square_sum")
 
 
-def stream_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cluster's ten most common genres after streaming the member rows."""
-    job = TopGenreStream(spark, scratch_path(spark, "top-genres"), *read_tables(spark, data_dir, "tracks", "genres"))
+    tracks, genres = read_tables(spark, data_dir, "tracks", "genres")
+    job = TopGenreStream(spark, output or scratch_path(spark, "top-genres"), tracks, genres)
     job.catch_up(_stream(spark, data_dir, "cluster_members"))
     return job.ranking.read()

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from shoal.functions.text import computed_once, count_character, csv_fields, identifier, integer, non_empty, unquote
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, running_total, top_per_group
-from shoal.session import run_together
 from shoal.sources.features import LEVEL_SEPARATOR
 from shoal.sources.lines import ID_LABEL, OK, accepted, read_in_order
 from shoal.sources.tables import SCHEMAS, is_parquet, read_parquet
@@ -21,6 +20,7 @@ from shoal.storage.scratch import materialize
 HEADER_RECORDS = 2
 # Numbered lines are sorted in blocks of this many, so that no task has to order a whole file.
 LINES_PER_BLOCK = 20_000
+MAX_RECORD_BYTES = 1 << 28
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
@@ -37,12 +37,10 @@ def parse_track_records(
     stand; of equal headers the first counts. Empty and absent fields are null. A record is 'ok' unless it has
     'no_track_id' or follows an 'unclosed_quote'.
     """
-    records = materialize(_join_quoted_lines(lines), "records")
-    layouts, hot_files = run_together(
-        lines.sparkSession, lambda: _layouts(records, columns), lambda: hot_keys(records, "file_id")
-    )
+    hot_files = hot_keys(lines, "file_id")
+    records = materialize(_join_quoted_lines(lines, may_be_huge=bool(hot_files)), "records")
     body = (
-        salted_join(records, layouts, ["file_id"], hot_files)
+        salted_join(records, _layouts(records, columns), ["file_id"], hot_files)
         .where(f"(block, line_no) > last_header AND NOT startswith(record, '{ID_LABEL},')")
         .withColumn("fields", computed_once(csv_fields(F.col("record"))))
     )
@@ -78,7 +76,7 @@ def _as_declared(texts: DataFrame, table: str, columns: Sequence[str]) -> DataFr
     return texts.select(*(F.col(name).try_cast(schema[name].dataType).alias(name) for name in columns))
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, may_be_huge: bool) -> DataFrame:
     """Each ``record`` at the place of its first line.
 
     A line with an odd number of quotes opens or closes a record that spans lines. Counting those lines through the
@@ -90,6 +88,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         "if(toggle = 1 OR running_total % 2 = 1, (running_total + 1) div 2, NULL) AS span",
         "running_total % 2 = 0 OR running_total < group_total AS is_closed",
     )
+    if may_be_huge:
+        spanned = _reopen_runaways(spanned)
     alone = spanned.where("span IS NULL OR NOT is_closed")
     together = (
         spanned.where("span IS NOT NULL AND is_closed")
@@ -101,6 +101,15 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _reopen_runaways(spanned: DataFrame) -> DataFrame:
+    """Count a span as unclosed if it is too large to be a record, as happens between two stray quotes."""
+    spans = spanned.where("span IS NOT NULL").groupBy("file_id", "span")
+    sizes = spans.agg(F.sum(F.octet_length("line")).alias("size"))
+    runaways = materialize(sizes.where(F.col("size") > MAX_RECORD_BYTES), "runaways")
+    marked = spanned.join(runaways, ["file_id", "span"], "left")
+    return marked.withColumn("is_closed", F.col("is_closed") & F.col("size").isNull())
+
+
 def _layouts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file, where its ``last_header`` stands and the position ``at_<i>`` of each wanted column."""
     headers = (

@@ -6,6 +6,7 @@ import pytest
 from shoal.cli import main
 from shoal.plans import catalog_sql, clustering
 from shoal.sources.conditions import HEADER_LINE
+from shoal.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, folder_text, labels_of, run_sql, tuples, write_parquet
@@ -99,6 +100,21 @@ def test_plan_writes_the_result_of_any_plan(spark, shoal, awkward_dir, tmp_path)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), catalog_sql.CLUSTER_GENRE_COUNTS, awkward_dir)
 
 
+def test_a_streaming_plan_continues_from_its_output_folder(spark, shoal, tmp_path):
+    for day, patients in enumerate(["ab", "bc"]):
+        rows = [(None, None, patient, None, 7, None) for patient in patients]
+        write_parquet(tmp_path / "tables" / "conditions.parquet" / f"{day}.parquet", SCHEMAS["conditions"], rows)
+        shoal(f"plan stream_condition_frequencies @tables @day{day} --output @state")
+    assert tuples(spark.read.parquet(str(tmp_path / "day1"))) == [(7, 3, 4)]
+    assert len(list((tmp_path / "state" / "frequencies").glob("*-snapshot-*"))) == 2
+
+
+def test_help_says_what_each_plan_is_for(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["plan", "--help"])
+    assert "Every pair of conditions" in capsys.readouterr().out
+
+
 def test_each_track_gets_the_genre_profile_of_its_own_cluster(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
     described = clustering.cluster_and_describe_job(spark, data_dir)

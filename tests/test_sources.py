@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoal.functions.numbers import if_finite
 from shoal.functions.text import decimal, integer_list, iso_date
 from shoal.jobs.ingest import ingest_conditions, ingest_features, ingest_tracks
-from shoal.operators import genres
+from shoal.operators import genres, joins
 from shoal.plans import catalog, catalog_sql
 from shoal.sources import tracks
 from shoal.sources.conditions import HEADER_LINE
@@ -127,6 +127,15 @@ def test_an_unclosed_quote_sets_the_rest_of_its_file_aside(spark, tmp_path):
     assert tuples(ingested.quarantine.select("line_no", "status")) == expected
 
 
+def test_the_lines_between_two_distant_stray_quotes_are_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 3)
+    monkeypatch.setattr(tracks, "MAX_RECORD_BYTES", 20)
+    text = ',track\n,title\n1,7" single\n2,Between\n3,12" mix\n4,"Two\nlines"'
+    ingested = ingest_tracks(numbered(spark, text), *outputs(tmp_path))
+    assert tuples(ingested.table.select("track_id", "title")) == [(4, "Two\nlines")]
+    assert ingested.faults == {"unclosed_quote": 3}
+
+
 def test_a_large_genre_table_is_joined_to_the_same_effect(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(genres, "MAX_INLINE_GENRES", 2)
     assert_matches_sql(catalog.track_genre_lists(spark, awkward_dir), catalog_sql.TRACK_GENRE_LISTS, awkward_dir)
