@@ -11,7 +11,7 @@ from shoal.operators.clustering.preparation import count_rounds, deal_rounds, sa
 from shoal.sources.features import read_features
 from shoal.storage.commits import CommitLog
 from shoal.storage.files import check_paths
-from shoal.storage.member_file import write_member_file
+from shoal.storage.member_file import MemberFile
 from shoal.storage.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,15 @@ def cluster_tracks(
     With a ``state_path``, running the job again after a failure continues from the last saved round.
     """
     check_paths(spark, [features_path], [members_path])
-    points = read_features(spark, features_path).points
-    finished = run_rounds(points, state_path or scratch_path(spark, "bfr"), settings).finish()
+    return cluster_points(read_features(spark, features_path).points, members_path, settings, state_path)
+
+
+def cluster_points(
+    points: DataFrame, members_path: str, settings: BfrSettings, state_path: str | None = None
+) -> Clustering:
+    """The work of ``cluster_tracks`` on points that have been read already."""
+    finished = run_rounds(points, state_path or scratch_path(points.sparkSession, "bfr"), settings).finish()
     assignments = materialize(finished.assignments, "assignments")
-    write_member_file(assignments, members_path)
+    MemberFile(assignments).write(members_path)
     log.info("Wrote the cluster members to %s", members_path)
     return Clustering(assignments, finished.summaries)

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.jobs.bfr_run import Clustering
-from shoal.jobs.cluster_tracks import cluster_tracks
-from shoal.jobs.sweep_cluster_counts import SUBSET, sweep_cluster_counts
+from shoal.jobs.cluster_tracks import cluster_points
+from shoal.jobs.sweep_cluster_counts import SUBSET, sweep_subset
 from shoal.operators.clustering.bfr import BfrSettings
 from shoal.operators.clustering.quality import cluster_metrics
 from shoal.operators.clustering.sweep import CLUSTER_COUNTS, elbow
 from shoal.operators.genres import TOP_N, genre_profiles
 from shoal.session import run_together
+from shoal.sources.features import read_features
 from shoal.sources.members import read_members
 from shoal.sources.tracks import read_genres, read_tracks
 from shoal.storage.files import check_paths
@@ -23,6 +25,12 @@ from shoal.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+class _Catalog(NamedTuple):
+    points: DataFrame
+    tracks: DataFrame
+    genres: DataFrame
+
+
 @dataclass(frozen=True)
 class DescribedClustering:
     """A clustering into at most ``k`` clusters, with the genre profiles of those that have genre entries."""
@@ -64,12 +72,7 @@ def rank_genres(
         lambda: read_tracks(spark, tracks_path, ["track__genres"]),
         lambda: read_genres(spark, genres_path),
     )
-    if distinct_members:
-        members = members.distinct()
-    profiles = materialize(genre_profiles(members, tracks, genres, top_n), "profiles")
-    for cluster_id, top_genres in profiles.orderBy("cluster_id").toLocalIterator():
-        log.info("Cluster %d: %s", cluster_id, ", ".join(f"{title} ({count})" for title, count in top_genres))
-    return profiles
+    return _report_genres(members.distinct() if distinct_members else members, tracks, genres, top_n)
 
 
 def cluster_and_describe(
@@ -81,9 +84,8 @@ def cluster_and_describe(
     settings: BfrSettings = BfrSettings(),
 ) -> DescribedClustering:
     """Cluster the catalog, write the member file, and rank the genres of the clusters in that file."""
-    check_paths(spark, [tracks_path, genres_path])
-    clustering = cluster_tracks(spark, features_path, members_path, settings)
-    return DescribedClustering(settings.k, clustering, rank_genres(spark, members_path, tracks_path, genres_path))
+    check_paths(spark, [features_path, tracks_path, genres_path], [members_path])
+    return _cluster_and_describe(_read_catalog(spark, features_path, tracks_path, genres_path), members_path, settings)
 
 
 def run_study(
@@ -96,12 +98,36 @@ def run_study(
     subset: str = SUBSET,
 ) -> DescribedClustering:
     """Choose the cluster count at the elbow of a sweep over the subset, then cluster and describe all tracks."""
-    check_paths(spark, [genres_path], [members_path])
-    metrics = sweep_cluster_counts(spark, features_path, tracks_path, ks, subset)
+    check_paths(spark, [features_path, tracks_path, genres_path], [members_path])
+    catalog = _read_catalog(spark, features_path, tracks_path, genres_path)
+    metrics = sweep_subset(catalog.points, catalog.tracks, ks, subset)
     if costs := dict(metrics.select("k", "cost").collect()):
         settings = BfrSettings(k=elbow(costs))
         log.info("The elbow is at k=%d", settings.k)
     else:
         settings = BfrSettings()
         log.warning("Subset %r has too few distinct tracks for a sweep; using k=%d", subset, settings.k)
-    return cluster_and_describe(spark, features_path, tracks_path, genres_path, members_path, settings)
+    return _cluster_and_describe(catalog, members_path, settings)
+
+
+def _read_catalog(spark: SparkSession, features_path: str, tracks_path: str, genres_path: str) -> _Catalog:
+    tables = run_together(
+        spark,
+        lambda: read_features(spark, features_path).points,
+        lambda: read_tracks(spark, tracks_path, ["set__subset", "track__genres"]),
+        lambda: read_genres(spark, genres_path),
+    )
+    return _Catalog(*tables)
+
+
+def _cluster_and_describe(catalog: _Catalog, members_path: str, settings: BfrSettings) -> DescribedClustering:
+    clustering = cluster_points(catalog.points, members_path, settings)
+    written = read_members(catalog.points.sparkSession, members_path)
+    return DescribedClustering(settings.k, clustering, _report_genres(written, catalog.tracks, catalog.genres, TOP_N))
+
+
+def _report_genres(members: DataFrame, tracks: DataFrame, genres: DataFrame, top_n: int) -> DataFrame:
+    profiles = materialize(genre_profiles(members, tracks, genres, top_n), "profiles")
+    for cluster_id, top_genres in profiles.orderBy("cluster_id").toLocalIterator():
+        log.info("Cluster %d: %s", cluster_id, ", ".join(f"{title} ({count})" for title, count in top_genres))
+    return profiles

@@ -33,8 +33,13 @@ def sweep_cluster_counts(
     features, tracks = run_together(
         spark, lambda: read_features(spark, features_path), lambda: read_tracks(spark, tracks_path, ["set__subset"])
     )
-    points = materialize(in_subset(features.points, tracks, subset), "subset")
-    return report_sweep(hierarchy_sweep(points, fit_ward(points), ks))
+    return sweep_subset(features.points, tracks, ks, subset)
+
+
+def sweep_subset(points: DataFrame, tracks: DataFrame, ks: Sequence[int], subset: str) -> DataFrame:
+    """The sweep of ``sweep_cluster_counts`` over tables that have been read already."""
+    chosen = materialize(in_subset(points, tracks, subset), "subset")
+    return report_sweep(hierarchy_sweep(chosen, fit_ward(chosen), ks))
 
 
 def report_sweep(sweep: Sweep) -> DataFrame:

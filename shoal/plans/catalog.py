@@ -25,7 +25,7 @@ from shoal.operators.clustering.summaries import name_positions, summarize
 from shoal.operators.genres import distinctive_genres, genre_entries, genre_lists, title_and_track_counts, with_titles
 from shoal.sources.features import stored_features
 from shoal.sources.tables import read_table, read_tables
-from shoal.storage.member_file import member_lines, write_member_file
+from shoal.storage.member_file import MemberFile
 from shoal.storage.scratch import save_table, scratch_path
 
 
@@ -54,9 +54,9 @@ def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def member_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored assignments as a member file, and return its lines."""
-    members = read_table(spark, data_dir, "cluster_members")
-    write_member_file(members, output or scratch_path(spark, "members"))
-    return member_lines(members)
+    member_file = MemberFile(read_table(spark, data_dir, "cluster_members"))
+    member_file.write(output or scratch_path(spark, "members"))
+    return member_file.lines()
 
 
 def mean_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

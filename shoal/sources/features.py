@@ -3,7 +3,6 @@
 A column is called ``feature__statistic__number``. Clustering uses the columns whose statistic is the mean.
 """
 
-import logging
 import sys
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,11 +14,9 @@ from shoal.functions.numbers import if_finite
 from shoal.functions.text import computed_once, decimal, identifier, integer, quoted_name
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import top_per_group
-from shoal.sources.lines import ID_LABEL, OK, accepted, read_in_order
+from shoal.sources.lines import ID_LABEL, OK, read_in_order, store_accepted
 from shoal.sources.tables import is_parquet, read_table
-from shoal.storage.scratch import materialize, materialize_measured
-
-log = logging.getLogger(__name__)
+from shoal.storage.scratch import materialize
 
 LEVEL_SEPARATOR = "__"
 HEADER_LINES = 3
@@ -94,7 +91,10 @@ def parse_feature_vectors(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def read_features(spark: SparkSession, path: str) -> Features:
-    """The usable points of a wide Parquet table, or of CSV files with the mean columns of the first file."""
+    """The usable points of a wide Parquet table, or of CSV files with the mean columns of the first file.
+
+    In CSV files, a line is a record if it starts with an integer id.
+    """
     if is_parquet(path):
         return mean_features(spark.read.parquet(path))
     lines = read_in_order(spark, path).withColumn("track_id", integer(F.substring_index("line", ",", 1)))
@@ -107,12 +107,7 @@ def read_features(spark: SparkSession, path: str) -> Features:
         raise ValueError(f"No file in {path} has three header lines with the statistic {MEAN!r}")
 
     vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, first.feature, hot_files=[])
-    vectors, measured = materialize_measured(
-        vectors.drop("file_id", "line"), "points", n_unusable=F.count_if(F.col("status") != OK)
-    )
-    if measured["n_unusable"]:
-        log.warning("Left out %d records of %s that lack a finite mean", measured["n_unusable"], path)
-    return Features(accepted(vectors).drop("status"), first.feature)
+    return Features(store_accepted(vectors.drop("file_id", "line"), path), first.feature)
 
 
 def _finite(name: str) -> str:

@@ -1,8 +1,14 @@
 """Text files as tables of lines, and the status by which parsers accept or reject a line."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.storage.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
+
 OK = "ok"
 # In CSV files with several header lines, one more line holds nothing but this name of the first column.
 ID_LABEL = "track_id"
@@ -18,6 +24,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK)
 
 
+def store_accepted(parsed: DataFrame, source: str) -> DataFrame:
+    """Parse once and keep the accepted rows, with a warning if ``source`` had others."""
+    stored, measured = materialize_measured(parsed, "parsed", n_rejected=F.count_if(F.col("status") != OK))
+    if measured["n_rejected"]:
+        log.warning("Left out %d unusable records of %s", measured["n_rejected"], source)
+    return accepted(stored).drop("status")
+
+
 def read_text(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The column ``line`` of a text file or of all files under a folder."""
     return spark.read.schema("line string").text(path, lineSep=separator, recursiveFileLookup=True)

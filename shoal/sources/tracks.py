@@ -13,7 +13,7 @@ from shoal.functions.text import computed_once, count_character, csv_fields, ide
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, running_total, top_per_group
 from shoal.sources.features import LEVEL_SEPARATOR
-from shoal.sources.lines import ID_LABEL, OK, accepted, read_in_order
+from shoal.sources.lines import ID_LABEL, OK, read_in_order, store_accepted
 from shoal.sources.tables import SCHEMAS, is_parquet, read_parquet
 from shoal.storage.scratch import materialize
 
@@ -58,8 +58,9 @@ def read_tracks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     if is_parquet(path):
         return read_parquet(spark, path, "tracks").select("track_id", *columns)
     lines = read_in_order(spark, path, "\n").withColumn("line", F.rtrim("line", F.lit("\r")))
-    tracks = accepted(parse_track_records(materialize(lines, "lines"), columns, parse_id=integer))
-    return _as_declared(tracks, "tracks", ["track_id", *columns])
+    parsed = parse_track_records(materialize(lines, "lines"), columns, parse_id=integer)
+    tracks = store_accepted(parsed.select("track_id", *columns, "status"), path)
+    return _as_declared(tracks, "tracks", tracks.columns)
 
 
 def read_genres(spark: SparkSession, path: str) -> DataFrame:

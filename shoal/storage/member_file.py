@@ -1,5 +1,6 @@
 """Writing the member file: one line of ascending, comma-separated track ids per cluster."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,59 +9,72 @@ from shoal.operators.ranking import list_by_rank
 from shoal.storage.files import check_paths
 
 MAX_CLUSTERS = 1_000_000
-# A line with more ids than this is never held in one piece.
+# A line with more ids than this is never held in one piece while it is written.
 LONG_LINE = 2_000_000
 
+# The copies of one id are packed into runs of at most this many.
 _COPIES_PER_RUN = 100_000
+_RUN_TEXT = "concat(repeat(concat(track_id, ','), copies - 1), track_id)"
 # Ids that agree in all but this many low bits are joined in one task.
 _CHUNK_BITS = 16
-_RUN_TEXT = "concat(repeat(concat(track_id, ','), copies - 1), track_id)"
-
 
-def member_lines(members: DataFrame) -> DataFrame:
-    """Each cluster's ``line_no``, ``n_members`` and ``line``. Repeated rows are listed again."""
-    return _whole_lines(_runs(members)[0])
 
+class MemberFile:
+    """Rows of ``cluster_id`` and ``track_id`` laid out as lines, in ascending order of cluster. Repeats stay."""
 
-def write_member_file(members: DataFrame, path: str) -> None:
-    """Write a folder whose files, joined in path order, hold the lines in ascending order of cluster id.
+    def __init__(self, members: DataFrame):
+        sizes = members.groupBy("cluster_id").agg(F.count("*"), F.max("track_id"))
+        clusters = collect_at_most(sizes, MAX_CLUSTERS, "clusters").sort_by("cluster_id")
+        ids, self._lengths, last_ids = (column.to_numpy() for column in clusters.columns)
+        parts = np.cumsum(self._lengths) // LONG_LINE
+        schema = "cluster_id bigint, line_no bigint, n_members bigint, last_id bigint, part int"
+        self._clusters = small_table(members.sparkSession, schema, ids, range(len(ids)), self._lengths, last_ids, parts)
+        self._runs = (
+            members.groupBy("cluster_id", "track_id")
+            .count()
+            .selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS run")
+            .selectExpr("*", f"int(least(count - run, {_COPIES_PER_RUN})) AS copies")
+            .join(F.broadcast(self._clusters), "cluster_id")
+        )
 
-    Usually every file holds whole lines. If a line is too long for one task, each line gets a folder and runs
-    through as many files as it takes, of which all but the last end in a comma.
-    """
-    check_paths(members.sparkSession, outputs=[path])
-    runs, longest = _runs(members)
-    if longest <= LONG_LINE:
-        _whole_lines(runs).orderBy("line_no").select("line").write.text(path)
-        return
-    pieces = runs.selectExpr("*", "format_string('%07d', line_no) AS number", "track_id = last_id AND run = 0 AS ends")
-    for ends, separator in ((False, ","), (True, "\n")):
-        ordered = pieces.where(F.col("ends") == ends).orderBy("number", "ends", "track_id", "run")
-        writer = ordered.selectExpr("number", "ends", f"{_RUN_TEXT} AS text").write.mode("append")
-        writer.partitionBy("number", "ends").text(path, lineSep=separator)
+    def lines(self) -> DataFrame:
+        """Each cluster's ``line_no``, ``n_members`` and ``line``."""
+        return self._whole_lines().drop("part")
 
+    def write(self, path: str) -> None:
+        """Write a folder whose files, joined in path order, are the member file.
 
-def _runs(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members with their line's figures, copies packed into bounded runs; and the longest line's size."""
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("n_members"), F.max("track_id").alias("last_id"))
-    clusters = collect_at_most(sizes, MAX_CLUSTERS, "clusters").sort_by("cluster_id").to_pydict()
-    schema = "cluster_id bigint, n_members bigint, last_id bigint, line_no bigint"
-    lines = small_table(members.sparkSession, schema, *clusters.values(), range(len(clusters["cluster_id"])))
-    runs = (
-        members.groupBy("cluster_id", "track_id")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_RUN})) AS run")
-        .selectExpr("*", f"int(least(count - run, {_COPIES_PER_RUN})) AS copies")
-    )
-    return runs.join(F.broadcast(lines), "cluster_id"), max(clusters["n_members"], default=0)
+        Usually every file holds whole lines. If a line is too long for one task, each line gets a folder and runs
+        through as many files as it takes, of which all but the last end in a comma.
+        """
+        check_paths(self._runs.sparkSession, outputs=[path])
+        if self._lengths.max(initial=0) > LONG_LINE:
+            self._write_in_pieces(path)
+            return
+        n_parts = int(self._lengths.sum() // LONG_LINE) + 1
+        ordered = self._whole_lines().repartitionById(n_parts, "part").sortWithinPartitions("line_no")
+        ordered.select("line").write.text(path)
 
+    def _whole_lines(self) -> DataFrame:
+        """Join the ids of each narrow id range in parallel, and then only those texts per cluster."""
+        line = ["cluster_id", "line_no", "n_members", "part"]
+        return (
+            self._runs.groupBy(*line, F.shiftright("track_id", _CHUNK_BITS).alias("chunk"))
+            .agg(F.array_join(list_by_rank(F.expr(_RUN_TEXT), "track_id"), ",").alias("text"))
+            .groupBy(line)
+            .agg(F.array_join(list_by_rank("text", "chunk"), ",").alias("line"))
+        )
 
-def _whole_lines(runs: DataFrame) -> DataFrame:
-    """Join the ids of each narrow id range in parallel, and then only those texts per cluster."""
-    line = ["cluster_id", "line_no", "n_members"]
-    return (
-        runs.groupBy(*line, F.shiftright("track_id", _CHUNK_BITS).alias("chunk"))
-        .agg(F.array_join(list_by_rank(F.expr(_RUN_TEXT), "track_id"), ",").alias("text"))
-        .groupBy(line)
-        .agg(F.array_join(list_by_rank("text", "chunk"), ",").alias("line"))
-    )
+    def _write_in_pieces(self, path: str) -> None:
+        """Write one row per run with a comma as the row separator, and then each line's last id with a line feed."""
+        number = "format_string('%07d', line_no) AS number"
+        body = (
+            self._runs.withColumn("copies", F.expr("copies - int(track_id = last_id AND run = 0)"))
+            .where("copies > 0")
+            .selectExpr("*", number, "'body' AS section")
+            .orderBy("number", "section", "track_id", "run")
+            .selectExpr("number", "section", _RUN_TEXT)
+        )
+        ends = self._clusters.selectExpr(number, "'end' AS section", "string(last_id)")
+        body.write.partitionBy("number", "section").text(path, lineSep=",")
+        ends.write.partitionBy("number", "section").mode("append").text(path)

@@ -72,8 +72,9 @@ def test_sweep_reports_every_count_and_warns_of_one_point_clusters(spark, shoal,
     assert "k=3: cost" in caplog.text and "At k=4 these clusters hold only one point" in caplog.text
 
 
-def test_cluster_writes_one_line_of_members_per_cluster(shoal, music_files, tmp_path, caplog):
-    shoal("cluster @features.csv @members -k 3 --state @state")
+@pytest.mark.parametrize("option", ["--state @state", "--by-variance"])
+def test_cluster_writes_one_line_of_members_per_cluster(shoal, music_files, tmp_path, caplog, option):
+    shoal(f"cluster @features.csv @members -k 3 {option}")
     expected = [",".join(map(str, range(first, 91, 3))) for first in range(3)]
     assert sorted(folder_text(tmp_path / "members").splitlines()) == expected
     assert "Round 0" in caplog.text
@@ -124,3 +125,11 @@ def test_each_track_gets_the_genre_profile_of_its_own_cluster(spark, tmp_path):
     ranked = tuples(run_sql(catalog_sql.RANKED_GENRES, data_dir))
     for _, cluster_id, top_genres in rows:
         assert top_genres == [(title, count) for key, _, title, count in ranked if key == cluster_id]
+
+
+def test_the_study_gives_one_described_row_per_cluster(spark, awkward_dir):
+    clusters = clustering.choose_k_and_cluster_job(spark, awkward_dir).toPandas()
+    [k] = set(clusters.k)
+    assert 8 <= k <= 16 and sorted(clusters.cluster_id) == list(range(k))
+    assert clusters.n_points.sum() == len(brute_force.read_points(awkward_dir))
+    assert clusters.top_genres.map(len).between(0, 10).all()

@@ -155,13 +155,13 @@ def test_a_corrupt_member_file_fails_the_read(spark, tmp_path):
         read_members(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("long_line", [10, member_file.LONG_LINE])
+@pytest.mark.parametrize("long_line", [10, 250_001, member_file.LONG_LINE])
 def test_the_member_file_has_the_same_text_when_lines_are_cut(spark, tmp_path, monkeypatch, set_conf, long_line):
     monkeypatch.setattr(member_file, "LONG_LINE", long_line)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     clusters = {-3: [5], 4: [-9, 2, 2, 10, 2**40], 20: list(range(0, 900_000, 3000)), 21: [1] + [8] * 250_000}
     members = table(spark, SCHEMAS["cluster_members"], [(key, n) for key in clusters for n in clusters[key]][::-1])
-    member_file.write_member_file(members, str(tmp_path / "members"))
+    member_file.MemberFile(members).write(str(tmp_path / "members"))
 
     assert folder_text(tmp_path / "members") == "".join(",".join(map(str, ids)) + "\n" for ids in clusters.values())
     reloaded = read_members(spark, str(tmp_path / "members")).groupBy("cluster_id").sum("track_id")
