@@ -8,53 +8,59 @@ from pyspark.sql import functions as F
 
 from shoal.functions.kernels import component_roots
 from shoal.operators.joins import HOT_ROWS, hot_keys, salted_join
-from shoal.storage.scratch import materialize, materialize_measured
+from shoal.storage.scratch import materialize, materialize_counted
 
 # Once contraction has left no more edges than this, one task finishes them.
 REMAINDER_EDGES = 250_000
 
 
 def connected_components(lists: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Every id with its ``component``, named after its smallest id, and the ``component_size``.
+    """Every ``user_id`` in friend lists with its ``component`` and the ``component_size``."""
+    listings = lists.select("user_id", F.explode_outer("friends").alias("friend_id"))
+    # An id without links keeps an edge to itself.
+    edges = listings.select("user_id", F.coalesce("friend_id", "user_id"))
+    return components_of(edges, remainder_edges).withColumnRenamed("node", "user_id")
+
+
+def components_of(pairs: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """Every ``node`` in a table of pairs with its ``component``, named after its smallest node, and ``component_size``.
 
     In each step every node moves to the member of its neighbourhood with the lowest hash. That removes a constant
     share of the nodes whatever the shape of the graph, so even long chains take only logarithmically many steps.
     """
-    listings = lists.select(F.col("user_id").alias("a"), F.explode_outer("friends").alias("b"))
-    # An id without links keeps an edge to itself, so that the first step sees every id.
-    edges, n_edges = _store_edges(listings.withColumn("b", F.coalesce("b", "a")))
+    node_type = pairs.dtypes[0][1]
+    edges, n_edges = _store_edges(pairs.toDF("a", "b"))
+    may_be_skewed = n_edges >= HOT_ROWS
     steps = []
     while not steps or n_edges > remainder_edges:
         moves, hot = _lowest_neighbours(edges, n_edges, seed=len(steps))
         steps.append(moves)
         edges, n_edges = _store_edges(_move_ends(edges, moves, hot))
 
-    roots = edges.coalesce(1).mapInArrow(_finish_remainder, "node string, target string")
+    roots = edges.coalesce(1).mapInArrow(_finish_remainder, f"node {node_type}, target {node_type}")
     for moves in reversed(steps):
         onward = roots.toDF("target", "root")
-        followed = salted_join(moves, onward, ["target"], hot_keys(moves, "target"), "left")
+        followed = salted_join(moves, onward, ["target"], hot_keys(moves, "target") if may_be_skewed else None, "left")
         roots = materialize(followed.select("node", F.coalesce("root", "target").alias("target")), "roots")
 
     names = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    named = salted_join(roots, names, ["target"], hot_keys(roots, "target"))
-    return named.select(F.col("node").alias("user_id"), "component", "component_size")
+    return salted_join(roots, names, ["target"], hot_keys(roots, "target") if may_be_skewed else None).drop("target")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stored, measured = materialize_measured(undirected, "edges", n_edges=F.count("*"))
-    return stored, measured["n_edges"]
+    return materialize_counted(undirected, "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, n_edges: int, seed: int) -> tuple[DataFrame, list[str]]:
+def _lowest_neighbours(edges: DataFrame, n_edges: int, seed: int) -> tuple[DataFrame, DataFrame | None]:
     """The ``target`` to which each ``node`` moves, and the nodes with too many edges for one task."""
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in arcs.columns]
     moves = arcs.groupBy("node").agg(F.min(F.least(*draws))["id"].alias("target"))
-    return materialize(moves, "moves"), hot_keys(arcs, "node") if n_edges > HOT_ROWS else []
+    return materialize(moves, "moves"), hot_keys(arcs, "node") if n_edges > HOT_ROWS else None
 
 
-def _move_ends(edges: DataFrame, moves: DataFrame, hot: list[str]) -> DataFrame:
+def _move_ends(edges: DataFrame, moves: DataFrame, hot: DataFrame | None) -> DataFrame:
     for end in ("a", "b"):
         edges = salted_join(edges, moves.toDF(end, f"new_{end}"), [end], hot)
     return edges.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b")

@@ -127,10 +127,10 @@ class FriendGraph:
         return cls.from_links(friendships(lists).select(both_ways, F.lit(1).cast("bigint").alias("times_listed")))
 
     @cached_property
-    def hot_ids(self) -> list[str]:
-        """The ids with too many links for one task."""
+    def hot_ids(self) -> DataFrame | None:
+        """The ids with too many links for one task, if there are any."""
         if self.max_degree <= joins.HOT_ROWS:
-            return []
+            return None
         return joins.hot_keys(self.degrees, "user_id", F.col("n_lists") + F.col("n_listed_by"))
 
     def join(self, rows: DataFrame, lookup: DataFrame, *on: str, how: str = "inner") -> DataFrame:

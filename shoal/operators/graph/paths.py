@@ -74,8 +74,16 @@ def with_go_betweens(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     steps = graph.links.selectExpr(
         "stack(2, user_id, true, friend_id, friend_id, false, user_id) AS (start, forward, middle)"
     )
-    halfway = graph.join(steps, searches, "start", "forward").withColumns(
+    halfway = _tile_searches(graph, searches).join(steps, searches, "forward").withColumns(
         {"start": F.when(F.col("forward"), user).otherwise(candidate), "forward": ~F.col("forward")}
     )
     completed = halfway.join(steps, ["start", "forward", "middle"], "left_semi")
     return completed.groupBy(pairs.columns).agg(F.sort_array(F.collect_list("middle")).alias("via"))
+
+
+def _tile_searches(graph: FriendGraph, searches: DataFrame) -> Tiling:
+    """How to join each id's links to the searches that start there. Either may be many."""
+    if graph.max_degree <= joins.TILE_SIDE:
+        return Tiling("start")
+    links = graph.degrees.selectExpr("user_id AS start", "greatest(n_lists, n_listed_by) AS n_links")
+    return Tiling.plan(links.join(searches.groupBy("start").count(), "start"))

@@ -1,7 +1,7 @@
 """Joins that spread hot keys over many tasks.
 
-None of them forces a broadcast. Spark broadcasts a side while its size is under the session's threshold and
-shuffles it otherwise; these functions keep the shuffled case balanced.
+Only narrow tables whose rows have been counted are broadcast on purpose. Everything else is left to Spark, which
+broadcasts a side while its size is under the session's threshold; these functions keep the shuffled case balanced.
 """
 
 from collections.abc import Sequence
@@ -12,36 +12,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.session import shuffle_width
+from shoal.storage.scratch import materialize_measured
 
+# A table of a few short columns is broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is spread over several tasks.
 HOT_ROWS = 50_000
-# Only so many keys are spread. Each further key holds less than a thousandth of the work.
-MAX_HOT_KEYS = 1000
 # A many-to-many key is cut into tiles of about this many rows a side.
 TILE_SIDE = 1000
 PAIRS_PER_TASK = 20_000_000
 
 
-def hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> list:
-    """The values of ``key`` that hold too many rows for one task. A row counts ``weight`` times."""
-    sizes = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight).alias("_rows"))
-    hottest = sizes.where(F.col("_rows") > HOT_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+def hot_keys(rows: DataFrame, key: str, weight: Column | None = None, limit: int | None = None) -> DataFrame | None:
+    """Each value of ``key`` with more than ``limit`` rows and the ``_parts`` to cut it into, or None without any.
+
+    A row counts ``weight`` times. The table is small enough to broadcast, and is marked so.
+    """
+    limit = limit or HOT_ROWS
+    sizes = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight).alias("_load"))
+    hot, _ = _broadcast_loads(sizes.where(F.col("_load") > limit))
+    # Several parts per task even out the chance that two of them meet in one.
+    parts = 4 * F.least(F.ceil(F.col("_load") / limit), F.lit(shuffle_width(rows.sparkSession)))
+    return None if hot is None else hot.select(key, parts.cast("int").alias("_parts"))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the ``hot`` values of the first key column are spread over all tasks.
+    """An inner or left join in which the ``hot_keys`` of the first key column are spread over several tasks.
 
-    ``lookup`` should have few rows per hot value, as those are copied to every task. The salt is a hash of the
+    ``lookup`` should have few rows per hot value, as those are copied to every part. The salt is a hash of the
     row, so a task that runs again sends every row to the same place.
     """
-    if not hot:
+    if hot is None:
         return rows.join(lookup, list(on), how)
-    salts = F.when(F.col(on[0]).isin(list(hot)), shuffle_width(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", _one_of(salts, rows))
-    return salted.join(lookup.withColumn("_salt", _each_of(salts)), [*on, "_salt"], how).drop("_salt")
+    hot = hot.toDF(on[0], "_parts")
+    salted = rows.join(hot, on[0], "left").withColumn("_parts", _one_of("_parts", rows))
+    copied = lookup.join(hot, on[0], "left").withColumn("_parts", _each_of("_parts"))
+    return salted.join(copied, [*on, "_parts"], how).drop("_parts")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, n_rows: int, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow ``lookup`` of at most ``n_rows`` rows: by broadcast while that is few, and salted beyond."""
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, hot_keys(rows, on[0]), how)
 
 
 @dataclass(frozen=True)
@@ -52,35 +67,32 @@ class Tiling:
     """
 
     key: str
-    large_keys: Sequence[tuple] = ()
-    """The value, left size and right size of each key that needs more than one tile."""
+    large_keys: DataFrame | None = None
+    """Each key that needs more than one tile, and how many it has along a ``_column`` and along a ``_row``."""
+    tiled_pairs: float = 0
 
     @classmethod
     def plan(cls, sizes: DataFrame) -> "Tiling":
         """Tile by a table of three columns: the key and its rows on the left and right. Upper bounds will do."""
         key, left, right = sizes.columns
-        work = (F.col(left) + 1.0) * (F.col(right) + 1.0)
-        large = sizes.where(F.greatest(left, right) > TILE_SIDE)
-        return cls(key, large.orderBy(work.desc()).limit(MAX_HOT_KEYS).collect())
+        rows, columns = (F.greatest(F.ceil(F.col(side) / TILE_SIDE), F.lit(1)).cast("int") for side in (left, right))
+        pairs = (F.col(left) + 1.0) * (F.col(right) + 1.0)
+        large = sizes.where(F.greatest(left, right) > TILE_SIDE).select(key, rows, columns, pairs)
+        return cls(key, *_broadcast_loads(large.toDF(key, "_row", "_column", "_load")))
 
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def join(self, left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
         """Join the two sides. A left row is copied along one row of tiles and a right row along one column."""
-        tile = [self.key]
-        if self.large_keys:
-            rows = self._parts({value: n_left for value, n_left, _ in self.large_keys})
-            columns = self._parts({value: n_right for value, _, n_right in self.large_keys})
-            left = left.withColumn("_row", _one_of(rows, left)).withColumn("_column", _each_of(columns))
-            right = right.withColumn("_column", _one_of(columns, right)).withColumn("_row", _each_of(rows))
+        tile = [self.key, *also_on]
+        if self.large_keys is not None:
+            left, right = self._deal(left, "_row", "_column"), self._deal(right, "_column", "_row")
             tile += ["_row", "_column"]
-        tiled_pairs = sum(n_left * n_right for _, n_left, n_right in self.large_keys)
-        tasks = max(shuffle_width(left.sparkSession), ceil(tiled_pairs / PAIRS_PER_TASK))
+        tasks = max(shuffle_width(left.sparkSession), ceil(self.tiled_pairs / PAIRS_PER_TASK))
         joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
         return joined.drop("_row", "_column")
 
-    def _parts(self, sizes: dict) -> Column:
-        parts = [max(ceil(size / TILE_SIDE), 1) for size in sizes.values()]
-        key = F.col(self.key)
-        return F.when(key.isin(list(sizes)), F.map_from_arrays(F.lit(list(sizes)), F.lit(parts))[key]).otherwise(1)
+    def _deal(self, side: DataFrame, chosen: str, copied: str) -> DataFrame:
+        sized = side.join(self.large_keys.drop("_load"), self.key, "left")
+        return sized.withColumn(chosen, _one_of(chosen, side)).withColumn(copied, _each_of(copied))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -90,9 +102,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _one_of(parts: Column, rows: DataFrame) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+def _broadcast_loads(loads: DataFrame) -> tuple[DataFrame | None, float]:
+    """A table of keys with their ``_load``, ready to broadcast, and the total load.
+
+    Should the keys be too many, those under a millionth of the total stay whole, which leaves at most a million.
+    """
+    loads, measured = materialize_measured(loads, "hot-keys", n_keys=F.count("*"), total=F.sum("_load"))
+    if not measured["n_keys"]:
+        return None, 0
+    if measured["n_keys"] > MAX_BROADCAST_ROWS:
+        loads = loads.where(F.col("_load") >= measured["total"] / MAX_BROADCAST_ROWS)
+    return F.broadcast(loads), measured["total"]
+
+
+def _one_of(parts: str, rows: DataFrame) -> Column:
+    return F.when(F.col(parts) > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)
 
 
-def _each_of(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))

@@ -106,7 +106,7 @@ def read_features(spark: SparkSession, path: str) -> Features:
     if first is None:
         raise ValueError(f"No file in {path} has three header lines with the statistic {MEAN!r}")
 
-    vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, first.feature, hot_files=[])
+    vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, first.feature, hot_files=None)
     return Features(store_accepted(vectors.drop("file_id", "line"), path), first.feature)
 
 

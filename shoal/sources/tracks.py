@@ -38,7 +38,7 @@ def parse_track_records(
     'no_track_id' or follows an 'unclosed_quote'.
     """
     hot_files = hot_keys(lines, "file_id")
-    records = materialize(_join_quoted_lines(lines, may_be_huge=bool(hot_files)), "records")
+    records = materialize(_join_quoted_lines(lines, may_be_huge=hot_files is not None), "records")
     body = (
         salted_join(records, _layouts(records, columns), ["file_id"], hot_files)
         .where(f"(block, line_no) > last_header AND NOT startswith(record, '{ID_LABEL},')")

@@ -78,6 +78,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    return save_counted(rows, scratch_path(rows.sparkSession, label))
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the named aggregates in the same pass."""
     return save_measured(rows, scratch_path(rows.sparkSession, label), **measures)

@@ -21,17 +21,38 @@ def largest_share(rows) -> float:
 def test_salting_does_not_change_a_join(spark, no_broadcast, how):
     rows = spark.range(300).selectExpr("if(id < 200, id % 2, id) AS key", "id")
     lookup = table(spark, "key bigint, name string", [(0, "hot"), (250, "cold"), (999, "unused")])
-    assert tuples(joins.salted_join(rows, lookup, ["key"], [0, 1], how)) == tuples(rows.join(lookup, "key", how))
+    hot = joins.hot_keys(rows, "key", limit=50)
+    assert tuples(joins.salted_join(rows, lookup, ["key"], hot, how)) == tuples(rows.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_found_and_spread(spark, no_broadcast, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(120_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
     hot = joins.hot_keys(rows, "key")
-    assert hot == [-1]
+    assert tuples(hot.select("key")) == [(-1,)]
     assert largest_share(joins.salted_join(rows, rows.select("key").distinct(), ["key"], hot)) < 0.3
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    hot = joins.hot_keys(spark.range(15_000).selectExpr("id % 3000 AS key"), "key", limit=4)
+    assert hot.where("_parts > 1").count() == 3000
+
+
+def test_the_table_of_hot_keys_never_outgrows_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(1000).selectExpr("if(id < 500, -1, id % 100) AS key")
+    assert tuples(joins.hot_keys(rows, "key", limit=2).select("key")) == [(-1,)]
+
+
+@pytest.mark.parametrize("max_rows", [1, 1000], ids=["salted", "broadcast"])
+def test_a_lookup_gives_the_same_rows_at_any_size(spark, no_broadcast, monkeypatch, max_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(joins, "HOT_ROWS", 20)
+    rows = spark.range(100).selectExpr("if(id < 60, 0, id) AS key", "id")
+    lookup = table(spark, "key bigint, name string", [(0, "hot"), (70, "cold")])
+    assert tuples(joins.lookup_join(rows, lookup, 2, ["key"], "left")) == tuples(rows.join(lookup, "key", "left"))
+
+
 def test_tiles_spread_a_many_to_many_key_and_keep_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 10)
     left, right = (spark.range(100).selectExpr("if(id < 90, 0, id) AS key", f"id AS {name}") for name in "ab")
