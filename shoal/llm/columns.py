@@ -59,3 +59,13 @@ def splice(text: Column, spans: Column, filler: Callable[[Column], Column]) -> C
 
     spliced = let(text.cast("binary"), lambda data: let(spans, lambda cuts: rebuild(data, cuts)))
     return F.when(F.size(spans) > 0, spliced).otherwise(text)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum or maximum of a non-empty array of non-negative numbers, in log2(n) passes over it."""
+
+    def reach_back(partial: Column, step: Column) -> Column:
+        distance = F.pow(2, step).cast("int")
+        return F.transform(partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - distance), F.lit(0))))
+
+    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, reach_back))

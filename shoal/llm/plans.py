@@ -4,16 +4,20 @@ Each takes ``(spark, data_dir)``. The tables are ``documents`` (doc_id, text, la
 toxic) and ``embeddings`` (vec_id, embedding, label).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.llm.columns import in_fold
+from shoal.llm.embedding_dedup import embedding_duplicates
 from shoal.llm.exact_dedup import exact_copies
 from shoal.llm.hyperminhash import Similarity
 from shoal.llm.language import fit_language_model
 from shoal.llm.mixing import Mix, plan_mix, repeating_weights
 from shoal.llm.near_dedup import near_duplicates
 from shoal.llm.packing import pack_sequences, piece_table
+from shoal.llm.pii import fit_pii_detector
+from shoal.llm.pii_candidates import KINDS
+from shoal.llm.pii_examples import seed_examples
 from shoal.llm.substring_dedup import remove_repeated_passages
 from shoal.llm.toxicity import fit_toxicity_model
 from shoal.sources.tables import read_table
@@ -73,3 +77,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that occurred before, and the spans that were cut out."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redact every document, and list its ``spans`` as ``kind:start:end`` by kind and start.
+
+    The counts and ``base_sha256`` cover only the spans that their format proves, so they do not depend on the model.
+    """
+    found = fit_pii_detector(seed_examples(spark)).redact(read_table(spark, data_dir, "documents"))
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    proven = F.filter("spans", lambda span: span["is_proven"])
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(proven, kind)).cast("bigint").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("redacted_text"),
+    )

@@ -46,7 +46,10 @@ _MATCHED = (
 
 
 class Match(NamedTuple):
-    """A word, by its range of code points, that matches ``term``; ``abuse`` is its context's score from 0 to 1."""
+    """A word, by its range of code points, that matches ``term``; ``abuse`` is its context's score from 0 to 1.
+
+    The ``weight`` is 0 where a text repeats a match with its whole window, as that is no new evidence.
+    """
 
     start: int
     end: int
@@ -68,9 +71,12 @@ class ContextWindow:
     addressing: frozenset[str] = ADDRESSING
     reporting: frozenset[str] = REPORTING
 
-    def abuse(self, words: Sequence[str], place: int, is_quoted: bool) -> float:
-        """The score of the match at ``place``. Inside a quotation, it is not the writer who addresses anyone."""
-        around = words[max(place - self.words, 0) : place + self.words + 1]
+    def around(self, words: Sequence[str], place: int) -> tuple[str, ...]:
+        """The window of the match at ``place``."""
+        return tuple(words[max(place - self.words, 0) : place + self.words + 1])
+
+    def abuse(self, around: Sequence[str], is_quoted: bool) -> float:
+        """The score of a window. Inside a quotation, it is not the writer who addresses anyone."""
         log_odds = self.plain + self.reported * (not self.reporting.isdisjoint(around))
         log_odds += self.quoted if is_quoted else self.addressed * (not self.addressing.isdisjoint(around))
         return 1 / (1 + math.exp(-log_odds))
@@ -168,7 +174,10 @@ class _Matcher:
 
     def _in_context(self, text: str, words: list[str]) -> Iterator[Match]:
         quote_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
+        windows = set()
         for place, (word, token) in enumerate(zip(words, TOKEN.finditer(text))):
             if word in self._toxic:
-                is_quoted = bisect_right(quote_edges, token.start()) % 2 == 1
-                yield Match(*token.span(), *self._toxic[word], self._context.abuse(words, place, is_quoted))
+                (term, edits, weight), window = self._toxic[word], self._context.around(words, place)
+                abuse = self._context.abuse(window, is_quoted=bisect_right(quote_edges, token.start()) % 2 == 1)
+                yield Match(*token.span(), term, edits, 0.0 if window in windows else weight, abuse)
+                windows.add(window)
