@@ -38,7 +38,7 @@ class ByteCnn:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each class for each window."""
-        pooled = np.empty((len(windows), len(self.dense)), dtype=np.float32)
+        pooled = np.empty((len(windows), len(self.dense)), self.dense.dtype)
         for start in range(0, len(windows), _BLOCK):
             block = _by_position(windows[start : start + _BLOCK])
             pooled[start : start + _BLOCK] = np.hstack([_convolve(bank, block).max(axis=0) for bank in self.filters])

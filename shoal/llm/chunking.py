@@ -51,8 +51,8 @@ class Chunker:
 
 
 def _strict_minima(ranks: np.ndarray, radius: int) -> np.ndarray:
-    """The places whose rank is below every other within the radius."""
-    beyond = np.full(radius, np.iinfo(ranks.dtype).max, ranks.dtype)
+    """The places whose rank is below every other within the radius. None of them lies inside a character."""
+    beyond = np.full(radius, _INSIDE_CHARACTER)
     lowest, span = np.concatenate([beyond, ranks, beyond]), 1
     while span < radius:
         step = min(span, radius - span)

@@ -57,23 +57,33 @@ class Hnsw:
         as it stays close, so a crowd of near copies is found whole however narrow the beam. A beam as wide as the
         graph visits every node.
         """
-        n_nodes, close = len(self.vectors), 2 * threshold - 1 - 1e-4
-        own = np.full((len(queries), 1), NO_NODE) if own is None else own[:, None]
-        if beam >= n_nodes:
-            frontier = np.arange(n_nodes)
+        close = 2 * threshold - 1 - 1e-4
+        found, reached, seen = np.zeros((3, len(self.vectors), len(queries)), bool)
+        if own is not None:
+            seen[own, np.arange(len(own))] = True
+        if beam >= len(self.vectors):
+            reached[:] = True
         else:
             nodes, scores = self._descend(unit_vectors(queries).astype(np.float32), beam, wide_layers=1)[0]
-            frontier = np.unique(nodes[(scores >= close) & (nodes != own)])
-
-        found, unseen = np.zeros((len(queries), n_nodes), bool), np.ones(n_nodes, bool)
-        while len(frontier):
-            unseen[frontier] = False
-            exact = np.where(frontier == own, -np.inf, cosines(queries, self.vectors[frontier]))
-            found[:, frontier] = exact >= threshold
-            near = frontier[(exact >= close).any(axis=0)]
-            adjacent = np.isin(self.layers[0], near).any(axis=1) | np.isin(np.arange(n_nodes), self.layers[0][near])
-            frontier = np.flatnonzero(adjacent & unseen)
-        return found
+            reached[nodes[scores >= close], np.nonzero(scores >= close)[0]] = True
+
+        while len(frontier := np.flatnonzero((is_new := reached & ~seen).any(axis=1))):
+            seen |= reached
+            exact = np.where(is_new[frontier], cosines(self.vectors[frontier], queries), -np.inf)
+            found[frontier] |= exact >= threshold
+            reached = self._spread(frontier, exact >= close)
+        return found.T
+
+    def _spread(self, nodes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Pass the nodes' marks, one per query, along their links in both directions."""
+        links, packed = self.layers[0], np.packbits(marks, axis=1)
+        held, passed = np.zeros((2, len(links) + 1, packed.shape[1]), np.uint8)
+        held[nodes] = packed
+        is_marked = held.any(axis=1)
+        sources, pointing = np.flatnonzero(is_marked), np.flatnonzero(is_marked[links].any(axis=1))
+        passed[pointing] = np.bitwise_or.reduce(held[links[pointing]], axis=1)
+        np.bitwise_or.at(passed, links[sources], held[sources, None])
+        return np.unpackbits(passed[:-1], axis=1, count=marks.shape[1]).view(bool)
 
     @cached_property
     def _units(self) -> np.ndarray:
