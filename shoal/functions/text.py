@@ -10,7 +10,9 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _JSON_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _JSON_INTEGER_LIST = rf"\A\s*+\[\s*+(?:{_JSON_INTEGER}\s*+(?:,\s*+{_JSON_INTEGER}\s*+)*+)?\]\s*+\z"
-_CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+# A quote opens a field only at the field's start. Anything after the closing quote is plain text.
+_CSV_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 
 
 def computed_once(value: Column) -> Column:
@@ -56,14 +58,18 @@ def integer_list(text: Column, element_type: str = "bigint") -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The fields of a CSV record of any width, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
 
 
 def unquote(field: Column) -> Column:
     """A CSV field without its enclosing quotes and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a CSV record ends in the middle of a quoted field."""
+    return line.rlike(rf'\A(?:{_CSV_FIELD},)*+"{_IN_QUOTES}\z')
 
 
 def count_character(text: Column, character: str) -> Column:

@@ -13,7 +13,7 @@ from shoal.sources.conditions import RECORD_COLUMNS, parse_condition_lines, with
 from shoal.sources.features import checked_vectors, parse_feature_values
 from shoal.sources.lines import OK, accepted, rejected
 from shoal.sources.members import read_members
-from shoal.sources.tracks import in_blocks, parse_track_records
+from shoal.sources.tracks import parse_track_lines
 from shoal.storage.files import check_paths
 from shoal.storage.scratch import save_counted, save_table
 
@@ -61,7 +61,7 @@ def ingest_features(lines: DataFrame, table_path: str, quarantine_path: str) ->
 def ingest_tracks(lines: DataFrame, table_path: str, quarantine_path: str) -> Ingested:
     """Write the records of the delivered track files, and each skipped record with its status."""
     columns = ["set__subset", "track__title", "track__information", "track__genres"]
-    parsed = parse_track_records(in_blocks(lines), columns)
+    parsed = parse_track_lines(lines, columns)
     tracks = accepted(parsed).select(
         "file_id",
         "track_id",

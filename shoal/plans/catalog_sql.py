@@ -86,19 +86,20 @@ FEATURE_UPSERT = f"""
                AS origin
     FROM points p FULL JOIN winners w USING (track_id)"""
 
+_CSV_FIELD = r'(?:"(?:[^"]|"")*")?[^,\n]*'
+
 TRACK_CSV_INGEST = f"""
-    WITH quoted AS (
-        SELECT *, sum(length(regexp_replace(line, '[^"]', '', 'g'))) OVER earlier % 2 AS is_open
-        FROM track_lines
-        WINDOW earlier AS (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)),
+    WITH files AS (
+        SELECT file_id, regexp_extract_all(string_agg(line || chr(10), '' ORDER BY line_no),
+                                           '((?:{_CSV_FIELD},)*{_CSV_FIELD})\n', 1) AS texts
+        FROM track_lines GROUP BY file_id),
     records AS (
         SELECT file_id, record_no,
                list_transform(
-                   regexp_extract_all(string_agg(line, chr(10) ORDER BY line_no) || ',', '(("[^"]*")+|[^,]*),', 1),
-                   lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')) AS fields
-        FROM (SELECT *, count(*) FILTER (is_open IS DISTINCT FROM 1) OVER (PARTITION BY file_id ORDER BY line_no)
-                        AS record_no FROM quoted)
-        GROUP BY file_id, record_no),
+                   regexp_extract_all(text || ',', '({_CSV_FIELD}),', 1),
+                   lambda f: nullif(replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                                    || regexp_replace(f, '^"(?:[^"]|"")*"', ''), '')) AS fields
+        FROM (SELECT file_id, unnest(texts) AS text, generate_subscripts(texts, 1) AS record_no FROM files)),
     headers AS (
         SELECT file_id, list_transform(list_zip(a.fields, b.fields), lambda pair: [pair[1], pair[2]]) AS names
         FROM records a JOIN records b USING (file_id) WHERE a.record_no = 1 AND b.record_no = 2)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from shoal.functions.numbers import if_finite
 from shoal.functions.text import computed_once, decimal, identifier, integer, quoted_name
-from shoal.operators.joins import hot_keys, salted_join
+from shoal.operators.joins import lookup_join
 from shoal.operators.ranking import top_per_group
 from shoal.sources.lines import ID_LABEL, OK, read_in_order, store_accepted
 from shoal.sources.tables import is_parquet, read_table
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize_measured
 
 LEVEL_SEPARATOR = "__"
 HEADER_LINES = 3
@@ -69,7 +69,7 @@ def parse_feature_values(lines: DataFrame) -> DataFrame:
     The ``status`` is 'bad_value' where the value is no finite number. A line that is no record ('no_track_id')
     or whose file names no mean column ('no_columns') gives one row without a feature.
     """
-    records = _with_layout(_body(lines), _layouts(lines), hot_keys(lines, "file_id"))
+    records = _with_layout(_body(lines), *_layouts(lines))
     return (
         records.selectExpr("*", "inline_outer(if(track_id IS NULL, NULL, columns))")
         .select(*lines.columns, "track_id", "feature", decimal(F.get("fields", "position")).alias("value"))
@@ -87,7 +87,7 @@ def parse_feature_vectors(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A line is 'ok' if it has a finite number under every name, otherwise 'no_track_id' or 'bad_value'.
     """
-    return _vectors(_body(lines), _layouts(lines), names, hot_keys(lines, "file_id"))
+    return _vectors(_body(lines), *_layouts(lines), names)
 
 
 def read_features(spark: SparkSession, path: str) -> Features:
@@ -101,12 +101,12 @@ def read_features(spark: SparkSession, path: str) -> Features:
     # Headers are looked for among the few lines that are no records, which spares sorting the files.
     is_record = F.col("track_id").isNotNull()
     headers = top_per_group(lines.where(~is_record), ["file_id"], ["block", "line_no"], HEADER_LINES)
-    layouts = _layouts(headers.withColumn("line_no", F.col("rank") - 1))
+    layouts, n_cells = _layouts(headers.withColumn("line_no", F.col("rank") - 1))
     first = layouts.where("size(columns) > 0").orderBy("file_id").select("columns.feature").first()
     if first is None:
         raise ValueError(f"No file in {path} has three header lines with the statistic {MEAN!r}")
 
-    vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, first.feature, hot_files=None)
+    vectors = _vectors(lines.where(is_record).drop("block", "line_no"), layouts, n_cells, first.feature)
     return Features(store_accepted(vectors.drop("file_id", "line"), path), first.feature)
 
 
@@ -123,8 +123,11 @@ def _body(lines: DataFrame) -> DataFrame:
     return body.withColumn("track_id", identifier(F.substring_index("line", ",", 1)))
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's mean ``columns`` as (position, feature). A column needs all three cells and a name of its own."""
+def _layouts(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each file's mean ``columns`` as (position, feature), and the size of that table in files and columns.
+
+    A column needs all three header cells and a name of its own.
+    """
     levels = [F.expr(f"split(max(if(line_no = {n}, line, NULL)), ',') AS level_{n}") for n in range(HEADER_LINES)]
     layouts = (
         lines.where(F.col("line_no") < HEADER_LINES)
@@ -144,18 +147,19 @@ def _layouts(lines: DataFrame) -> DataFrame:
                 AS columns""",
         )
     )
-    return materialize(layouts, "layouts")
+    stored, measured = materialize_measured(layouts, "layouts", files=F.count("*"), columns=F.sum(F.size("columns")))
+    return stored, measured["files"] + (measured["columns"] or 0)
 
 
-def _with_layout(body: DataFrame, layouts: DataFrame, hot_files: Sequence) -> DataFrame:
-    return salted_join(body, layouts, ["file_id"], hot_files, "left").withColumn("fields", F.split("line", ","))
+def _with_layout(body: DataFrame, layouts: DataFrame, n_cells: int) -> DataFrame:
+    return lookup_join(body, layouts, n_cells, ["file_id"], "left").withColumn("fields", F.split("line", ","))
 
 
-def _vectors(body: DataFrame, layouts: DataFrame, names: Sequence[str], hot_files: Sequence) -> DataFrame:
+def _vectors(body: DataFrame, layouts: DataFrame, n_cells: int, names: Sequence[str]) -> DataFrame:
     position_of = F.map_from_arrays("columns.feature", "columns.position")
     wanted = layouts.select("file_id", F.transform(F.lit(list(names)), lambda name: position_of[name]).alias("at"))
     values = F.transform(F.transform("at", lambda position: decimal(F.get("fields", position))), if_finite)
-    parsed = _with_layout(body, wanted, hot_files).select(*body.columns, computed_once(values).alias("features"))
+    parsed = _with_layout(body, wanted, n_cells).select(*body.columns, computed_once(values).alias("features"))
     return parsed.selectExpr(
         "*",
         f"""CASE WHEN track_id IS NULL THEN 'no_track_id' WHEN forall(features, x -> x IS NOT NULL) THEN '{OK}'

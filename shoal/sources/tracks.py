@@ -9,57 +9,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoal.functions.text import computed_once, count_character, csv_fields, identifier, integer, non_empty, unquote
-from shoal.operators.joins import hot_keys, salted_join
-from shoal.operators.ranking import list_by_rank, running_total, top_per_group
+from shoal.functions.text import computed_once, csv_fields, identifier, integer, non_empty, unquote
+from shoal.operators.joins import lookup_join
+from shoal.operators.ranking import list_by_rank
+from shoal.sources.csv_records import CsvRecords
 from shoal.sources.features import LEVEL_SEPARATOR
 from shoal.sources.lines import ID_LABEL, OK, read_in_order, store_accepted
 from shoal.sources.tables import SCHEMAS, is_parquet, read_parquet
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize_counted
 
 HEADER_RECORDS = 2
 # Numbered lines are sorted in blocks of this many, so that no task has to order a whole file.
 LINES_PER_BLOCK = 20_000
-MAX_RECORD_BYTES = 1 << 28
 
 
-def in_blocks(lines: DataFrame) -> DataFrame:
-    """Add the ``block`` that each numbered line falls in."""
-    return lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+def parse_track_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records in numbered lines after each file's headers, with ``track_id``, ``columns`` and a ``status``.
 
-
-def parse_track_records(
-    lines: DataFrame, columns: Sequence[str], parse_id: Callable[[Column], Column] = identifier
-) -> DataFrame:
-    """The records after each file's headers, with ``track_id``, the named text ``columns`` and a ``status``.
-
-    ``lines`` has ``file_id``, ``block``, ``line_no`` and ``line``. Each file's own headers say where the columns
-    stand; of equal headers the first counts. Empty and absent fields are null. A record is 'ok' unless it has
-    'no_track_id' or follows an 'unclosed_quote'.
+    Each file's own headers say where the columns stand; of equal headers the first counts. Empty and absent fields
+    are null. A record is 'ok' unless it has 'no_track_id'. Where a quote never closes, each line from there on is an
+    'unclosed_quote', and all rows of the file are marked ``file_is_cut``.
     """
-    hot_files = hot_keys(lines, "file_id")
-    records = materialize(_join_quoted_lines(lines, may_be_huge=hot_files is not None), "records")
-    body = (
-        salted_join(records, _layouts(records, columns), ["file_id"], hot_files)
-        .where(f"(block, line_no) > last_header AND NOT startswith(record, '{ID_LABEL},')")
-        .withColumn("fields", computed_once(csv_fields(F.col("record"))))
-    )
-    fields = [non_empty(unquote(F.get("fields", f"at_{index}"))).alias(name) for index, name in enumerate(columns)]
-    track_id = parse_id(unquote(F.substring_index("record", ",", 1))).alias("track_id")
-    return body.select("file_id", "line_no", "record", "is_closed", track_id, *fields).selectExpr(
-        "* EXCEPT (is_closed)",
-        f"""CASE WHEN NOT is_closed THEN 'unclosed_quote' WHEN track_id IS NULL THEN 'no_track_id'
-                 ELSE '{OK}' END AS status""",
-    )
+    blocks = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    records = CsvRecords(blocks.repartition("file_id", "block").sortWithinPartitions("file_id", "line_no"))
+    parsed = _parse(records, columns, identifier)
+    if not records.has_unclosed:
+        return parsed
+    rest = ["file_id", "line_no", "line AS record", "true AS file_is_cut", "'unclosed_quote' AS status"]
+    return parsed.unionByName(records.unclosed().selectExpr(rest), allowMissingColumns=True)
 
 
 def read_tracks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """``track_id`` and the named columns of the track table, in their declared types."""
+    """``track_id`` and the named columns of the track table, in their declared types.
+
+    A quote that never closes fails the read, since all later tracks of its file would be lost.
+    """
     if is_parquet(path):
         return read_parquet(spark, path, "tracks").select("track_id", *columns)
-    lines = read_in_order(spark, path, "\n").withColumn("line", F.rtrim("line", F.lit("\r")))
-    parsed = parse_track_records(materialize(lines, "lines"), columns, parse_id=integer)
-    tracks = store_accepted(parsed.select("track_id", *columns, "status"), path)
+    records = CsvRecords(read_in_order(spark, path, "\n"))
+    if records.has_unclosed:
+        first = records.unclosed().orderBy("file_id", "position").first()
+        raise ValueError(f"A quote in the record at line {first.position + 1} of {first.file_id} never closes")
+    tracks = store_accepted(_parse(records, columns, integer).select("track_id", *columns, "status"), path)
     return _as_declared(tracks, "tracks", tracks.columns)
 
 
@@ -77,53 +68,29 @@ def _as_declared(texts: DataFrame, table: str, columns: Sequence[str]) -> DataFr
     return texts.select(*(F.col(name).try_cast(schema[name].dataType).alias(name) for name in columns))
 
 
-def _join_quoted_lines(lines: DataFrame, may_be_huge: bool) -> DataFrame:
-    """Each ``record`` at the place of its first line.
-
-    A line with an odd number of quotes opens or closes a record that spans lines. Counting those lines through the
-    file tells every line which span, if any, it lies in. The lines after a quote that never closes stay apart.
-    """
-    toggles = lines.withColumn("toggle", count_character(F.col("line"), '"') % 2)
-    spanned = running_total(toggles, "toggle", ["file_id"], ["block"], "line_no").selectExpr(
-        "*",
-        "if(toggle = 1 OR running_total % 2 = 1, (running_total + 1) div 2, NULL) AS span",
-        "running_total % 2 = 0 OR running_total < group_total AS is_closed",
-    )
-    if may_be_huge:
-        spanned = _reopen_runaways(spanned)
-    alone = spanned.where("span IS NULL OR NOT is_closed")
-    together = (
-        spanned.where("span IS NOT NULL AND is_closed")
-        .groupBy("file_id", "span")
-        .agg(F.expr("sort_array(collect_list(struct(block, line_no, line))) AS parts"))
-    )
-    return alone.selectExpr("file_id", "block", "line_no", "line AS record", "is_closed").union(
-        together.selectExpr("file_id", "parts[0].block", "parts[0].line_no", r"array_join(parts.line, '\n')", "true")
+def _parse(records: CsvRecords, columns: Sequence[str], parse_id: Callable[[Column], Column]) -> DataFrame:
+    closed = records.closed()
+    body = closed.where(f"record_no >= {HEADER_RECORDS} AND NOT startswith(record, '{ID_LABEL},')")
+    body = lookup_join(body, *_layouts(closed, columns), ["file_id"])
+    fields = [non_empty(unquote(F.get("fields", f"at_{index}"))).alias(name) for index, name in enumerate(columns)]
+    track_id = parse_id(unquote(F.get("fields", 0))).alias("track_id")
+    return (
+        body.withColumn("fields", computed_once(csv_fields(F.col("record"))))
+        .select("file_id", "line_no", "record", "file_is_cut", track_id, *fields)
+        .withColumn("status", F.expr(f"if(track_id IS NULL, 'no_track_id', '{OK}')"))
     )
 
 
-def _reopen_runaways(spanned: DataFrame) -> DataFrame:
-    """Count a span as unclosed if it is too large to be a record, as happens between two stray quotes."""
-    spans = spanned.where("span IS NOT NULL").groupBy("file_id", "span")
-    sizes = spans.agg(F.sum(F.octet_length("line")).alias("size"))
-    runaways = materialize(sizes.where(F.col("size") > MAX_RECORD_BYTES), "runaways")
-    marked = spanned.join(runaways, ["file_id", "span"], "left")
-    return marked.withColumn("is_closed", F.col("is_closed") & F.col("size").isNull())
-
-
-def _layouts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file, where its ``last_header`` stands and the position ``at_<i>`` of each wanted column."""
+def _layouts(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Per file, the position ``at_<i>`` of each wanted column; and the number of files."""
     headers = (
-        top_per_group(records, ["file_id"], ["block", "line_no"], HEADER_RECORDS)
+        records.where(F.col("record_no") < HEADER_RECORDS)
         .groupBy("file_id")
-        .agg(
-            F.max(F.struct("block", "line_no")).alias("last_header"),
-            list_by_rank(F.transform(csv_fields(F.col("record")), unquote)).alias("levels"),
-        )
-        .selectExpr("file_id", "last_header", "zip_with(levels[0], get(levels, 1), (g, f) -> array(g, f)) AS names")
+        .agg(list_by_rank(F.transform(csv_fields(F.col("record")), unquote), "record_no").alias("levels"))
+        .selectExpr("file_id", "zip_with(levels[0], get(levels, 1), (g, f) -> array(g, f)) AS names")
     )
     positions = [
         (F.array_position("names", F.lit(name.split(LEVEL_SEPARATOR, 1))) - 1).cast("int").alias(f"at_{index}")
         for index, name in enumerate(columns)
     ]
-    return materialize(headers.select("file_id", "last_header", *positions), "layouts")
+    return materialize_counted(headers.select("file_id", *positions), "layouts")

@@ -70,7 +70,7 @@ GENRES = [(1, "Rock"), (2, "rock"), (3, "Rock"), (4, None), (5, ' "Odd", \ntitle
 TRACK_FILES = [
     ',set,track,track,track\n,subset,genres,information,title\ntrack_id,,,,\n1,small,"[1, 2]","a,\n\n7,""b""\n",""\n'
     '1,small,[3],,"Say ""hi"""\nx,small,[1],,Skipped\n\n"2", large ,[3000000000],"one\ntwo","three\nfour"\n3',
-    ',track,"track",track\n,title,"ti\ntle",title\n4,First,Other,Second\n5,,,',
+    ',track,"track",track\n,title,"ti\ntle",title\n4,First,Other,Second\n5,,,\n6,12" mix\n7,"a"b"\n8,Last',
     ",set",
 ]
 
