@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from shoal.storage.files import create_marker, list_names
+from shoal.storage.files import create_file, list_names
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class CommitLog:
         """Yield a folder to write to, and commit it if the block ends without an error."""
         name = f"{number:010d}-{kind}-{uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
+        create_file(self.spark, f"{self.path}/_commits/{name}")
 
 
 def pin_settings(spark: SparkSession, path: str, **settings: float) -> None:
@@ -51,6 +51,6 @@ def pin_settings(spark: SparkSession, path: str, **settings: float) -> None:
     wanted = ",".join(f"{name}={value}" for name, value in sorted(settings.items()))
     recorded = list_names(spark, f"{path}/_settings")
     if not recorded:
-        create_marker(spark, f"{path}/_settings/{wanted}")
+        create_file(spark, f"{path}/_settings/{wanted}")
     elif recorded != [wanted]:
         raise ValueError(f"The state in {path} was made with {recorded[0]}, not {wanted}")

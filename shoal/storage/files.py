@@ -1,11 +1,14 @@
-"""Path checks that work on every file system Spark can read."""
+"""Checking and publishing paths on every file system that Spark can read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+FINISHED = "_SUCCESS"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``."""
@@ -27,10 +30,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, failing if it is already there."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the output folder at ``path`` is complete."""
+    return exists(spark, f"{path}/{FINISHED}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a path to write a folder to, and rename that to ``path`` if the block ends without an error.
+
+    ``path`` may already exist as long as it holds only hidden files, as a stopped Spark write leaves it.
+    """
+    if is_published(spark, path) or any(name[0] not in "_." for name in list_names(spark, path)):
+        raise FileExistsError(f"Output {path} already exists")
+    file_system, target = _resolve(spark, path)
+    with closing(TemporaryFolder(spark, file_system.makeQualified(target).getParent().toString(), "_")) as staging:
+        draft = f"{staging.path}/draft"
+        yield draft
+        if not is_published(spark, draft):
+            create_file(spark, f"{draft}/{FINISHED}")
+        names = sorted(list_names(spark, draft), key=FINISHED.__eq__) if exists(spark, path) else [""]
+        for name in names:
+            if not file_system.rename(_resolve(spark, f"{draft}/{name}")[1], _resolve(spark, f"{path}/{name}")[1]):
+                raise OSError(f"Could not publish {path}")
 
 
 def check_paths(spark: SparkSession, inputs: Iterable[str] = (), outputs: Iterable[str] = ()) -> None:
@@ -47,8 +76,8 @@ def check_paths(spark: SparkSession, inputs: Iterable[str] = (), outputs: Iterab
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``. It is removed on ``close``, or else when the application exits."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/shoal-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent.rstrip('/')}/{prefix}shoal-{uuid4().hex}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -1,16 +1,13 @@
 """Writing the member file: one line of ascending, comma-separated track ids per cluster."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.frames import collect_at_most, small_table
 from shoal.operators.ranking import list_by_rank
-from shoal.storage.files import check_paths
+from shoal.storage.files import create_file, publishing
 
 MAX_CLUSTERS = 1_000_000
-# A line with more ids than this is never held in one piece while it is written.
-LONG_LINE = 2_000_000
 
 # The copies of one id are packed into runs of at most this many.
 _COPIES_PER_RUN = 100_000
@@ -23,12 +20,13 @@ class MemberFile:
     """Rows of ``cluster_id`` and ``track_id`` laid out as lines, in ascending order of cluster. Repeats stay."""
 
     def __init__(self, members: DataFrame):
-        sizes = members.groupBy("cluster_id").agg(F.count("*"), F.max("track_id"))
+        sizes = members.groupBy("cluster_id").agg(F.count("*"), F.min("track_id"), F.max("track_id"))
         clusters = collect_at_most(sizes, MAX_CLUSTERS, "clusters").sort_by("cluster_id")
-        ids, self._lengths, last_ids = (column.to_numpy() for column in clusters.columns)
-        parts = np.cumsum(self._lengths) // LONG_LINE
-        schema = "cluster_id bigint, line_no bigint, n_members bigint, last_id bigint, part int"
-        self._clusters = small_table(members.sparkSession, schema, ids, range(len(ids)), self._lengths, last_ids, parts)
+        ids, lengths, first_ids, last_ids = (column.to_pylist() for column in clusters.columns)
+        *lead_ins, self._ending = _lead_ins(lengths, last_ids)
+        schema = "cluster_id bigint, line_no bigint, n_members bigint, first_id bigint, last_id bigint, lead_in string"
+        columns = ids, range(len(ids)), lengths, first_ids, last_ids, lead_ins
+        self._clusters = small_table(members.sparkSession, schema, *columns)
         self._runs = (
             members.groupBy("cluster_id", "track_id")
             .count()
@@ -37,27 +35,13 @@ class MemberFile:
             .join(F.broadcast(self._clusters), "cluster_id")
         )
 
-    def lines(self) -> DataFrame:
-        """Each cluster's ``line_no``, ``n_members`` and ``line``."""
-        return self._whole_lines().drop("part")
-
-    def write(self, path: str) -> None:
-        """Write a folder whose files, joined in path order, are the member file.
+    def line_numbers(self) -> DataFrame:
+        """Each ``cluster_id`` with its ``line_no``."""
+        return self._clusters.select("cluster_id", "line_no")
 
-        Usually every file holds whole lines. If a line is too long for one task, each line gets a folder and runs
-        through as many files as it takes, of which all but the last end in a comma.
-        """
-        check_paths(self._runs.sparkSession, outputs=[path])
-        if self._lengths.max(initial=0) > LONG_LINE:
-            self._write_in_pieces(path)
-            return
-        n_parts = int(self._lengths.sum() // LONG_LINE) + 1
-        ordered = self._whole_lines().repartitionById(n_parts, "part").sortWithinPartitions("line_no")
-        ordered.select("line").write.text(path)
-
-    def _whole_lines(self) -> DataFrame:
-        """Join the ids of each narrow id range in parallel, and then only those texts per cluster."""
-        line = ["cluster_id", "line_no", "n_members", "part"]
+    def lines(self) -> DataFrame:
+        """Each cluster's ``line_no``, ``n_members`` and ``line``. Narrow ranges of ids are joined in parallel first."""
+        line = ["cluster_id", "line_no", "n_members"]
         return (
             self._runs.groupBy(*line, F.shiftright("track_id", _CHUNK_BITS).alias("chunk"))
             .agg(F.array_join(list_by_rank(F.expr(_RUN_TEXT), "track_id"), ",").alias("text"))
@@ -65,16 +49,33 @@ class MemberFile:
             .agg(F.array_join(list_by_rank("text", "chunk"), ",").alias("line"))
         )
 
-    def _write_in_pieces(self, path: str) -> None:
-        """Write one row per run with a comma as the row separator, and then each line's last id with a line feed."""
-        number = "format_string('%07d', line_no) AS number"
-        body = (
+    def write(self, path: str) -> None:
+        """Publish, all at once, a flat folder whose part files joined in name order are the member file.
+
+        No task ever holds a whole line: the ids are sorted as rows and written with the comma as their separator,
+        so a line runs through as many files as it takes. The last file holds the last id and line feed.
+        """
+        spark = self._runs.sparkSession
+        rows = (
             self._runs.withColumn("copies", F.expr("copies - int(track_id = last_id AND run = 0)"))
             .where("copies > 0")
-            .selectExpr("*", number, "'body' AS section")
-            .orderBy("number", "section", "track_id", "run")
-            .selectExpr("number", "section", _RUN_TEXT)
+            .withColumn("lead_in", F.expr("if(track_id = first_id AND run = 0, lead_in, '')"))
+            .orderBy("line_no", "track_id", "run")
         )
-        ends = self._clusters.selectExpr(number, "'end' AS section", "string(last_id)")
-        body.write.partitionBy("number", "section").text(path, lineSep=",")
-        ends.write.partitionBy("number", "section").mode("append").text(path)
+        with publishing(spark, path) as folder:
+            rows.selectExpr(f"concat(lead_in, {_RUN_TEXT})").write.text(folder, compression="none", lineSep=",")
+            create_file(spark, f"{folder}/part-last.txt", self._ending)
+
+
+def _lead_ins(lengths: list[int], last_ids: list[int]) -> list[str]:
+    """What stands between the last comma before each line and its first id, and then what follows the very last comma.
+
+    No comma follows a line's last id, so that id is written together with the first one that does have a comma.
+    """
+    lead_ins, pending = [], ""
+    for length, last_id in zip(lengths, last_ids):
+        lead_ins.append(pending if length > 1 else "")
+        if length > 1:
+            pending = ""
+        pending += f"{last_id}\n"
+    return [*lead_ins, pending]

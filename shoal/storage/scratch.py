@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.storage.files import TemporaryFolder
+from shoal.storage.files import TemporaryFolder, is_published, publishing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,6 +60,14 @@ def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """The final table of a job that can be resumed: written all or nothing, and left alone if it is finished."""
+    if not is_published(rows.sparkSession, path):
+        with publishing(rows.sparkSession, path) as folder:
+            rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def save_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Save ``rows`` and evaluate the named aggregates in the same pass."""
     observation = Observation()

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shoal.functions.numbers import if_finite
 from shoal.functions.text import decimal, integer_list, iso_date
-from shoal.jobs.ingest import ingest_conditions, ingest_features, ingest_tracks
-from shoal.operators import genres, joins
+from shoal.jobs.ingest import ingest_conditions, ingest_features, ingest_members, ingest_tracks
+from shoal.operators import genres
 from shoal.plans import catalog, catalog_sql
-from shoal.sources import tracks
+from shoal.sources import csv_records, tracks
 from shoal.sources.conditions import HEADER_LINE
 from shoal.sources.features import read_features
 from shoal.sources.members import read_members
@@ -127,13 +128,40 @@ def test_an_unclosed_quote_sets_the_rest_of_its_file_aside(spark, tmp_path):
     assert tuples(ingested.quarantine.select("line_no", "status")) == expected
 
 
-def test_the_lines_between_two_distant_stray_quotes_are_set_aside(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 3)
-    monkeypatch.setattr(tracks, "MAX_RECORD_BYTES", 20)
+def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path):
     text = ',track\n,title\n1,7" single\n2,Between\n3,12" mix\n4,"Two\nlines"'
     ingested = ingest_tracks(numbered(spark, text), *outputs(tmp_path))
-    assert tuples(ingested.table.select("track_id", "title")) == [(4, "Two\nlines")]
-    assert ingested.faults == {"unclosed_quote": 3}
+    expected = [(1, '7" single'), (2, "Between"), (3, '12" mix'), (4, "Two\nlines")]
+    assert tuples(ingested.table.select("track_id", "title")) == expected
+    assert not ingested.faults
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(97, 10_000), (1 << 20, 3), (1 << 20, 10_000)])
+def test_stray_quotes_are_read_as_by_the_csv_module(spark, tmp_path, set_conf, split_bytes, batch_rows):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    fields = ['12" mix', 'a""b', '"x"y"', '"a,\n7,b"', '"\n\n"', '"a\r\n""b"",\n"', ' "', '""', "plain", '",\n,"']
+    chance = random.Random(1)
+    records = [",".join([str(number), *chance.choices(fields, k=2)]) for number in range(150)]
+    text = "\r\n".join([",track,track", ",title,information", *records])
+    (tmp_path / "tracks.csv").write_bytes(text.encode())
+
+    rows = list(csv.reader(io.StringIO(text, newline="")))[2:]
+    expected = [(int(track_id), title or None, information or None) for track_id, title, information in rows]
+    assert tuples(tracks.read_tracks(spark, str(tmp_path), ["track__title", "track__information"])) == expected
+
+
+def test_a_quote_that_never_closes_fails_the_read_of_a_file(spark, tmp_path, tiny_splits):
+    (tmp_path / "cut.csv").write_text(',track\n,title\n1,"A title on\ntwo lines"\n2,Fine\n3,"Cut\n4,Lost\n')
+    with pytest.raises(ValueError, match=r"line 6 of \S+cut.csv never closes"):
+        tracks.read_tracks(spark, str(tmp_path), ["track__title"])
+
+
+def test_a_record_too_large_to_hold_fails_the_read(spark, tmp_path, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 50)
+    (tmp_path / "huge.csv").write_text(',track\n,title\n1,"' + "many lines\n" * 20 + '"\n')
+    with pytest.raises(PySparkException, match=r"line 3 of \S+huge.csv is too large"):
+        tracks.read_tracks(spark, str(tmp_path), ["track__title"])
 
 
 def test_a_large_genre_table_is_joined_to_the_same_effect(spark, awkward_dir, monkeypatch):
@@ -155,14 +183,25 @@ def test_a_corrupt_member_file_fails_the_read(spark, tmp_path):
         read_members(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("long_line", [10, 250_001, member_file.LONG_LINE])
-def test_the_member_file_has_the_same_text_when_lines_are_cut(spark, tmp_path, monkeypatch, set_conf, long_line):
-    monkeypatch.setattr(member_file, "LONG_LINE", long_line)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    clusters = {-3: [5], 4: [-9, 2, 2, 10, 2**40], 20: list(range(0, 900_000, 3000)), 21: [1] + [8] * 250_000}
-    members = table(spark, SCHEMAS["cluster_members"], [(key, n) for key in clusters for n in clusters[key]][::-1])
-    member_file.MemberFile(members).write(str(tmp_path / "members"))
+def members_of(spark, clusters: dict[int, list[int]]):
+    return table(spark, SCHEMAS["cluster_members"], [(key, n) for key in clusters for n in clusters[key]][::-1])
+
 
+@pytest.mark.parametrize("is_coalesced", [True, False], ids=["one task", "many tasks"])
+def test_the_member_file_is_one_flat_folder_however_its_lines_are_cut(spark, tmp_path, set_conf, is_coalesced):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", is_coalesced)
+    clusters = {-3: [5], 0: [6], 4: [-9, 2, 2, 10, 2**40], 7: [3, 3], 20: list(range(0, 900_000, 3000))}
+    clusters |= {21: [1] + [8] * 250_000, 22: [4]}
+    member_file.MemberFile(members_of(spark, clusters)).write(str(tmp_path / "members"))
+
+    assert all(path.is_file() for path in (tmp_path / "members").iterdir())
     assert folder_text(tmp_path / "members") == "".join(",".join(map(str, ids)) + "\n" for ids in clusters.values())
-    reloaded = read_members(spark, str(tmp_path / "members")).groupBy("cluster_id").sum("track_id")
-    assert tuples(reloaded) == list(enumerate(map(sum, clusters.values())))
+    reloaded = ingest_members(spark, str(tmp_path / "members"), str(tmp_path / "table"))
+    assert tuples(reloaded) == [(n, *pair) for n, ids in enumerate(clusters.values()) for pair in Counter(ids).items()]
+
+
+def test_a_stopped_write_leaves_no_member_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(member_file, "create_file", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        member_file.MemberFile(members_of(spark, {0: [1, 2], 1: [3, 4]})).write(str(tmp_path / "members"))
+    assert not list(tmp_path.iterdir())
