@@ -1,3 +1,10 @@
 """Shoal finds what belongs together in large tables: friends, conditions and tracks."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the task, so executors need the libraries that it uses but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

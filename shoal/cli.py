@@ -18,6 +18,7 @@ from shoal.operators.baskets.rules import MIN_SCALED_LIFT
 from shoal.operators.clustering.bfr import BfrSettings
 from shoal.operators.clustering.nearest import Distance
 from shoal.operators.clustering.sweep import CLUSTER_COUNTS
+from shoal.operators.clustering.ward import WARD_LEAVES
 from shoal.operators.graph import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import catalog, clustering, conditions, friends, stored_clusters, streams
@@ -63,14 +64,15 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare Ward clusterings of a catalog subset at several cluster counts."""
     check_paths(spark, outputs=[options.output] if options.output else [])
-    metrics = sweep_cluster_counts(spark, options.features, options.tracks, _counts(options), options.subset)
+    metrics = sweep_cluster_counts(spark, options.features, options.tracks, *_sweep_choices(options))
     if options.output:
         metrics.write.parquet(options.output)
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cluster all tracks by BFR and write the member file."""
-    settings = BfrSettings(options.clusters, options.seed, Distance(options.alpha, options.by_variance))
+    distance = Distance(options.alpha, options.by_variance)
+    settings = BfrSettings(options.clusters, options.seed, distance, options.round_size)
     cluster_tracks(spark, options.features, options.members_output, settings, options.state)
 
 
@@ -82,7 +84,7 @@ def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sweep cluster counts, choose the elbow, cluster all tracks and show each cluster's genres."""
     paths = options.features, options.tracks, options.genres, options.members_output
-    run_study(spark, *paths, _counts(options), options.subset)
+    run_study(spark, *paths, *_sweep_choices(options), BfrSettings(round_size=options.round_size))
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,8 +94,8 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     plans()[options.name](spark, options.data_dir, **keywords).write.parquet(options.result)
 
 
-def _counts(options: argparse.Namespace) -> range:
-    return range(options.min_clusters, options.max_clusters + 1)
+def _sweep_choices(options: argparse.Namespace) -> tuple[range, str, int]:
+    return range(options.min_clusters, options.max_clusters + 1), options.subset, options.ward_leaves
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         option("--subset", default=SUBSET, help="the catalog subset on which counts are compared")
         option("--min-clusters", type=int, default=CLUSTER_COUNTS[0], help="the lowest count")
         option("--max-clusters", type=int, default=CLUSTER_COUNTS[-1], help="the highest count")
+        option("--ward-leaves", type=int, default=WARD_LEAVES, help="Ward is exact below this many distinct vectors")
+
+    def round_option(option: Callable) -> None:
+        option("--round-size", type=int, default=BfrSettings.round_size, help="points in the first round of BFR")
 
     option = command("recommend", _recommend, "adjacency", "output")
     option("-t", "--top", type=int, default=recommend.TOP_N, help="recommendations per user")
@@ -134,13 +140,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--seed", type=int, default=defaults.seed, help="seed of all random choices")
     option("--alpha", type=float, default=defaults.distance.alpha, help="standard deviations that count as close")
     option("--by-variance", action="store_true", help="divide differences by the variance, not its root")
+    round_option(option)
     option("--state", help="save each round here, and continue from what is saved")
 
     option = command("describe", _describe, "members", "tracks", "genres")
     option("-t", "--top", type=int, default=genres.TOP_N, help="genres per cluster")
     option("--distinct-members", action="store_true", help="count a track once even if a line repeats it")
 
-    sweep_options(command("study", _study, "features", "tracks", "genres", "members_output"))
+    option = command("study", _study, "features", "tracks", "genres", "members_output")
+    sweep_options(option)
+    round_option(option)
 
     _add_plans(commands.add_parser("plan", help=_plan.__doc__, description=_plan.__doc__))
     return parser

@@ -4,17 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-import shoal
-
-# Task code travels with the task, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(shoal)
 
 # Intermediate matrices have at most this many cells, which keeps them in the processor's cache.
 _BLOCK_CELLS = 1 << 16
 # Two scores closer than this, relative to the squared lengths involved, may be in the wrong order.
 _ROUNDING = 1e-12
+# Squared distances beyond this count as this, so that sums of them stay finite.
+_FARTHEST = 1e280
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -105,12 +101,31 @@ def nearest_scaled(points: np.ndarray, centres: np.ndarray, divisors: np.ndarray
     return nearest, lowest
 
 
+def squared_gaps(ones: np.ndarray, others: np.ndarray | float) -> np.ndarray:
+    """The squared distances between vectors along the last axis, held at a finite ceiling."""
+    with np.errstate(over="ignore"):
+        return np.minimum(np.square(ones - others).sum(axis=-1), _FARTHEST)
+
+
 def nearest_euclidean(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and the squared distance to it, ties going to the first centre.
 
     A matrix product ranks the centres. Points for which rounding could change the winner are measured again term
     by term, so the answer does not depend on which other points share the batch.
     """
+    with np.errstate(over="ignore", invalid="ignore"):
+        nearest, doubtful = _nearest_by_product(points, centres)
+        # Points whose every squared distance overflows are measured once more, at a smaller scale.
+        for scale in (1.0, 2.0**-600):
+            if doubtful.any():
+                scaled = points[doubtful] * scale, centres * scale
+                nearest[doubtful], lowest = nearest_scaled(*scaled, np.ones_like(centres))
+                doubtful[doubtful] = np.isinf(lowest)
+    return nearest, squared_gaps(points, centres[nearest])
+
+
+def _nearest_by_product(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's likely nearest centre, and whether that is in doubt."""
     origin = np.median(centres, axis=0)
     targets = centres - origin
     lengths = np.square(targets).sum(axis=1)
@@ -125,9 +140,7 @@ def nearest_euclidean(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarr
         safe = scores[rows, best] + _ROUNDING * (np.square(block).sum(axis=1) + lengths[best])
         scores[rows, best] = np.inf
         nearest[start : start + step], doubtful[start : start + step] = best, ~(scores.min(axis=1) > safe)
-    if doubtful.any():
-        nearest[doubtful] = nearest_scaled(points[doubtful], centres, np.ones_like(centres))[0]
-    return nearest, np.square(points - centres[nearest]).sum(axis=1)
+    return nearest, doubtful
 
 
 def sum_by_label(values: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:

@@ -18,7 +18,9 @@ def if_finite(value: Column) -> Column:
 
 def min_max_scale(value: Column, low: Column, high: Column) -> Column:
     """The position of ``value`` from ``low`` (0) to ``high`` (1), or 1 if the two are equal."""
-    return F.when(high > low, (value - low) / (high - low)).otherwise(1.0)
+    # A range too wide for a double is measured in halves.
+    unit = F.when(high - low > sys.float_info.max, 0.5).otherwise(1.0)
+    return F.when(high > low, (value * unit - low * unit) / (high * unit - low * unit)).otherwise(1.0)
 
 
 def euclidean_distance(first: str, second: str) -> Column:

@@ -12,7 +12,7 @@ from shoal.operators.clustering.summaries import MAX_CELLS, STATISTICS_SCHEMA, S
 from shoal.operators.frames import collect_at_most, empty_table, small_table
 from shoal.session import run_together
 from shoal.storage.commits import Commit, CommitLog, pin_settings
-from shoal.storage.scratch import save_counted
+from shoal.storage.scratch import materialize, save_counted, save_measured
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,11 @@ _SCHEMAS = {
     "retained": "track_id bigint, round_no int, features array<double>",
     "summaries": f"cluster_id int, {STATISTICS_SCHEMA}",
     "merges": "cluster_id int, merged_id int",
+    "progress": "round_no int, n_read bigint, n_main bigint, n_side bigint, n_retained bigint, side_clusters bigint",
+    "vectors": "features array<double>, copies bigint",
 }
+# A round before the main clusters are open saves its own points as retained, and the distinct vectors so far.
+_WAITING = "waiting"
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,15 @@ class Clustering:
     """``track_id``, the ``round_no`` that read it and its final ``cluster_id``."""
     summaries: DataFrame
     """The summary table of exactly those assignments."""
+    progress: DataFrame
+    """Per ``round_no``: its ``n_read`` points, then ``n_main``, ``n_side``, ``n_retained`` and ``side_clusters``."""
 
 
 class BfrRun:
     """The rounds saved under one path. A round counts only once all of its tables are written.
 
     The main clusters are not opened until ``min_points`` points with k distinct vectors have arrived; up to then
-    all points are retained.
+    each round only sets its own points aside.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: BfrSettings = BfrSettings(), min_points: int = 0):
@@ -57,42 +63,61 @@ class BfrRun:
             log.info("Round %d is already saved", round_no)
             return
         points = points.select("track_id", F.lit(round_no).alias("round_no"), "features")
-        retained = self._read("retained", self._rounds[-1:])
         if len(self._model.main):
-            placed = place_points(points, retained, self._model, self.settings)
-        else:
-            placed = self._open_if_ready(points.unionByName(retained))
-
-        with self._log.commit(round_no, "round") as folder:
-            model, n_assigned, n_retained = run_together(
-                self.spark,
-                lambda: self._save_model(self._model.grown_by(placed, self.settings), folder),
-                lambda: self._save(placed.where("cluster_id IS NOT NULL").drop("features"), folder, "assignments"),
-                lambda: self._save(placed.where("cluster_id IS NULL").drop("cluster_id"), folder, "retained"),
-            )
-        self._model, self._rounds = model, self._log.finished()
-        message = "Round %d: %d points assigned, %d retained; %d main and %d side clusters"
-        log.info(message, round_no, n_assigned, n_retained, len(model.main), len(model.side))
+            self._save_round(round_no, place_points(points, self._retained(), self._model, self.settings))
+            return
+        vectors = self._read("vectors", self._rounds[-1:]).union(points.selectExpr("features", "1"))
+        vectors = vectors.groupBy("features").agg(F.sum("copies").alias("copies"))
+        n_vectors, n_points = vectors.agg(F.count("*"), F.sum("copies")).first()
+        if n_vectors >= self.settings.k and n_points >= self.min_points:
+            self._save_round(round_no, self._open(points.unionByName(self._retained())))
+            return
+        with self._log.commit(round_no, _WAITING) as folder:
+            self._save(vectors, folder, "vectors")
+            self._save_progress(folder, round_no, self._save(points, folder, "retained"), self._model, n_points or 0)
+        self._rounds = self._log.finished()
 
     def finish(self) -> Clustering:
         """Fold all leftovers into the main clusters. The saved state is untouched, so more rounds may follow."""
-        model, retained = self._model, self._read("retained", self._rounds[-1:])
-        assigned = self._read("assignments", self._rounds)
-        if not len(model.main):
-            placed = self._open_if_ready(retained, is_last_chance=True)
+        model, retained = self._model, self._retained()
+        if len(model.main):
+            assigned = self._read("assignments", [commit for commit in self._rounds if commit.kind != _WAITING])
+        else:
+            placed = self._open(retained)
             model = model.grown_by(placed, self.settings)
             assigned = placed.where("cluster_id IS NOT NULL").drop("features")
             retained = placed.where("cluster_id IS NULL").drop("cluster_id")
         moved, adopted, grown = fold_leftovers(assigned, retained, model, self.settings.distance)
-        columns = assigned.columns
+        assignments = moved.select(assigned.columns).union(adopted.select(assigned.columns))
         summaries = pool(grown.to_table(self.spark, "int").unionByName(summarize(adopted)))
-        return Clustering(moved.select(columns).union(adopted.select(columns)), summaries)
+        return Clustering(assignments, summaries, self._read("progress", self._rounds))
 
-    def _open_if_ready(self, points: DataFrame, is_last_chance: bool = False) -> DataFrame:
+    def _open(self, points: DataFrame) -> DataFrame:
         sketch = sketch_for(points, self.settings.n_groups, self.settings.seed)
-        if is_last_chance or (sketch.sizes.sum() >= self.min_points and len(sketch) >= self.settings.k):
-            return open_clusters(points, sketch, self.settings, need_all=True).drop("first_group")
-        return points.withColumn("cluster_id", F.lit(None).cast("int"))
+        return materialize(open_clusters(points, sketch, self.settings, need_all=True).drop("first_group"), "placed")
+
+    def _retained(self) -> DataFrame:
+        return self._read("retained", self._rounds[-1:] if len(self._model.main) else self._rounds)
+
+    def _save_round(self, round_no: int, placed: DataFrame) -> None:
+        def save(rows: DataFrame, table: str) -> dict[str, int]:
+            counts = {"n_rows": F.count("*"), "n_new": F.count_if(F.col("round_no") == round_no)}
+            return save_measured(rows, f"{folder}/{table}", **counts)[1]
+
+        with self._log.commit(round_no, "round") as folder:
+            model, assigned, retained = run_together(
+                self.spark,
+                lambda: self._save_model(self._model.grown_by(placed, self.settings), folder),
+                lambda: save(placed.where("cluster_id IS NOT NULL").drop("features"), "assignments"),
+                lambda: save(placed.where("cluster_id IS NULL").drop("cluster_id"), "retained"),
+            )
+            self._save_progress(folder, round_no, assigned["n_new"] + retained["n_new"], model, retained["n_rows"])
+        self._model, self._rounds = model, self._log.finished()
+
+    def _save_progress(self, folder: str, round_no: int, n_read: int, model: BfrModel, n_retained: int) -> None:
+        row = round_no, n_read, int(model.main.counts.sum()), int(model.side.counts.sum()), n_retained, len(model.side)
+        self._save(small_table(self.spark, _SCHEMAS["progress"], *zip(row)), folder, "progress")
+        log.info("Round %d read %d points; now %d are main, %d side and %d retained, with %d side clusters", *row)
 
     def _save(self, rows: DataFrame, folder: str, table: str) -> int:
         return save_counted(rows, f"{folder}/{table}")[1]
@@ -113,7 +138,7 @@ class BfrRun:
         return model
 
     def _load_model(self) -> BfrModel:
-        if not self._rounds:
+        if not self._rounds or self._rounds[-1].kind == _WAITING:
             return BfrModel()
         summaries = Summaries.collect(self._read("summaries", self._rounds[-1:]))
         merges = collect_at_most(self._read("merges", self._rounds[-1:]), MAX_CELLS, "merged side clusters")

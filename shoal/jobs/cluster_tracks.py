@@ -1,24 +1,23 @@
 """From audio features to a file of cluster members, by BFR."""
 
 import logging
+from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.jobs.bfr_run import BfrRun, Clustering
 from shoal.operators.clustering.bfr import BfrSettings
-from shoal.operators.clustering.preparation import count_rounds, deal_rounds, save_rounds
+from shoal.operators.clustering.preparation import deal_growing_rounds, deal_rounds, growing_round_ends
 from shoal.sources.features import read_features
-from shoal.storage.commits import CommitLog
-from shoal.storage.files import check_paths
+from shoal.storage.commits import CommitLog, pin_settings
+from shoal.storage.files import check_paths, create_file, exists, is_published
 from shoal.storage.member_file import MemberFile
 from shoal.storage.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Rounds follow one another, so beyond this many they grow instead and each keeps all executors busy.
-MAX_ROUNDS = 5
-
 
 def run_rounds(
     points: DataFrame,
@@ -29,16 +28,20 @@ def run_rounds(
 ) -> BfrRun:
     """Deal the points into disjoint random rounds and read those that ``state_path`` does not hold yet.
 
+    Only the first round is clustered in several passes, and it has about ``settings.round_size`` points however many
+    there are. Later rounds grow geometrically, so they stay few. ``n_rounds`` asks for that many equal ones instead.
+
     The dealt points are saved with the state, so a continued run sees the same rounds even if ``points`` has
     changed meanwhile. ``stop_after`` ends the run once that many rounds are saved.
     """
     spark = points.sparkSession
     run = BfrRun(spark, f"{state_path}/rounds", settings)
     deals = CommitLog(spark, f"{state_path}/points")
+    pin_settings(spark, deals.path, round_size=settings.round_size)
     if not deals.finished():
-        planned = n_rounds or min(count_rounds(points.count()), MAX_ROUNDS)
+        dealt, planned = _deal(points, settings, n_rounds)
         with deals.commit(planned, "rounds") as folder:
-            save_rounds(deal_rounds(points, planned, settings.seed), planned, folder)
+            dealt.write.parquet(folder, partitionBy="round_no")
     [deal] = deals.finished()
     if n_rounds not in (None, deal.number):
         raise ValueError(f"The state in {state_path} has {deal.number} rounds, not {n_rounds}")
@@ -59,9 +62,14 @@ def cluster_tracks(
 ) -> Clustering:
     """Cluster all tracks by their mean features and write the member file, line n for cluster n.
 
-    With a ``state_path``, running the job again after a failure continues from the last saved round.
+    With a ``state_path``, the job can be run again after a stop anywhere: it skips the saved rounds, and the member
+    file if that is finished.
     """
-    check_paths(spark, [features_path], [members_path])
+    claim = state_path and f"{state_path}/_outputs/{sha256(members_path.encode()).hexdigest()}"
+    is_rerun = claim and exists(spark, claim)
+    check_paths(spark, [features_path], [] if is_rerun else [members_path])
+    if claim and not is_rerun:
+        create_file(spark, claim)
     return cluster_points(read_features(spark, features_path).points, members_path, settings, state_path)
 
 
@@ -69,8 +77,17 @@ def cluster_points(
     points: DataFrame, members_path: str, settings: BfrSettings, state_path: str | None = None
 ) -> Clustering:
     """The work of ``cluster_tracks`` on points that have been read already."""
-    finished = run_rounds(points, state_path or scratch_path(points.sparkSession, "bfr"), settings).finish()
+    spark = points.sparkSession
+    finished = run_rounds(points, state_path or scratch_path(spark, "bfr"), settings).finish()
     assignments = materialize(finished.assignments, "assignments")
-    MemberFile(assignments).write(members_path)
-    log.info("Wrote the cluster members to %s", members_path)
-    return Clustering(assignments, finished.summaries)
+    if not (state_path and is_published(spark, members_path)):
+        MemberFile(assignments).write(members_path)
+    log.info("The cluster members are in %s", members_path)
+    return replace(finished, assignments=assignments)
+
+
+def _deal(points: DataFrame, settings: BfrSettings, n_rounds: int | None) -> tuple[DataFrame, int]:
+    if n_rounds:
+        return deal_rounds(points, n_rounds, settings.seed), n_rounds
+    ends = growing_round_ends(points.count(), settings.round_size)
+    return deal_growing_rounds(points, ends, settings.seed), len(ends)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from shoal.jobs.sweep_cluster_counts import SUBSET, sweep_subset
 from shoal.operators.clustering.bfr import BfrSettings
 from shoal.operators.clustering.quality import cluster_metrics
 from shoal.operators.clustering.sweep import CLUSTER_COUNTS, elbow
+from shoal.operators.clustering.ward import WARD_LEAVES
 from shoal.operators.genres import TOP_N, genre_profiles
 from shoal.session import run_together
 from shoal.sources.features import read_features
@@ -96,16 +97,17 @@ def run_study(
     members_path: str,
     ks: Sequence[int] = CLUSTER_COUNTS,
     subset: str = SUBSET,
+    max_leaves: int = WARD_LEAVES,
+    settings: BfrSettings = BfrSettings(),
 ) -> DescribedClustering:
     """Choose the cluster count at the elbow of a sweep over the subset, then cluster and describe all tracks."""
     check_paths(spark, [features_path, tracks_path, genres_path], [members_path])
     catalog = _read_catalog(spark, features_path, tracks_path, genres_path)
-    metrics = sweep_subset(catalog.points, catalog.tracks, ks, subset)
+    metrics = sweep_subset(catalog.points, catalog.tracks, ks, subset, max_leaves)
     if costs := dict(metrics.select("k", "cost").collect()):
-        settings = BfrSettings(k=elbow(costs))
+        settings = replace(settings, k=elbow(costs))
         log.info("The elbow is at k=%d", settings.k)
     else:
-        settings = BfrSettings()
         log.warning("Subset %r has too few distinct tracks for a sweep; using k=%d", subset, settings.k)
     return _cluster_and_describe(catalog, members_path, settings)
 

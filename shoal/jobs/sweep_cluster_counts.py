@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoal.operators.clustering.preparation import in_subset
 from shoal.operators.clustering.quality import METRICS
 from shoal.operators.clustering.sweep import CLUSTER_COUNTS, Sweep, hierarchy_sweep
-from shoal.operators.clustering.ward import fit_ward
+from shoal.operators.clustering.ward import WARD_LEAVES, fit_ward
 from shoal.session import run_together
 from shoal.sources.features import read_features
 from shoal.sources.tracks import read_tracks
@@ -27,19 +27,22 @@ def sweep_cluster_counts(
     tracks_path: str,
     ks: Sequence[int] = CLUSTER_COUNTS,
     subset: str = SUBSET,
+    max_leaves: int = WARD_LEAVES,
 ) -> DataFrame:
     """Cut one Ward hierarchy of the subset's tracks at each count, and report every cluster's metrics."""
     check_paths(spark, [features_path, tracks_path])
     features, tracks = run_together(
         spark, lambda: read_features(spark, features_path), lambda: read_tracks(spark, tracks_path, ["set__subset"])
     )
-    return sweep_subset(features.points, tracks, ks, subset)
+    return sweep_subset(features.points, tracks, ks, subset, max_leaves)
 
 
-def sweep_subset(points: DataFrame, tracks: DataFrame, ks: Sequence[int], subset: str) -> DataFrame:
+def sweep_subset(
+    points: DataFrame, tracks: DataFrame, ks: Sequence[int], subset: str, max_leaves: int = WARD_LEAVES
+) -> DataFrame:
     """The sweep of ``sweep_cluster_counts`` over tables that have been read already."""
     chosen = materialize(in_subset(points, tracks, subset), "subset")
-    return report_sweep(hierarchy_sweep(chosen, fit_ward(chosen), ks))
+    return report_sweep(hierarchy_sweep(chosen, fit_ward(chosen, max_leaves=max_leaves), ks))
 
 
 def report_sweep(sweep: Sweep) -> DataFrame:

@@ -4,9 +4,10 @@ A point enters a *main* cluster (the discard set, DS) or a *side* cluster (the c
 *retained* (RS) for the next round. Main clusters have the ids below k and side clusters those from k on. The steps
 here return *placed* points, whose ``cluster_id`` is null if they are retained.
 
-What lasts from round to round stays small: a round adds at most 4k side clusters and retains at most 4k points.
+Once the main clusters are open, a round adds at most 4k side clusters and retains at most 4k points.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shoal.operators.clustering.kmeans import N_CLUSTERS, SEED, fit_from_sketch, sketch_for
 from shoal.operators.clustering.merging import fold_into, merge_close
-from shoal.operators.clustering.nearest import Distance, nearest_of
+from shoal.operators.clustering.nearest import Distance, nearest_of, with_nearest
 from shoal.operators.clustering.passes import MicroClusters, NearestCentre
+from shoal.operators.clustering.preparation import POINTS_PER_ROUND
 from shoal.operators.clustering.summaries import Summaries, summarize
 from shoal.operators.frames import small_table
 from shoal.session import run_together
@@ -33,11 +35,12 @@ ROUGH_DRIFT = 0.02
 
 @dataclass(frozen=True)
 class BfrSettings:
-    """The number of main clusters, the random seed and the measure of closeness."""
+    """The number of main clusters, the random seed, the measure of closeness and the size of the first round."""
 
     k: int = N_CLUSTERS
     seed: int = SEED
     distance: Distance = Distance()
+    round_size: int = POINTS_PER_ROUND
 
     @property
     def n_groups(self) -> int:
@@ -97,12 +100,15 @@ def open_clusters(points: DataFrame, sketch: MicroClusters, settings: BfrSetting
     return grouped.where(is_inlier).withColumn("cluster_id", main.label()).unionByName(outliers)
 
 
-def route_points(points: DataFrame, main: Summaries, side: Summaries, distance: Distance = Distance()) -> DataFrame:
-    """Add each point's ``destination`` and ``cluster_id``: a close main cluster, else a close side one, else none."""
-    limit = distance.limit(max(main.centroids.shape[1], side.centroids.shape[1]))
-    near_main, near_side = F.col("main.distance") < limit, F.col("side.distance") < limit
-    nearest = {"main": nearest_of(main, distance, "bigint"), "side": nearest_of(side, distance, "bigint")}
-    return points.withColumns(nearest).select(
+def route_points(
+    points: DataFrame, main: Iterable[Summaries], side: Iterable[Summaries], dimensions: int, distance: Distance
+) -> DataFrame:
+    """Add each point's ``destination`` and ``cluster_id``: a close main cluster, else a close side one, else none.
+
+    The clusters of either kind may come in any number of pages.
+    """
+    near_main, near_side = (F.col(f"{name}.distance") < distance.limit(dimensions) for name in ("main", "side"))
+    return with_nearest(with_nearest(points, "main", main, distance), "side", side, distance).select(
         *points.columns,
         F.when(near_main, MAIN).when(near_side, SIDE).otherwise(RETAINED).alias("destination"),
         F.when(near_main, F.col("main.nearest_id")).when(near_side, F.col("side.nearest_id")).alias("cluster_id"),
@@ -111,7 +117,7 @@ def route_points(points: DataFrame, main: Summaries, side: Summaries, distance:
 
 def place_points(points: DataFrame, retained: DataFrame, model: BfrModel, settings: BfrSettings) -> DataFrame:
     """Place a later round's points. Those near no cluster are regrouped together with the ``retained`` ones."""
-    routed = route_points(points, model.main, model.side, settings.distance)
+    routed = route_points(points, [model.main], [model.side], model.main.centroids.shape[1], settings.distance)
     routed, measured = materialize_measured(
         routed.selectExpr(*points.columns, "int(cluster_id) AS cluster_id"),
         "routed",
@@ -119,7 +125,7 @@ def place_points(points: DataFrame, retained: DataFrame, model: BfrModel, settin
     )
     if not measured["has_strays"]:
         return routed.unionByName(retained, allowMissingColumns=True)
-    strays = routed.where("cluster_id IS NULL").drop("cluster_id").unionByName(retained)
+    strays = materialize(routed.where("cluster_id IS NULL").drop("cluster_id").unionByName(retained), "strays")
     return routed.where("cluster_id IS NOT NULL").unionByName(_regroup(strays, model.next_side_id(settings), settings))
 
 
@@ -151,4 +157,4 @@ def _regroup(points: DataFrame, first_id: int, settings: BfrSettings) -> DataFra
         return points.withColumn("cluster_id", F.lit(None).cast("int"))
     place = F.nullifzero(F.array_position(F.lit(side_groups), F.col("cluster_id")))
     labelled = points.withColumn("cluster_id", groups.label())
-    return labelled.withColumn("cluster_id", (place + (first_id - 1)).cast("int"))
+    return materialize(labelled.withColumn("cluster_id", (place + (first_id - 1)).cast("int")), "regrouped")

@@ -1,14 +1,24 @@
 """Bisecting K-Means: clusters formed top-down by repeated two-way splits."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shoal.functions.kernels import nearest_euclidean, sum_by_label
-from shoal.operators.clustering.kmeans import MAX_PASSES, N_CLUSTERS, SEED, SETTLED_DRIFT, sketch_for, weighted_kmeans
+from shoal.functions.kernels import nearest_euclidean, squared_gaps, sum_by_label
+from shoal.operators.clustering.kmeans import (
+    N_CLUSTERS,
+    SEED,
+    SETTLED_DRIFT,
+    allowed_passes,
+    sketch_for,
+    weighted_kmeans,
+)
 from shoal.operators.clustering.passes import MicroClusters, tally
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SplitTree:
@@ -49,20 +59,26 @@ class SplitTree:
         return cls(parents, poles[::-1], means)
 
 
-def fit_bisecting(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> SplitTree:
+def fit_bisecting(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED, max_passes: int | None = None) -> SplitTree:
     """Split the points into ``k`` clusters, or one per distinct vector if there are fewer.
 
     The splits are planned on micro-clusters, always in the cluster with the most squared error. Passes over all
-    points then move the poles of every split at once, instead of converging one split after the other.
+    points then move the poles of every split at once, instead of converging one split after the other. They go on
+    until the poles have settled; anything that ends them earlier, such as ``max_passes``, is logged as a warning.
     """
     sketch = sketch_for(points, k, seed)
     if not len(sketch):
         return SplitTree([], [], sketch.centroids)
     tree = proposal = _plan_splits(sketch, k, seed)
-    for _ in range(0 if sketch.is_exact else MAX_PASSES):
+    if sketch.is_exact:
+        return tree
+    seen = set()
+    for _ in allowed_passes(max_passes):
         [found] = tally(points, [proposal])
-        if not found.sizes.all():
+        if not found.sizes.all() or (found.sizes.tobytes() in seen and found.drift > SETTLED_DRIFT):
+            log.warning("The splits cannot settle: moving them empties a cluster or repeats an earlier pass")
             break
+        seen.add(found.sizes.tobytes())
         tree, proposal = proposal, SplitTree.through(tree.parents, found.sizes, found.means)
         if found.drift <= SETTLED_DRIFT:
             break
@@ -77,7 +93,7 @@ def _plan_splits(sketch: MicroClusters, k: int, seed: int) -> SplitTree:
         means = sum_by_label(vectors * weights[:, None], labels, len(sizes)) / sizes[:, None]
         if len(sizes) >= min(k, len(vectors)):
             return SplitTree.through(parents, sizes, means)
-        errors = np.bincount(labels, weights * np.square(vectors - means[labels]).sum(axis=1))
+        errors = np.bincount(labels, weights * squared_gaps(vectors, means[labels]))
         parents.append(int(np.where(np.bincount(labels) > 1, errors, -1).argmax()))
         inside = np.flatnonzero(labels == parents[-1])
         poles = weighted_kmeans(vectors[inside], weights[inside], 2, seed)

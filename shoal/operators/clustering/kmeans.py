@@ -4,14 +4,16 @@
 centres, it needs passes of its own for every k, and it fails on the tiny or empty inputs that BFR produces.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.kernels import nearest_euclidean, sum_by_label
+from shoal.functions.kernels import nearest_euclidean, squared_gaps, sum_by_label
 from shoal.functions.numbers import euclidean_distance
 from shoal.operators.clustering.passes import (
     PIVOTS_PER_DRAW,
@@ -24,11 +26,12 @@ from shoal.operators.clustering.passes import (
 from shoal.operators.clustering.summaries import MAX_CELLS, Summaries
 from shoal.operators.frames import collect_at_most, empty_table, small_table
 
+log = logging.getLogger(__name__)
+
 N_CLUSTERS = 11
 SEED = 42
 # Passes stop once the centres are within about 2% of a cluster radius of their means.
 SETTLED_DRIFT = 4e-4
-MAX_PASSES = 30
 RESTARTS = 5
 
 _MODEL_SCHEMA = "cluster_id int, n_points bigint, centre array<double>"
@@ -63,29 +66,45 @@ def sketch_for(points: DataFrame, k: int, seed: int) -> MicroClusters:
     return micro_cluster(points, seed, max(PIVOTS_PER_DRAW, 2 * k))
 
 
-def fit_kmeans(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED) -> KMeansModel:
-    """Fit ``k`` centres, or one per distinct vector if there are fewer. ``points`` is read several times."""
-    return fit_from_sketch(points, sketch_for(points, k, seed), [k], seed)[0]
+def fit_kmeans(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED, max_passes: int | None = None) -> KMeansModel:
+    """Fit ``k`` centres, or one per distinct vector if there are fewer.
+
+    ``points`` is read until the centres have settled. A caller who sets ``max_passes`` is warned if that is too few.
+    """
+    return fit_from_sketch(points, sketch_for(points, k, seed), [k], seed, max_passes=max_passes)[0]
+
+
+def allowed_passes(max_passes: int | None) -> Iterator[int]:
+    """Number the passes of a fit, without end unless the caller set a limit. A fit that uses them all up is warned."""
+    if max_passes is not None and max_passes < 1:
+        raise ValueError(f"A fit needs at least one pass, not {max_passes}")
+    yield from count() if max_passes is None else range(max_passes)
+    log.warning("The clusters have not settled after %d passes", max_passes)
 
 
 def fit_from_sketch(
-    points: DataFrame, sketch: MicroClusters, ks: Sequence[int], seed: int, settled_drift: float = SETTLED_DRIFT
+    points: DataFrame,
+    sketch: MicroClusters,
+    ks: Sequence[int],
+    seed: int,
+    settled_drift: float = SETTLED_DRIFT,
+    max_passes: int | None = None,
 ) -> list[KMeansModel]:
-    """Fit one model for each of ``ks``. The models share their passes, and each stops when it has settled."""
+    """Fit one model for each of ``ks`` in shared passes. Each stops when it has settled or its error stops falling."""
     if not len(sketch):
         return [KMeansModel(sketch.centroids, sketch.sizes) for _ in ks]
     moving = {k: weighted_kmeans(sketch.centroids, sketch.sizes, k, seed) for k in ks}
-    if sketch.is_exact:
+    if sketch.is_exact or not ks:
         return [KMeansModel(moving[k], _sizes(sketch.centroids, sketch.sizes, moving[k])) for k in ks]
 
-    models = {}
-    for _ in range(MAX_PASSES):
-        if not moving:
-            break
+    models, errors = {}, dict.fromkeys(ks, np.inf)
+    for _ in allowed_passes(max_passes):
         for k, found in zip(list(moving), tally(points, [NearestCentre(centres) for centres in moving.values()])):
             models[k] = KMeansModel(moving.pop(k), found.sizes)
-            if found.drift > settled_drift or not found.sizes.all():
-                moving[k] = _revive_empty(found.means, found.sizes, sketch.pivots)
+            if found.error < errors[k] and (found.drift > settled_drift or not found.sizes.all()):
+                moving[k], errors[k] = _revive_empty(found.means, found.sizes, sketch.pivots), found.error
+        if not moving:
+            break
     return [models[k] for k in ks]
 
 
@@ -123,10 +142,10 @@ def weighted_kmeans(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int)
 def _spread_centres(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy K-Means++: of a few vectors drawn by weighted squared distance, take the one that helps most."""
     chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    gaps = np.square(vectors - vectors[chosen[0]]).sum(axis=1)
+    gaps = squared_gaps(vectors, vectors[chosen[0]])
     while len(chosen) < k and gaps.any():
         trials = random.choice(len(vectors), 2 + int(np.log(k)), p=weights * gaps / (weights @ gaps))
-        outcomes = np.minimum(gaps, np.square(vectors - vectors[trials, None]).sum(axis=2))
+        outcomes = np.minimum(gaps, squared_gaps(vectors, vectors[trials, None]))
         best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
@@ -134,13 +153,12 @@ def _spread_centres(vectors: np.ndarray, weights: np.ndarray, k: int, random: np
 
 
 def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    labels = None
-    for _ in range(10 * MAX_PASSES):
-        previous, labels = labels, nearest_euclidean(vectors, centres)[0]
-        if np.array_equal(previous, labels):
-            break
+    """Lloyd's iteration, until a labelling comes round again."""
+    seen = set()
+    while (labels := nearest_euclidean(vectors, centres)[0]).tobytes() not in seen:
+        seen.add(labels.tobytes())
         sizes = np.bincount(labels, weights, len(centres))
-        means = sum_by_label(vectors * weights[:, None], labels, len(centres)) / np.maximum(sizes, 1)[:, None]
+        means = sum_by_label(vectors * (weights / sizes[labels])[:, None], labels, len(centres))
         centres = _revive_empty(means, sizes, vectors)
     return centres
 

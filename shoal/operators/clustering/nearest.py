@@ -1,6 +1,6 @@
 """Distances that allow for each cluster's spread, from points to clusters and between clusters."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,20 +61,27 @@ def nearest_of(summaries: Summaries, distance: Distance, id_type: str) -> Column
     return nearest_cluster.asNondeterministic()("features")
 
 
+def with_nearest(
+    points: DataFrame, name: str, pages: Iterable[Summaries], distance: Distance, id_type: str = "bigint"
+) -> DataFrame:
+    """Add ``nearest_of`` all pages of summaries as the column ``name``. The points keep the best so far."""
+    scored = points.withColumn(name, nearest_of(Summaries.empty(), distance, id_type))
+    for number, page in enumerate(pages):
+        if number:
+            scored = materialize(scored, "nearest")
+        scored = scored.withColumn(name, F.least(name, nearest_of(page, distance, id_type)))
+    return scored
+
+
 def assign_nearest(
     points: DataFrame, summaries: DataFrame, distance: Distance = Distance(), key: str = "cluster_id"
 ) -> DataFrame:
     """Add each point's ``nearest_id`` and ``distance``, both null without clusters. Ties go to the smaller key.
 
-    The summaries travel to the points, which are not shuffled. A summary table too large to send at once is sent
-    page by page, while the points keep the best so far.
+    The summaries travel to the points, which are not shuffled, page by page if they are too many to send at once.
     """
     id_type = summaries.schema[key].dataType.simpleString()
-    scored = points.withColumn("_nearest", nearest_of(Summaries.empty(), distance, id_type))
-    for number, page in enumerate(Summaries.pages(summaries, key)):
-        if number:
-            scored = materialize(scored, "nearest")
-        scored = scored.withColumn("_nearest", F.least("_nearest", nearest_of(page, distance, id_type)))
+    scored = with_nearest(points, "_nearest", Summaries.pages(summaries, key), distance, id_type)
     return scored.select(*points.columns, "_nearest.nearest_id", "_nearest.distance")
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoal.functions.kernels import as_matrix, nearest_euclidean, sum_by_label
+from shoal.functions.kernels import as_matrix, nearest_euclidean, squared_gaps, sum_by_label
 from shoal.functions.numbers import hashed_uniform
 
 PIVOTS_PER_DRAW = 256
@@ -45,6 +45,8 @@ class Tally:
 
     sizes: np.ndarray
     means: np.ndarray
+    error: float
+    """The summed squared distance of all points from their centres."""
     drift: float
     """The squared gap from centre to mean as a share of the cluster's mean squared error, averaged over points."""
 
@@ -126,15 +128,15 @@ def _offset_sums(points: np.ndarray, rule: Partitioner) -> np.ndarray:
     """Per cluster: the count, the squared error and the summed offsets from the centre."""
     labels = rule.assign(points)
     offsets = points - rule.centres[labels]
-    terms = np.column_stack([np.ones(len(points)), np.square(offsets).sum(axis=1), offsets])
+    terms = np.column_stack([np.ones(len(points)), squared_gaps(offsets, 0), offsets])
     return sum_by_label(terms, labels, len(rule.centres))
 
 
 def _read_sums(sums: np.ndarray, centres: np.ndarray) -> Tally:
     sizes, errors = sums[:, 0], sums[:, 1]
     shifts = sums[:, 2:] / np.maximum(sizes, 1)[:, None]
-    shares = sizes * np.square(shifts).sum(axis=1) / np.where(errors > 0, errors, 1)
-    return Tally(sizes.astype(np.int64), centres + shifts, float(shares @ sizes / max(sizes.sum(), 1)))
+    shares = sizes * squared_gaps(shifts, 0) / np.where(errors > 0, errors, 1)
+    return Tally(sizes.astype(np.int64), centres + shifts, errors.sum(), float(shares @ sizes / max(sizes.sum(), 1)))
 
 
 def _draw(points: DataFrame, n: int, seed: int, chosen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

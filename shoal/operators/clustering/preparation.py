@@ -1,14 +1,16 @@
 """Getting points ready for clustering: subsets, scaling, samples and rounds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.numbers import hashed_uniform, min_max_scale
-from shoal.storage.scratch import save_table
 
 POINTS_PER_ROUND = 8000
-# Up to this many rounds get a folder each. More would leave a flood of tiny files.
-MAX_ROUND_FOLDERS = 32
+# Each growing round has so many times the points of the one before.
+ROUND_GROWTH = 4
+_ROWS_PER_PAGE = 1000
 
 
 def in_subset(points: DataFrame, tracks: DataFrame, subset: str) -> DataFrame:
@@ -40,11 +42,30 @@ def deal_rounds(points: DataFrame, n_rounds: int, seed: int) -> DataFrame:
     return points.withColumn("round_no", F.floor(hashed_uniform("track_id", seed, "round") * n_rounds).cast("int"))
 
 
-def save_rounds(dealt: DataFrame, n_rounds: int, path: str) -> DataFrame:
-    """Write dealt points so that a filter on ``round_no`` reads that round alone, and return the table.
+def growing_round_ends(n_points: int, first_size: int) -> list[int]:
+    """The number of points read after each round. Points that do not fill the first round twice are read at once."""
+    if first_size < 1:
+        raise ValueError(f"A round holds at least one point, not {first_size}")
+    ends, end = [], first_size
+    while end + first_size <= n_points:
+        ends.append(end)
+        end += first_size * ROUND_GROWTH ** len(ends)
+    if ends and end < n_points:
+        ends.append(end)
+    return [*ends, n_points]
+
+
+def deal_growing_rounds(points: DataFrame, ends: Sequence[int], seed: int) -> DataFrame:
+    """Add a random ``round_no`` such that about ``ends[r]`` points lie in the rounds up to r."""
+    place = hashed_uniform("track_id", seed, "round") * ends[-1]
+    return points.withColumn("round_no", sum(((place >= end).cast("int") for end in ends[:-1]), F.lit(0)))
+
+
+def save_rounds(dealt: DataFrame, path: str) -> DataFrame:
+    """Write dealt points so that a filter on ``round_no`` reads little but that round, and return the table.
 
-    A few rounds get a folder each. Many are sorted instead, and readers skip the rest by Parquet's statistics.
+    A folder per round would leave a flood of tiny files. The points are sorted by round instead, in small pages, and
+    readers skip all others by Parquet's statistics.
     """
-    if n_rounds <= MAX_ROUND_FOLDERS:
-        return save_table(dealt, path, partition_by="round_no")
-    return save_table(dealt.orderBy("round_no", "track_id"), path)
+    dealt.orderBy("round_no", "track_id").write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+    return dealt.sparkSession.read.schema(dealt.schema).parquet(path)

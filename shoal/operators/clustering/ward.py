@@ -1,9 +1,10 @@
 """Ward's hierarchy over any number of points.
 
-Exact Ward clustering compares all pairs. Here Spark first condenses the points to at most 1024 micro-clusters, and
-the merges start from those. Only the early, cheap merges are approximated; with fewer distinct vectors, none.
+Exact Ward clustering compares all pairs. Here Spark first condenses the points to a bounded number of micro-clusters,
+and the merges start from those. Only the early, cheap merges are approximated; with fewer distinct vectors, none.
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,7 +16,9 @@ from shoal.operators.clustering.merging import WardMerge, ward_merges
 from shoal.operators.clustering.passes import NearestCentre, micro_cluster
 from shoal.operators.frames import small_table
 
-WARD_PIVOTS_PER_DRAW = 512
+log = logging.getLogger(__name__)
+
+WARD_LEAVES = 1024
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,13 @@ class WardHierarchy:
         return np.unique(owners, return_inverse=True)[1]
 
 
-def fit_ward(points: DataFrame, seed: int = SEED) -> WardHierarchy:
-    """Build the hierarchy in at most three passes over ``points``."""
-    sketch = micro_cluster(points, seed, WARD_PIVOTS_PER_DRAW)
+def fit_ward(points: DataFrame, seed: int = SEED, max_leaves: int = WARD_LEAVES) -> WardHierarchy:
+    """Build a hierarchy of at most ``max_leaves`` leaves in at most three passes, and log whether it is exact."""
+    if max_leaves < 2:
+        raise ValueError(f"A hierarchy needs room for at least two leaves, not {max_leaves}")
+    sketch = micro_cluster(points, seed, max_leaves // 2)
+    mode = "exact, on %d distinct vectors" if sketch.is_exact else "approximate, on %d micro-clusters"
+    log.info(f"Ward clustering of %d points is {mode}", sketch.sizes.sum(), len(sketch))
     return WardHierarchy(NearestCentre(sketch.pivots), ward_merges(sketch.sizes, sketch.centroids))
 
 

@@ -86,8 +86,8 @@ def point_sample(spark: SparkSession, data_dir: str, size: int = POINTS_PER_ROUN
 def point_rounds(spark: SparkSession, data_dir: str, seed: int = SEED, output: str | None = None) -> DataFrame:
     """Deal all tracks into random rounds of about 8000 and write them so that each can be read alone."""
     points = stored_features(spark, data_dir).points
-    n_rounds = count_rounds(points.count())
-    saved = save_rounds(deal_rounds(points, n_rounds, seed), n_rounds, output or scratch_path(spark, "rounds"))
+    dealt = deal_rounds(points, count_rounds(points.count()), seed)
+    saved = save_rounds(dealt, output or scratch_path(spark, "rounds"))
     return saved.select("track_id", "round_no")
 
 

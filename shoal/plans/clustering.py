@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoal.jobs.cluster_tracks import run_rounds
+from shoal.jobs.cluster_tracks import cluster_tracks, run_rounds
 from shoal.jobs.describe_clusters import cluster_and_describe, run_study
 from shoal.jobs.sweep_cluster_counts import report_sweep
 from shoal.operators.clustering.bfr import BfrSettings, open_clusters, set_name
@@ -12,13 +12,13 @@ from shoal.operators.clustering.passes import label_column
 from shoal.operators.clustering.quality import METRICS
 from shoal.operators.clustering.summaries import name_positions, summarize
 from shoal.operators.clustering.sweep import CLUSTER_COUNTS, hierarchy_sweep, kmeans_sweep
-from shoal.operators.clustering.ward import fit_ward, merge_table
+from shoal.operators.clustering.ward import WARD_LEAVES, fit_ward, merge_table
 from shoal.operators.ranking import newest
 from shoal.session import run_together
 from shoal.sources.features import parse_feature_vectors, stored_features
 from shoal.sources.lines import accepted, rejected
 from shoal.sources.tables import read_table, table_path
-from shoal.storage.scratch import materialize, save_table, scratch_path
+from shoal.storage.scratch import materialize, publish_table, scratch_path
 
 
 def _points_for_passes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,12 @@ def bisecting_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_sweep(hierarchy_sweep(points, fit_bisecting(points, max(CLUSTER_COUNTS))))
 
 
-def ward_cluster_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ward_cluster_labels(
+    spark: SparkSession, data_dir: str, max_leaves: int = WARD_LEAVES, output: str | None = None
+) -> DataFrame:
     """Build one Ward hierarchy, write its merges, and label each track at every count from 8 to 16."""
     points = _points_for_passes(spark, data_dir)
-    hierarchy = fit_ward(points)
+    hierarchy = fit_ward(points, max_leaves=max_leaves)
     merges = merge_table(spark, hierarchy.merges, range(hierarchy.n_leaves))
     merges.write.parquet(output or scratch_path(spark, "merges"))
     return hierarchy_sweep(points, hierarchy).assignments()
@@ -110,8 +112,8 @@ def bfr_final_summaries(
     clustering = run_rounds(points, f"{output}/state", settings).finish()
     summaries, _ = run_together(
         spark,
-        lambda: save_table(name_positions(clustering.summaries, names), f"{output}/summaries"),
-        lambda: save_table(clustering.assignments, f"{output}/assignments"),
+        lambda: publish_table(name_positions(clustering.summaries, names), f"{output}/summaries"),
+        lambda: publish_table(clustering.assignments, f"{output}/assignments"),
     )
     return summaries
 
@@ -124,7 +126,17 @@ def bfr_resumable_job(
     points = stored_features(spark, data_dir).points
     run_rounds(points, f"{output}/state", n_rounds=n_rounds, stop_after=stop_after)
     resumed = run_rounds(points, f"{output}/state", n_rounds=n_rounds)
-    return save_table(resumed.finish().assignments, f"{output}/assignments")
+    return publish_table(resumed.finish().assignments, f"{output}/assignments")
+
+
+def bfr_round_report(
+    spark: SparkSession, data_dir: str, round_size: int = 1000, output: str | None = None
+) -> DataFrame:
+    """Cluster by BFR and show how each round fills the three sets, and the final cost, to tune the round size."""
+    features_path, members_path = table_path(data_dir, "track_features"), output or scratch_path(spark, "members")
+    clustering = cluster_tracks(spark, features_path, members_path, BfrSettings(round_size=round_size))
+    cost = clustering.summaries.selectExpr("sum(n_points * variance)").scalar()
+    return clustering.progress.where("n_read > 0").withColumn("final_cost", cost)
 
 
 def cluster_and_describe_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Helpers shared by the tests: small tables on disk, and comparing a DataFrame with SQL."""
 
 import math
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -78,6 +80,22 @@ def labels_of(labelled: DataFrame, points: pd.DataFrame, column: str = "cluster_
     return np.array(labels)
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows Spark reads from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def recent_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in recent_stages()), -1)
+    action()
+    return sum(stage.inputRecords() for stage in takewhile(lambda new: new.stageId() > last_before, recent_stages()))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

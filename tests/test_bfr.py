@@ -5,13 +5,14 @@ import pandas as pd
 import pytest
 
 from shoal.jobs.bfr_run import BfrRun
-from shoal.jobs.cluster_tracks import run_rounds
+from shoal.jobs.cluster_tracks import cluster_tracks, run_rounds
 from shoal.operators.clustering.bfr import BfrSettings
+from shoal.operators.clustering.preparation import growing_round_ends
 from shoal.operators.clustering.summaries import summarize
 from shoal.plans import clustering
 from shoal.storage import commits
 from tests import brute_force
-from tests.support import assert_same_rows, labels_of, points_table, tuples
+from tests.support import assert_same_rows, folder_text, labels_of, points_table, tuples
 
 THREE = BfrSettings(k=3)
 
@@ -32,7 +33,7 @@ def test_a_run_that_fails_while_saving_resumes_to_the_same_result(spark, tmp_pat
 
     run_rounds(points, str(tmp_path / "broken"), THREE, n_rounds=3, stop_after=1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(commits, "create_marker", lambda *_: 1 / 0)
+        patch.setattr(commits, "create_file", lambda *_: 1 / 0)
         run_rounds(points, str(tmp_path / "broken"), THREE)
     resumed = run_rounds(points, str(tmp_path / "broken"), THREE).finish()
 
@@ -77,9 +78,10 @@ def test_saved_state_is_not_continued_with_other_settings(spark, tmp_path):
         run_rounds(points, str(tmp_path), THREE, n_rounds=5)
 
 
-def test_starting_sets_follow_the_sizes_of_the_first_groups(spark, data_dir):
+def test_starting_sets_follow_the_sizes_of_the_first_groups_and_are_saved(spark, data_dir, tmp_path):
     points = brute_force.read_points(data_dir)
-    sets = clustering.bfr_initial_sets(spark, data_dir).toPandas().set_index("track_id").sort_index()
+    sets = clustering.bfr_initial_sets(spark, data_dir, output=str(tmp_path)).toPandas()
+    sets = sets.set_index("track_id").sort_index()
     main, side, retained = (sets.cluster_id[sets.set_name == name] for name in ("DS", "CS", "RS"))
     assert sets.index.equals(points.index)
     assert set(sets.first_group) == set(range(44))
@@ -87,6 +89,9 @@ def test_starting_sets_follow_the_sizes_of_the_first_groups(spark, data_dir):
     assert set(main) == set(range(min(11, len(points.loc[main.index].drop_duplicates()))))
     assert (side >= 11).all() and (side.value_counts() >= 2).all() and retained.isna().all()
     assert len(points.join(sets).drop_duplicates()) == len(points.drop_duplicates())
+    saved = pd.read_parquet(tmp_path / "summaries").pivot(index="cluster_id", columns="position", values="value_sum")
+    assert np.allclose(saved, points.groupby(sets.cluster_id).sum())
+    assert sorted(pd.read_parquet(tmp_path / "retained").track_id) == list(retained.index)
 
 
 def test_final_summaries_add_up_to_all_points(spark, small_dir, best_error):
@@ -105,3 +110,51 @@ def test_five_rounds_in_two_sittings_cluster_well(spark, small_dir, best_error):
     assert set(labels) == set(range(11))
     assert np.bincount(labels_of(assignments, points, "round_no")) == pytest.approx([len(points) / 5] * 5, rel=0.15)
     assert brute_force.squared_error(points.to_numpy(), labels) <= 1.5 * best_error
+
+
+@pytest.mark.parametrize("n_points", [0, 999, 1999, 2000, 5400, 21_001, 10**11])
+def test_the_first_round_is_bounded_and_later_ones_grow_at_most_fourfold(n_points):
+    sizes = np.diff([0, *growing_round_ends(n_points, 1000)])
+    assert sizes.sum() == n_points and sizes[0] == (n_points if n_points < 2000 else 1000)
+    assert (sizes[1:] <= 4 * sizes[:-1]).all() and len(sizes) <= 15
+
+
+def test_the_round_report_accounts_for_every_point(spark, small_dir, best_error, tmp_path):
+    n_points = len(brute_force.read_points(small_dir))
+    report = clustering.bfr_round_report(spark, small_dir, 300, str(tmp_path / "members")).toPandas()
+    report = report.sort_values("round_no")
+    assert list(report.round_no) == [0, 1, 2] and report.n_read.sum() == n_points
+    assert list(report.n_read[:2]) == pytest.approx([300, 1200], rel=0.15)
+    assert (report.n_main + report.n_side + report.n_retained).equals(report.n_read.cumsum())
+    assert report.n_main.is_monotonic_increasing and (report.n_retained <= 44).all()
+    assert (report.n_side >= 2 * report.side_clusters).all() and (report.final_cost <= 2 * best_error).all()
+    assert len(set(folder_text(tmp_path / "members").replace(",", "\n").split())) == n_points
+
+
+def test_points_that_wait_for_the_main_clusters_are_written_once(spark, tmp_path):
+    points = points_table(spark, [[1.0] * 4] * 150 + blobs(17).tolist())
+    for round_no in range(4):
+        run = BfrRun(spark, str(tmp_path), THREE)
+        run.read_round(round_no, points.where(f"least(track_id div 50, 3) = {round_no}"))
+    assert spark.read.parquet(str(tmp_path / "*-waiting-*" / "retained")).count() == 150
+    finished = run.finish()
+    assert tuples(finished.progress.select("round_no", "n_read")) == [(0, 50), (1, 50), (2, 50), (3, 51)]
+    assert_summaries_describe_assignments(finished, points)
+    assert finished.assignments.count() == 201
+
+
+def test_a_run_that_stopped_in_its_last_write_resumes_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    (tmp_path / "assignments" / "_temporary" / "0").mkdir(parents=True)
+    resumed, repeated = (clustering.bfr_resumable_job(spark, awkward_dir, 2, 1, str(tmp_path)) for _ in range(2))
+    assert tuples(resumed) == tuples(repeated)
+    assert set(labels_of(resumed, brute_force.read_points(awkward_dir))) == set(range(11))
+
+
+def test_a_job_with_state_accepts_only_its_own_member_file(spark, awkward_dir, tmp_path):
+    def cluster(members: str) -> list[tuple]:
+        paths = f"{awkward_dir}/track_features.parquet", str(tmp_path / members)
+        return tuples(cluster_tracks(spark, *paths, THREE, str(tmp_path / "state")).assignments)
+
+    assert cluster("members") == cluster("members")
+    with pytest.raises(FileExistsError):
+        cluster("state")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from shoal.operators.clustering.bisecting import fit_bisecting
 from shoal.operators.clustering.kmeans import KMeansModel, fit_kmeans
 from shoal.operators.clustering.passes import label_column
-from shoal.operators.clustering.preparation import deal_rounds, save_rounds
+from shoal.operators.clustering.preparation import deal_rounds, save_rounds, scale_to_unit_range
 from shoal.operators.clustering.sweep import hierarchy_sweep, kmeans_sweep
 from shoal.operators.clustering.ward import fit_ward
 from shoal.plans import catalog, catalog_sql, clustering
 from shoal.sources.features import stored_features
 from shoal.storage.scratch import materialize
 from tests import brute_force
-from tests.support import labels_of, points_table, run_sql, tuples
+from tests.support import labels_of, points_table, rows_read, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +52,11 @@ def test_a_saved_model_is_read_back_unchanged(spark, tmp_path):
     assert np.array_equal(loaded.centres, model.centres) and np.array_equal(loaded.sizes, model.sizes)
 
 
-def test_delivered_tracks_go_to_the_clusters_of_the_stored_ones(spark, small_dir, points):
-    scored = materialize(clustering.kmeans_delivery_scoring(spark, small_dir), "scored")
+def test_delivered_tracks_go_to_the_clusters_of_the_stored_ones(spark, small_dir, points, tmp_path):
+    scored = materialize(clustering.kmeans_delivery_scoring(spark, small_dir, output=str(tmp_path)), "scored")
+    unreadable = f"SELECT DISTINCT file_id, line_no FROM ({catalog_sql.FEATURE_CSV_INGEST}) WHERE value IS NULL"
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).where("status = 'bad_value'")
+    assert tuples(quarantined.select("file_id", "line_no")) == tuples(run_sql(unreadable, small_dir)) != []
     upserted = run_sql(catalog_sql.FEATURE_UPSERT, small_dir).to_pandas().set_index("track_id").sort_index()
     delivered = upserted[upserted.origin != "stored"]
     means = points.groupby(labels_of(scored.where("origin = 'stored'"), points)).mean().to_numpy()
@@ -84,11 +87,14 @@ def test_each_further_split_lowers_the_cost(spark, small_dir, points, best_error
     assert np.allclose(per_k.radius.mean(), per_k.avg_radius.first())
 
 
-def test_ward_cuts_are_nested_and_near_exact_ward(spark, small_dir, points):
-    cuts = clustering.ward_cluster_labels(spark, small_dir).toPandas()
+def test_ward_cuts_are_nested_and_near_exact_ward(spark, small_dir, points, tmp_path):
+    cuts = clustering.ward_cluster_labels(spark, small_dir, output=str(tmp_path / "merges")).toPandas()
     cuts = cuts.pivot(index="track_id", columns="k", values="cluster_id")
     exact = brute_force.ward_errors(points.to_numpy())
     assert cuts.index.equals(points.index)
+    *_, cost, n_points = zip(*tuples(spark.read.parquet(str(tmp_path / "merges"))))
+    coarse, fine = (brute_force.squared_error(points.to_numpy(), cuts[k].to_numpy()) for k in (8, 9))
+    assert cost[-8] == pytest.approx(coarse - fine) and n_points[-1] == len(points)
     for k in range(8, 17):
         assert set(cuts[k]) == set(range(k))
         assert len(cuts.loc[:, :k].drop_duplicates()) == k
@@ -126,8 +132,37 @@ def test_rounds_hold_every_point_once_and_are_even(spark, large_dir):
     assert np.bincount(rounds[: len(rounds) // 2]) / np.bincount(rounds) == pytest.approx([0.5] * n_rounds, abs=0.05)
 
 
-def test_many_rounds_do_not_leave_many_files(spark, tmp_path):
-    dealt = deal_rounds(points_table(spark, np.zeros((3000, 1))), 500, seed=1)
-    saved = save_rounds(dealt, 500, str(tmp_path / "rounds"))
+@pytest.mark.parametrize("n_rounds", [10, 500])
+def test_a_round_is_read_alone_from_few_files(spark, tmp_path, n_rounds):
+    dealt = deal_rounds(spark.range(100_000).selectExpr("id AS track_id", "array(0D) AS features"), n_rounds, seed=1)
+    saved = save_rounds(dealt, str(tmp_path / "rounds"))
     assert len(saved.inputFiles()) <= 8
-    assert tuples(saved.where("round_no = 17")) == tuples(dealt.where("round_no = 17"))
+    one_round, expected = saved.where("round_no = 7"), tuples(dealt.where("round_no = 7"))
+    assert tuples(one_round) == expected
+    assert len(expected) <= rows_read(spark, one_round.collect) <= len(expected) + 2000
+
+
+@pytest.mark.parametrize("fit", [fit_kmeans, fit_bisecting])
+def test_a_fit_warns_only_if_the_callers_limit_cuts_it_short(spark, caplog, fit):
+    spread = materialize(points_table(spark, np.random.default_rng(0).normal(size=(6000, 12))), "points")
+    fit(spread, k=3)
+    assert not caplog.messages
+    fit(spread, k=3, max_passes=1)
+    assert caplog.messages == ["The clusters have not settled after 1 passes"]
+
+
+@pytest.mark.parametrize(("max_leaves", "mode"), [(64, "exact, on 40 distinct"), (16, "approximate, on 16 micro")])
+def test_ward_says_whether_it_is_exact(spark, caplog, max_leaves, mode):
+    with caplog.at_level("INFO", "shoal"):
+        fit_ward(points_table(spark, np.random.default_rng(1).normal(size=(40, 3))), max_leaves=max_leaves)
+    assert mode in caplog.text
+
+
+def test_values_near_the_limits_of_a_double_are_clustered_and_scaled(spark):
+    extremes = [(1e160, 0), (1e308, 0), (-1e308, 0)]
+    points = points_table(spark, [*extremes, *np.random.default_rng(0).normal(size=(2000, 2))])
+    model = fit_kmeans(points, k=5)
+    labels = [label for _, label in tuples(points.select("track_id", model.label()))]
+    assert np.bincount(labels)[labels[:3]].tolist() == [1, 1, 1] and set(labels) == set(range(5))
+    scaled = scale_to_unit_range(points).where("position = 0 AND track_id < 3")
+    assert tuples(scaled) == [(0, 0, 0.5), (1, 0, 1), (2, 0, 0)]

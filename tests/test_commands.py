@@ -72,7 +72,7 @@ def test_sweep_reports_every_count_and_warns_of_one_point_clusters(spark, shoal,
     assert "k=3: cost" in caplog.text and "At k=4 these clusters hold only one point" in caplog.text
 
 
-@pytest.mark.parametrize("option", ["--state @state", "--by-variance"])
+@pytest.mark.parametrize("option", ["--state @state", "--by-variance", "--round-size 45"])
 def test_cluster_writes_one_line_of_members_per_cluster(shoal, music_files, tmp_path, caplog, option):
     shoal(f"cluster @features.csv @members -k 3 {option}")
     expected = [",".join(map(str, range(first, 91, 3))) for first in range(3)]
