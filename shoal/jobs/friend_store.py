@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.graph.links import FriendGraph, changed_links
 from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lists, recommend
+from shoal.session import run_together
 from shoal.sources.adjacency import parse_adjacency_lines
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES
 from shoal.storage.scratch import materialize
@@ -52,20 +53,29 @@ class FriendStore:
         Returns the ``old_list`` and ``new_list`` of every user whose recommendations changed.
         """
         self.publish()
-        reflected, current = self.recommendations.version, self.lists.read()
+        reflected = self.recommendations.version
         sent = self.lists.changes(after=reflected)
         replaced = self.lists.read(reflected).join(sent, "user_id", "left_semi")
-        changed = materialize(changed_links(replaced, self.lists.newest_of(sent)), "changed")
-        users = materialize(affected_users(current, changed), "affected")
-        graph = FriendGraph.around(current, users)
-
-        old = self.recommendations.read().join(users, "user_id", "left_semi").toDF("user_id", "old_list")
-        new = candidate_lists(recommend(graph, self.top_n, users=users)).toDF("user_id", "new_list")
-        differs = ~F.col("old_list").eqNullSafe(F.col("new_list"))
-        changes = materialize(old.join(new, "user_id", "full").where(differs), "changes")
+        graph, changed = run_together(
+            self.lists.spark,
+            lambda: FriendGraph.as_listed(self.lists.read()),
+            lambda: materialize(changed_links(replaced, self.lists.newest_of(sent)), "changed"),
+        )
+        users = materialize(affected_users(graph, changed), "affected")
+        old = self.recommendations.read().join(users, "user_id", "left_semi")
+        changes = materialize(_differences(old, candidate_lists(recommend(graph, self.top_n, users=users))), "changes")
         self.recommendations.upsert(
             changes.withColumnRenamed("new_list", "candidates"),
             self.lists.version,
             remove_if=F.col("candidates").isNull(),
         )
         return changes
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The ``old_list`` at an earlier version and the ``new_list`` now, of every user for whom they differ."""
+        return _differences(self.recommendations.read(version), self.recommendations.read())
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = old.toDF("user_id", "old_list").join(new.toDF("user_id", "new_list"), "user_id", "full")
+    return both.where("old_list IS DISTINCT FROM new_list")

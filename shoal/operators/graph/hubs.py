@@ -8,11 +8,14 @@ Nothing is lost. A candidate with a path outside the chain is found by the walk,
 looked up. Any other candidate earns its whole score under the prefix that ends with the last hub it lists. Whoever
 beats it there beats it overall, so it can only reach the top from the head of that shortlist. Where a user already
 lists too much of a shortlist to be sure of that, the chain is cut and those links are walked after all.
+
+A chain pays only if many users share it and it covers most of a user's paths. The paths are therefore counted first,
+and each user keeps just as much of the chain as saves the most work, which may be none.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.operators.frames import union_all
@@ -21,19 +24,21 @@ from shoal.operators.graph.paths import PAIR, add_up, first_links, lister_counts
 from shoal.operators.graph.scoring import Ties, best_candidates
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, top_per_group
-from shoal.session import run_together
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
 class Shortlisting:
     """When and how hubs are shortlisted. These settings change the work, never the result."""
 
-    min_paths_per_link: float = 200
-    """A graph with fewer paths per link is simply walked."""
+    min_saving: float = 50e6
+    """Unless chains save the work of so many paths in all, the graph is simply walked."""
+    row_cost: float = 8
+    """How many paths counted in arrays cost as much as one path handled as a row."""
     min_listers: int = 1000
     """An account with more listers than this is a hub."""
-    chain_length: int = 4
+    chain_length: int = 32
+    """The longest chain considered. Costs grow with the square of the length, so far shorter ones usually win."""
     spare: int = 22
     """Shortlist places beyond the top count, for the user and for candidates whom the user lists already."""
 
@@ -43,18 +48,18 @@ def best_with_shortlists(graph: FriendGraph, ends: DataFrame, n: int, ties: Ties
 
     None of them is ever too high, and for every top candidate one of them is exact.
     """
-    hubs = lister_counts(graph).where(F.col("n_listed_by") > settings.min_listers)
-    chains, hub_links = run_together(
-        ends.sparkSession,
-        lambda: _hub_chains(graph.join(ends, hubs, "middle"), settings.chain_length),
-        lambda: materialize(graph.join(first_links(graph), hubs, "middle", how="left_semi"), "hub-links"),
-    )
+    chains, planned = _plan_chains(graph, ends, settings)
+    if not planned["longest"] or planned["saving"] < settings.min_saving:
+        return best_candidates(graph, ends, n, ties)
+
+    hubs = chains.selectExpr("explode(chain.hub) AS middle").distinct()
+    hub_links = materialize(graph.join(first_links(graph), hubs, "middle", how="left_semi"), "hub-links")
     prefixes = _chain_prefixes(chains)
-    shortlists = _shortlists(graph, prefixes, hub_links, n + settings.spare, ties, settings.chain_length)
+    shortlists = _shortlists(graph, prefixes, hub_links, n + settings.spare, ties, planned["longest"])
     offers = _offers(graph, prefixes, shortlists)
     walked = _links_to_walk(graph, ends, chains, exhausted=offers.where(F.size("listed") >= settings.spare))
 
-    chained = _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")), hub_links, settings.chain_length)
+    chained = _with_chain_bonus(graph, walk(graph, walked.where("size(chain) > 0")), hub_links, planned["longest"])
     scores = [
         best_candidates(graph, walked.drop("chain"), n, ties),
         ties.top(strangers_only(graph, chained), n),
@@ -63,14 +68,34 @@ def best_with_shortlists(graph: FriendGraph, ends: DataFrame, n: int, ties: Ties
     return _best_of(scores, n, ties)
 
 
-def _hub_chains(from_hubs: DataFrame, length: int) -> DataFrame:
-    """Each user's ``chain``: the largest hubs that list the user, largest first, with those links' weights."""
-    largest = top_per_group(from_hubs, ["user_id"], [F.desc("n_listed_by"), "middle"], length)
+def _plan_chains(graph: FriendGraph, ends: DataFrame, settings: Shortlisting) -> tuple[DataFrame, dict]:
+    """The ``chain`` of each user for whom one pays, with the total ``saving`` in paths and the ``longest`` length.
+
+    A chain spares the paths through its hubs. In return the user shares the cost of ranking each of its prefixes,
+    and every other path of the user is looked up once per hub.
+    """
+    sized = graph.join(ends, lister_counts(graph), "middle")
+    from_hubs = sized.where(F.col("n_listed_by") > settings.min_listers)
     link = F.struct(F.col("middle").alias("hub"), F.col("second_weight").alias("hub_weight"))
-    return materialize(largest.groupBy("user_id").agg(list_by_rank(link).alias("chain")), "chains")
+    longest = (
+        top_per_group(from_hubs, ["user_id"], [F.desc("n_listed_by"), "middle"], settings.chain_length)
+        .groupBy("user_id")
+        .agg(list_by_rank(link).alias("chain"), list_by_rank("n_listed_by").alias("listers"))
+        .join(sized.groupBy("user_id").agg(F.sum("n_listed_by").alias("n_paths")), "user_id")
+    )
+    carried = "slice(chain, 1, depth + 1) AS option", "listers[depth] AS n_listers", "n_paths"
+    options = materialize(_chain_prefixes(longest, *carried), "chain-options")
+    shared = salted_join(options, options.groupBy("prefix").count(), ["prefix"], hot_keys(options, "prefix"))
+
+    so_far, length = Window.partitionBy("user_id").orderBy("depth"), F.col("depth") + 1
+    spared, ranked = (F.sum(work).over(so_far) for work in ("n_listers", length * F.col("n_listers") / F.col("count")))
+    rated = shared.withColumn("saving", spared - settings.row_cost * (ranked + length * (F.col("n_paths") - spared)))
+    best = top_per_group(rated.where("saving > 0"), ["user_id"], [F.desc("saving"), "depth"], 1)
+    chains = best.selectExpr("user_id", "option AS chain", "saving")
+    return materialize_measured(chains, "chains", saving=F.sum("saving"), longest=F.max(F.size("chain")))
 
 
-def _chain_prefixes(chains: DataFrame) -> DataFrame:
+def _chain_prefixes(chains: DataFrame, *carried: str) -> DataFrame:
     """One row per user and hub: the ``prefix`` that ends there, and the ``chain`` of the ``depth`` hubs before.
 
     A lone hub's weight does not affect the order of its listers, so it is left out of the prefix as a ``scale``.
@@ -78,6 +103,7 @@ def _chain_prefixes(chains: DataFrame) -> DataFrame:
     links = chains.selectExpr("*", "posexplode(chain) AS (depth, link)").selectExpr(
         "user_id",
         "depth",
+        *carried,
         "link.hub AS middle",
         "if(depth = 0, 1, link.hub_weight) AS second_weight",
         "if(depth = 0, link.hub_weight, 1) AS scale",

@@ -83,8 +83,8 @@ class FriendGraph:
     """``user_id``, ``friend_id``, ``times_listed``: one row per distinct link."""
     degrees: DataFrame
     """``user_id``, ``n_lists``, ``n_listed_by``: the distinct links from and to each linked id."""
-    paths_per_link: float
-    """The number of two-link paths divided by the number of links."""
+    n_paths: float
+    """The number of two-link paths."""
     max_degree: int
 
     @classmethod
@@ -100,26 +100,16 @@ class FriendGraph:
                 F.count_if("is_source").alias("n_lists"), F.count_if(~F.col("is_source")).alias("n_listed_by")
             ),
             "degrees",
-            paths_per_link=F.try_divide(F.sum(lists.cast("double") * listed_by), F.sum(lists)),
+            n_paths=F.sum(lists.cast("double") * listed_by),
             max_degree=F.max(F.greatest(lists, listed_by)),
         )
-        return cls(links, degrees, measured["paths_per_link"] or 0.0, measured["max_degree"] or 0)
+        return cls(links, degrees, measured["n_paths"] or 0.0, measured["max_degree"] or 0)
 
     @classmethod
     def as_listed(cls, lists: DataFrame) -> "FriendGraph":
         """The graph exactly as the lists give it: directed, with repeats and self-links."""
         return cls.from_links(count_links(listings(lists)))
 
-    @classmethod
-    def around(cls, lists: DataFrame, users: DataFrame) -> "FriendGraph":
-        """As much of the listed graph as the recommendations for ``users`` depend on. The rest is not shuffled."""
-        entries = listings(lists)
-        middles = entries.join(users.toDF("friend_id"), "friend_id", "left_semi").select("user_id")
-        targets = materialize(middles.union(users).distinct().toDF("friend_id"), "targets")
-        on_paths = entries.join(targets, "friend_id", "left_semi")
-        own_lists = entries.join(users, "user_id", "left_semi").join(targets, "friend_id", "left_anti")
-        return cls.from_links(count_links(on_paths.unionByName(own_lists)))
-
     @classmethod
     def confirmed(cls, lists: DataFrame) -> "FriendGraph":
         """The graph of two-way friendships, each counted once in either direction."""

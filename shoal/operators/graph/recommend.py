@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.text import joined
 from shoal.operators.graph.hubs import Shortlisting, best_with_shortlists
-from shoal.operators.graph.links import FriendGraph, listings
+from shoal.operators.graph.links import FriendGraph
 from shoal.operators.graph.paths import PAIR, second_links
 from shoal.operators.graph.scoring import Ties, best_candidates
 from shoal.operators.ranking import list_by_rank
@@ -34,7 +34,7 @@ def recommend(
         ends = graph.join(ends, hubs.select(F.col("user_id").alias("middle")), "middle", how="left_anti")
 
     may_have_hubs = min(graph.max_degree, hub_limit or graph.max_degree) > shortlisting.min_listers
-    if not may_have_hubs or graph.paths_per_link < shortlisting.min_paths_per_link:
+    if not may_have_hubs or graph.n_paths < shortlisting.min_saving:
         return best_candidates(graph, ends, top_n, ties)
     return best_with_shortlists(graph, ends, top_n, ties, shortlisting)
 
@@ -57,12 +57,12 @@ def hit_rates(recommendations: DataFrame, later_lists: DataFrame) -> DataFrame:
     )
 
 
-def affected_users(lists: DataFrame, changed_links: DataFrame) -> DataFrame:
-    """The users whose candidates may differ now that links were added to, changed in or taken from ``lists``.
+def affected_users(graph: FriendGraph, changed_links: DataFrame) -> DataFrame:
+    """The users whose candidates may differ now that links were added to, changed in or taken from the graph.
 
     A link decides what its source already lists, ends paths to its target and starts paths to all whom its target
     lists.
     """
     targets = changed_links.select(F.col("friend_id").alias("user_id")).distinct()
-    beyond = listings(lists.join(targets, "user_id", "left_semi")).select("friend_id")
+    beyond = graph.join(graph.links, targets, "user_id", how="left_semi").select("friend_id")
     return changed_links.selectExpr("explode(array(user_id, friend_id)) AS user_id").union(beyond).distinct()

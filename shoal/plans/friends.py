@@ -83,7 +83,8 @@ def recommendation_refresh(spark: SparkSession, data_dir: str, output: str | Non
     store = _loaded_store(spark, data_dir, output)
     store.publish()
     store.deliver(read_table(spark, data_dir, "adjacency_lines"))
-    return store.refresh()
+    store.refresh()
+    return store.changes_since(0)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from shoal.jobs.friend_store import FriendStore
 from shoal.operators import joins
-from shoal.operators.graph import scoring
+from shoal.operators.graph import hubs, scoring
 from shoal.operators.graph.components import connected_components
 from shoal.operators.graph.hubs import Shortlisting
 from shoal.operators.graph.links import FriendGraph
@@ -78,8 +78,9 @@ def test_hot_ids_and_heavy_users_get_exact_recommendations(spark, low_limits):
 @pytest.mark.parametrize(
     ("seed", "ties", "shortlisting"),
     [
-        (1, Ties.TEXT_DESCENDING, Shortlisting(0, min_listers=8, chain_length=3, spare=2)),
-        (2, Ties.NUMBER_ASCENDING, Shortlisting(0, min_listers=2, chain_length=4, spare=1)),
+        (1, Ties.TEXT_DESCENDING, Shortlisting(0, row_cost=0, min_listers=8, chain_length=3, spare=2)),
+        (2, Ties.NUMBER_ASCENDING, Shortlisting(0, row_cost=0, min_listers=2, chain_length=4, spare=1)),
+        (3, Ties.TEXT_DESCENDING, Shortlisting(0, row_cost=1, min_listers=8)),
     ],
 )
 def test_shortlisting_hubs_changes_nothing(spark, low_limits, seed, ties, shortlisting):
@@ -88,6 +89,16 @@ def test_shortlisting_hubs_changes_nothing(spark, low_limits, seed, ties, shortl
     assert tuples(best) == brute_force.recommendations(lists, 4, shortest_first=ties is Ties.NUMBER_ASCENDING)
 
 
+@pytest.mark.parametrize(("n_hubs", "is_shortlisted"), [(24, False), (6, True)], ids=["own chains", "shared chain"])
+def test_hubs_are_shortlisted_only_where_users_share_them(spark, monkeypatch, n_hubs, is_shortlisted):
+    chance, lengths, shortlists = random.Random(0), [], hubs._shortlists
+    monkeypatch.setattr(hubs, "_shortlists", lambda *given: lengths.append(given[-1]) or shortlists(*given))
+    lists = both_ways(" ".join(f"u{user}-h{hub}" for user in range(200) for hub in chance.sample(range(n_hubs), 6)))
+    best = recommend(graph_of(spark, lists), shortlisting=Shortlisting(min_saving=1, min_listers=20))
+    assert tuples(best) == brute_force.recommendations(lists, 10)
+    assert lengths == ([6] if is_shortlisted else [])
+
+
 def test_a_hub_on_billions_of_paths_is_not_walked(spark):
     fans = [f"{number:05d}" for number in range(60_000)]
     best = recommend(graph_of(spark, [("hub", fans), *((fan, ["hub"]) for fan in fans)]), top_n=2)
