@@ -57,11 +57,17 @@ class SupportStore:
             self.supports.replace(frequent_itemsets(baskets, SupportRule.fixed(self.min_support), self.max_size))
 
     def deliver(self, records: DataFrame) -> DataFrame:
-        """Merge records into both tables. Returns the frequent sets with ``old_support`` and ``new_support``."""
+        """Merge records into both tables.
+
+        Returns the frequent sets with their ``new_support`` and the ``old_support`` of the initial load, so the same
+        delivery gives the same rows however often it is made.
+        """
         self.baskets.add(records)
         reflected = self.supports.version
-        before = Baskets.measure(self.baskets.read(reflected))
-        grown = Baskets.measure(self.baskets.changes(after=reflected))
-        refreshed = refresh_itemsets(self.supports.read(), before, grown, self.min_support, self.max_size)
+        refreshed = self._refreshed_from(reflected)
         self.supports.replace(refreshed.withColumnRenamed("new_support", "support"), self.baskets.version)
-        return refreshed
+        return self._refreshed_from(0) if reflected else refreshed
+
+    def _refreshed_from(self, version: int) -> DataFrame:
+        before, grown = map(Baskets.measure, (self.baskets.read(version), self.baskets.changes(after=version)))
+        return refresh_itemsets(self.supports.read(version), before, grown, self.min_support, self.max_size)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.baskets.itemsets import SupportRule, top_itemsets
-from shoal.operators.baskets.rules import MIN_SCALED_LIFT, mine_rules, strong_only
+from shoal.operators.baskets.rules import LIFT_FROM_CONFIDENCE, MIN_SCALED_LIFT, mine_rules, strong_only
 from shoal.session import run_together
 from shoal.sources.conditions import basket_records, read_conditions
 from shoal.storage.files import check_paths
-from shoal.storage.reports import write_itemset_report, write_rule_report
+from shoal.storage.reports import ranked_rule_lines, write_itemset_report, write_rule_report
 from shoal.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -58,3 +58,18 @@ def mine_conditions(
         spark, lambda: write_itemset_report(top, itemsets_path, top_n), lambda: write_rule_report(rules, rules_path)
     )
     return MiningRun(itemsets, top, rules, n_rejected)
+
+
+def report_rules(
+    records: DataFrame, path: str, support: SupportRule, min_scaled_lift: float = MIN_SCALED_LIFT
+) -> DataFrame:
+    """Write the rule report of basket records and return its ranked lines.
+
+    Every number is computed from the others step by step, so the report agrees with earlier ones to the last digit.
+    """
+    check_paths(records.sparkSession, outputs=[path])
+    rules = strong_only(mine_rules(records, support, lift=LIFT_FROM_CONFIDENCE).rules, min_scaled_lift)
+    _, lines = run_together(
+        records.sparkSession, lambda: write_rule_report(rules, path), lambda: ranked_rule_lines(rules)
+    )
+    return lines

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.operators import joins
 from shoal.session import shuffle_width
 from shoal.storage.scratch import materialize_measured
 
@@ -80,19 +82,28 @@ class Baskets:
         rows = narrow.unionByName(stripped.rows.drop("fingerprint"))
         return replace(self, rows=rows, widest=max(stripped.widest, WIDE_BASKET))
 
+    @cached_property
+    def hot_items(self) -> DataFrame | None:
+        """The items that too many baskets hold for one task, if there are any."""
+        if self.count <= joins.HOT_ROWS:
+            return None
+        return joins.hot_keys(self.rows.selectExpr("explode(items) AS item"), "item")
+
     def subsets(self, filters: Sequence[DataFrame | None]) -> DataFrame:
-        """Each basket's subsets of ``len(filters)`` items, added as the columns ``item_1``, ``item_2``, ...
+        """Each basket's subsets of ``len(filters)`` items, as the columns ``item_1``, ``item_2``, ... for ``items``.
 
         A subset grows by one item at a time and goes on only while it is in that step's filter, a table of some
         of the item columns so far. What is ruled out early is never extended.
         """
-        rows = self._first_items()
+        rows = self._first_items().drop("items")
         for position, allowed in enumerate(filters, start=1):
             if position > 1:
                 rows = _take_next_item(rows, position)
+            if position == len(filters):
+                rows = rows.drop("_rest", "_at")
             if allowed is not None:
-                rows = rows.join(allowed, allowed.columns, "left_semi")
-        return rows.drop("_rest", "_at")
+                rows = joins.salted_join(rows, allowed, allowed.columns, self.hot_items, "left_semi")
+        return rows
 
     def _first_items(self) -> DataFrame:
         """Every choice of a first item. The choices in a wide basket are dealt out over all tasks."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.baskets.baskets import Baskets, group_baskets, item_columns
 from shoal.operators.baskets.counting import given_sets, next_candidates
-from shoal.operators.baskets.itemsets import SupportRule, as_itemsets, as_level
+from shoal.operators.baskets.itemsets import as_itemsets, as_level
 from shoal.storage.scratch import materialize, materialize_measured
 
 
@@ -37,21 +37,11 @@ def support_gains(grown: Baskets, levels: Sequence[DataFrame]) -> DataFrame:
     return balances.agg(F.sum("support").alias("gain")).where("gain > 0")
 
 
-def pair_gains(grown: Baskets) -> DataFrame:
-    """The ``support`` that each set of up to two ``items`` gains. The empty set counts the new baskets."""
-    vocabulary = grown.rows.selectExpr("explode(items) AS item_1").distinct()
-    gains = as_itemsets([support_gains(grown, []), support_gains(grown, [vocabulary])])
-    new_baskets = grown.rows.where("size(added) = size(items)").selectExpr("array() AS items", "count(*) AS gain")
-    return gains.drop("k").unionByName(new_baskets).withColumnRenamed("gain", "support")
-
-
-def confident_pairs(supports: DataFrame, rule: SupportRule) -> DataFrame:
-    """The frequent pairs in a sum of ``pair_gains``, with the confidence of the rule in either direction."""
-    n_baskets = supports.where("size(items) = 0").agg(F.sum("support")).first()[0] or 0
+def confident_pairs(supports: DataFrame) -> DataFrame:
+    """The pairs in a table of frequent sets, with the confidence of the rule in either direction."""
     singles = as_level(supports, 1)
     return (
         as_level(supports, 2)
-        .where(F.col("support") >= rule.threshold(n_baskets))
         .join(singles.toDF("item_1", "support_1"), "item_1")
         .join(singles.toDF("item_2", "support_2"), "item_2")
         .selectExpr("item_1", "item_2", "support", "support / support_1 AS forward", "support / support_2 AS backward")

@@ -10,11 +10,16 @@ from shoal.operators.baskets.baskets import Baskets, item_columns
 from shoal.operators.baskets.counting import prefix_filters
 from shoal.operators.baskets.itemsets import SupportRule, as_level, count_itemsets, frequent_itemsets
 from shoal.operators.frames import union_all
+from shoal.operators.joins import salted_join
 from shoal.operators.ranking import top_per_group
 from shoal.session import run_together
 from shoal.storage.scratch import materialize
 
 MIN_SCALED_LIFT = 0.2
+# Two ways to round a lift. With one division, equal lifts get equal doubles; with three, it is exactly the printed
+# confidence over the printed prior.
+LIFT_IN_ONE_STEP = "(double(support) * prior_total) / (double(antecedent_support) * prior_count)"
+LIFT_FROM_CONFIDENCE = "confidence / prior"
 
 
 class Mined(NamedTuple):
@@ -24,14 +29,14 @@ class Mined(NamedTuple):
     rules: DataFrame
 
 
-def mine_rules(records: DataFrame, support: SupportRule, max_size: int = 3) -> Mined:
+def mine_rules(records: DataFrame, support: SupportRule, max_size: int = 3, lift: str = LIFT_IN_ONE_STEP) -> Mined:
     """Mine rows of ``basket_id`` and ``item``, rating the rules against each item's share of the records."""
     itemsets, priors = run_together(
         records.sparkSession,
         lambda: frequent_itemsets(Baskets.from_records(records), support, max_size),
         lambda: record_priors(records),
     )
-    return Mined(itemsets, with_lift(association_rules(itemsets), priors))
+    return Mined(itemsets, with_lift(association_rules(itemsets), priors, lift))
 
 
 def association_rules(itemsets: DataFrame) -> DataFrame:
@@ -60,17 +65,17 @@ def basket_priors(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     return as_level(itemsets, 1).selectExpr("item_1 AS item", "support AS prior_count", f"{n_baskets}L AS prior_total")
 
 
-def with_lift(rules: DataFrame, priors: DataFrame) -> DataFrame:
+def with_lift(rules: DataFrame, priors: DataFrame, lift: str = LIFT_IN_ONE_STEP) -> DataFrame:
     """Add the consequent's ``prior``, the ``interest``, the ``lift`` and the ``scaled_lift``.
 
     Interest is confidence minus prior and lift is confidence over prior. Scaled lift runs from 0 to 1 among the
-    rules of one size. Lift takes a single division, so rules whose lifts are equal get equal doubles.
+    rules of one size.
     """
     rated = rules.join(priors.withColumnRenamed("item", "consequent"), "consequent").selectExpr(
         *rules.columns,
         "prior_count / prior_total AS prior",
         "confidence - prior AS interest",
-        "(double(support) * prior_total) / (double(antecedent_support) * prior_count) AS lift",
+        f"{lift} AS lift",
     )
     rated = materialize(rated, "rules")
     # One row per rule size, so the broadcast is bounded.
@@ -85,16 +90,20 @@ def strong_only(rules: DataFrame, min_scaled_lift: float = MIN_SCALED_LIFT) -> D
 
 
 def suggest_items(baskets: Baskets, rules: DataFrame, n: int, max_antecedent: int = 2) -> DataFrame:
-    """Each basket's ``n`` likeliest missing items, by the highest confidence of a rule that applies."""
-    baskets = baskets.narrowed(rules.selectExpr("explode(array_append(antecedent, consequent))"))
+    """Each basket's ``n`` likeliest missing items, by the highest confidence of a rule that applies.
+
+    Only a basket's id goes with its subsets into the join with the rules; what it holds is struck out afterwards.
+    """
+    relevant = baskets.narrowed(rules.selectExpr("explode(antecedent)"))
     applied = []
     for size in range(1, max_antecedent + 1):
         level = as_level(rules.select("antecedent", "consequent", "confidence"), size, "antecedent")
-        matches = baskets.subsets([*prefix_filters(level, size - 1), None]).join(level, item_columns(size))
-        missing = matches.where("NOT array_contains(items, consequent)")
-        applied.append(missing.selectExpr("basket_id", "consequent AS item", "confidence"))
+        subsets = relevant.subsets([*(start.distinct() for start in prefix_filters(level, size - 1)), None])
+        matches = salted_join(subsets, level, item_columns(size), relevant.hot_items)
+        applied.append(matches.selectExpr("basket_id", "consequent AS item", "confidence"))
     best = union_all(applied).groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))
-    return top_per_group(best, ["basket_id"], [F.desc("confidence"), "item"], n)
+    held = baskets.rows.selectExpr("basket_id", "explode(items) AS item")
+    return top_per_group(best.join(held, held.columns, "left_anti"), ["basket_id"], [F.desc("confidence"), "item"], n)
 
 
 def check_on_holdout(itemsets: DataFrame, holdout: Baskets, max_size: int = 3) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoal.storage.scratch import materialize
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
@@ -18,6 +20,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def rank_all(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Every row with its ``rank`` from 1 in its group. The groups are sorted by all tasks together."""
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id(), "_one": F.lit(1)}
+    ordered = materialize(rows.orderBy(key, *order).withColumns(places), "ordered")
+    counted = running_total(ordered, "_one", [key], ["_block"], "_place")
+    return counted.select(*rows.columns, F.col("running_total").cast("int").alias("rank"))
+
+
 def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest values in the ``recency`` columns."""
     return top_per_group(rows, keys, [F.desc(name) for name in recency], 1).drop("rank")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoal.functions.text import joined
 from shoal.jobs.condition_store import ConditionStore, SupportStore
 from shoal.jobs.ingest import ingest_conditions
+from shoal.jobs.mine_conditions import report_rules
 from shoal.operators.baskets.baskets import Baskets, group_baskets
 from shoal.operators.baskets.frequencies import (
     estimate_supports,
@@ -153,6 +154,14 @@ def association_rules_unfiltered(spark: SparkSession, data_dir: str, output: str
     return save_table(_rated_rules(rules), output or scratch_path(spark, "rules"))
 
 
+def association_rules_report(
+    spark: SparkSession, data_dir: str, min_scaled_lift: float = 0.0, output: str | None = None
+) -> DataFrame:
+    """Write the text report of all rules, or of the stronger ones, and return its lines."""
+    path = output or scratch_path(spark, "rule-report")
+    return report_rules(_stored_records(spark, data_dir), path, RULE_SUPPORT, min_scaled_lift)
+
+
 def association_rules_patient_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest rules under textbook lift, where recurring diagnoses do not inflate the prior."""
     baskets = _baskets(spark, data_dir)

@@ -1,10 +1,12 @@
 """The text reports of itemsets and rules."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.text import joined
 from shoal.operators.frames import small_table
+from shoal.operators.ranking import rank_all
 
 # The report formats: section headings, and how sets and rules are written.
 ITEMSET_HEADING = "Top {top_n} frequent items K={k}:"
@@ -22,11 +24,28 @@ def itemset_line() -> Column:
     return F.concat_ws("\t", written, "support")
 
 
-def rule_line() -> Column:
-    """A rule such as ``(4, 17)->9``, then its scaled lift, lift, confidence and interest, separated by tabs."""
+def rule_name() -> Column:
+    """A rule such as ``(4,)->9`` or ``(4, 17)->9``."""
     pattern = F.when(F.col("k") == 2, ONE_ITEM_ANTECEDENT_FORMAT).otherwise(SET_FORMAT)
-    rule = F.concat_ws(RULE_ARROW, F.printf(pattern, joined("antecedent", ITEM_SEPARATOR)), "consequent")
-    return F.concat_ws("\t", rule, "scaled_lift", "lift", "confidence", "interest")
+    return F.concat_ws(RULE_ARROW, F.printf(pattern, joined("antecedent", ITEM_SEPARATOR)), "consequent")
+
+
+def rule_line() -> Column:
+    """A rule, then its scaled lift, lift, confidence and interest, separated by tabs.
+
+    Numbers are written as Python writes them, with the fewest digits that read back unchanged; Java may use more.
+    """
+
+    @F.arrow_udf("string")
+    def shortest_forms(measures: pa.Array) -> pa.Array:
+        return pa.array(["\t".join(map(repr, row)) for row in measures.to_pylist()], pa.string())
+
+    return F.concat_ws("\t", rule_name(), shortest_forms(F.array("scaled_lift", "lift", "confidence", "interest")))
+
+
+def ranked_rule_lines(rules: DataFrame) -> DataFrame:
+    """Each ``rule`` with its report ``line`` and its ``rank`` from 1 in the section of its size ``k``."""
+    return rank_all(rules, "k", _rule_order()).select("k", "rank", rule_name().alias("rule"), rule_line().alias("line"))
 
 
 def write_itemset_report(ranked: DataFrame, path: str, top_n: int, max_size: int = 3) -> None:
@@ -38,8 +57,11 @@ def write_itemset_report(ranked: DataFrame, path: str, top_n: int, max_size: int
 def write_rule_report(rules: DataFrame, path: str, max_size: int = 3) -> None:
     """Write rules under one heading per size, by descending scaled lift."""
     headings = {k: RULE_HEADING.format(k=k) for k in range(2, max_size + 1)}
-    order = [F.desc("scaled_lift"), F.col("antecedent"), F.col("consequent")]
-    _write_sections(rules, rule_line(), order, headings, path)
+    _write_sections(rules, rule_line(), _rule_order(), headings, path)
+
+
+def _rule_order() -> list[Column]:
+    return [F.desc("scaled_lift"), F.col("antecedent"), F.col("consequent")]
 
 
 def _write_sections(rows: DataFrame, line: Column, order: list[Column], headings: dict[int, str], path: str) -> None:

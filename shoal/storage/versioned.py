@@ -13,7 +13,8 @@ from shoal.storage.commits import Commit, CommitLog
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
-# A keyed table is rewritten once this many change sets lie on top of its snapshot.
+# A keyed table is rewritten once this many change sets, and half of all so far, lie on top of its snapshot.
+# Rewrites thus grow rarer as the table grows, and their cost per change stays the same.
 COMPACT_AFTER = 16
 
 
@@ -74,7 +75,7 @@ class VersionedTable:
         removed = F.lit(False) if remove_if is None else remove_if
         marks = [removed.alias("_removed"), F.lit(number).cast("bigint").alias("_version")]
         self._write(rows.select(*self.columns, *marks), number, CHANGES)
-        if len(self._live_commits(number)[1]) >= COMPACT_AFTER:
+        if len(self._live_commits(number)[1]) >= max(COMPACT_AFTER, number / 2):
             self._write(self.read(), number, SNAPSHOT)
 
     def _next_number(self, version: int | None) -> int | None:

@@ -32,6 +32,9 @@ class StreamingJob(ABC):
     Batch n writes version n + 1 of each table; version 0 is left for an initial load. After a stop Spark hands over
     the unfinished batch again, and the tables that already hold its version ignore it. Nothing else may write to
     these tables. No job sets a watermark, because input counts however late it is.
+
+    What a job must remember of earlier input is kept in Spark's keyed state, so a batch never rereads the history.
+    Spark saves that state as the batch is read, so ``process`` must read a stateful batch whole, even in a replay.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,7 +51,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch at an interval such as '5 minutes'. Without one, stop once the waiting input is done."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/_checkpoint")
         with _state_on_disk(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -9,7 +9,6 @@ from shoal.operators.clustering.summaries import STATISTICS_SCHEMA, pool, summar
 from shoal.operators.genres import TOP_N, title_counts, top_titles
 from shoal.session import run_together
 from shoal.sources.features import mean_features
-from shoal.sources.tables import SCHEMAS
 from shoal.storage.scratch import materialize
 from shoal.storage.versioned import RunningTotals, VersionedTable
 from shoal.streaming.base import StreamingJob
@@ -49,13 +48,15 @@ class SummaryStream(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, points: DataFrame):
         super().__init__(spark, path)
         self.points = points
-        self.members = VersionedTable(spark, f"{path}/members", SCHEMAS["cluster_members"])
         self.summaries = VersionedTable(spark, f"{path}/summaries", _SUMMARIES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Let only the first arrival of each member through."""
+        return stream.dropDuplicates(["cluster_id", "track_id"])
+
     def process(self, batch: DataFrame, version: int) -> None:
-        """Pool the summaries of the members not seen before into the table."""
-        self.members.append(batch.distinct().join(self.members.read(), batch.columns, "left_anti"), version)
-        gains = summarize(self.points.join(self.members.changes(after=version - 1), "track_id"))
+        """Pool the summaries of the new members into the table."""
+        gains = summarize(self.points.join(materialize(batch, "batch"), "track_id"))
         self.summaries.replace(pool(self.summaries.read().unionByName(gains)), version)
 
 

@@ -1,18 +1,21 @@
 """Condition records, frequencies and frequent pairs kept current from a stream."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoal.functions.numbers import utc_day
-from shoal.jobs.condition_store import BasketTable
-from shoal.operators.baskets.baskets import Baskets
-from shoal.operators.baskets.incremental import confident_pairs, pair_gains
+from shoal.operators.baskets.baskets import WIDE_BASKET
+from shoal.operators.baskets.incremental import confident_pairs
 from shoal.operators.baskets.itemsets import RULE_SUPPORT, SupportRule
 from shoal.session import run_together
 from shoal.sources.conditions import HEADER, basket_records, diagnoses, parse_condition_lines
 from shoal.sources.lines import OK, accepted
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES, SCHEMAS
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize, materialize_measured
 from shoal.storage.versioned import RunningTotals, VersionedTable
 from shoal.streaming.base import StreamingJob
 
@@ -55,37 +58,69 @@ class ConditionFrequencyStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.baskets = BasketTable(spark, f"{path}/baskets")
         self.frequencies = RunningTotals(spark, f"{path}/frequencies", "code bigint", ["support", "n_records"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Count every record, and a patient only with the first record of a code."""
+        records = basket_records(stream)
+        firsts = records.dropDuplicates().selectExpr("item AS code", "1 AS support", "0 AS n_records")
+        return firsts.union(records.selectExpr("item", "0", "1"))
+
     def process(self, batch: DataFrame, version: int) -> None:
-        """Count every record, and a patient only for the codes that are new to the patient's basket."""
-        self.baskets.add(basket_records(batch), version)
-        firsts = self.baskets.changes(after=version - 1).selectExpr("explode(added) AS code", "1 AS support")
-        records = diagnoses(batch).selectExpr("code", "1 AS n_records")
-        self.frequencies.add(firsts.unionByName(records, allowMissingColumns=True), version)
+        """Add the batch's counts to the table."""
+        gains = batch.groupBy("code").sum("support", "n_records").toDF(*self.frequencies.columns)
+        self.frequencies.add(materialize(gains, "batch"), version)
 
 
 class FrequentPairStream(StreamingJob):
     """Keeps the frequent ``pairs`` of codes, with the confidence in both directions, while baskets grow.
 
-    The threshold rises with the number of patients and any pair may yet reach it, so ``supports`` counts every pair
-    that has occurred. Its size is bounded by the vocabulary of codes, not by the records.
+    Any pair may yet become frequent, so the state counts every pair that has occurred. But the threshold only rises,
+    so a set that is frequent after a batch either was so before or has just gained, and only those are looked at.
     """
 
     def __init__(self, spark: SparkSession, path: str, support: SupportRule = RULE_SUPPORT):
         super().__init__(spark, path)
         self.support = support
-        self.baskets = BasketTable(spark, f"{path}/baskets")
-        self.supports = RunningTotals(spark, f"{path}/supports", "items array<bigint>", ["support"])
+        self.supports = VersionedTable(spark, f"{path}/supports", "items array<bigint>, support bigint")
         self.pairs = VersionedTable(
             spark,
             f"{path}/pairs",
             "code_a bigint, code_b bigint, support bigint, confidence_ab double, confidence_ba double",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The new ``support`` of each set of up to two ``items`` that gains. The empty set counts the patients."""
+        by_patient = basket_records(stream).dropDuplicates().groupBy("basket_id")
+        schemas = "basket_id string, items array<bigint>, n_held int", "items array<bigint>"
+        grown = by_patient.applyInPandasWithState(_grow_basket, *schemas, "append", GroupStateTimeout.NoTimeout)
+        pairs = "transform(slice(items, 1, place), other -> sort_array(array(other, items[place])))"
+        return (
+            grown.selectExpr("items", "n_held", "xxhash64(basket_id, n_held) AS hand")
+            .repartition("hand")
+            .selectExpr("items", "explode(sequence(n_held, size(items) - 1)) AS place")
+            .selectExpr(f"explode(array_append(if(place = 0, array(array()), {pairs}), array(items[place]))) AS gained")
+            .groupBy(F.col("gained").alias("items"))
+            .agg(F.count("*").alias("support"))
+        )
+
     def process(self, batch: DataFrame, version: int) -> None:
-        """Add the pairs that the batch's new codes complete, and publish those that are frequent now."""
-        self.baskets.add(basket_records(batch), version)
-        self.supports.add(pair_gains(Baskets.measure(self.baskets.changes(after=version - 1))), version)
-        self.pairs.replace(confident_pairs(self.supports.read(), self.support).toDF(*self.pairs.columns), version)
+        """Keep the sets that are frequent now in ``supports``, and publish the pairs among them."""
+        current = batch.union(self.supports.read()).groupBy("items").agg(F.max("support").alias("support"))
+        current, measured = materialize_measured(current, "batch", n_patients=F.max("support"))
+        is_frequent = F.col("support") >= self.support.threshold(measured["n_patients"] or 0)
+        run_together(
+            self.spark,
+            lambda: self.supports.replace(current.where(is_frequent | (F.size("items") == 0)), version),
+            lambda: self.pairs.replace(confident_pairs(current.where(is_frequent)).toDF(*self.pairs.columns), version),
+        )
+
+
+def _grow_basket(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A basket's ``items`` in order of arrival, the first ``n_held`` not being new. Many new ones take several rows."""
+    held = list(state.get[0]) if state.exists else []
+    items = held + sorted(item for rows in arrivals for item in rows["item"].tolist())
+    state.update((items,))
+    starts = range(len(held), len(items), WIDE_BASKET)
+    rows = [(key[0], items[: start + WIDE_BASKET], start) for start in starts]
+    yield pd.DataFrame(rows, columns=["basket_id", "items", "n_held"])

@@ -1,8 +1,13 @@
 """Friend lists and recommendations kept current from a stream of adjacency lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal.jobs.friend_store import FriendStore
+from shoal.session import run_together
+from shoal.sources.adjacency import parse_adjacency_lines
+from shoal.sources.lines import accepted, rejected
+from shoal.storage.scratch import materialize
 from shoal.streaming.base import StreamingJob
 
 
@@ -13,20 +18,36 @@ class FriendListStream(StreamingJob):
         super().__init__(spark, path)
         self.store = FriendStore(spark, path)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The malformed lines, and the newest list so far of each user who has sent one."""
+        parsed = parse_adjacency_lines(stream)
+        latest = F.max(F.struct("sent_at", "line_id", "friends", "status")).alias("latest")
+        lists = accepted(parsed).groupBy("user_id").agg(latest).select("user_id", "latest.*")
+        return lists.unionByName(rejected(parsed), allowMissingColumns=True)
+
     def process(self, batch: DataFrame, version: int) -> None:
-        """Upsert the batch's newer lists and quarantine its malformed lines."""
-        self.store.deliver(batch, version)
+        """Upsert the lists and quarantine the malformed lines."""
+        batch, lists, quarantine = materialize(batch, "batch"), self.store.lists, self.store.quarantine
+        run_together(
+            self.spark,
+            lambda: lists.upsert(accepted(batch).withColumn("origin", F.lit("inserted")), version),
+            lambda: quarantine.upsert(rejected(batch).select(quarantine.columns).distinct(), version),
+        )
+
 
+class RecommendationStream(StreamingJob):
+    """Publishes recommendations for the ``stored_lists`` and keeps ``store.recommendations`` current.
 
-class RecommendationStream(FriendListStream):
-    """Publishes recommendations for the ``stored_lists`` and keeps ``store.recommendations`` current."""
+    Unlike the other jobs it reads all lists in every batch, since a changed link can matter anywhere near it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, stored_lists: DataFrame):
         super().__init__(spark, path)
+        self.store = FriendStore(spark, path)
         self.store.lists.load(stored_lists)
         self.store.publish()
 
     def process(self, batch: DataFrame, version: int) -> None:
         """Apply the batch, then upsert the users whose candidates changed and remove those left without any."""
-        super().process(batch, version)
+        self.store.deliver(batch, version)
         self.store.refresh()

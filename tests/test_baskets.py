@@ -1,12 +1,14 @@
 """Itemsets, rules and their estimates, on both ways of counting."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoal.jobs.condition_store import SupportStore
+from shoal.operators import joins
 from shoal.operators.baskets import baskets as basket_operators
 from shoal.operators.baskets import counting
 from shoal.operators.baskets.baskets import Baskets
@@ -14,8 +16,9 @@ from shoal.operators.baskets.frequencies import estimate_supports, sketch_suppor
 from shoal.operators.baskets.itemsets import RULE_SUPPORT, SupportRule, count_itemsets, frequent_itemsets
 from shoal.operators.baskets.rules import association_rules, basket_priors, mine_rules, suggest_items, with_lift
 from shoal.plans import conditions, conditions_sql
+from shoal.storage.reports import rule_line
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, table, tuples
+from tests.support import assert_same_rows, folder_text, run_sql, table, tuples
 
 
 def records_of(spark, baskets: dict):
@@ -92,6 +95,67 @@ def test_a_wide_basket_is_not_offered_what_it_holds(spark, monkeypatch):
     assert tuples(suggest_items(baskets, rules, 3)) == expected
 
 
+def test_no_basket_crosses_the_rule_join_and_a_hot_code_is_spread(spark, monkeypatch, no_broadcast, capsys):
+    monkeypatch.setattr(joins, "HOT_ROWS", 20)
+    baskets = Baskets.from_records(records_of(spark, {f"p{n}": [1, 2 + n % 10] for n in range(100)}))
+    rules = table(spark, "antecedent array<bigint>, consequent bigint, confidence double", [([1], 2, 0.5)])
+    suggested = suggest_items(baskets, rules, 3, max_antecedent=1)
+    suggested.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\n(Input.*)\n(.*)", capsys.readouterr().out)
+    assert not any("items#" in columns or "_rest#" in columns for columns, _ in shuffles)
+    assert [bool(re.search(r"item_1#\w+, _parts#", keys)) for _, keys in shuffles if "item_1" in keys] == [True, True]
+    assert tuples(baskets.hot_items.select("item")) == [(1,)] and suggested.count() == 90
+
+
+@pytest.mark.parametrize(
+    ("scaled", "lift", "confidence", "interest"),
+    [
+        (0.8433124538205939, 3183.362443778111, Fraction(1), 0.9996858667469818),
+        (0.28205867352975716, 1064.9786179801638, Fraction(1633, 3035), 0.5375507861223373),
+    ],
+)
+def test_the_formulas_reproduce_rows_of_an_earlier_report(spark, scaled, lift, confidence, interest):
+    # The prior of that report's strongest rule, and the lowest lift that its scaled values imply.
+    top_prior = 1 - 0.9997350825265027
+    lowest_lift = (3183.362443778111 - 0.8433124538205939 * 3774.7604444444446) / (1 - 0.8433124538205939)
+    shares = [(1, 1, 1, top_prior), (2, 1, 10, 0.1 / lowest_lift)]
+    shares.append((3, *confidence.as_integer_ratio(), confidence - interest))
+    rules = table(spark, "consequent bigint, support bigint, antecedent_support bigint, share double", shares)
+    priors = rules.selectExpr("consequent AS item", "share AS prior_count", "1 AS prior_total")
+    rated = with_lift(rules.selectExpr("*", "2 AS k", "support / antecedent_support AS confidence"), priors)
+    [row] = tuples(rated.where("consequent = 3").select("scaled_lift", "lift", "interest"))
+    assert row == pytest.approx((scaled, lift, interest), rel=1e-9)
+
+
+def test_rule_numbers_are_written_in_their_shortest_form(spark):
+    measures = "scaled_lift double, lift double, confidence double, interest double"
+    rows = [(2, [4], 9, 0.0, 2e23, 0.0001, -1.25e-07), (3, [4, 17], 9, 1.0, 12345678.9, 5e-05, 1e16)]
+    rules = table(spark, f"k int, antecedent array<bigint>, consequent bigint, {measures}", rows)
+    assert tuples(rules.select("k", rule_line())) == [
+        (2, "(4,)->9\t0.0\t2e+23\t0.0001\t-1.25e-07"),
+        (3, "(4, 17)->9\t1.0\t12345678.9\t5e-05\t1e+16"),
+    ]
+
+
+def test_the_rule_report_lists_every_rule_in_rank_order_to_the_last_digit(spark, data_dir, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ranked = tuples(conditions.association_rules_report(spark, data_dir, output=str(tmp_path / "report")))
+    rules = run_sql(conditions_sql.ASSOCIATION_RULES_UNFILTERED, data_dir).to_pandas().eval("lift = confidence / prior")
+    sections = []
+    for k, level in rules.groupby("k"):
+        level["scaled"] = (level.lift - level.lift.min()) / (level.lift.max() - level.lift.min())
+        expected = {
+            f"{tuple(map(int, rule.antecedent.split(',')))}->{rule.consequent}\t"
+            f"{rule.scaled}\t{rule.lift}\t{rule.confidence}\t{rule.interest}"
+            for rule in level.itertuples()
+        }
+        _, ranks, _, lines = zip(*(row for row in ranked if row[0] == k))
+        assert set(lines) == expected and ranks == tuple(range(1, len(level) + 1))
+        assert list(lines) == sorted(lines, key=lambda line: -float(line.split("\t")[1]))
+        sections.append("".join(f"{line}\n" for line in (f"Association rules for K={k}:", *lines)))
+    assert folder_text(tmp_path / "report") == "\n".join(sections)
+
+
 def test_refreshed_supports_equal_a_recount_and_a_repeated_delivery_adds_nothing(spark, tmp_path, either_way):
     stored = uneven_baskets(seed=2)
     delivered = {key: {1, 2, 77} for key in ("s1", "s2", "w0", "w1", "new1")} | {"new2": {*range(12), 77}}
@@ -101,9 +165,9 @@ def test_refreshed_supports_equal_a_recount_and_a_repeated_delivery_adds_nothing
 
     store = SupportStore(spark, str(tmp_path), min_support=6)
     store.load(Baskets.from_records(records_of(spark, stored)))
-    for before in (old, new):
+    for _ in range(2):
         refreshed = by_items(store.deliver(records_of(spark, delivered)), "old_support", "new_support")
-        assert refreshed == {items: [before[items], new[items]] for items in frequent}
+        assert refreshed == {items: [old[items], new[items]] for items in frequent}
     assert by_items(store.supports.read(), "support") == {items: [new[items]] for items in frequent}
 
 

@@ -1,5 +1,6 @@
 """Every stream ends at the batch result, although its input comes shuffled and it is stopped in mid-batch."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,15 @@ from shoal.operators.clustering.summaries import name_positions
 from shoal.plans import catalog_sql, conditions_sql, friends_sql, stored_clusters_sql
 from shoal.plans.stored_clusters import StoredClusters
 from shoal.sources.adjacency import stored_lists
-from shoal.sources.tables import read_table, read_tables, table_path
+from shoal.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from shoal.storage import commits
-from shoal.storage.files import create_marker
+from shoal.storage.files import create_file
 from shoal.streaming.base import parquet_stream
 from shoal.streaming.clusters import AssignmentStream, BfrStream, SummaryStream, TopGenreStream
 from shoal.streaming.conditions import ConditionFrequencyStream, ConditionIngestStream, FrequentPairStream
 from shoal.streaming.friends import FriendListStream, RecommendationStream
 from tests import brute_force
-from tests.support import assert_matches_sql, labels_of, run_sql, tuples
+from tests.support import assert_matches_sql, labels_of, points_table, rows_read, run_sql, tuples, write_parquet
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def stream_with_a_stop(spark, tmp_path, monkeypatch):
         def fail_on_one_table(session, path: str) -> None:
             if Path(path).parts[-3:-1] == (failing, "_commits"):
                 raise OSError("made-up outage")
-            create_marker(session, path)
+            create_file(session, path)
 
         inbox.mkdir()
         pq.write_table(rows.take(first), inbox / "0.parquet")
@@ -46,7 +47,7 @@ def stream_with_a_stop(spark, tmp_path, monkeypatch):
         for number, part in enumerate(later, start=1):
             pq.write_table(rows.take(part), inbox / f"{number}.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-            patch.setattr(commits, "create_marker", fail_on_one_table)
+            patch.setattr(commits, "create_file", fail_on_one_table)
             catch_up()
         return catch_up()
 
@@ -116,3 +117,26 @@ def test_bfr_waits_for_enough_points_and_clusters_each_once(stream_with_a_stop,
     labels = labels_of(job.run.finish().assignments, points)
     assert set(labels) == set(range(11))
     assert brute_force.squared_error(points.to_numpy(), labels) <= 1.5 * best_error
+
+
+@pytest.mark.parametrize(
+    ("job_class", "source", "row"),
+    [
+        (FriendListStream, "adjacency_lines", lambda n: (n, datetime(2025, 1, 1, tzinfo=UTC), f"{n}\t1")),
+        (ConditionFrequencyStream, "conditions", lambda n: (None, None, str(n // 2), None, n % 4, None)),
+        (FrequentPairStream, "conditions", lambda n: (None, None, str(n // 2), None, n, None)),
+        (SummaryStream, "cluster_members", lambda n: (n % 2, n)),
+    ],
+    ids=["lists", "frequencies", "pairs", "summaries"],
+)
+def test_a_batch_does_not_read_the_history(spark, tmp_path, set_conf, job_class, source, row):
+    set_conf("spark.sql.shuffle.partitions", 1)
+    for batch in range(20):
+        rows = map(row, range(50 * batch, 50 * batch + 50))
+        write_parquet(tmp_path / "in" / f"{batch}.parquet", SCHEMAS[source], rows)
+    static = [points_table(spark, np.ones((1000, 1)))] if job_class is SummaryStream else []
+    job = job_class(spark, str(tmp_path / "job"), *static)
+    process, reads = job.process, []
+    job.process = lambda *batch, **version: reads.append(rows_read(spark, lambda: process(*batch, **version)))
+    job.catch_up(parquet_stream(spark, str(tmp_path / "in"), SCHEMAS[source], files_per_batch=1))
+    assert len(reads) == 20 and 0 < reads[-1] <= reads[1] and np.median(reads) <= reads[1]
