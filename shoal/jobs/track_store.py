@@ -57,3 +57,9 @@ class SummaryStore:
         added = self.decisions.changes(after=reflected).where("cluster_id IS NOT NULL")
         self.summaries.replace(pool(summaries.unionByName(summarize(added))), version)
         return added
+
+    def growth_since_load(self) -> DataFrame:
+        """The current summaries, with the ``n_added`` points that each cluster has gained since the initial load."""
+        loaded = self.summaries.read(0).selectExpr("cluster_id", "position", "n_points AS n_loaded")
+        grown = self.summaries.read().join(loaded, ["cluster_id", "position"])
+        return grown.selectExpr("* EXCEPT (n_loaded)", "n_points - n_loaded AS n_added")

@@ -6,6 +6,7 @@ A cluster holds each listed track with usable features once. Clusters may overla
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.jobs.catalog_store import CatalogStore
 from shoal.jobs.track_store import SummaryStore
 from shoal.operators.clustering.bfr import FEW_POINTS, BfrModel, fold_leftovers, route_points
 from shoal.operators.clustering.kmeans import refine_clusters
@@ -13,11 +14,13 @@ from shoal.operators.clustering.merging import merge_close, ward_merges
 from shoal.operators.clustering.nearest import Distance, assign_if_close, pair_distances
 from shoal.operators.clustering.quality import average_metrics, cluster_metrics, exemplars
 from shoal.operators.clustering.summaries import Summaries, member_points, name_positions, summarize, unlisted_points
+from shoal.operators.clustering.validity import label_agreement, silhouettes
 from shoal.operators.clustering.ward import merge_table
 from shoal.operators.frames import small_table
+from shoal.operators.joins import lookup_join
 from shoal.sources.features import stored_features
-from shoal.sources.tables import read_table
-from shoal.storage.scratch import materialize, save_table, scratch_path
+from shoal.sources.tables import read_table, read_tables
+from shoal.storage.scratch import materialize, materialize_counted, save_table, scratch_path
 
 
 class StoredClusters:
@@ -58,6 +61,27 @@ def cluster_exemplar_tracks(spark: SparkSession, data_dir: str, n: int = 10) ->
     return titled.select("cluster_id", "side", "rank", "track_id", "title", "distance")
 
 
+def track_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each track fits its cluster than the next best, to find misplaced tracks and overlaps."""
+    return silhouettes(StoredClusters(spark, data_dir).member_points)
+
+
+def cluster_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the clusters agree with the editors' top genres: purity, mutual information and Rand index."""
+    members, tracks = read_tables(spark, data_dir, "cluster_members", "tracks")
+    labels = tracks.selectExpr("track_id", "track__genre_top AS label").dropna()
+    return label_agreement(members.distinct().join(labels, "track_id"))
+
+
+def catalog_delivery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Place the delivered tracks in the stored clusters, rewrite the member file and rank the genres anew."""
+    tracks, members, genres = read_tables(spark, data_dir, "tracks", "cluster_members", "genres")
+    features = stored_features(spark, data_dir)
+    store = CatalogStore(spark, output or scratch_path(spark, "catalog"), features, tracks, members)
+    store.deliver(*read_tables(spark, data_dir, "feature_lines", "track_lines"))
+    return store.describe(genres)
+
+
 def nearest_summary_assignment(spark: SparkSession, data_dir: str, distance: Distance = Distance()) -> DataFrame:
     """Each unclustered track's nearest cluster by Mahalanobis distance, assigned only if it is close."""
     stored = StoredClusters(spark, data_dir)
@@ -75,11 +99,12 @@ def bfr_point_routing(spark: SparkSession, data_dir: str, output: str | None = N
     Clusters of two or three points act as side clusters. One-point clusters dissolve, so their tracks wait too.
     """
     stored = StoredClusters(spark, data_dir)
-    summaries = Summaries.collect(stored.summaries)
-    standing = summaries[summaries.counts > 1]
-    is_main = standing.counts > FEW_POINTS
-    settled = stored.members.join(F.broadcast(small_table(spark, "cluster_id bigint", standing.ids)), "cluster_id")
-    routed = route_points(unlisted_points(stored.points, settled), standing[is_main], standing[~is_main])
+    standing = materialize(stored.summaries.where("n_points > 1"), "summaries")
+    standing_ids = materialize_counted(standing.where("position = 0").select("cluster_id"), "cluster-ids")
+    settled = lookup_join(stored.members, *standing_ids, ["cluster_id"], "left_semi")
+    is_main = F.col("n_points") > FEW_POINTS
+    main, side = Summaries.pages(standing.where(is_main)), Summaries.pages(standing.where(~is_main))
+    routed = route_points(unlisted_points(stored.points, settled), main, side, len(stored.names), Distance())
     saved = save_table(routed, output or scratch_path(spark, "routed"), partition_by="destination")
     return saved.select("track_id", "destination", "cluster_id")
 
@@ -89,11 +114,9 @@ def cluster_summary_update(spark: SparkSession, data_dir: str, output: str | Non
     stored = StoredClusters(spark, data_dir)
     store = SummaryStore(spark, output or scratch_path(spark, "summaries"), len(stored.names))
     store.load(stored.summaries)
-    gains = store.absorb(stored.unlisted).groupBy("cluster_id").count()
-    updated = name_positions(store.summaries.read(), stored.names).join(gains, "cluster_id", "left")
-    return updated.selectExpr(
-        "cluster_id", "feature", "coalesce(count, 0) AS n_added", "n_points", "value_sum", "square_sum"
-    )
+    store.absorb(stored.unlisted)
+    updated = name_positions(store.growth_since_load(), stored.names)
+    return updated.select("cluster_id", "feature", "n_added", "n_points", "value_sum", "square_sum")
 
 
 def summary_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:

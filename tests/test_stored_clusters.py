@@ -11,9 +11,10 @@ from shoal.operators.clustering import summaries
 from shoal.operators.clustering.nearest import Distance, assign_if_close
 from shoal.operators.clustering.quality import cluster_metrics
 from shoal.operators.clustering.summaries import pool, summarize
+from shoal.operators.clustering.validity import label_agreement, silhouettes
 from shoal.plans import stored_clusters, stored_clusters_sql
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, points_table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, points_table, table, tuples
 
 SQUARE = [(0, 0), (4, 0), (0, 4), (4, 4)]
 
@@ -63,15 +64,16 @@ def test_a_point_exactly_at_the_limit_is_not_close(spark):
     [
         (stored_clusters.nearest_summary_assignment, stored_clusters_sql.NEAREST_SUMMARY_ASSIGNMENT),
         (stored_clusters.summary_pair_distances, stored_clusters_sql.SUMMARY_PAIR_DISTANCES),
+        (stored_clusters.bfr_point_routing, stored_clusters_sql.BFR_POINT_ROUTING),
     ],
-    ids=["nearest", "pairs"],
+    ids=["nearest", "pairs", "routing"],
 )
 def test_summaries_too_large_to_send_at_once_are_paged(spark, awkward_dir, monkeypatch, plan, sql):
     monkeypatch.setattr(summaries, "MAX_CELLS", 70)
     assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
 
 
-def test_greedy_merge_compares_with_the_grown_cluster(spark, data_dir):
+def test_greedy_merge_compares_with_the_grown_cluster_and_saves_it(spark, data_dir, tmp_path):
     clusters, owners = brute_force.read_clusters(data_dir), {}
     for key in clusters:
         if owners.setdefault(key, key) == key:
@@ -79,7 +81,9 @@ def test_greedy_merge_compares_with_the_grown_cluster(spark, data_dir):
                 if brute_force.cluster_distance(clusters[key], clusters[other]) < 7.84:
                     clusters[key], owners[other] = pd.concat([clusters[key], clusters[other]]), key
     expected = sorted((key, owner, len(clusters[owner])) for key, owner in owners.items())
-    assert tuples(stored_clusters.greedy_summary_merge(spark, data_dir)) == expected
+    assert tuples(stored_clusters.greedy_summary_merge(spark, data_dir, str(tmp_path / "merged"))) == expected
+    saved = pd.read_parquet(tmp_path / "merged").pivot(index="cluster_id", columns="position", values="centroid")
+    assert np.allclose(saved, [clusters[owner].mean() for owner in sorted(set(owners.values()))])
 
 
 def test_leftovers_enter_the_nearest_grown_main_cluster(spark, data_dir):
@@ -120,3 +124,56 @@ def test_absorbing_the_same_points_again_changes_nothing(spark, tmp_path):
     assert [row[:5] for row in grown] == [(7, 0, 5, 10.0, 36.0), (7, 1, 5, 15.0, 81.0)]
     assert store.absorb(points).isEmpty()
     assert_same_rows(tuples(store.summaries.read()), grown)
+
+
+@pytest.mark.parametrize("max_cells", [summaries.MAX_CELLS, 70], ids=["whole", "paged"])
+def test_silhouettes_equal_those_from_all_pairs(spark, awkward_dir, monkeypatch, max_cells):
+    monkeypatch.setattr(summaries, "MAX_CELLS", max_cells)
+    clusters, expected = brute_force.read_clusters(awkward_dir), []
+    for key, cluster in clusters.items():
+        for track_id, point in cluster.iterrows():
+            sums = {other: np.square(members - point).to_numpy().sum() for other, members in clusters.items()}
+            own = sums.pop(key) / max(len(cluster) - 1, 1)
+            nearest, neighbour = min((total / len(clusters[other]), other) for other, total in sums.items())
+            expected.append((key, track_id, neighbour, (nearest - own) / max(own, nearest) * (len(cluster) > 1)))
+    assert_same_rows(tuples(stored_clusters.track_silhouettes(spark, awkward_dir)), expected)
+
+
+@pytest.mark.parametrize(("n_clusters", "expected"), [(1, {None}), (2, {0.0})])
+def test_silhouettes_of_equal_points(spark, n_clusters, expected):
+    members = points_table(spark, [[0.1]] * 4).selectExpr("*", f"track_id % {n_clusters} AS cluster_id")
+    assert {row.silhouette for row in silhouettes(members).collect()} == expected
+
+
+def test_agreement_with_the_genres_equals_that_from_all_pairs(spark, data_dir):
+    members, tracks = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("cluster_members", "tracks"))
+    entries = members.drop_duplicates().merge(tracks)[["cluster_id", "track__genre_top"]].dropna()
+    clusters, labels = (entries[name].factorize()[0] for name in entries)
+
+    def entropy(*columns: str) -> float:
+        shares = entries.value_counts(list(columns), normalize=True)
+        return -(shares @ np.log(shares))
+
+    entropies = sum(map(entropy, entries))
+    together = [np.equal.outer(codes, codes)[np.triu_indices(len(codes), 1)] for codes in (clusters, labels)]
+    by_chance = together[0].mean() * together[1].mean()
+    expected = (
+        *(len(entries), clusters.max() + 1, labels.max() + 1),
+        pd.crosstab(clusters, labels).max(axis=1).sum() / len(entries),
+        2 * (entropies - entropy(*entries)) / entropies,
+        (np.all(together, axis=0).mean() - by_chance) / (np.mean(together) - by_chance),
+    )
+    assert tuples(stored_clusters.cluster_genre_agreement(spark, data_dir)) == [pytest.approx(expected)]
+
+
+@pytest.mark.parametrize(
+    ("entries", "expected"),
+    [
+        ([], (0, 0, 0, None, None, None)),
+        ([(1, "a")], (1, 1, 1, 1.0, 1.0, 1.0)),
+        ([(1, "a"), (1, "b")], (2, 1, 2, 0.5, 0.0, 0.0)),
+        ([(1, "a"), (2, "b")], (2, 2, 2, 1.0, 1.0, 1.0)),
+    ],
+)
+def test_agreement_is_defined_where_its_formulas_are_not(spark, entries, expected):
+    assert tuples(label_agreement(table(spark, "cluster_id bigint, label string", entries))) == [expected]
