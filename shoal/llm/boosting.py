@@ -15,6 +15,7 @@ from shoal.llm.logistic import sigmoid
 
 # Added to each leaf's curvature, which shrinks the leaves that rest on few examples.
 _RIDGE = 1.0
+_LEARNING_RATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Tree:
 
 
 def fit_trees(
-    features: np.ndarray, positives: np.ndarray, totals: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.4
+    features: np.ndarray, positives: np.ndarray, totals: np.ndarray, n_trees: int = 60, depth: int = 5
 ) -> list[Tree]:
     """Newton boosting of the log loss. A row of integer features stands for ``totals`` examples."""
     bounds = [np.unique(column, return_inverse=True) for column in features.T]
@@ -48,7 +49,7 @@ def fit_trees(
             questions.append((feature, int(bounds[feature][0][gains[feature].argmax()])))
             leaf = 2 * leaf + (features[:, feature] > questions[-1][1])
         steps = np.bincount(leaf, slope, 1 << depth) / (np.bincount(leaf, curvature, 1 << depth) + _RIDGE)
-        trees.append(Tree(questions, (rate * steps).tolist()))
+        trees.append(Tree(questions, (_LEARNING_RATE * steps).tolist()))
         margins += trees[-1].margins(features)
     return trees
 

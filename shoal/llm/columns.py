@@ -68,4 +68,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         distance = F.pow(2, step).cast("int")
         return F.transform(partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - distance), F.lit(0))))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, reach_back))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, reach_back)
+
+    return let(values, scan)

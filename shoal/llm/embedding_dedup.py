@@ -63,7 +63,7 @@ class Audit:
 def embedding_duplicates(
     vectors: DataFrame, threshold: float = 0.98, shard_size: int = SHARD_SIZE, audit: Audit = Audit()
 ) -> DataFrame:
-    """Link rows of ``vec_id``, ``embedding`` and ``label`` whose labels are equal and whose cosine reaches ``threshold``.
+    """Link rows of ``vec_id``, ``embedding`` and ``label`` with equal labels and a cosine of at least ``threshold``.
 
     Returns one row per input row: ``vec_id``, its ``n_links``, the ``component_id`` (the smallest id that links
     reach) and ``kept``. Every link is verified in double precision and counted at both its ends.
@@ -94,13 +94,13 @@ def embedding_duplicates(
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
-    """Each row with the ``peers`` that it may link with and a 128-bit ``node`` name, which is null if it cannot link."""
+    """Each row with the ``peers`` that it may link with and a 128-bit ``node`` name, null if it cannot link."""
     vector = F.col("embedding").cast("array<double>")
     peers = F.to_json(F.struct("label", F.size(vector).alias("length")))
-    is_usable = F.forall(vector, lambda value: if_finite(value).isNotNull()) & F.exists(vector, lambda value: value != 0)
+    is_usable = F.forall(vector, lambda x: if_finite(x).isNotNull()) & F.exists(vector, lambda x: x != 0)
     name = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), peers, vector)) for seed in (0, 1)))
-    node = F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable, name)
-    return vectors.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), peers.alias("peers"), node.alias("node"))
+    node = F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable, name).alias("node")
+    return vectors.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), peers.alias("peers"), node)
 
 
 def _build_index(rows: DataFrame, shard_size: int) -> DataFrame:

@@ -77,7 +77,8 @@ class FuzzyTrie:
             word, node, *masks = (column[alive] for column in (word, node, *masks))
 
             ends = np.flatnonzero(self._term_at[node] >= 0)
-            term, edits = self._term_at[node[ends]], _fewest_edits([mask[ends] & last_bit[word[ends]] for mask in masks])
+            term, whole_word = self._term_at[node[ends]], last_bit[word[ends]]
+            edits = _fewest_edits([mask[ends] & whole_word for mask in masks])
             accepted.append(np.array([word[ends], edits, 0 * ends, term])[:, edits <= self._edits[term]])
             stems = np.flatnonzero((self._stem_at[node] >= 0) & (masks[0] > 0))
             accepted.append(np.array([word[stems], 0 * stems, 0 * stems + 1, self._stem_at[node[stems]]]))
@@ -88,7 +89,8 @@ class FuzzyTrie:
         codes = np.array(words, dtype=f"U{_WORD_LETTERS}").view(np.uint32).reshape(len(words), -1)
         word, place = np.nonzero(np.isin(codes, self._alphabet))
         positions = np.zeros((len(words), len(self._alphabet)), dtype=np.uint32)
-        np.add.at(positions, (word, np.searchsorted(self._alphabet, codes[word, place])), (2 << place).astype(np.uint32))
+        letter = np.searchsorted(self._alphabet, codes[word, place])
+        np.add.at(positions, (word, letter), (2 << place).astype(np.uint32))
         return positions
 
 

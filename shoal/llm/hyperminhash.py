@@ -102,7 +102,9 @@ class Banding:
         return (bands * self._multipliers).sum(axis=1).view(np.int64)
 
 
-def estimate_jaccard(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The estimated similarity of every left sketch to every right one, given the sizes of their non-empty sets."""
     unused = (left == 0).astype(np.float32) @ (right == 0).astype(np.float32).T
     matches = (left[:, None] == right).sum(axis=2, dtype=np.uint16) - unused

@@ -22,7 +22,8 @@ def fit_logistic(features: np.ndarray, positives: np.ndarray, totals: np.ndarray
     while True:
         chances = sigmoid(features @ coefficients)
         gradient = features.T @ (totals * chances - positives) + coefficients - prior
-        step = np.linalg.solve((features.T * (totals * chances * (1 - chances))) @ features + np.eye(len(prior)), gradient)
+        curvature = (features.T * (totals * chances * (1 - chances))) @ features + np.eye(len(prior))
+        step = np.linalg.solve(curvature, gradient)
         while np.abs(step).max() > 1e-8 and loss(coefficients - step) >= loss(coefficients):
             step /= 2
         if not np.abs(step).max() > 1e-8:

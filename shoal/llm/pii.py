@@ -30,7 +30,7 @@ class PiiDetector:
     thresholds: Sequence[float]
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, the ``spans`` in the whole text, and the ``text`` with ``[KIND]`` for each.
+        """One row per input row: ``doc_id``, the ``spans`` in the whole text, and ``text`` with ``[KIND]`` for each.
 
         Spans are sorted by ``start``, and have an exclusive ``end`` in code points, a ``kind``, a ``probability`` and
         ``is_proven``. Proven spans are all listed even if they overlap; another is dropped if it adds nothing.
@@ -38,7 +38,7 @@ class PiiDetector:
         A null text counts as empty and has no spans. Each row is handled alone, so repeated rows and null ids stay as
         they are. An empty table gives no rows.
         """
-        scored = F.transform(candidates(text_or_empty()), lambda span: span.withField("probability", self._chance(span)))
+        scored = F.transform(candidates(text_or_empty()), lambda span: self._with_probability(span))
         chosen = F.filter(scored, lambda span: span["probability"] >= F.lit(list(self.thresholds))[span["kind"]])
         found = docs.select("doc_id", "text", computed_once(_resolve(chosen)).alias("chosen"))
 
@@ -52,9 +52,9 @@ class PiiDetector:
         redacted = splice(text_or_empty(), cuts, lambda span: F.format_string("[%S]", kind(span)))
         return found.select("doc_id", reported.alias("spans"), redacted.alias("text"))
 
-    def _chance(self, span: Column) -> Column:
+    def _with_probability(self, span: Column) -> Column:
         log_odds = self.slope * margin(self.trees, span["features"]) + self.intercept
-        return F.when(span["is_proven"], 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
+        return span.withField("probability", F.when(span["is_proven"], 1.0).otherwise(1 / (1 + F.exp(-log_odds))))
 
 
 def fit_pii_detector(labelled: DataFrame, recall_weight: float = 2.0, max_candidates: int = 100_000) -> PiiDetector:

@@ -18,13 +18,15 @@ ALPHABETS = {
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
 }
+_SPELLED_EMAILS = ["~~~.~~~~ [at] ~~~~~ [dot] ~~~", "~~~~#(at)~~~~~.~~", "~~~~ at ~~~~~ dot ~~~"]
+_NAMES = ["%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~~-~~~-~~~~~~~-20##", "~~~~~~~~_~~~~~~_~~~~~_#"]
 _CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "0## #### ####", "+## ### ### ####"]
 _TOKENS = ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "*" * 39 + "#"]
 
 # The kind of personal data (None for harmless values), its formats, and what may stand before it.
 TEMPLATES = [
-    ("email", ["~~~.~~~~ [at] ~~~~~ [dot] ~~~", "~~~~#(at)~~~~~.~~", "~~~~ at ~~~~~ dot ~~~"], ["", "mail ", "contact: "]),
+    ("email", _SPELLED_EMAILS, ["", "mail ", "contact: "]),
     ("ip", [":".join(["%%%%"] * 8), "%%%%:%%%::%%:%%%%", "fe80::%%%%:%%%:%%%%:%%"], ["", "host ", "IP: "]),
     ("card", _CARDS, ["", "", "card ", "Visa: ", "pay with "]),
     ("phone", _PHONES, ["", "", "call ", "Tel: ", "reach me on "]),
@@ -39,7 +41,7 @@ TEMPLATES = [
     (None, ["20##-##-##", "19##-20##", "##:##:##", "20## 20## 20## 20##", "## ## ## ##", "# ### ### ###"], ["", "on "]),
     (None, ["978-#-##-######-#", "##.#.#####.####", "#." + "#" * 16, "0" * 16], ["", "ISBN ", "version ", "x = "]),
     (None, _TOKENS, ["", "commit ", "sha: ", 'checksum = "']),
-    (None, ["%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~~-~~~-~~~~~~~-20##", "~~~~~~~~_~~~~~~_~~~~~_#"], ["", "id: "]),
+    (None, _NAMES, ["", "id: "]),
 ]
 OPENINGS = ["", "Thanks again.\n", "As agreed, ", "We noted the following ", "See also (", "Weiter mit "]
 CLOSINGS = ["", ".", " and nothing else.", '" was given', ", as before", "\nNext line", ") here", "!"]

@@ -33,7 +33,8 @@ NEAR_VECTOR_GROUPS = f"""
     nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector, label FROM embeddings),
     usable AS MATERIALIZED (
         SELECT * FROM nodes
-        WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector) AND list_filter(vector, lambda x: x <> 0) <> []),
+        WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector)
+          AND list_filter(vector, lambda x: x <> 0) <> []),
     links AS (
         SELECT a.id, b.id AS other FROM usable a JOIN usable b USING (label)
         WHERE a.id <> b.id AND list_cosine_similarity(a.vector, b.vector) >= 0.98),

@@ -91,7 +91,7 @@ class ToxicityModel:
     coefficients: Sequence[float] = PRIOR
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, ``n_words``, the ``matches`` in the whole text and a ``score`` from 0 to 1.
+        """One row per input row: ``doc_id``, ``n_words``, the whole text's ``matches`` and a ``score`` from 0 to 1.
 
         A null or empty text scores like a text without matches. Each row is scored alone, so repeated rows and null
         ids stay as they are. An empty table gives no rows.

@@ -30,7 +30,7 @@ def head_length(message: Column) -> Column:
 
 
 def header_fields(head: Column) -> Column:
-    """The ``name`` and ``value`` of each field after the first line, in order and with repeats. Folded lines are joined."""
+    """The ``name`` and ``value`` of each field after the first line, unfolded, in order and with repeats."""
     text = F.coalesce(F.try_validate_utf8(head.cast("string")), F.decode(head, "ISO-8859-1"))
     lines = F.regexp_extract_all(F.regexp_replace(text, r"\r?\n[ \t]+", " "), F.lit(r"\n([^:\r\n]++:[^\r\n]*+)"))
 

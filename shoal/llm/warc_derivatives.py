@@ -51,6 +51,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     ).withColumn("envelope", F.when(has_metadata, _envelope().cast("binary")))
 
     metadata = _fields("metadata", "application/json", sha1_digest(F.col("envelope")))
+    metadata["WARC-Concurrent-To"] = F.col("conversion_id")
     conversion = _fields("conversion", "text/plain; charset=utf-8", F.col("text_digest"))
     return named.select(
         "status",
@@ -59,7 +60,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         "payload_digest",
         "metadata_id",
         "conversion_id",
-        build_record(metadata | {"WARC-Concurrent-To": F.col("conversion_id")}, F.col("envelope")).alias("metadata_record"),
+        build_record(metadata, F.col("envelope")).alias("metadata_record"),
         build_record(conversion, text).alias("conversion_record"),
     )
 
@@ -125,7 +126,8 @@ def _read_pages(parts: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     page = read(F.when(F.col("status").isNull(), F.col("payload")), content_type, codings)
-    return parts.withColumn("status", obstacle).withColumn("page", page).withColumn("status", F.coalesce("status", outcome))
+    pages = parts.withColumn("status", obstacle).withColumn("page", page)
+    return pages.withColumn("status", F.coalesce("status", outcome))
 
 
 def _envelope() -> Column:

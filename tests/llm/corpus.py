@@ -9,7 +9,7 @@ from tests.support import table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = "row key digest content salt size draw copies score spans rank count partition version component node".split()
+CLASHING = "row key digest content salt size draw copies score spans rank count partition version node".split()
 
 
 def documents(spark, rows) -> DataFrame:

@@ -52,7 +52,7 @@ def test_held_out_documents_are_identified(spark, small_dir):
 
 def test_odd_rows_get_their_defined_languages(spark, model):
     late_majority = prose(2000, 1, ALPHABETS["front"]) + " " + prose(300_000, 2, ALPHABETS["greek"])
-    rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, late_majority), (5, "NOT SO WORTS"), (5, "NOT SO WORTS"), (None, "αβγ δεζ")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, late_majority), *[(5, "NOT SO WORTS")] * 2, (None, "αβγ δεζ")]
     docs = documents(spark, rows)
     assert model.languages == sorted(ALPHABETS)
     verdicts = tuples(docs.select("doc_id", model.identify(F.col("text"))))

@@ -11,15 +11,15 @@ from tests.support import tuples
 
 def test_the_excess_of_a_capped_source_is_shared_by_weight(spark):
     sizes = {"B": 10, "a": 40, "é": 200, None: 150}
-    docs = documents(spark, [(1000 * size + n, "word", None, name) for name, size in sizes.items() for n in range(size)])
-    allotted = plan_mix(docs, repeating_weights([5, 2, 1]), [1.5], max_epochs=2).allotments(1.5)
+    rows = [(1000 * size + n, "word", None, name) for name, size in sizes.items() for n in range(size)]
+    allotted = plan_mix(documents(spark, rows), repeating_weights([5, 2, 1]), [1.5], max_epochs=2).allotments(1.5)
     per_source = tuples(allotted.groupBy("source", "target").sum("copies"))
     assert per_source == [("B", 20, 20), ("a", 80, 80), ("é", 200, 200), (None, 300, 300)]
 
 
 def test_refined_thresholds_equal_sorting_and_nest(spark, monkeypatch, capsys):
     monkeypatch.setattr(mixing, "BUCKET_BITS", 3)
-    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', int(id % 17)) AS text", "string(id % 2) AS source")
+    docs = documents(spark, [(n, "w " * (n % 17), None, str(n % 2)) for n in range(3000)])
     mix = plan_mix(docs, fixed_weights({"0": 3, "1": 1}), budgets=[0.1, 0.4, 1.0])
     sizes, smaller = mix.sizes.select("doc_id", "draw").toPandas(), 0
     for budget in mix.budgets:
@@ -33,7 +33,7 @@ def test_refined_thresholds_equal_sorting_and_nest(spark, monkeypatch, capsys):
         smaller = allotted.copies
 
     mixed = mix.apply(docs, 1.0)
-    assert dict(tuples(mixed.groupBy("doc_id").count())) == dict(allotted.query("copies > 0")[["doc_id", "copies"]].values)
+    assert [doc_id for [doc_id] in tuples(mixed.select("doc_id"))] == sorted(allotted.doc_id.repeat(allotted.copies))
     plan = physical_plan(mixed, capsys)
     assert "Sort" not in plan and "hashpartitioning" not in plan
 

@@ -62,8 +62,8 @@ def test_trees_learn_an_interaction_and_spark_evaluates_them_alike(spark):
 
 
 def test_proven_spans_equal_those_of_the_plain_patterns(spark, detector):
-    fragments = ["a@b.c", "_d", "@", ".", ".1", "1.2.3.4", "255", "256", "007", "+49", " ", "-", "(30)", "\U0001f600", "é"]
-    fragments += ["4111 1111 1111 1111", "1234567", "\n", "x", "0"]
+    fragments = ["a@b.c", "_d", "@", ".", ".1", "1.2.3.4", "255", "256", "007", "+49", " ", "-", "(30)"]
+    fragments += ["\U0001f600", "é", "4111 1111 1111 1111", "1234567", "\n", "x", "0"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 25))) for _ in range(1500)]
     for row in detector.redact(documents(spark, enumerate(texts))).collect():
@@ -88,7 +88,8 @@ def test_context_decides_the_spans_that_no_format_proves(spark, detector):
 def test_new_examples_are_redacted_with_calibrated_confidence(spark, detector):
     fresh = seed_examples(spark, 7500).withColumn("doc_id", F.xxhash64("text")).offset(6000).distinct()
     true = set(tuples(fresh.select("doc_id", F.inline("spans"))))
-    found = tuples(detector.redact(fresh).select("doc_id", F.inline("spans")).selectExpr("doc_id", "kind", "start", "end", "probability"))
+    spans = detector.redact(fresh).select("doc_id", F.inline("spans"))
+    found = tuples(spans.select("doc_id", "kind", "start", "end", "probability"))
     hits = [span[:4] in true for span in found]
     assert sum(hits) / len(true) >= 0.97 and np.mean(hits) >= 0.9
     assert np.mean([span[4] for span in found]) == pytest.approx(np.mean(hits), abs=0.06)
