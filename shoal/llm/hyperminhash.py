@@ -23,8 +23,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class Similarity:
     """When two texts are near copies: their sets of word shingles share at least ``min_percent`` of their union.
 
-    Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text with fewer words than
-    a shingle has them as its only shingle, and a text without words has none.
+    A text with fewer words than a shingle has them as its only shingle, and a text without words has none.
     """
 
     shingle_words: int = 5
@@ -66,6 +65,11 @@ class Similarity:
         return threshold - 5 * (threshold * (1 - threshold) / N_BUCKETS) ** 0.5 - 2 / N_BUCKETS
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The runs of characters other than ASCII white space in a UTF-8 text, with A to Z lower-cased."""
+    return text.lower().split()
+
+
 def registers_of(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a set, given as its sorted hashes."""
     buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)

@@ -5,9 +5,10 @@
    bucket with a pivot forms that pivot's *cell*.
 3. Each pivot is compared with its cell. That work is linear, and it connects nearly every group of copies.
 4. Where a cell still holds several components, the members outside the largest are compared with the whole cell.
+   Texts with too many shingles of their own are ruled out first, which clears a crowd that only shares boilerplate.
 
-So two texts in one bucket are either compared or already connected. Comparisons run in tiles of bounded size, which
-estimate from the registers, verify on the full shingle sets, and return only the links that join two components.
+So no link within a bucket is lost. Comparisons run in tiles of bounded size, which estimate from the registers,
+verify on the full shingle sets, and return only the links that join two components.
 """
 
 from collections.abc import Iterator
@@ -17,20 +18,22 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.kernels import whole_groups
 from shoal.llm.batches import text_slices
 from shoal.llm.columns import boxed, text_or_empty
-from shoal.llm.hyperminhash import Banding, Similarity, estimate_jaccard, registers_of
+from shoal.llm.hyperminhash import Banding, Similarity, estimate_jaccard, registers_of, words_of
 from shoal.operators.graph.components import components_of
-from shoal.operators.joins import lookup_join
+from shoal.operators.joins import hot_keys, lookup_join, salted_join
 from shoal.storage.scratch import materialize, materialize_counted
 
 # One side of a tile holds about this many texts. A long text counts once for every thousand shingles.
 BLOCK_TEXTS = 256
 _SHINGLES_PER_TEXT = 1000
+# A text that goes to more tiles than this is sent by several tasks.
+_TILES_PER_TASK = 1000
 
 _SKETCH = "doc_id bigint, text binary, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
 
@@ -72,10 +75,12 @@ def _find_components(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     stars = cells.withColumns({"component": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("pivot")})
     components, n_linked = _components(copy_links.union(_compare(stars, candidates, similarity)))
 
-    unsettled = _unsettled(cells, components, n_linked)
-    late_links, n_late = materialize_counted(_compare(unsettled, candidates, similarity), "late-links")
-    if n_late:
-        components, n_linked = _components(components.union(late_links))
+    members = lookup_join(cells.where("doc_id <> pivot"), components, n_linked, ["doc_id"], "left")
+    unsettled = _unsettled(members.withColumn("component", F.coalesce("component", "doc_id")))
+    if unsettled is not None:
+        unsettled = _unsettled(_without_loners(unsettled, candidates, similarity))
+    if unsettled is not None:
+        components, n_linked = _components(components.union(_compare(unsettled, candidates, similarity)))
     return sketches, components, n_linked
 
 
@@ -85,7 +90,7 @@ def _sketch(texts: DataFrame, similarity: Similarity, keep_text: bool) -> DataFr
         for batch in text_slices(batches):
             sizes, digests, sketches = [], [], []
             for text in batch["text"].to_pylist():
-                words = text.lower().split()
+                words = words_of(text)
                 hashes = similarity.shingle_hashes(words)
                 sizes.append(len(hashes))
                 digests.append(sha256(b" ".join(words)).digest())
@@ -131,19 +136,40 @@ def _components(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(components_of(links).selectExpr("node AS doc_id", "component"), "components")
 
 
-def _unsettled(cells: DataFrame, components: DataFrame, n_linked: int) -> DataFrame:
-    """The cells that hold several components besides their pivot. Members outside the largest are the probes."""
-    members = lookup_join(cells.where("doc_id <> pivot"), components, n_linked, ["doc_id"], "left")
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = (
-        members.groupBy("pivot", "component")
+def _unsettled(members: DataFrame) -> DataFrame | None:
+    """The members of the cells that hold several components, if any do. Those outside the largest are the probes."""
+    by_cell = members.groupBy("pivot", "component").count().groupBy("pivot")
+    cells = by_cell.agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n"))
+    mixed, n_mixed = materialize_counted(cells.where("n > 1").drop("n"), "mixed-cells")
+    if not n_mixed:
+        return None
+    members = lookup_join(members, mixed, n_mixed, ["pivot"])
+    return members.withColumn("is_probe", F.col("component") != F.col("largest")).drop("largest")
+
+
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that have so many shingles which no other member has that none can be their near copy."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes = (similarity.shingle_hashes(words_of(text)).view(np.int64) for text in batch["text"].to_pylist())
+            yield batch.drop_columns("text").append_column("shingles", pa.array(hashes, pa.list_(pa.int64())))
+
+    texts = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Where several texts share an id, the count of own shingles would not belong to any one of them.
+    size = F.when(F.count("*").over(Window.partitionBy("doc_id")) == 1, F.col("n_shingles")).alias("size")
+    loners = (
+        texts.select("doc_id", size, "text")
+        .mapInArrow(list_shingles, "doc_id bigint, size bigint, shingles array<bigint>")
+        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .groupBy("doc_id", "size")
         .count()
-        .groupBy("pivot")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
+        .where(100 * (F.col("size") - F.col("count")) < similarity.min_percent * F.col("size"))
     )
-    members = lookup_join(members, *materialize_counted(mixed, "mixed-cells"), ["pivot"])
-    return members.select(*cells.columns, "component", (F.col("component") != F.col("largest")).alias("is_probe"))
+    return lookup_join(members, *materialize_counted(loners.select("doc_id"), "loners"), ["doc_id"], "left_anti")
 
 
 def _deal_tiles(cells: DataFrame) -> DataFrame:
@@ -186,10 +212,10 @@ def _compare(cells: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             links = [link for start, end in pairwise(bounds) for link in _link_tile(batch[start:end], similarity)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
-    tiles = _deal_tiles(cells).join(candidates.drop("digest"), "doc_id")
-    return tiles.repartition("tile").sortWithinPartitions("tile", "doc_id", "text").mapInArrow(
-        link_batches, "one bigint, other bigint"
-    )
+    places = _deal_tiles(cells)
+    hot = hot_keys(places, "doc_id", limit=_TILES_PER_TASK)
+    tiles = salted_join(places, candidates.drop("digest"), ["doc_id"], hot).repartition("tile")
+    return tiles.sortWithinPartitions("tile", "doc_id", "text").mapInArrow(link_batches, "one bigint, other bigint")
 
 
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -203,7 +229,7 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[i
         rows, columns = rows[rows < columns], columns[rows < columns]
     order = np.argsort(-estimates[rows, columns], kind="stable")
 
-    shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py().lower().split()))
+    shingles = cache(lambda row: similarity.shingles(words_of(tile["text"][row].as_py())))
     for one, other in zip(left[rows[order]].tolist(), right[columns[order]].tolist()):
         kept, absorbed = components[one], components[other]
         if kept != absorbed and similarity.holds(shingles(one), shingles(other)):

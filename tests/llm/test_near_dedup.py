@@ -77,6 +77,20 @@ def test_a_crowd_of_near_misses_is_tiled_without_losing_a_link(spark, monkeypatc
     assert tuples(groups.select("doc_id", "component_id")) == brute_force_components(texts)
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    probes, compare = [], near_dedup._compare
+
+    def count_probes(cells, *rest):
+        probes.append(cells.where("is_probe").select("doc_id").distinct().count())
+        return compare(cells, *rest)
+
+    monkeypatch.setattr(near_dedup, "_compare", count_probes)
+    texts = [f"{prose(70, 0)} {prose(30, seed)}" for seed in range(1, 2000)]
+    groups = near_duplicates(documents(spark, enumerate([*texts, texts[-1] + " more"])))
+    assert tuples(groups.where("NOT kept").select("doc_id", "component_id")) == [(1999, 1998)]
+    assert sum(probes[1:]) <= 2
+
+
 def test_odd_rows_get_their_defined_groups(spark):
     long, words = prose(150_000, 0), prose(14, 1).split()
     rows = [
