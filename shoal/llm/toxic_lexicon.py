@@ -116,7 +116,8 @@ def _count_words(labelled: DataFrame) -> DataFrame:
                 clean.clear()
         yield _uses(list(clean), [None] * len(clean), list(clean.values()))
 
-    uses = labelled.select("text", "toxic").mapInArrow(count, "term string, context string, clean bigint")
+    texts = labelled.select(F.make_valid_utf8("text").alias("text"), "toxic")
+    uses = texts.mapInArrow(count, "term string, context string, clean bigint")
     context = F.when(F.col("context").isNotNull(), F.hash("context"))
     by_term = uses.where(F.length("term") <= MAX_TERM_LENGTH).groupBy("term")
     return by_term.agg(F.count_distinct(context).alias("toxic"), F.sum("clean").alias("clean"))

@@ -103,7 +103,8 @@ class ToxicityModel:
             for batch in text_slices(batches):
                 yield pa.record_batch([batch["doc_id"], *zip(*matcher.scan(batch["text"].to_pylist()))], schema=schema)
 
-        matched = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(match, _MATCHED)
+        texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+        matched = texts.mapInArrow(match, _MATCHED)
         log_odds = sum(feature * float(weight) for feature, weight in zip(_features(), self.coefficients))
         return matched.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
