@@ -12,7 +12,7 @@ from shoal.llm.near_dedup import drop_near_duplicates
 from shoal.llm.packing import pack_sequences, piece_table
 from shoal.llm.plans import END_OF_DOCUMENT, MIX_BUDGET, standard_mix
 from shoal.sources.tables import read_table
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import save_table, scratch_path, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``. Each discards its working tables."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = save_table(stage(spark, docs, sf_dir), path)
     return docs

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import save_table
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import write_parquet
 
@@ -20,16 +20,16 @@ def test_planted_faults_leave_at_their_stages_and_the_rest_is_packed(spark, tmp_
         clean[2],
     ]
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, clean + planted)
-    stages: dict[str, pd.DataFrame] = {}
+    stages: list[pd.DataFrame] = []
 
-    def record_stage(rows, name):
-        stored = materialize(rows, name)
-        stages[name] = stored.toPandas()
+    def record_stage(rows, path):
+        stored = save_table(rows, path)
+        stages.append(stored.toPandas())
         return stored
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", record_stage)
+    monkeypatch.setattr(corpus_pipeline, "save_table", record_stage)
     corpus_pipeline.run(spark, str(tmp_path))
-    *filtered, pieces = stages.values()
+    *filtered, pieces = stages
     languages, exact, near, mixed = filtered
 
     assert all(list(docs.columns) == ["doc_id", "text", "lang", "source"] for docs in filtered)
