@@ -28,6 +28,7 @@ SEQUENCES = (
 # Copies of one document go to so many different open sequences of a class before two may meet.
 _COPY_LANES = 4
 _SEQUENCES_PER_BATCH = 512
+_TEXT_BYTES_AT_ONCE = 1 << 23
 
 
 class Piece(NamedTuple):
@@ -57,18 +58,18 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, not {capacity}")
-    definition, schema = read_tokenizer(tokenizer_path), to_arrow_schema(StructType.fromDDL(SEQUENCES))
+    encoder, schema = TextEncoder(read_tokenizer(tokenizer_path)), to_arrow_schema(StructType.fromDDL(SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
+        slices = text_slices(batches, _TEXT_BYTES_AT_ONCE)
         if (first := next(slices, None)) is None:
             return
-        pieces = _pieces(chain([first], slices), TextEncoder(definition), id_bytes([end_id]), capacity, slack)
+        pieces = _pieces(chain([first], slices), encoder, id_bytes([end_id]), capacity, slack)
         numbered = enumerate(fill_bins(pieces, capacity), first["partition"][0].as_py() << 32)
         for sequences in batched(numbered, _SEQUENCES_PER_BATCH):
             yield pa.record_batch(list(zip(*(_sequence_row(*sequence) for sequence in sequences))), schema=schema)
 
-    rows = docs.select("doc_id", text_or_empty().alias("text")).sortWithinPartitions("doc_id", "text")
+    rows = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).sortWithinPartitions("doc_id", "text")
     return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, SEQUENCES)
 
 
@@ -112,10 +113,10 @@ def fill_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, ending: bytes, capacity: int, slack: float
 ) -> Iterator[Piece]:
-    rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()))
-    for doc_id, copies in groupby(rows, itemgetter(0)):
-        for copy, (_, text) in enumerate(copies):
-            ids = encoder.encode(text) + ending
+    encoded = (zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())) for batch in batches)
+    for doc_id, copies in groupby(chain.from_iterable(encoded), itemgetter(0)):
+        for copy, (_, text_ids) in enumerate(copies):
+            ids = text_ids + ending
             n_tokens, start = len(ids) // BYTES_PER_ID, 0
             for length in cut_lengths(n_tokens, capacity, slack):
                 own_ids = ids[start * BYTES_PER_ID : (start + length) * BYTES_PER_ID]

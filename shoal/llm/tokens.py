@@ -1,28 +1,30 @@
 """Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
-import codecs
+import json
 import os
-import re
-import string
 import struct
-from functools import lru_cache
+from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BYTES_PER_ID = 4
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?!\S)")
-_PUNCTUATION = string.punctuation.replace("'", "")
-# Beyond the basic plane, Python and the tokenizer may know different versions of Unicode.
-_LAST_SETTLED_CHARACTER = "\uffff"
-# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others in turn from U+0100 on.
-_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_SPELLINGS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+# How a byte-level tokenizer splits text before it merges.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# It spells a visible Latin-1 byte as itself, and the others in turn from U+0100 on.
+_RESPELLED_BYTES = dict(enumerate((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), 0x100))
+# The bytes with which white space can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A space and a word in scripts so long settled that all regular expression engines agree on their letters.
+_PLAIN_WORD = r"^ [!-~\x{c0}-\x{7bf}\x{ac00}-\x{d7a3}][\x00-\x{7bf}\x{1e00}-\x{206f}\x{ac00}-\x{d7a3}]*$"
+# Merging by rank takes quadratic time in the length of a word.
+_MAX_PLAIN_BYTES = 200
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,71 +32,83 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def id_bytes(ids: list[int]) -> bytes:
+def id_bytes(ids: Sequence[int]) -> bytes:
     """Token ids in their stored form."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
-    """Gives the ids that the tokenizer gives without special tokens, but encodes a recurring word only once.
+    """Gives the ids that a tokenizer gives without special tokens, several times faster for a plain byte-level BPE.
 
-    That is exact for a plain byte-level tokenizer, whose tokens never span the space before a word. Any other
-    tokenizer, and any text that spells an added token, is encoded whole.
+    Its tokens never span the space before a word, so each distinct word of a batch is encoded only once, and its
+    merges follow from the ranks of its tokens, which ``tiktoken`` applies faster. Any other tokenizer is left to do
+    its own work, as is this one for texts that spell an added token and for words that are not plain.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._works_by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(self._tokenizer.model, models.BPE)
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = _WordIds(self._tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        if not self._works_by_word or any(token in text for token in self._added_tokens):
-            return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *words = _SPACE_BEFORE_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        return self._words.encode(first) + b"".join(map(self._words.__getitem__, words))
-
-
-class _WordIds(dict):
-    """The ids of a space followed by a word, computed on first use and forgotten when too many have gathered.
-
-    Letters, with or without punctuation after them, need no pre-tokenizer, which costs more than the merges do.
+        self._added_tokens = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        ranks = _merge_ranks(self._tokenizer)
+        self._ranked = ranks and tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = ranks and np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of whole texts given in UTF-8."""
+        if not self._ranked:
+            return [self._encode_whole(text.decode()) for text in texts]
+        return [
+            self._encode_whole(text.decode()) if any(token in text for token in self._added_tokens) else ids
+            for text, ids in zip(texts, self._encode_by_word(texts))
+        ]
+
+    def _encode_whole(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        data, text_bounds = np.frombuffer(b"".join([*texts, b"  "]), np.uint8), np.cumsum([0, *map(len, texts)])
+        is_bound = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        words = _cut(data, bounds).dictionary_encode()
+        ids = self._encode_words(words.dictionary.cast(pa.large_string())).take(words.indices)
+        return _join(ids, np.searchsorted(bounds, text_bounds))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words are encoded as one text, whose ids are then cut where the bytes of each word are used up."""
+        sizes = pc.binary_length(words).to_numpy()
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & (sizes <= _MAX_PLAIN_BYTES)
+        [plain_text] = _join(words.filter(is_plain), [0, is_plain.sum()])
+        ids = self._ranked.encode_to_numpy(plain_text).astype("<u4")
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.append(0, np.cumsum(sizes[is_plain])), "right")
+        others = pa.array(map(self._encode_whole, words.filter(~is_plain).to_pylist()), pa.large_binary())
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([_cut(ids, bounds * BYTES_PER_ID), others]).take(places)
+
+
+def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer is a plain byte-level BPE whose merges follow from these alone.
+
+    They do if they are in the order of the ids that they make, and the text of every token encodes to that token.
     """
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._splitter, self._model = tokenizer.pre_tokenizer, tokenizer.model
-        self._model._resize_cache(0)
-        self._punctuation_ids = lru_cache(1024)(self._merge)
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(_PUNCTUATION)
-        if not letters.isalpha() or not (letters.isascii() or max(letters) <= _LAST_SETTLED_CHARACTER):
-            ids = self.encode(" " + word)
-        elif letters == word:
-            ids = self._merge(" " + word)
-        else:
-            ids = self[letters] + self._punctuation_ids(word[len(letters) :])
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        parts = self._splitter.pre_tokenize_str(text)
-        return id_bytes([token.id for part, _ in parts for token in self._model.tokenize(part)])
-
-    def _merge(self, part: str) -> bytes:
-        spelled, _ = codecs.charmap_decode(part.encode(), "strict", _BYTE_SPELLINGS)
-        return id_bytes([token.id for token in self._model.tokenize(spelled)])
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if not isinstance(model, models.BPE) or not isinstance(splitter, pre_tokenizers.ByteLevel):
+        return None
+    if tokenizer.normalizer is not None or model.ignore_merges or splitter.add_prefix_space or not splitter.use_regex:
+        return None
+    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    ids = {token: model.token_to_id(token) for token in [*splitter.alphabet(), *merged]}
+    if None in ids.values() or merged != sorted(merged, key=ids.get) or any(len(model.tokenize(t)) > 1 for t in merged):
+        return None
+    return {token.translate(_RESPELLED_BYTES).encode("latin-1"): token_id for token, token_id in ids.items()}
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two bounds, without copying."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _join(parts: pa.Array, bounds: Sequence[int]) -> list:
+    """The parts between each two bounds, joined."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), pa.scalar("", parts.type)).to_pylist()

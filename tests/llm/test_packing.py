@@ -32,9 +32,14 @@ def encoder():
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join))
-def test_encoding_by_word_gives_the_tokenizers_ids(encoder, ids_of, text):
-    assert encoder.encode(text) == ids_of(text).tobytes()
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=4))
+def test_encoding_by_word_gives_the_tokenizers_ids(encoder, ids_of, texts):
+    assert encoder.encode([text.encode() for text in texts]) == [ids_of(text).tobytes() for text in texts]
+
+
+def test_both_engines_agree_on_every_character_of_the_basic_plane(encoder, ids_of):
+    text = "".join(f" a{chr(code)}1{chr(code)}. {chr(code)}s " for code in range(0xD800))
+    assert encoder.encode([text.encode()]) == [ids_of(text).tobytes()]
 
 
 @given(st.integers(1, 9000), st.integers(1, 2048))
