@@ -56,12 +56,12 @@ def _chunks(rows: DataFrame, chunker: Chunker) -> DataFrame:
             yield _chunk_batch(batch, chunker)
 
     texts = rows.where("text <> ''").withColumn("text", F.col("text").cast("binary"))
-    return texts.mapInArrow(chunk_batches, _CHUNKS)
+    # Sorted input also gives a task that runs again the same batches, and so the same marks.
+    return texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(chunk_batches, _CHUNKS)
 
 
 def _chunk_batch(batch: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
-    """The chunks of a batch's distinct documents. One is ``seen_nearby`` if the batch has an earlier one like it."""
-    batch = batch.sort_by([(name, "ascending") for name in _DOCUMENT], null_placement="at_start")
+    """The chunks of a sorted batch's distinct documents. One is ``seen_nearby`` if an earlier one is like it."""
     distinct = {key: row for row, key in enumerate(zip(*batch.select(_DOCUMENT).to_pydict().values()))}
     bounds, digests = [], []
     for row in distinct.values():
