@@ -42,7 +42,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """Group documents that are connected by near copies; the smallest ``doc_id`` of a group stays.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``. Every link is confirmed
-    on the full sets of whole texts. A pair at the threshold is overlooked less than once in 100,000 times.
+    on the full sets of whole texts. A pair at the threshold is overlooked about once in 100,000 times.
 
     A null or wordless text is linked with nothing. Rows that share an id are one document with the links of all its
     texts. A row without an id is linked with nothing, has no component and is kept. An empty table gives no rows.
