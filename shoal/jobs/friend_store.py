@@ -8,10 +8,13 @@ from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lis
 from shoal.session import run_together
 from shoal.sources.adjacency import parse_adjacency_lines
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize, materialize_counted
 from shoal.storage.upsert import NewestWinsTable
 from shoal.storage.versioned import VersionedTable
 
+# With more changed links per id than this, so many users are affected that finding them saves no work.
+MAX_CHANGES_PER_ID = 0.25
+
 
 class FriendStore:
     """The tables ``lists``, ``quarantine`` and ``recommendations`` under one path.
@@ -48,7 +51,7 @@ class FriendStore:
             self.recommendations.replace(candidate_lists(best), self.lists.version)
 
     def refresh(self) -> DataFrame:
-        """Bring the recommendations up to the latest lists, recomputing only users near a changed link.
+        """Bring the recommendations up to the latest lists, for a small change only near the changed links.
 
         Returns the ``old_list`` and ``new_list`` of every user whose recommendations changed.
         """
@@ -56,13 +59,15 @@ class FriendStore:
         reflected = self.recommendations.version
         sent = self.lists.changes(after=reflected)
         replaced = self.lists.read(reflected).join(sent, "user_id", "left_semi")
-        graph, changed = run_together(
+        graph, (changed, n_changed) = run_together(
             self.lists.spark,
             lambda: FriendGraph.as_listed(self.lists.read()),
-            lambda: materialize(changed_links(replaced, self.lists.newest_of(sent)), "changed"),
+            lambda: materialize_counted(changed_links(replaced, self.lists.newest_of(sent)), "changed"),
         )
-        users = materialize(affected_users(graph, changed), "affected")
-        old = self.recommendations.read().join(users, "user_id", "left_semi")
+        old, users = self.recommendations.read(), None
+        if n_changed <= MAX_CHANGES_PER_ID * graph.n_ids:
+            users = materialize(affected_users(graph, changed), "affected")
+            old = old.join(users, "user_id", "left_semi")
         changes = materialize(_differences(old, candidate_lists(recommend(graph, self.top_n, users=users))), "changes")
         self.recommendations.upsert(
             changes.withColumnRenamed("new_list", "candidates"),

@@ -83,6 +83,7 @@ class FriendGraph:
     """``user_id``, ``friend_id``, ``times_listed``: one row per distinct link."""
     degrees: DataFrame
     """``user_id``, ``n_lists``, ``n_listed_by``: the distinct links from and to each linked id."""
+    n_ids: int
     n_paths: float
     """The number of two-link paths."""
     max_degree: int
@@ -100,10 +101,11 @@ class FriendGraph:
                 F.count_if("is_source").alias("n_lists"), F.count_if(~F.col("is_source")).alias("n_listed_by")
             ),
             "degrees",
+            n_ids=F.count("*"),
             n_paths=F.sum(lists.cast("double") * listed_by),
             max_degree=F.max(F.greatest(lists, listed_by)),
         )
-        return cls(links, degrees, measured["n_paths"] or 0.0, measured["max_degree"] or 0)
+        return cls(links, degrees, measured["n_ids"], measured["n_paths"] or 0.0, measured["max_degree"] or 0)
 
     @classmethod
     def as_listed(cls, lists: DataFrame) -> "FriendGraph":

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shoal.jobs.friend_store import FriendStore
+from shoal.jobs import friend_store
 from shoal.operators import joins
 from shoal.operators.graph import hubs, scoring
 from shoal.operators.graph.components import connected_components
@@ -136,8 +136,10 @@ def test_reach_estimates_are_close(spark, large_dir):
     assert estimates == pytest.approx(exact, rel=0.1, abs=2)
 
 
-def test_a_refresh_after_several_deliveries_equals_a_rebuild(spark, tmp_path):
-    store = FriendStore(spark, str(tmp_path))
+@pytest.mark.parametrize("changes_per_id", [0, 100], ids=["everybody", "affected users"])
+def test_a_refresh_after_several_deliveries_equals_a_rebuild(spark, tmp_path, monkeypatch, changes_per_id):
+    monkeypatch.setattr(friend_store, "MAX_CHANGES_PER_ID", changes_per_id)
+    store = friend_store.FriendStore(spark, str(tmp_path))
     store.lists.load(table(spark, LISTS, both_ways("a-b b-c c-d p-q q-r x-y y-z")))
     store.publish()
     store.deliver(delivery(spark, {1: "a\tb,d", 2: "q\t", 3: "no tab"}))
