@@ -27,8 +27,8 @@ SEQUENCES = (
 )
 # Copies of one document go to so many different open sequences of a class before two may meet.
 _COPY_LANES = 4
-_SEQUENCES_PER_BATCH = 512
-_TEXT_BYTES_AT_ONCE = 1 << 23
+_SEQUENCES_PER_BATCH = 128
+_TEXT_BYTES_AT_ONCE = 1 << 22
 
 
 class Piece(NamedTuple):
@@ -52,22 +52,24 @@ def pack_sequences(
     exactly one piece. A document is cut where it would otherwise leave padding of more than ``slack`` times its
     length; a slack of 1 cuts only documents longer than a sequence.
 
-    A null or empty text is the end token alone. Rows that share an id, or have none, are all packed and told apart
-    by ``copy``. An empty table gives no sequences. Sequence ids are unique but not consecutive. They depend on how
-    the input is partitioned but not on its order, so a task that runs again gives the same sequences.
+    A null or empty text is the end token alone. Rows that share an id, or have none, are all packed; ``copy`` numbers
+    them within their partition. An empty table gives no sequences. Sequence ids are unique but not consecutive. They
+    depend on how the input is partitioned but not on its order, so a task that runs again gives the same sequences.
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, not {capacity}")
-    encoder, schema = TextEncoder(read_tokenizer(tokenizer_path)), to_arrow_schema(StructType.fromDDL(SEQUENCES))
+    definition, schema = read_tokenizer(tokenizer_path), to_arrow_schema(StructType.fromDDL(SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, _TEXT_BYTES_AT_ONCE)
         if (first := next(slices, None)) is None:
             return
-        pieces = _pieces(chain([first], slices), encoder, id_bytes([end_id]), capacity, slack)
+        pieces = _pieces(chain([first], slices), TextEncoder(definition), id_bytes([end_id]), capacity, slack)
         numbered = enumerate(fill_bins(pieces, capacity), first["partition"][0].as_py() << 32)
         for sequences in batched(numbered, _SEQUENCES_PER_BATCH):
             yield pa.record_batch(list(zip(*(_sequence_row(*sequence) for sequence in sequences))), schema=schema)
+        # The worker outlives the task and would otherwise hold on to its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).sortWithinPartitions("doc_id", "text")
     return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, SEQUENCES)
