@@ -27,7 +27,7 @@ from shoal.llm.columns import boxed, text_or_empty
 from shoal.llm.hyperminhash import Banding, Similarity, estimate_jaccard, registers_of, words_of
 from shoal.operators.graph.components import components_of
 from shoal.operators.joins import hot_keys, lookup_join, salted_join
-from shoal.storage.scratch import materialize, materialize_counted
+from shoal.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # One side of a tile holds about this many texts. A long text counts once for every thousand shingles.
 BLOCK_TEXTS = 256
@@ -144,7 +144,7 @@ def _unsettled(members: DataFrame) -> DataFrame | None:
     if not n_mixed:
         return None
     members = lookup_join(members, mixed, n_mixed, ["pivot"])
-    return members.withColumn("is_probe", F.col("component") != F.col("largest")).drop("largest")
+    return materialize(members.withColumn("is_probe", F.expr("component <> largest")).drop("largest"), "unsettled")
 
 
 def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,10 +172,11 @@ def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Simil
     return lookup_join(members, *materialize_counted(loners.select("doc_id"), "loners"), ["doc_id"], "left_anti")
 
 
-def _deal_tiles(cells: DataFrame) -> DataFrame:
+def _deal_tiles(cells: DataFrame) -> tuple[DataFrame, int]:
     """Send each member to the tiles in which every probe of its cell meets every other member once.
 
-    A cell's probes fill its first blocks and the other members the rest. A tile is a pair of blocks.
+    A cell's probes fill its first blocks and the other members the rest. A tile is a pair of blocks. Also returns
+    the most tiles that one cell sends a member to.
     """
     is_probe, block, probe_blocks = F.col("is_probe"), F.col("block"), F.col("probe_blocks")
 
@@ -188,19 +189,22 @@ def _deal_tiles(cells: DataFrame) -> DataFrame:
         n_blocks(~is_probe).alias("other_blocks"),
         (F.min(probe_component) < F.max(probe_component)).alias("probes_differ"),
     )
+    most_blocks = F.max(probe_blocks + F.col("other_blocks"))
+    layouts, measured = materialize_measured(layouts, "cell-layouts", n_cells=F.count("*"), most_blocks=most_blocks)
     draw = F.xxhash64("doc_id", "pivot")
-    placed = lookup_join(cells, *materialize_counted(layouts, "cell-layouts"), ["pivot"]).withColumn(
+    placed = lookup_join(cells, layouts, measured["n_cells"], ["pivot"]).withColumn(
         "block", F.when(is_probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, "other_blocks"))
     )
     first_partner = F.when(is_probe & ~F.col("probes_differ"), probe_blocks).otherwise(0)
     last_partner = probe_blocks - 1 + F.when(is_probe, F.col("other_blocks")).otherwise(0)
-    return placed.withColumn("partner", F.explode(F.sequence(first_partner, last_partner))).select(
+    places = placed.withColumn("partner", F.explode(F.sequence(first_partner, last_partner))).select(
         F.concat_ws(":", "pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
         (block <= F.col("partner")).alias("is_left"),
         (block >= F.col("partner")).alias("is_right"),
         "doc_id",
         "component",
     )
+    return places, measured["most_blocks"] or 0
 
 
 def _compare(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -212,8 +216,8 @@ def _compare(cells: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             links = [link for start, end in pairwise(bounds) for link in _link_tile(batch[start:end], similarity)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
-    places = _deal_tiles(cells)
-    hot = hot_keys(places, "doc_id", limit=_TILES_PER_TASK)
+    places, most_tiles = _deal_tiles(cells)
+    hot = hot_keys(places, "doc_id", limit=_TILES_PER_TASK) if most_tiles > _TILES_PER_TASK else None
     tiles = salted_join(places, candidates.drop("digest"), ["doc_id"], hot).repartition("tile")
     return tiles.sortWithinPartitions("tile", "doc_id", "text").mapInArrow(link_batches, "one bigint, other bigint")
 

@@ -60,6 +60,7 @@ def test_the_plan_matches_its_sql(spark, small_dir):
 
 def test_a_crowd_of_near_misses_is_tiled_without_losing_a_link(spark, monkeypatch, no_broadcast, set_conf):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(near_dedup, "_TILES_PER_TASK", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 20)
     monkeypatch.setattr(joins, "HOT_ROWS", 30)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
