@@ -12,7 +12,7 @@ from shoal.operators.baskets.baskets import WIDE_BASKET
 from shoal.operators.baskets.incremental import confident_pairs
 from shoal.operators.baskets.itemsets import RULE_SUPPORT, SupportRule
 from shoal.session import run_together
-from shoal.sources.conditions import HEADER, basket_records, diagnoses, parse_condition_lines
+from shoal.sources.conditions import HEADER, basket_records, parse_condition_lines
 from shoal.sources.lines import OK, accepted
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES, SCHEMAS
 from shoal.storage.scratch import materialize, materialize_measured
