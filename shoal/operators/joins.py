@@ -39,7 +39,7 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | None = None, limit: int
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the ``hot_keys`` of the first key column are spread over several tasks.
+    """An inner, left, semi or anti join that spreads the ``hot_keys`` of the first key column over several tasks.
 
     ``lookup`` should have few rows per hot value, as those are copied to every part. The salt is a hash of the
     row, so a task that runs again sends every row to the same place.
@@ -116,7 +116,9 @@ def _broadcast_loads(loads: DataFrame) -> tuple[DataFrame | None, float]:
 
 
 def _one_of(parts: str, rows: DataFrame) -> Column:
-    return F.when(F.col(parts) > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)
+    """A part chosen by the hash of the whole row. Spark hashes no maps or variants, so those count by their text."""
+    values = (F.col(name).cast("string") if "map<" in kind or "variant" in kind else name for name, kind in rows.dtypes)
+    return F.when(F.col(parts) > 1, F.pmod(F.xxhash64(*values), parts).cast("int")).otherwise(0)
 
 
 def _each_of(parts: str) -> Column:

@@ -25,6 +25,13 @@ def test_salting_does_not_change_a_join(spark, no_broadcast, how):
     assert tuples(joins.salted_join(rows, lookup, ["key"], hot, how)) == tuples(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("extra", ["map('n', id)", "struct(map('n', id))", "parse_json(string(id))"])
+def test_rows_are_salted_whatever_their_columns_hold(spark, no_broadcast, extra):
+    rows = spark.range(100).selectExpr("0 AS key", f"{extra} AS extra")
+    hot = joins.hot_keys(rows, "key", limit=10)
+    assert joins.salted_join(rows, rows.select("key").distinct(), ["key"], hot).count() == 100
+
+
 def test_a_hot_key_is_found_and_spread(spark, no_broadcast, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(120_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
