@@ -20,6 +20,7 @@ from shoal.operators.joins import lookup_join
 from shoal.storage.scratch import materialize_counted
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.5
 WINDOWS_PER_TRAINING_TEXT = 6
 # No window counts against a language as if it were less likely than this, so a foreign quotation cannot veto it.
 _DOUBT = 1e-3
@@ -94,7 +95,7 @@ def fit_language_model(
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows whose text is in one of ``languages`` (by default any learned one) with at least ``min_score``."""
     verdict = model.identify(F.col("text"))

@@ -18,6 +18,7 @@ from shoal.operators.joins import lookup_join, null_safe_join
 from shoal.operators.ranking import running_total
 from shoal.storage.scratch import materialize, materialize_measured
 
+MAX_EPOCHS = 4.0
 DRAW_BITS = 60
 BUCKET_BITS = 10
 
@@ -83,7 +84,7 @@ def plan_mix(
     docs: DataFrame,
     weighting: Weighting,
     budgets: Sequence[float] = (1.0,),
-    max_epochs: float = 4.0,
+    max_epochs: float = MAX_EPOCHS,
     size: Callable[[Column], Column] = word_count,
     seed: int = 42,
 ) -> Mix:

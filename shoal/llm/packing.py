@@ -21,6 +21,7 @@ from shoal.llm.batches import text_slices
 from shoal.llm.columns import text_or_empty
 from shoal.llm.tokens import BYTES_PER_ID, TextEncoder, id_bytes, read_tokenizer
 
+CAPACITY = 2048
 SEQUENCES = (
     "sequence_id bigint, n_tokens int, token_ids binary, "
     "pieces array<struct<doc_id:bigint, copy:int, doc_tokens:bigint, start:bigint, length:bigint, offset:bigint>>"
@@ -43,7 +44,7 @@ class Piece(NamedTuple):
 
 
 def pack_sequences(
-    docs: DataFrame, end_id: int, capacity: int = 2048, slack: float = 0.03, tokenizer_path: str | None = None
+    docs: DataFrame, end_id: int, capacity: int = CAPACITY, slack: float = 0.03, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Tokenize documents, end each with ``end_id`` and pack them into sequences of at most ``capacity`` tokens.
 
