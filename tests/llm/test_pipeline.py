@@ -5,8 +5,16 @@ import pytest
 
 import corpus_pipeline
 from shoal.storage.scratch import save_table
-from tests.llm.corpus import DOCUMENTS, prose
-from tests.support import write_parquet
+from tests.llm.corpus import DOCUMENTS, documents, prose
+from tests.support import tuples, write_parquet
+
+ODD_ROWS = [
+    (1, None, "front", None),
+    (2, "", None, "web"),
+    *[(3, prose(20, 0, "abcdefghijklm"), "front", "web")] * 2,
+    (4, prose(50_000, 1, "abcdefghijklm"), None, "web"),
+    (None, prose(20, 2, "nopqrstuvwxyz"), "back", None),
+]
 
 
 def test_planted_faults_leave_at_their_stages_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
@@ -41,6 +49,31 @@ def test_planted_faults_leave_at_their_stages_and_the_rest_is_packed(spark, tmp_
     assert pieces.length.sum() == pieces.doc_tokens[pieces.start == 0].sum() == pieces.token_ids.map(len).sum() / 4
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"), [("language_id", [2, 3, 4, 5]), ("exact_dedup", [1, 2, 4, 5]), ("near_dedup", range(6))]
+)
+def test_a_filtering_stage_keeps_odd_rows_as_defined(spark, name, kept):
+    docs = documents(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    assert tuples(result.select("doc_id", "text", "lang", "source")) == [ODD_ROWS[row] for row in kept]
+
+
+def test_odd_rows_are_mixed_with_their_sources(spark):
+    docs = documents(spark, ODD_ROWS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    copies = dict(tuples(mixed.groupBy("doc_id").count()))
+    assert mixed.dtypes == docs.dtypes
+    assert copies[1] == copies[None] == 2 and {copies[2], copies[3] / 2, copies[4]} <= {1, 2}
+
+
+def test_every_odd_row_is_packed_whole(spark):
+    pieces = corpus_pipeline.pack(spark, documents(spark, ODD_ROWS), "")
+    firsts = tuples(pieces.where("start = 0").select("doc_id", "doc_tokens"))
+    assert [doc_id for doc_id, _ in firsts] == [1, 2, 3, 3, 4, None] and firsts[:2] == [(1, 1), (2, 1)]
+    assert pieces.groupBy().sum("length").first()[0] == sum(n_tokens for _, n_tokens in firsts)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
