@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet in the session's checkpoint folder and
 read again by the next, so a lost executor never costs more than part of one stage.
+
+All stages read whole texts of any length and turn an empty table into an empty table. Extra columns, whatever their
+names, pass unchanged through all but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +19,44 @@ from shoal.storage.scratch import save_table, scratch_path, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them."""
+    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
+
+    A text that is null or has no letter goes, as do all if none is labelled. Repeated rows stay or go together, and a
+    null in another column does not count against a row.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, ignoring the case of A to Z."""
+    """Keep one document of each text, ignoring the case of A to Z.
+
+    A null text equals the empty one. The largest id stays, a null id only where there is no other, and of repeated
+    rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose members share 80% of their five-word shingles."""
+    """Keep one document of each group whose members share 80% of their five-word shingles.
+
+    The smallest id stays, with all its rows. So does every row without an id or without a word.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words."""
+    """Drop or repeat documents until each source has its share of the words.
+
+    A null text has no words, and a null source is a source of its own. Repeated rows are taken equally often.
+    """
     return standard_mix(docs).apply(docs, MIX_BUDGET)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the mix. Each row is a piece of a document with its token ids and its place in a sequence."""
+    """Tokenize and pack the mix. Each row is a piece of a document with its token ids and its place in a sequence.
+
+    A null or empty text is the end token alone. Repeated rows and rows without an id are all packed.
+    """
     return piece_table(pack_sequences(docs, END_OF_DOCUMENT))
 
 
