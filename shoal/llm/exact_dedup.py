@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.llm.columns import boxed, lower_ascii, text_or_empty
-from shoal.operators.joins import hot_keys
+from shoal.operators.joins import hot_keys, lookup_join
 from shoal.operators.ranking import top_per_group
-from shoal.storage.scratch import materialize
+from shoal.storage.scratch import materialize, materialize_measured
 
 BYTES_PER_SALT = 1 << 20
 _BYTES_PER_ID = 16
@@ -47,8 +47,30 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, normalise: TextFunction = lower_ascii) -> DataFrame:
-    """One row of ``docs`` for each group of ``exact_copies``, even where several rows share the winning id."""
-    winners = exact_copies(docs, normalise).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    """One row of ``docs`` for each group of ``exact_copies``, even where several rows share the winning id.
+
+    An id that only one row has decides for that row, so its text is neither hashed nor sorted a second time.
+    """
+    groups, key = exact_copies(docs, normalise), F.struct("doc_id").alias("key")
+    fates = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions, counted = materialize_measured(
+        fates.where("n_rows > 1 OR NOT kept"), "lost-or-shared-ids", n_ids=F.count("*"), n_shared=F.count_if("kept")
+    )
+    rows = boxed(docs, key)
+    kept = lookup_join(rows, exceptions.select("key"), counted["n_ids"], ["key"], "left_anti").select("row.*")
+    if not counted["n_shared"]:
+        return kept
+
+    def with_shared_id(keyed: DataFrame) -> DataFrame:
+        return lookup_join(keyed, exceptions.where("kept").select("key"), counted["n_shared"], ["key"], "left_semi")
+
+    winners = with_shared_id(groups.where("kept").select(key, "doc_id", "text_sha256"))
+    return kept.union(_one_row_per_winner(with_shared_id(rows).select("row.*"), winners, normalise))
+
+
+def _one_row_per_winner(docs: DataFrame, winners: DataFrame, normalise: TextFunction) -> DataFrame:
+    """For each ``doc_id`` and ``text_sha256`` of the winners, the matching row with the lowest hash."""
+    winners = winners.select(F.struct("doc_id", "text_sha256").alias("key"))
     text_sha256 = F.sha2(normalise(text_or_empty()), 256).alias("text_sha256")
     rows = boxed(docs, F.struct("doc_id", text_sha256).alias("key"))
     distinct = top_per_group(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoal.llm import exact_dedup, plans, plans_sql
 from shoal.llm.exact_dedup import drop_exact_copies, exact_copies
+from shoal.operators import joins
 from shoal.storage.scratch import materialize
 from tests.llm.corpus import documents, physical_plan
 from tests.support import assert_matches_sql, tuples
@@ -39,6 +40,21 @@ def test_dropping_leaves_one_unchanged_row_per_text(spark):
     assert tuples(kept.select("doc_id", "text")) == [ODD_ROWS[row] for row in (1, 2, 4, 5, 10, 11, 8)]
 
 
+@pytest.mark.parametrize("max_rows", [1, 1000], ids=["salted", "broadcast"])
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, monkeypatch, no_broadcast, max_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(joins, "HOT_ROWS", 5)
+    rows = [(1, "wins"), (1, "loses"), (1, "also wins"), (2, "loses"), (2, "LOSES"), (3, "Loses"), *[(None, "x")] * 20]
+    kept = drop_exact_copies(documents(spark, rows).withColumn("tags", F.create_map(F.lit("id"), "doc_id")))
+    assert tuples(kept.select("doc_id", "text")) == [(1, "also wins"), (1, "wins"), (3, "Loses"), (None, "x")]
+
+
+def test_dropping_few_copies_does_not_shuffle_the_documents(spark, no_broadcast, capsys):
+    kept = drop_exact_copies(spark.range(100).selectExpr("id AS doc_id", "string(id % 90) AS text"))
+    assert tuples(kept.select("doc_id")) == [(n,) for n in range(10, 100)]
+    assert not re.search("hashpartitioning|Sort|sha2", physical_plan(kept, capsys))
+
+
 @pytest.mark.parametrize("bytes_per_salt", [100, 10**9], ids=["salted", "unsalted"])
 def test_texts_with_the_same_digest_stay_apart(spark, bytes_per_salt):
     docs = spark.range(300, numPartitions=6).selectExpr("id AS doc_id", "string(id % 3) AS text")
