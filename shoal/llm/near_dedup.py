@@ -27,6 +27,7 @@ from shoal.llm.columns import boxed, text_or_empty
 from shoal.llm.hyperminhash import Banding, Similarity, estimate_jaccard, registers_of, words_of
 from shoal.operators.graph.components import components_of
 from shoal.operators.joins import hot_keys, lookup_join, salted_join
+from shoal.session import shuffle_width
 from shoal.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # One side of a tile holds about this many texts. A long text counts once for every thousand shingles.
@@ -172,39 +173,65 @@ def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Simil
     return lookup_join(members, *materialize_counted(loners.select("doc_id"), "loners"), ["doc_id"], "left_anti")
 
 
-def _deal_tiles(cells: DataFrame) -> tuple[DataFrame, int]:
-    """Send each member to the tiles in which every probe of its cell meets every other member once.
-
-    A cell's probes fill its first blocks and the other members the rest. A tile is a pair of blocks. Also returns
-    the most tiles that one cell sends a member to.
-    """
-    is_probe, block, probe_blocks = F.col("is_probe"), F.col("block"), F.col("probe_blocks")
+def _layouts(cells: DataFrame) -> DataFrame:
+    """Per cell, how many blocks its probes and its other members fill, and the total ``weight`` of them all."""
+    is_probe = F.col("is_probe")
 
     def n_blocks(is_counted: Column) -> Column:
         return F.ceil(F.sum(F.when(is_counted, F.col("weight"))) / BLOCK_TEXTS)
 
     probe_component = F.when(is_probe, F.col("component"))
-    layouts = cells.groupBy("pivot").agg(
+    return cells.groupBy("pivot").agg(
         n_blocks(is_probe).alias("probe_blocks"),
         n_blocks(~is_probe).alias("other_blocks"),
         (F.min(probe_component) < F.max(probe_component)).alias("probes_differ"),
+        F.sum("weight").alias("weight"),
     )
-    most_blocks = F.max(probe_blocks + F.col("other_blocks"))
-    layouts, measured = materialize_measured(layouts, "cell-layouts", n_cells=F.count("*"), most_blocks=most_blocks)
+
+
+def _places(members: DataFrame) -> DataFrame:
+    """Send each member to the tiles in which every probe of its cell meets every other member once.
+
+    A cell's probes fill its first blocks and the other members the rest. A tile is a pair of blocks, and the tiles of
+    a cell have consecutive values of ``turn`` from a random start.
+    """
+    is_probe, block, probe_blocks, other_blocks = map(F.col, ("is_probe", "block", "probe_blocks", "other_blocks"))
     draw = F.xxhash64("doc_id", "pivot")
-    placed = lookup_join(cells, layouts, measured["n_cells"], ["pivot"]).withColumn(
-        "block", F.when(is_probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, "other_blocks"))
+    placed = members.withColumn(
+        "block", F.when(is_probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, other_blocks))
     )
     first_partner = F.when(is_probe & ~F.col("probes_differ"), probe_blocks).otherwise(0)
-    last_partner = probe_blocks - 1 + F.when(is_probe, F.col("other_blocks")).otherwise(0)
-    places = placed.withColumn("partner", F.explode(F.sequence(first_partner, last_partner))).select(
-        F.concat_ws(":", "pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
-        (block <= F.col("partner")).alias("is_left"),
-        (block >= F.col("partner")).alias("is_right"),
+    last_partner = probe_blocks - 1 + F.when(is_probe, other_blocks).otherwise(0)
+    low, high = F.least(block, "partner"), F.greatest(block, "partner")
+    number = low * (probe_blocks + other_blocks) - F.shiftright(low * (low + 1), 1) + high
+    return placed.withColumn("partner", F.explode(F.sequence(first_partner, last_partner))).select(
+        F.concat_ws(":", "pivot", number).alias("tile"),
+        (F.hash("pivot") + number).alias("turn"),
+        (block == low).alias("is_left"),
+        (block == high).alias("is_right"),
         "doc_id",
         "component",
     )
-    return places, measured["most_blocks"] or 0
+
+
+def _deal_tiles(cells: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts and sketches of all tiles, partitioned so that each ``tile`` stays together.
+
+    A cell's tiles go to the tasks in turn. Dealt by hash, several full tiles of a hot cell would meet in one task
+    while other tasks had none.
+    """
+    layouts, measured = materialize_measured(
+        _layouts(cells),
+        "cell-layouts",
+        n_cells=F.count("*"),
+        most_tiles=F.expr("coalesce(max(probe_blocks + other_blocks), 0)"),
+        load=F.expr("coalesce(sum(weight * probe_blocks), 0)"),
+    )
+    places = _places(lookup_join(cells, layouts.drop("weight"), measured["n_cells"], ["pivot"]))
+    hot = hot_keys(places, "doc_id", limit=_TILES_PER_TASK) if measured["most_tiles"] > _TILES_PER_TASK else None
+    tiles = salted_join(places, candidates.drop("digest"), ["doc_id"], hot)
+    tasks = min(shuffle_width(cells.sparkSession), 1 + measured["load"] // BLOCK_TEXTS)
+    return tiles.repartitionById(tasks, F.pmod("turn", F.lit(tasks)).cast("int")).drop("turn")
 
 
 def _compare(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -216,10 +243,8 @@ def _compare(cells: DataFrame, candidates: DataFrame, similarity: Similarity) ->
             links = [link for start, end in pairwise(bounds) for link in _link_tile(batch[start:end], similarity)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
-    places, most_tiles = _deal_tiles(cells)
-    hot = hot_keys(places, "doc_id", limit=_TILES_PER_TASK) if most_tiles > _TILES_PER_TASK else None
-    tiles = salted_join(places, candidates.drop("digest"), ["doc_id"], hot).repartition("tile")
-    return tiles.sortWithinPartitions("tile", "doc_id", "text").mapInArrow(link_batches, "one bigint, other bigint")
+    tiles = _deal_tiles(cells, candidates).sortWithinPartitions("tile", "doc_id", "text")
+    return tiles.mapInArrow(link_batches, "one bigint, other bigint")
 
 
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:

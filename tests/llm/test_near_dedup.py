@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoal.llm import near_dedup, plans, plans_sql
 from shoal.llm.hyperminhash import Banding, Similarity, estimate_jaccard, expected_collisions, registers_of
@@ -78,6 +79,17 @@ def test_a_crowd_of_near_misses_is_tiled_without_losing_a_link(spark, monkeypatc
     assert tuples(groups.select("doc_id", "component_id")) == brute_force_components(texts)
 
 
+@pytest.mark.parametrize(("n_probes", "n_tiles"), [(1, 16), (200, 3 + 2 * 16)], ids=["star", "crowd"])
+def test_the_tiles_of_a_hot_cell_stay_whole_and_are_dealt_evenly(spark, monkeypatch, n_probes, n_tiles):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 100)
+    members = spark.range(n_probes + 1600).selectExpr("id AS doc_id", "id AS component", "0L AS pivot", "1L AS weight")
+    cell = members.withColumn("is_probe", F.col("doc_id") < n_probes)
+    tiles = near_dedup._deal_tiles(cell, members.select("doc_id"))
+    homes = tiles.select("tile", F.spark_partition_id().alias("task")).toPandas().drop_duplicates()
+    assert homes.tile.is_unique and len(homes) == n_tiles
+    assert homes.task.nunique() == 8 and np.ptp(homes.task.value_counts()) <= 1
+
+
 def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
     probes, compare = [], near_dedup._compare
 
