@@ -1,11 +1,29 @@
-"""Bounding the text that a task works on at once, whatever the session's Arrow batch size."""
+"""Bounding the memory of tasks that work on text in Python."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession, max_bytes: int = 1 << 22) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own. A task buffers each one several times."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, max_bytes)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_ranges(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
@@ -16,7 +34,8 @@ def text_ranges(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Recut batches by the size of their ``text`` column."""
+    """Recut batches by the size of their ``text`` column, and ``release_memory`` after the last."""
     for batch in batches:
         for rows in text_ranges(batch["text"], max_bytes):
             yield batch[rows]
+    release_memory()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoal.llm.batches import text_slices
+from shoal.llm.batches import release_memory, text_slices
 from shoal.llm.columns import text_or_empty
 from shoal.llm.tokens import BYTES_PER_ID, TextEncoder, id_bytes, read_tokenizer
 
@@ -69,8 +69,7 @@ def pack_sequences(
         numbered = enumerate(fill_bins(pieces, capacity), first["partition"][0].as_py() << 32)
         for sequences in batched(numbered, _SEQUENCES_PER_BATCH):
             yield pa.record_batch(list(zip(*(_sequence_row(*sequence) for sequence in sequences))), schema=schema)
-        # The worker outlives the task and would otherwise hold on to its largest buffers.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     rows = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).sortWithinPartitions("doc_id", "text")
     return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, SEQUENCES)
