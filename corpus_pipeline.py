@@ -4,11 +4,13 @@ Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet in
 read again by the next, so a lost executor never costs more than part of one stage.
 
 All stages read whole texts of any length and turn an empty table into an empty table. Extra columns, whatever their
-names, pass unchanged through all but the last.
+names, pass unchanged through all but the last. The stages that send text to Python lower the session's Arrow batch
+size, unless the user has chosen one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoal.llm.batches import prefer_small_batches
 from shoal.llm.exact_dedup import drop_exact_copies
 from shoal.llm.language import fit_language_model, keep_languages
 from shoal.llm.near_dedup import drop_near_duplicates
@@ -24,6 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A text that is null or has no letter goes, as do all if none is labelled. Repeated rows stay or go together, and a
     null in another column does not count against a row.
     """
+    prefer_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
@@ -41,6 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The smallest id stays, with all its rows. So does every row without an id or without a word.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -57,6 +61,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end token alone. Repeated rows and rows without an id are all packed.
     """
+    prefer_small_batches(spark)
     return piece_table(pack_sequences(docs, END_OF_DOCUMENT))
 
 
