@@ -64,18 +64,20 @@ def top_totals(groups: np.ndarray, members: np.ndarray, weights: np.ndarray, n:
     return groups[best], ranks[ranks <= n], keys[best] & 0xFFFFFFFF, totals[best]
 
 
-def count_containing(baskets: pa.Array, vocabulary: np.ndarray, sets: np.ndarray) -> np.ndarray:
-    """How many of the baskets contain each set, given as a row of positions in the sorted ``vocabulary``.
-
-    Every item gets one bit per basket, so that 64 baskets are tested in one machine word.
-    """
+def _item_bitmaps(baskets: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """One bit per basket for each item of the sorted ``vocabulary``, so that one machine word tests 64 baskets."""
     items, holders = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
     codes = np.searchsorted(vocabulary, items).clip(max=len(vocabulary) - 1)
     is_known = vocabulary[codes] == items
     words, bits = np.divmod(holders[is_known], 64)
     bitmaps = np.zeros((len(vocabulary), len(baskets) // 64 + 1), dtype=np.uint64)
     np.bitwise_or.at(bitmaps, (codes[is_known], words), np.uint64(1) << bits.astype(np.uint64))
+    return bitmaps
 
+
+def count_containing(baskets: pa.Array, vocabulary: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """How many of the baskets contain each set, given as a row of positions in the sorted ``vocabulary``."""
+    bitmaps = _item_bitmaps(baskets, vocabulary)
     counts = np.empty(len(sets), dtype=np.int64)
     step = max(_BLOCK_CELLS // bitmaps.shape[1], 1)
     for start in range(0, len(sets), step):
@@ -87,6 +89,34 @@ def count_containing(baskets: pa.Array, vocabulary: np.ndarray, sets: np.ndarray
     return counts
 
 
+def first_suggestions(baskets: pa.Array, vocabulary: np.ndarray, rules: np.ndarray, n: int) -> np.ndarray:
+    """The basket, rule and rank of the first ``n`` rules that each suggest another item that a basket lacks.
+
+    A rule is a row of positions in the sorted ``vocabulary``: the item it suggests, then the items it requires.
+    """
+    held = _item_bitmaps(baskets, vocabulary)
+    lacking, n_found = ~held, np.zeros(64 * held.shape[1], dtype=np.int64)
+    found = [np.empty((3, 0), dtype=np.int64)]
+    step = max(_BLOCK_CELLS // held.shape[1], 1)
+    for start in range(0, len(rules), step):
+        suggested, *required = rules[start : start + step].T
+        applies = lacking[suggested] & np.packbits(n_found < n, bitorder="little").view("<u8")
+        for column in required:
+            applies &= held[column]
+        rule, word = np.nonzero(applies)
+        is_set = np.unpackbits(applies[rule, word].astype("<u8").view(np.uint8), bitorder="little")
+        cell, bit = np.divmod(np.flatnonzero(is_set.view(bool)), 64)
+        rule, basket = rule[cell], 64 * word[cell] + bit
+
+        _, firsts = np.unique(basket * len(vocabulary) + suggested[rule], return_index=True)
+        basket, rule = np.divmod(np.sort(basket[firsts] * step + rule[firsts]), step)
+        rank = n_found[basket] + np.arange(1, len(basket) + 1) - np.searchsorted(basket, basket)
+        found.append(np.stack([basket, start + rule, rank])[:, rank <= n])
+        n_found += np.bincount(basket, minlength=len(n_found))
+        np.bitwise_xor.at(lacking, (suggested[rule], basket // 64), np.uint64(1) << (basket % 64).astype(np.uint64))
+    return np.hstack(found)
+
+
 def nearest_scaled(points: np.ndarray, centres: np.ndarray, divisors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and the squared distance to it, ties going to the first centre.
 

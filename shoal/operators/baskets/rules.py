@@ -1,15 +1,20 @@
 """Association rules with one consequent: how they are formed, rated, applied and checked."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.functions.kernels import first_suggestions, held_back
 from shoal.functions.numbers import min_max_scale
 from shoal.operators.baskets.baskets import Baskets, item_columns
-from shoal.operators.baskets.counting import prefix_filters
+from shoal.operators.baskets.counting import ListedCandidates, prefix_filters
 from shoal.operators.baskets.itemsets import SupportRule, as_level, count_itemsets, frequent_itemsets
-from shoal.operators.frames import union_all
+from shoal.operators.frames import collect_if_small, union_all
 from shoal.operators.joins import salted_join
 from shoal.operators.ranking import top_per_group
 from shoal.session import run_together
@@ -20,6 +25,8 @@ MIN_SCALED_LIFT = 0.2
 # confidence over the printed prior.
 LIFT_IN_ONE_STEP = "(double(support) * prior_total) / (double(antecedent_support) * prior_count)"
 LIFT_FROM_CONFIDENCE = "confidence / prior"
+# Up to this many rules are sent to the tasks, at about 14 bytes each.
+MAX_LISTED_RULES = 2_000_000
 
 
 class Mined(NamedTuple):
@@ -89,11 +96,64 @@ def strong_only(rules: DataFrame, min_scaled_lift: float = MIN_SCALED_LIFT) -> D
     return rules.where(F.col("scaled_lift") >= min_scaled_lift)
 
 
-def suggest_items(baskets: Baskets, rules: DataFrame, n: int, max_antecedent: int = 2) -> DataFrame:
+def suggest_items(
+    baskets: Baskets, rules: DataFrame, n: int, max_antecedent: int = 2, n_rules: int | None = None
+) -> DataFrame:
     """Each basket's ``n`` likeliest missing items, by the highest confidence of a rule that applies.
 
-    Only a basket's id goes with its subsets into the join with the rules; what it holds is struck out afterwards.
+    Give ``n_rules``, the number of rules, where it is known. While they are few, the rules go to the tasks and every
+    basket is scored where it lies, without a shuffle. Otherwise each match of a rule and a basket becomes a row.
     """
+    if n < 1:
+        raise ValueError(f"A ranking keeps at least one row, not {n}")
+    if n_rules and n_rules <= MAX_LISTED_RULES and (listed := _ListedRules.if_small(rules, max_antecedent)):
+        return listed.suggest(baskets, n)
+    return _suggest_by_join(baskets, rules, n, max_antecedent)
+
+
+@dataclass(frozen=True)
+class _ListedRules:
+    """Rules in rank order, as rows of positions in a sorted ``vocabulary``: the consequent, then the antecedent."""
+
+    vocabulary: np.ndarray
+    sets: np.ndarray
+    confidences: np.ndarray
+
+    @classmethod
+    def if_small(cls, rules: DataFrame, max_antecedent: int) -> "_ListedRules | None":
+        """The rules of a table, provided that there are some, that they are few and that items are 64-bit codes."""
+        if dict(rules.dtypes)["consequent"] != "bigint":
+            return None
+        # A short antecedent is filled up with its first item.
+        items = [f"coalesce(get(antecedent, {index}), antecedent[0]) AS _{index}" for index in range(max_antecedent)]
+        usable = rules.where(F.size("antecedent").between(1, max_antecedent))
+        fetched = collect_if_small(usable.selectExpr("double(confidence)", "consequent", *items), MAX_LISTED_RULES)
+        if not fetched:
+            return None
+        ranked = fetched.sort_by([("confidence", "descending"), ("consequent", "ascending")])
+        confidences, *columns = (column.to_numpy() for column in ranked.columns)
+        listed = ListedCandidates.if_small(np.column_stack(columns))
+        return listed and cls(listed.vocabulary, listed.sets, confidences)
+
+    def suggest(self, baskets: Baskets, n: int) -> DataFrame:
+        """Try the rules, best first, on bitmaps of each batch of baskets."""
+        vocabulary, sets, confidences = self.vocabulary, self.sets, self.confidences
+        kinds = {"basket_id": dict(baskets.rows.dtypes)["basket_id"], "item": "bigint", "confidence": "double"}
+
+        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+            basket, rule, rank = first_suggestions(batch["items"], vocabulary, sets, n)
+            columns = [batch["basket_id"].take(basket), vocabulary[sets[rule, 0]], confidences[rule]]
+            return pa.record_batch([*columns, rank.astype(np.int32)], names=[*kinds, "rank"])
+
+        def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return held_back(map(score, batches))
+
+        schema = ", ".join([*map(" ".join, kinds.items()), "rank int"])
+        return baskets.rows.select("basket_id", "items").mapInArrow(score_all, schema)
+
+
+def _suggest_by_join(baskets: Baskets, rules: DataFrame, n: int, max_antecedent: int) -> DataFrame:
+    """Only a basket's id goes with its subsets into the join with the rules; what it holds is struck out afterwards."""
     relevant = baskets.narrowed(rules.selectExpr("explode(antecedent)"))
     applied = []
     for size in range(1, max_antecedent + 1):

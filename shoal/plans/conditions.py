@@ -39,7 +39,7 @@ from shoal.session import run_together
 from shoal.sources.conditions import RECORD_COLUMNS, basket_records, diagnoses, parse_condition_lines
 from shoal.sources.tables import read_table
 from shoal.storage.reports import itemset_line, write_itemset_report
-from shoal.storage.scratch import materialize, save_table, scratch_path
+from shoal.storage.scratch import materialize, save_counted, save_table, scratch_path
 
 
 def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +193,9 @@ def rule_based_suggestions(
     """Save the confident rules and suggest to each patient the likeliest conditions not yet on record."""
     baskets = _baskets(spark, data_dir)
     rules = association_rules(frequent_itemsets(baskets, RULE_SUPPORT))
-    saved = save_table(rules.where(F.col("confidence") >= min_confidence), output or scratch_path(spark, "rules"))
-    suggestions = suggest_items(baskets, saved, top_n)
+    confident = rules.where(F.col("confidence") >= min_confidence)
+    saved, n_rules = save_counted(confident, output or scratch_path(spark, "rules"))
+    suggestions = suggest_items(baskets, saved, top_n, n_rules=n_rules)
     return suggestions.selectExpr("basket_id AS patient", "rank", "item AS code", "confidence")
 
 

@@ -4,21 +4,26 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shoal.functions import kernels
 from shoal.jobs.condition_store import SupportStore
 from shoal.operators import joins
 from shoal.operators.baskets import baskets as basket_operators
 from shoal.operators.baskets import counting
+from shoal.operators.baskets import rules as rule_operators
 from shoal.operators.baskets.baskets import Baskets
 from shoal.operators.baskets.frequencies import estimate_supports, sketch_supports
 from shoal.operators.baskets.itemsets import RULE_SUPPORT, SupportRule, count_itemsets, frequent_itemsets
 from shoal.operators.baskets.rules import association_rules, basket_priors, mine_rules, suggest_items, with_lift
 from shoal.plans import conditions, conditions_sql
+from shoal.sources.tables import SCHEMAS
 from shoal.storage.reports import rule_line
 from tests import brute_force
-from tests.support import assert_same_rows, folder_text, run_sql, table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, folder_text, run_sql, table, tuples, write_parquet
 
 
 def records_of(spark, baskets: dict):
@@ -107,6 +112,39 @@ def test_no_basket_crosses_the_rule_join_and_a_hot_code_is_spread(spark, monkeyp
     assert tuples(baskets.hot_items.select("item")) == [(1,)] and suggested.count() == 90
 
 
+def test_patients_are_scored_from_the_saved_rules_without_a_shuffle(spark, tmp_path, capsys):
+    # The patients are made up for the test.
+    rows = [(None, None, key, None, code, None) for key, codes in uneven_baskets(seed=3).items() for code in codes]
+    write_parquet(tmp_path / "conditions.parquet", SCHEMAS["conditions"], rows)
+    suggested = conditions.rule_based_suggestions(spark, str(tmp_path))
+    suggested.explain()
+    assert "Exchange" not in capsys.readouterr().out and not suggested.isEmpty()
+    assert_matches_sql(suggested, conditions_sql.RULE_BASED_SUGGESTIONS, str(tmp_path))
+
+
+def test_rules_too_many_to_send_to_the_tasks_suggest_the_same(spark, monkeypatch):
+    chance, baskets = random.Random(0), Baskets.from_records(records_of(spark, uneven_baskets(seed=4)))
+    sets = [chance.sample(range(20), chance.randint(2, 4)) for _ in range(200)]
+    rows = [(sorted(antecedent), consequent, chance.randint(5, 10) / 10) for consequent, *antecedent in sets]
+    rules = table(spark, "antecedent array<bigint>, consequent bigint, confidence double", rows)
+    in_tasks = tuples(suggest_items(baskets, rules, 3, n_rules=200))
+    monkeypatch.setattr(rule_operators, "MAX_LISTED_RULES", 199)
+    assert in_tasks and tuples(suggest_items(baskets, rules, 3, n_rules=200)) == in_tasks
+
+
+def test_an_item_is_suggested_once_across_blocks_of_rules(monkeypatch):
+    monkeypatch.setattr(kernels, "_BLOCK_CELLS", 14)
+    chance, baskets = random.Random(1), [[], *map(sorted, uneven_baskets(seed=5).values())]
+    rules, expected = [chance.sample(range(16), 3) for _ in range(300)], []
+    for number, items in enumerate(baskets):
+        firsts = {}
+        for rule, (item, *required) in enumerate(rules):
+            if item not in items and set(required) <= set(items):
+                firsts.setdefault(item, rule)
+        expected += [(number, rule, rank) for rank, rule in zip(range(1, 5), firsts.values())]
+    assert sorted(zip(*kernels.first_suggestions(pa.array(baskets), np.arange(16), np.array(rules), 4))) == expected
+
+
 @pytest.mark.parametrize(
     ("scaled", "lift", "confidence", "interest"),
     [
