@@ -1,5 +1,7 @@
 """Condition records, frequencies and frequent pairs kept current from a stream."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,10 +17,14 @@ from shoal.session import run_together
 from shoal.sources.conditions import HEADER, basket_records, parse_condition_lines
 from shoal.sources.lines import OK, accepted
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES, SCHEMAS
+from shoal.storage.commits import pin_settings
 from shoal.storage.scratch import materialize, materialize_measured
 from shoal.storage.versioned import RunningTotals, VersionedTable
 from shoal.streaming.base import StreamingJob
 
+# With ten million patients, a shard then holds about 1,200 baskets.
+BASKET_SHARDS = 8192
+
 
 class ConditionIngestStream(StreamingJob):
     """Loads CSV lines once each into ``records`` or ``quarantine``, and keeps their ``daily_counts``."""
@@ -77,11 +83,18 @@ class FrequentPairStream(StreamingJob):
 
     Any pair may yet become frequent, so the state counts every pair that has occurred. But the threshold only rises,
     so a set that is frequent after a batch either was so before or has just gained, and only those are looked at.
+
+    Handing a state entry to Python costs far more than updating a basket, so the baskets are hashed into ``n_shards``
+    entries. A batch loads the shards that it touches whole: choose more for far more patients or for tiny batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, support: SupportRule = RULE_SUPPORT):
+    def __init__(
+        self, spark: SparkSession, path: str, support: SupportRule = RULE_SUPPORT, n_shards: int = BASKET_SHARDS
+    ):
         super().__init__(spark, path)
+        pin_settings(spark, path, n_shards=n_shards)
         self.support = support
+        self.n_shards = n_shards
         self.supports = VersionedTable(spark, f"{path}/supports", "items array<bigint>, support bigint")
         self.pairs = VersionedTable(
             spark,
@@ -91,17 +104,21 @@ class FrequentPairStream(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The new ``support`` of each set of up to two ``items`` that gains. The empty set counts the patients."""
-        by_patient = basket_records(stream).dropDuplicates().groupBy("basket_id")
-        schemas = "basket_id string, items array<bigint>, n_held int", "items array<bigint>"
-        grown = by_patient.applyInPandasWithState(_grow_basket, *schemas, "append", GroupStateTimeout.NoTimeout)
-        pairs = "transform(slice(items, 1, place), other -> sort_array(array(other, items[place])))"
+        shard = F.pmod(F.xxhash64("basket_id"), F.lit(self.n_shards))
+        by_shard = basket_records(stream).withColumn("shard", shard).groupBy("shard")
+        schemas = "basket_id string, items array<bigint>, n_held int", "baskets string"
+        grown = by_shard.applyInPandasWithState(_grow_baskets, *schemas, "append", GroupStateTimeout.NoTimeout)
+        # A new item pairs with each place before its own. Place -1 holds no item, which gives the smaller sets.
         return (
             grown.selectExpr("items", "n_held", "xxhash64(basket_id, n_held) AS hand")
             .repartition("hand")
-            .selectExpr("items", "explode(sequence(n_held, size(items) - 1)) AS place")
-            .selectExpr(f"explode(array_append(if(place = 0, array(array()), {pairs}), array(items[place]))) AS gained")
-            .groupBy(F.col("gained").alias("items"))
+            .selectExpr("items", "explode(sequence(if(n_held = 0, -1, n_held), size(items) - 1)) AS place")
+            .selectExpr("items", "place", "explode(sequence(-1, greatest(place - 1, -1))) AS earlier")
+            .selectExpr("get(items, place) AS item", "get(items, earlier) AS other")
+            .selectExpr("least(item, other) AS low", "if(other IS NULL, NULL, greatest(item, other)) AS high")
+            .groupBy("low", "high")
             .agg(F.count("*").alias("support"))
+            .selectExpr("array_compact(array(low, high)) AS items", "support")
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -116,11 +133,21 @@ class FrequentPairStream(StreamingJob):
         )
 
 
-def _grow_basket(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A basket's ``items`` in order of arrival, the first ``n_held`` not being new. Many new ones take several rows."""
-    held = list(state.get[0]) if state.exists else []
-    items = held + sorted(item for rows in arrivals for item in rows["item"].tolist())
-    state.update((items,))
-    starts = range(len(held), len(items), WIDE_BASKET)
-    rows = [(key[0], items[: start + WIDE_BASKET], start) for start in starts]
-    yield pd.DataFrame(rows, columns=["basket_id", "items", "n_held"])
+def _grow_baskets(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The baskets of one shard that gain: their ``items`` in order of arrival, the first ``n_held`` not being new.
+
+    A basket with many new items takes several rows.
+    """
+    delivered = defaultdict(set)
+    for rows in arrivals:
+        for basket_id, item in zip(rows["basket_id"].tolist(), rows["item"].tolist()):
+            delivered[basket_id].add(item)
+    baskets, grown = json.loads(state.get[0]) if state.exists else {}, []
+    for basket_id, arrived in delivered.items():
+        held = baskets.get(basket_id, [])
+        items = baskets[basket_id] = held + sorted(arrived.difference(held))
+        for start in range(len(held), len(items), WIDE_BASKET):
+            grown.append((basket_id, items[: start + WIDE_BASKET], start))
+    if grown:
+        state.update((json.dumps(baskets, separators=(",", ":")),))
+        yield pd.DataFrame(grown, columns=["basket_id", "items", "n_held"])

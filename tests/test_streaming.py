@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoal.operators.baskets.itemsets import SupportRule
 from shoal.operators.clustering.summaries import name_positions
 from shoal.plans import catalog_sql, conditions_sql, friends_sql, stored_clusters_sql
 from shoal.plans.stored_clusters import StoredClusters
@@ -87,6 +88,35 @@ def test_frequent_pairs(stream_with_a_stop, small_dir):
     assert_matches_sql(job.pairs.read(), conditions_sql.PAIR_CONFIDENCES, small_dir)
 
 
+def test_the_pair_stream_keeps_fewer_state_entries_than_patients(spark, tmp_path):
+    # The patients are made up for the test.
+    rows = [(None, None, f"p{number}", None, code, None) for number in range(10_000) for code in (1, 2)]
+    write_parquet(tmp_path / "in" / "0.parquet", SCHEMAS["conditions"], rows)
+    job = FrequentPairStream(spark, str(tmp_path / "job"))
+    query = job.start(parquet_stream(spark, str(tmp_path / "in"), SCHEMAS["conditions"]))
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 10_000
+    assert tuples(job.pairs.read()) == [(1, 2, 10_000, 1.0, 1.0)]
+
+
+def test_baskets_that_share_a_shard_count_each_item_once_across_restarts(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    # The patients are made up for the test. The second batch brings nothing new.
+    first = {"a": [5, 5, -1], "A": [2**63 - 1], "": [5], "wide": range(260)}
+    baskets = {}
+    for number, batch in enumerate([first, first, {"a": [5, 0], "A": [-1, 5], "é": [0, 5], "wide": [-1, 7]}]):
+        rows = [(None, None, patient, None, code, None) for patient, codes in batch.items() for code in codes]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", SCHEMAS["conditions"], rows)
+        job = FrequentPairStream(spark, str(tmp_path / "job"), SupportRule.fixed(1), n_shards=1)
+        job.catch_up(parquet_stream(spark, str(tmp_path / "in"), SCHEMAS["conditions"]))
+        baskets |= {patient: {*baskets.get(patient, ()), *codes} for patient, codes in batch.items()}
+    supports = {tuple(items): support for items, support in tuples(job.supports.read())}
+    assert supports == {(): 5, **brute_force.supports(baskets, 2)}
+    with pytest.raises(ValueError, match="n_shards=1"):
+        FrequentPairStream(spark, str(tmp_path / "job"), n_shards=2)
+
+
 def test_cluster_assignment(spark, stream_with_a_stop, awkward_dir):
     summaries = StoredClusters(spark, awkward_dir).summaries
     job = stream_with_a_stop(
