@@ -102,6 +102,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def split_by_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``lookup`` and those whose key is surely not, unshuffled. Null matches null.
+
+    The keys are folded into a Bloom filter of at most ``MAX_BROADCAST_ROWS`` words, each key setting four bits of one
+    word. With ten million keys about 5% of the other rows land in the first part, so an exact join must follow.
+    """
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    word = f"shiftrightunsigned(_digest, 24) % {MAX_BROADCAST_ROWS} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in range(0, 24, 6))
+    probes, keys = (
+        side.withColumn("_digest", digest).selectExpr("*", word, f"{bits} AS _bits") for side in (rows, lookup)
+    )
+    words = keys.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = probes.join(F.broadcast(words), "_word", "left")
+    may_match = F.expr("(coalesce(_set, 0L) & _bits) = _bits")
+    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
+
+
 def _broadcast_loads(loads: DataFrame) -> tuple[DataFrame | None, float]:
     """A table of keys with their ``_load``, ready to broadcast, and the total load.
 

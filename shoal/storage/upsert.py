@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoal.operators.joins import null_safe_join
+from shoal.operators.joins import null_safe_join, split_by_keys
 from shoal.operators.ranking import newest
 from shoal.session import run_together
 from shoal.sources.lines import accepted, rejected
@@ -40,9 +40,9 @@ class NewestWinsTable(VersionedTable):
         """Upsert each key's newest delivered row if it is newer than what the table holds."""
         stamp = F.struct(*self._recency.names)
         winners = materialize(self.newest_of(delivered), "winners")
-        # Copies collapse before any shuffle. While the winners are few, Spark filters by them first instead.
         held = self.read().select(*self.keys, stamp.alias("held_stamp"), F.col("origin").alias("held_origin"))
-        touched = null_safe_join(held.distinct(), winners, self.keys, "left_semi")
+        # Only rows that the delivery may touch are shuffled, and their copies collapse before that.
+        touched = split_by_keys(held, winners, self.keys)[0].distinct()
         # The null fields of a stored row's stamp sort before every value.
         is_newer = F.col("held_stamp").isNull() | (stamp > F.col("held_stamp"))
         newer = null_safe_join(winners, touched, self.keys, "left").where(is_newer)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoal.operators.frames import empty_table
-from shoal.operators.joins import null_safe_join
+from shoal.operators.joins import null_safe_join, split_by_keys
 from shoal.operators.ranking import newest
 from shoal.storage.commits import Commit, CommitLog
 
@@ -44,7 +44,8 @@ class VersionedTable:
         if not self.keys or not change_sets:
             return self._scan(snapshot + change_sets, self.schema)
         changes = self._scan(change_sets, f"{self.schema}, _removed boolean, _version bigint")
-        untouched = null_safe_join(self._scan(snapshot, self.schema), changes, self.keys, "left_anti")
+        doubtful, clear = split_by_keys(self._scan(snapshot, self.schema), changes, self.keys)
+        untouched = clear.unionByName(null_safe_join(doubtful, changes, self.keys, "left_anti"))
         if len(change_sets) > 1:
             changes = newest(changes, self.keys, ["_version"])
         return untouched.unionByName(changes.where(~F.col("_removed")).select(self.columns))

@@ -82,6 +82,15 @@ def labels_of(labelled: DataFrame, points: pd.DataFrame, column: str = "cluster_
 
 def rows_read(spark, action: Callable[[], object]) -> int:
     """How many rows Spark reads from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    """How many rows Spark writes to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action: Callable[[], object]) -> Iterator:
     context = spark.sparkContext._jsc.sc()
 
     def recent_stages() -> Iterator:
@@ -93,7 +102,7 @@ def rows_read(spark, action: Callable[[], object]) -> int:
 
     last_before = next((stage.stageId() for stage in recent_stages()), -1)
     action()
-    return sum(stage.inputRecords() for stage in takewhile(lambda new: new.stageId() > last_before, recent_stages()))
+    return takewhile(lambda new: new.stageId() > last_before, recent_stages())
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

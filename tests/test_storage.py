@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shoal.jobs.condition_store import ConditionStore
 from shoal.jobs.friend_store import FriendStore
 from shoal.jobs.track_store import VectorStore
+from shoal.operators import joins
 from shoal.session import run_together
 from shoal.sources.conditions import HEADER_LINE
 from shoal.sources.tables import FILE_LINES, SCHEMAS
 from shoal.storage import scratch, versioned
 from shoal.storage.files import exists
 from shoal.storage.versioned import RunningTotals, VersionedTable
-from tests.support import delivery, points_table, table, tuples
+from tests.support import delivery, points_table, rows_shuffled, table, tuples
 
 ROWS = "key string, value int"
 
@@ -79,6 +80,24 @@ def test_delivering_the_same_conditions_again_changes_nothing(spark, tmp_path):
     assert store.records.changes(after=1).isEmpty()
 
 
+def test_records_that_a_delivery_leaves_alone_are_not_shuffled(spark, tmp_path, no_broadcast):
+    store = ConditionStore(spark, str(tmp_path))
+    store.records.load(table(spark, SCHEMAS["conditions"], [(None, None, f"p{n}", None, 1, None) for n in range(5000)]))
+    assert rows_shuffled(spark, lambda: store.deliver(delivery(spark, {1: ",,p7,,1", 2: ",,p7,e,1"}))) < 50
+    assert rows_shuffled(spark, store.records.read().toArrow) < 50
+    assert tuples(store.records.read().groupBy("origin").count()) == [("inserted", 1), ("stored", 4999), ("updated", 1)]
+
+
+def test_a_merge_stays_exact_when_the_key_filter_is_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    store = ConditionStore(spark, str(tmp_path))
+    store.records.load(table(spark, SCHEMAS["conditions"], [(None, None, "p", None, n // 2, None) for n in range(400)]))
+    store.deliver(delivery(spark, {code: f",,p,,{code}" for code in range(170, 220)}))
+    stored = [(number // 2, "stored") for number in range(340)]
+    merged = [(code, "updated" if code < 200 else "inserted") for code in range(170, 220)]
+    assert tuples(store.records.read().select("code", "origin")) == stored + merged
+
+
 def test_delivering_the_same_feature_file_again_changes_nothing(spark, tmp_path):
     store = VectorStore(spark, str(tmp_path), ["zcr__mean__01"])
     store.points.load(points_table(spark, [[1.0], [2.0]]))
