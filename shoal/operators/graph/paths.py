@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoal.operators import joins
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.joins import Tiling
-from shoal.storage.scratch import materialize
+from shoal.operators.joins import Tiling, lookup_join, split_by_keys
+from shoal.storage.scratch import materialize, materialize_counted
 
 PAIR = ["user_id", "candidate"]
 
@@ -61,6 +61,31 @@ def candidate_scores(graph: FriendGraph) -> DataFrame:
 def with_go_betweens(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     """Add ``via``, the sorted middle accounts of all paths, to distinct pairs that have a path.
 
+    They are what the candidate's list and the user's listers have in common. While both fit one tile they are
+    intersected as arrays, so a pair stays one row. The other pairs are searched link by link.
+    """
+    lists = _short_arrays(graph, first_links(graph), "candidate", "n_lists").toDF("candidate", "_list")
+    listers = _short_arrays(graph, second_links(graph), "user_id", "n_listed_by").toDF("user_id", "_listers")
+    # The listers travel, since a user has few candidates but a candidate may go to any number of users.
+    both = graph.join(graph.join(pairs, listers, "user_id", how="left"), lists, "candidate", how="left")
+    explained = both.select(*pairs.columns, F.sort_array(F.array_intersect("_list", "_listers")).alias("via"))
+    if graph.max_degree > joins.TILE_SIDE:
+        explained = materialize(explained, "explained")
+        explained = explained.unionByName(_search_go_betweens(graph, explained.where("via IS NULL").drop("via")))
+    return explained.where(F.array_size("via") > 0)
+
+
+def _short_arrays(graph: FriendGraph, links: DataFrame, key: str, degree: str) -> DataFrame:
+    """The middle accounts of ``links`` as one array per id in ``key``, for the ids whose ``degree`` fits one tile."""
+    if graph.max_degree > joins.TILE_SIDE:
+        large = graph.degrees.where(F.col(degree) > joins.TILE_SIDE).select(F.col("user_id").alias(key))
+        links = lookup_join(links, *materialize_counted(large, "large"), [key], "left_anti")
+    return materialize(links.groupBy(key).agg(F.collect_list("middle").alias("middles")), "middles")
+
+
+def _search_go_betweens(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """Add ``via`` without holding any list in one row.
+
     The search starts from whichever is shorter, the candidate's list or the user's listers, and looks the other
     link up. An account with a huge list is therefore not expanded for everyone to whom it is recommended.
     """
@@ -74,6 +99,7 @@ def with_go_betweens(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     steps = graph.links.selectExpr(
         "stack(2, user_id, true, friend_id, friend_id, false, user_id) AS (start, forward, middle)"
     )
+    steps, _ = split_by_keys(steps, searches.selectExpr("explode(array(user_id, candidate)) AS start"), ["start"])
     halfway = _tile_searches(graph, searches).join(steps, searches, "forward").withColumns(
         {"start": F.when(F.col("forward"), user).otherwise(candidate), "forward": ~F.col("forward")}
     )

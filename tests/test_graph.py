@@ -10,11 +10,12 @@ from shoal.operators.graph import hubs, scoring
 from shoal.operators.graph.components import connected_components
 from shoal.operators.graph.hubs import Shortlisting
 from shoal.operators.graph.links import FriendGraph
+from shoal.operators.graph.paths import with_go_betweens
 from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import friends, friends_sql
 from tests import brute_force
-from tests.support import assert_matches_sql, delivery, run_sql, table, tuples
+from tests.support import assert_matches_sql, delivery, rows_shuffled, run_sql, table, tuples
 
 LISTS = "user_id string, friends array<string>"
 
@@ -123,6 +124,26 @@ def test_salted_and_tiled_plans_match_their_sql(spark, awkward_dir, low_limits,
     assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_explaining_a_pair_does_not_shuffle_a_row_per_friend(spark, no_broadcast):
+    users, middles = [f"u{number:02d}" for number in range(40)], [f"m{number:02d}" for number in range(30)]
+    graph = graph_of(spark, [*((user, middles) for user in users), *((middle, users) for middle in middles)])
+    pairs, found = [(user, candidate) for user in users for candidate in users if user != candidate], []
+    asked = table(spark, "user_id string, candidate string", [*pairs, ("u00", "m00"), ("u00", "unknown")])
+    assert rows_shuffled(spark, lambda: found.extend(tuples(with_go_betweens(graph, asked)))) < 5 * len(pairs)
+    assert found == [(*pair, middles) for pair in pairs]
+
+
+def test_long_and_short_lists_give_all_go_betweens(spark, low_limits):
+    lists, listed = lists_with_hubs(seed=4), {}
+    for user, entries in lists:
+        listed.setdefault(user, set()).update(entries)
+    ids = sorted(map(str, [*range(8), *range(95, 100), 149]))
+    pairs = [(user, candidate) for user in ids for candidate in ids]
+    expected = [(user, other, sorted(m for m in listed[other] if user in listed[m])) for user, other in pairs]
+    explained = with_go_betweens(graph_of(spark, lists), table(spark, "user_id string, candidate string", pairs))
+    assert tuples(explained) == [row for row in expected if row[2]]
+
+
 def test_contraction_follows_a_long_chain(spark):
     chain = [(f"c{number:03d}", [f"c{number + 1:03d}"]) for number in range(199)]
     lists = table(spark, LISTS, [*chain, ("x", ["y"]), ("alone", []), ("self", ["self"])])
