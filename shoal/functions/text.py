recommendation_refresh: send candidates to users as comma lists

Symptom: recommendation_refresh wrote and read 446 MB of shuffle for 5 MB of friend lists and deliveries.
Evidence: Its two rankings shuffled 112 and 116 MB, because every path carried an array offset, a padded id and its own weight.
Fix: Group an account's listers by weight inside the join's own partitions and send them as bounded comma lists; commas in ids are escaped.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1581 -> 1306 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8359 -> 6585 s, shuffle 51.17 -> 27.07 GB, spill 0.07 -> 0.05 GB, read 25.25 -> 24.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1554 -> 1225 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -50,6 +50,11 @@ def comma_tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ","), "")
 
 
+def escape_commas(text: Column | str) -> Column:
+    """The text with its commas and percent signs percent-encoded, so that it stays one token in a comma list."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C"))
+
+
 def integer_list(text: Column, element_type: str = "bigint") -> Column:
     """A JSON list of integers that all fit ``element_type``."""
     compact = F.regexp_replace(text, r"[\f\x0B]", "")

@@ -7,6 +7,7 @@ over its paths. Where every link is listed once from both ends, that is the numb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.functions.text import escape_commas, joined
 from shoal.operators import joins
 from shoal.operators.graph.links import FriendGraph
 from shoal.operators.joins import Tiling, lookup_join, split_by_keys
@@ -37,6 +38,21 @@ def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
     return Tiling.plan(lister_counts(graph).join(ends.groupBy("middle").count(), "middle", "left").fillna(0))
 
 
+def bundle_listers(links: DataFrame, size: int) -> DataFrame:
+    """Merge first links that differ only in their candidate into comma lists of at most ``size`` ``candidates``.
+
+    Paths are shuffled in this form, since an array would spend more bytes on offsets and padding than on short ids.
+    """
+    shared = [name for name in links.columns if name != "candidate"]
+    return (
+        links.where(F.col("candidate").isNotNull())
+        .groupBy(shared)
+        .agg(F.collect_list(escape_commas("candidate")).alias("listers"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("listers"), F.lit(size))))
+        .select(*shared, joined(F.slice("listers", "start", size)).alias("candidates"))
+    )
+
+
 def walk(graph: FriendGraph, ends: DataFrame) -> DataFrame:
     """One row for every path that finishes with one of the links in ``ends``."""
     return tiling_for(graph, ends).join(first_links(graph), ends)

@@ -1,8 +1,8 @@
 """Ranking each user's candidates over a given set of paths.
 
 There are far more paths than links, so paths do not become rows. A middle account's listers travel to each user it
-lists as arrays, and the task that holds the user counts and ranks them in one sort. A user with too many paths for
-one task is scored by an ordinary aggregation instead, which spreads over all tasks and can spill.
+lists as comma lists, and the task that holds the user counts and ranks them in one sort. A user with too many paths
+for one task is scored by an ordinary aggregation instead, which spreads over all tasks and can spill.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.kernels import held_back, top_totals, whole_groups
+from shoal.functions.text import escape_commas
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import add_up, first_links, lister_counts, strangers_only, tiling_for, walk
+from shoal.operators.graph.paths import (
+    add_up,
+    bundle_listers,
+    first_links,
+    lister_counts,
+    strangers_only,
+    tiling_for,
+    walk,
+)
 from shoal.operators.ranking import top_per_group
 from shoal.storage.scratch import materialize_measured
 
@@ -59,24 +68,16 @@ def _heavy_users(graph: FriendGraph, ends: DataFrame) -> DataFrame | None:
     return heavy if found["n"] else None
 
 
-def _lister_arrays(graph: FriendGraph) -> DataFrame:
-    """Each middle account's listers as ``candidates`` with their ``weights``, in arrays of bounded length."""
-    popular = graph.degrees.where(F.col("n_listed_by") > LISTERS_PER_ARRAY)
-    n_arrays = popular.selectExpr("user_id AS middle", f"ceil(n_listed_by / {LISTERS_PER_ARRAY}) AS n_arrays")
-    return (
-        graph.join(first_links(graph), n_arrays, "middle", how="left")
-        .groupBy("middle", F.expr("pmod(xxhash64(candidate), n_arrays)"))
-        .agg(F.expr("collect_list(struct(candidate, first_weight)) AS listers"))
-        .selectExpr("middle", "listers.candidate AS candidates", "listers.first_weight AS weights")
-    )
+def _lister_arrays(links: DataFrame) -> DataFrame:
+    """Each middle account's listers of one weight as ``candidates``, which a task splits into a bounded array."""
+    return bundle_listers(links, LISTERS_PER_ARRAY)
 
 
 def _rank_in_tasks(graph: FriendGraph, ends: DataFrame, listed: DataFrame, n: int, ties: Ties) -> DataFrame:
-    offered = tiling_for(graph, ends).join(_lister_arrays(graph), ends).drop("middle")
+    bundles = tiling_for(graph, ends).join(first_links(graph), ends, condense=_lister_arrays)
+    offered = bundles.selectExpr("user_id", "candidates", "first_weight * second_weight AS weight")
     # A weight of zero strikes a candidate out.
-    struck = listed.selectExpr(
-        "user_id", "array(friend_id) AS candidates", "array(0L) AS weights", "0L AS second_weight"
-    )
+    struck = listed.select("user_id", escape_commas("friend_id").alias("candidates"), F.lit(0).alias("weight"))
     shortest_first = ties is Ties.NUMBER_ASCENDING
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +89,17 @@ def _rank_in_tasks(graph: FriendGraph, ends: DataFrame, listed: DataFrame, n: in
 
 def _rank_users(batch: pa.RecordBatch, n: int, shortest_first: bool) -> pa.RecordBatch:
     """Rank a batch that holds all rows of its users. Candidates are numbered in the order that breaks ties."""
-    users, candidates = batch["user_id"].dictionary_encode(), batch["candidates"].flatten().dictionary_encode()
-    texts = pa.table({"text": candidates.dictionary, "length": pc.utf8_length(candidates.dictionary)})
+    listers = pc.split_pattern(batch["candidates"], ",")
+    users, candidates = batch["user_id"].dictionary_encode(), listers.flatten().dictionary_encode()
+    unescaped = pc.replace_substring(pc.replace_substring(candidates.dictionary, "%2C", ","), "%25", "%")
+    texts = pa.table({"text": unescaped, "length": pc.utf8_length(unescaped)})
     tie_order = [("length", "ascending"), ("text", "ascending")] if shortest_first else [("text", "descending")]
     in_order = pc.sort_indices(texts, tie_order).to_numpy()
-    names = candidates.dictionary.take(in_order)
+    names = unescaped.take(in_order)
 
-    row = batch["candidates"].value_parent_indices().to_numpy()
+    row = listers.value_parent_indices().to_numpy()
     user, candidate = users.indices.to_numpy()[row], np.argsort(in_order)[candidates.indices.to_numpy()]
-    weight = batch["weights"].flatten().to_numpy() * batch["second_weight"].to_numpy()[row]
+    weight = batch["weight"].to_numpy()[row]
     own_number = pc.index_in(users.dictionary, names).fill_null(-1).to_numpy()
     weight[candidate == own_number[user]] = 0
 

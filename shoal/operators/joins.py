@@ -4,7 +4,7 @@ Only narrow tables whose rows have been counted are broadcast on purpose. Everyt
 broadcasts a side while its size is under the session's threshold; these functions keep the shuffled case balanced.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -80,15 +80,23 @@ class Tiling:
         large = sizes.where(F.greatest(left, right) > TILE_SIDE).select(key, rows, columns, pairs)
         return cls(key, *_broadcast_loads(large.toDF(key, "_row", "_column", "_load")))
 
-    def join(self, left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
-        """Join the two sides. A left row is copied along one row of tiles and a right row along one column."""
+    def join(
+        self, left: DataFrame, right: DataFrame, *also_on: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Join the two sides. A left row is copied along one row of tiles and a right row along one column.
+
+        ``condense`` may group the left rows once they are in their tiles, which takes no further shuffle. It must
+        keep the join columns and any that tiling has added.
+        """
         tile = [self.key, *also_on]
         if self.large_keys is not None:
             left, right = self._deal(left, "_row", "_column"), self._deal(right, "_column", "_row")
             tile += ["_row", "_column"]
         tasks = max(shuffle_width(left.sparkSession), ceil(self.tiled_pairs / PAIRS_PER_TASK))
-        joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-        return joined.drop("_row", "_column")
+        left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+        if condense is not None:
+            left = condense(left)
+        return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
     def _deal(self, side: DataFrame, chosen: str, copied: str) -> DataFrame:
         sized = side.join(self.large_keys.drop("_load"), self.key, "left")

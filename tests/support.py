@@ -90,6 +90,11 @@ def rows_shuffled(spark, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def bytes_shuffled(spark, action: Callable[[], object]) -> int:
+    """How many bytes Spark writes to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
 def _stages_of(spark, action: Callable[[], object]) -> Iterator:
     context = spark.sparkContext._jsc.sc()
 

@@ -14,8 +14,9 @@ from shoal.operators.graph.paths import with_go_betweens
 from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import friends, friends_sql
+from shoal.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_matches_sql, delivery, rows_shuffled, run_sql, table, tuples
+from tests.support import assert_matches_sql, bytes_shuffled, delivery, rows_shuffled, run_sql, table, tuples
 
 LISTS = "user_id string, friends array<string>"
 
@@ -38,6 +39,31 @@ def lists_with_hubs(seed: int) -> list[tuple]:
     return [*lists, *((user, users[88:100]) for user in users[88:100]), ("149", users[8:])]
 
 
+def lists_with_odd_ids() -> list[tuple]:
+    """Made-up ids that look like separators or escapes, on repeated rows, with repeated entries and empty lists."""
+    chance, ids = random.Random(0), ["a", "b", "a,b", "a%2Cb", "a%252Cb", ",", "%", "%25", "&", " a", "", "\t", "é"]
+    lists = [(user, chance.choices(ids, k=3)) for user in ids]
+    return [*lists, *lists[:3], ("a", []), ("alone", [])]
+
+
+def random_lists(n_users: int, length: int) -> list[tuple]:
+    chance = random.Random(0)
+    users = list(map(str, chance.sample(range(100_000), n_users)))
+    return [(user, chance.sample(users, length)) for user in users]
+
+
+@pytest.fixture(scope="module")
+def odd_ids_dir(spark, tmp_path_factory) -> str:
+    """The odd ids as stored lists, with null and empty cells, and a made-up delivery for them."""
+    folder = tmp_path_factory.mktemp("odd-ids")
+    stored = [(user, ",".join(entries)) for user, entries in lists_with_odd_ids()]
+    stored += [(None, "a,b"), (None, None), ("b", None), ("alone", ",,")]
+    table(spark, SCHEMAS["friend_lists"], stored).write.parquet(f"{folder}/friend_lists.parquet")
+    lines = {1: "a,b\ta,a,%", 2: "%25\t", 3: "x,%2C\tb,é,a%2Cb", 4: "\ta", 5: ""}
+    delivery(spark, lines).write.parquet(f"{folder}/adjacency_lines.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def low_limits(monkeypatch, no_broadcast, set_conf):
     monkeypatch.setattr(joins, "HOT_ROWS", 40)
@@ -71,6 +97,29 @@ def test_a_directed_path_recommends_its_start_to_its_end(spark):
     assert tuples(recommend(graph_of(spark, [("w", ["m", "m"]), ("m", ["u", "u", "u"])]))) == [("u", 1, "w", 6)]
 
 
+@pytest.mark.parametrize("ties", Ties)
+def test_odd_ids_and_repeated_rows_are_ranked_exactly(spark, ties):
+    lists = lists_with_odd_ids()
+    expected = brute_force.recommendations(lists, 10, shortest_first=ties is Ties.NUMBER_ASCENDING)
+    assert tuples(recommend(graph_of(spark, lists), ties=ties)) == expected
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (friends.recommendation_refresh, friends_sql.RECOMMENDATION_REFRESH),
+    ],
+    ids=["refresh"],
+)
+def test_plans_on_odd_ids_and_null_cells_match_their_sql(spark, odd_ids_dir, plan, sql):
+    assert_matches_sql(plan(spark, odd_ids_dir), sql, odd_ids_dir)
+
+
+def test_ranking_shuffles_few_bytes_per_path(spark, no_broadcast):
+    graph = graph_of(spark, random_lists(3000, 10))
+    assert bytes_shuffled(spark, lambda: tuples(recommend(graph))) < 9 * graph.n_paths
+
+
 def test_hot_ids_and_heavy_users_get_exact_recommendations(spark, low_limits):
     lists = lists_with_hubs(seed=0)
     assert tuples(recommend(graph_of(spark, lists))) == brute_force.recommendations(lists, 10)
