recommendation_refresh: count links only where a list can repeat one

Symptom: recommendation_refresh still shuffled 322 MB for 5 MB of input.
Evidence: Each graph build shuffled every link (11 MB) to count repeats, which also scattered each user's links and made the later shuffles larger.
Fix: Aggregate only the lists of users with several rows or a repeated entry, picked out by the size-limited key filter. All other lists become links where they are read, for two more scans of the lists.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1581 -> 1306 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8359 -> 6585 s, shuffle 51.17 -> 27.07 GB, spill 0.07 -> 0.05 GB, read 25.25 -> 24.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1554 -> 1225 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -21,6 +21,17 @@ def count_links(entries: DataFrame) -> DataFrame:
     return entries.groupBy("user_id", "friend_id").agg(F.count("*").alias("times_listed"))
 
 
+def distinct_links(lists: DataFrame) -> DataFrame:
+    """One row per distinct link of the given lists, with the ``times_listed``.
+
+    Only a user with several rows or with a repeated entry can list a link twice, so the other lists are not shuffled.
+    """
+    has_repeats = F.size(F.array_distinct("friends")) < F.size("friends")
+    users = lists.groupBy("user_id").agg(((F.count("*") > 1) | F.bool_or(has_repeats)).alias("may_repeat"))
+    doubtful, clear = joins.split_by_keys(lists, users.where("may_repeat"), ["user_id"])
+    return count_links(listings(doubtful)).union(listings(clear).withColumn("times_listed", F.lit(1)))
+
+
 def changed_links(before: DataFrame, after: DataFrame) -> DataFrame:
     """The links, as ``user_id`` and ``friend_id``, that two tables of lists do not list equally often."""
     signed = listings(before).withColumn("sign", F.lit(-1)).union(listings(after).withColumn("sign", F.lit(1)))
@@ -110,7 +121,7 @@ class FriendGraph:
     @classmethod
     def as_listed(cls, lists: DataFrame) -> "FriendGraph":
         """The graph exactly as the lists give it: directed, with repeats and self-links."""
-        return cls.from_links(count_links(listings(lists)))
+        return cls.from_links(distinct_links(lists))
 
     @classmethod
     def confirmed(cls, lists: DataFrame) -> "FriendGraph":

@@ -15,6 +15,7 @@ from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import friends, friends_sql
 from shoal.sources.tables import SCHEMAS
+from shoal.storage.scratch import materialize
 from tests import brute_force
 from tests.support import assert_matches_sql, bytes_shuffled, delivery, rows_shuffled, run_sql, table, tuples
 
@@ -73,6 +74,28 @@ def low_limits(monkeypatch, no_broadcast, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
 
 
+def test_lists_without_repeats_are_not_shuffled_link_by_link(spark):
+    lists = random_lists(200, 100)
+    stored = materialize(table(spark, LISTS, [*lists, lists[0]]), "lists")
+    assert rows_shuffled(spark, lambda: FriendGraph.as_listed(stored)) < 10 * len(lists)
+
+
+def test_links_are_counted_over_repeated_rows_entries_and_nulls(spark):
+    repeated = [("a", ["b", "c"]), ("a", ["b"]), ("a", None), ("b", ["a", "c", "a"]), (None, ["a"]), (None, ["a"])]
+    graph = graph_of(spark, [*repeated, ("c", ["c", None]), ("d", [None, None]), ("e", []), ("f", None)])
+    assert dict(graph.links.dtypes)["times_listed"] == "bigint"
+    assert tuples(graph.links) == [
+        ("a", "b", 2),
+        ("a", "c", 1),
+        ("b", "a", 2),
+        ("b", "c", 1),
+        ("c", "c", 1),
+        ("c", None, 1),
+        ("d", None, 2),
+        (None, "a", 2),
+    ]
+
+
 def test_candidates_are_ranked_by_mutual_friends(spark):
     graph = graph_of(spark, both_ways("A-B A-C B-C B-D C-D D-E"))
     assert tuples(recommend(graph)) == [
