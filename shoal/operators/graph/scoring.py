recommendation_refresh: release split candidate lists before ranking

Symptom: While ranking, a Python worker held each batch's candidates twice, as comma lists and as split ids.
Evidence: The split ids stayed referenced until the batch was ranked, although only their codes are used.
Fix: Split and encode them in a function of their own, which returns only row numbers, codes and the distinct ids.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1581 -> 1306 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8359 -> 6585 s, shuffle 51.17 -> 27.07 GB, spill 0.07 -> 0.05 GB, read 25.25 -> 24.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1554 -> 1225 s, shuffle 6.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -87,17 +87,24 @@ def _rank_in_tasks(graph: FriendGraph, ends: DataFrame, listed: DataFrame, n: in
     return by_user.mapInArrow(rank, ", ".join(map(" ".join, _RANKED.items())))
 
 
+def _split_candidates(comma_lists: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The row number and the unescaped id of every entry. Only the distinct ids stay in memory as text."""
+    entries = pc.split_pattern(comma_lists, ",")
+    row = np.arange(len(entries), dtype=np.int32).repeat(entries.value_lengths().to_numpy())
+    escaped = entries.flatten().dictionary_encode()
+    ids = pc.replace_substring(pc.replace_substring(escaped.dictionary, "%2C", ","), "%25", "%")
+    return row, pa.DictionaryArray.from_arrays(escaped.indices, ids)
+
+
 def _rank_users(batch: pa.RecordBatch, n: int, shortest_first: bool) -> pa.RecordBatch:
     """Rank a batch that holds all rows of its users. Candidates are numbered in the order that breaks ties."""
-    listers = pc.split_pattern(batch["candidates"], ",")
-    users, candidates = batch["user_id"].dictionary_encode(), listers.flatten().dictionary_encode()
-    unescaped = pc.replace_substring(pc.replace_substring(candidates.dictionary, "%2C", ","), "%25", "%")
-    texts = pa.table({"text": unescaped, "length": pc.utf8_length(unescaped)})
+    users = batch["user_id"].dictionary_encode()
+    row, candidates = _split_candidates(batch["candidates"])
+    texts = pa.table({"text": candidates.dictionary, "length": pc.utf8_length(candidates.dictionary)})
     tie_order = [("length", "ascending"), ("text", "ascending")] if shortest_first else [("text", "descending")]
     in_order = pc.sort_indices(texts, tie_order).to_numpy()
-    names = unescaped.take(in_order)
+    names = candidates.dictionary.take(in_order)
 
-    row = listers.value_parent_indices().to_numpy()
     user, candidate = users.indices.to_numpy()[row], np.argsort(in_order)[candidates.indices.to_numpy()]
     weight = batch["weight"].to_numpy()[row]
     own_number = pc.index_in(users.dictionary, names).fill_null(-1).to_numpy()
