stream_friend_recommendations: drop unneeded rows before the joins

Symptom: stream_friend_recommendations wrote 268 MB and read 270 MB of shuffle for 5 MB of input.
Evidence: Each ranking shuffled all links and their counts (15 MB) just to find users with too many paths, and each batch shuffled all stored lists (9 MB) to find the replaced ones.
Fix: Apply the size-limited key filter first. Paths are counted only for large accounts and the users they list, and only lists that may have been replaced enter the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1445 -> 1421 s, shuffle 6.53 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.24 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 8623 -> 7039 s, shuffle 50.42 -> 26.32 GB, spill 0.07 -> 0.07 GB, read 24.91 -> 23.86 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1779 -> 987 s, shuffle 6.54 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.graph.links import FriendGraph, changed_links
 from shoal.operators.graph.recommend import TOP_N, affected_users, candidate_lists, recommend
+from shoal.operators.joins import split_by_keys
 from shoal.session import run_together
 from shoal.sources.adjacency import parse_adjacency_lines
 from shoal.sources.tables import LINE_RECENCY, QUARANTINED_LINES
@@ -58,7 +59,8 @@ class FriendStore:
         self.publish()
         reflected = self.recommendations.version
         sent = self.lists.changes(after=reflected)
-        replaced = self.lists.read(reflected).join(sent, "user_id", "left_semi")
+        doubtful, _ = split_by_keys(self.lists.read(reflected), sent, ["user_id"])
+        replaced = doubtful.join(sent, "user_id", "left_semi")
         graph, (changed, n_changed) = run_together(
             self.lists.spark,
             lambda: FriendGraph.as_listed(self.lists.read()),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.frames import union_all
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import PAIR, add_up, first_links, lister_counts, strangers_only, walk
+from shoal.operators.graph.paths import PAIR, add_up, ends_near_large, first_links, lister_counts, strangers_only, walk
 from shoal.operators.graph.scoring import Ties, best_candidates
 from shoal.operators.joins import hot_keys, salted_join
 from shoal.operators.ranking import list_by_rank, top_per_group
@@ -74,7 +74,7 @@ def _plan_chains(graph: FriendGraph, ends: DataFrame, settings: Shortlisting) ->
     A chain spares the paths through its hubs. In return the user shares the cost of ranking each of its prefixes,
     and every other path of the user is looked up once per hub.
     """
-    sized = graph.join(ends, lister_counts(graph), "middle")
+    sized = graph.join(ends_near_large(graph, ends, settings.min_listers), lister_counts(graph), "middle")
     from_hubs = sized.where(F.col("n_listed_by") > settings.min_listers)
     link = F.struct(F.col("middle").alias("hub"), F.col("second_weight").alias("hub_weight"))
     longest = (

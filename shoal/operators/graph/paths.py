@@ -31,6 +31,16 @@ def lister_counts(graph: FriendGraph) -> DataFrame:
     return graph.degrees.selectExpr("user_id AS middle", "n_listed_by")
 
 
+def ends_near_large(graph: FriendGraph, ends: DataFrame, degree: int) -> DataFrame:
+    """All ``ends`` of the users who have more than ``degree`` links in or out, or whom such an account lists.
+
+    They are found without shuffling any link, so all ends of some other users may be among them.
+    """
+    large = graph.degrees.where(F.greatest("n_lists", "n_listed_by") > degree).select("user_id")
+    from_large, _ = split_by_keys(ends, large.toDF("middle"), ["middle"])
+    return split_by_keys(ends, large.union(from_large.select("user_id")), ["user_id"])[0]
+
+
 def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
     """How to join the first links to ``ends``, which are some of the second links."""
     if graph.max_degree <= joins.TILE_SIDE:

@@ -10,10 +10,10 @@ from shoal.operators.graph import hubs, scoring
 from shoal.operators.graph.components import connected_components
 from shoal.operators.graph.hubs import Shortlisting
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import with_go_betweens
+from shoal.operators.graph.paths import second_links, with_go_betweens
 from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
-from shoal.plans import friends, friends_sql
+from shoal.plans import friends, friends_sql, streams
 from shoal.sources.tables import SCHEMAS
 from shoal.storage.scratch import materialize
 from tests import brute_force
@@ -131,8 +131,9 @@ def test_odd_ids_and_repeated_rows_are_ranked_exactly(spark, ties):
     ("plan", "sql"),
     [
         (friends.recommendation_refresh, friends_sql.RECOMMENDATION_REFRESH),
+        (streams.stream_friend_recommendations, friends_sql.CURRENT_CANDIDATE_LISTS),
     ],
-    ids=["refresh"],
+    ids=["refresh", "stream"],
 )
 def test_plans_on_odd_ids_and_null_cells_match_their_sql(spark, odd_ids_dir, plan, sql):
     assert_matches_sql(plan(spark, odd_ids_dir), sql, odd_ids_dir)
@@ -143,6 +144,17 @@ def test_ranking_shuffles_few_bytes_per_path(spark, no_broadcast):
     assert bytes_shuffled(spark, lambda: tuples(recommend(graph))) < 9 * graph.n_paths
 
 
+def test_heavy_users_are_found_without_shuffling_all_links(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(scoring, "MAX_PATHS_PER_USER", 2500)
+    ordinary, fans = random_lists(2000, 25), [f"fan{number}" for number in range(2501)]
+    popular = [(user, ["popular"]) for user, _ in ordinary[:120]]
+    behind_hub = [*((fan, ["hub"]) for fan in fans), ("hub", ["behind hub"])]
+    graph, found = graph_of(spark, [*ordinary, *popular, *behind_hub, ("long list", fans)]), []
+    n_shuffled = rows_shuffled(spark, lambda: found.extend(tuples(scoring._heavy_users(graph, second_links(graph)))))
+    assert [user for user, _ in found] == ["behind hub", "hub", "long list", "popular"]
+    assert n_shuffled < graph.links.count() / 2
+
+
 def test_hot_ids_and_heavy_users_get_exact_recommendations(spark, low_limits):
     lists = lists_with_hubs(seed=0)
     assert tuples(recommend(graph_of(spark, lists))) == brute_force.recommendations(lists, 10)
