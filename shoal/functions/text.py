candidate_mutual_counts: add up each user's paths in one task

Symptom: candidate_mutual_counts wrote and read 234 MB of shuffle for 3 MB of friend lists.
Evidence: One stage shuffled 17.7 million user and candidate rows (195 MB), because adding up paths before the shuffle merged hardly any.
Fix: Send listers in bundles to their user's partition, and expand them, add them up and drop known friends there. The partition count follows the number of paths; users with over a million paths are still spread by pair.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 667 s, shuffle 2.93 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 814 -> 369 MB; at 6 GB of input CPU 5322 -> 3773 s, shuffle 17.48 -> 10.64 GB, spill 0.43 -> 0.00 GB, read 2.73 -> 5.16 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 1015 -> 436 MB; with hot keys, at 1 GB of input CPU 1146 -> 1100 s, shuffle 2.93 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 814 -> 369 MB.

@@ -55,6 +55,11 @@ def escape_commas(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C"))
 
 
+def unescape_commas(text: Column | str) -> Column:
+    """The text as it was before ``escape_commas``."""
+    return F.replace(F.replace(text, F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%"))
+
+
 def integer_list(text: Column, element_type: str = "bigint") -> Column:
     """A JSON list of integers that all fit ``element_type``."""
     compact = F.regexp_replace(text, r"[\f\x0B]", "")

@@ -95,6 +95,7 @@ class FriendGraph:
     degrees: DataFrame
     """``user_id``, ``n_lists``, ``n_listed_by``: the distinct links from and to each linked id."""
     n_ids: int
+    n_links: int
     n_paths: float
     """The number of two-link paths."""
     max_degree: int
@@ -113,10 +114,11 @@ class FriendGraph:
             ),
             "degrees",
             n_ids=F.count("*"),
+            n_links=F.sum(lists),
             n_paths=F.sum(lists.cast("double") * listed_by),
             max_degree=F.max(F.greatest(lists, listed_by)),
         )
-        return cls(links, degrees, measured["n_ids"], measured["n_paths"] or 0.0, measured["max_degree"] or 0)
+        return cls(links, degrees, **{name: value or 0 for name, value in measured.items()})
 
     @classmethod
     def as_listed(cls, lists: DataFrame) -> "FriendGraph":

@@ -4,16 +4,22 @@ Each path scores the product of how often its two links are listed, and a candid
 over its paths. Where every link is listed once from both ends, that is the number of mutual friends.
 """
 
+from math import ceil, isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.functions.text import escape_commas, joined
+from shoal.functions.text import escape_commas, joined, unescape_commas
 from shoal.operators import joins
 from shoal.operators.graph.links import FriendGraph
 from shoal.operators.joins import Tiling, lookup_join, split_by_keys
-from shoal.storage.scratch import materialize, materialize_counted
+from shoal.session import shuffle_width
+from shoal.storage.scratch import materialize, materialize_counted, materialize_measured
 
 PAIR = ["user_id", "candidate"]
+LISTERS_PER_BUNDLE = 500
+# A task that scores whole users gets about this many paths and links.
+LOAD_PER_PART = 1_000_000
 
 
 def first_links(graph: FriendGraph) -> DataFrame:
@@ -41,6 +47,19 @@ def ends_near_large(graph: FriendGraph, ends: DataFrame, degree: int) -> DataFra
     return split_by_keys(ends, large.union(from_large.select("user_id")), ["user_id"])[0]
 
 
+def users_beyond(graph: FriendGraph, ends: DataFrame, limit: int) -> DataFrame | None:
+    """The users whose paths over ``ends`` and own list together number more than ``limit``, if there are any."""
+    if graph.max_degree * (graph.max_degree + 1) <= limit:
+        return None
+    # Accounts with at most d links each way give a user at most d * d paths and a list of d.
+    ends = ends_near_large(graph, ends, isqrt(limit) - 1)
+    paths = graph.join(ends, lister_counts(graph), "middle").selectExpr("user_id", "n_listed_by AS load")
+    loads = paths.union(graph.degrees.select("user_id", "n_lists"))
+    totals = loads.groupBy("user_id").agg(F.sum("load").alias("load"))
+    heavy, found = materialize_measured(totals.where(F.col("load") > limit), "heavy", n=F.count("*"))
+    return heavy if found["n"] else None
+
+
 def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
     """How to join the first links to ``ends``, which are some of the second links."""
     if graph.max_degree <= joins.TILE_SIDE:
@@ -48,7 +67,7 @@ def tiling_for(graph: FriendGraph, ends: DataFrame) -> Tiling:
     return Tiling.plan(lister_counts(graph).join(ends.groupBy("middle").count(), "middle", "left").fillna(0))
 
 
-def bundle_listers(links: DataFrame, size: int) -> DataFrame:
+def bundle_listers(links: DataFrame, size: int = LISTERS_PER_BUNDLE) -> DataFrame:
     """Merge first links that differ only in their candidate into comma lists of at most ``size`` ``candidates``.
 
     Paths are shuffled in this form, since an array would spend more bytes on offsets and padding than on short ids.
@@ -63,25 +82,55 @@ def bundle_listers(links: DataFrame, size: int) -> DataFrame:
     )
 
 
-def walk(graph: FriendGraph, ends: DataFrame) -> DataFrame:
-    """One row for every path that finishes with one of the links in ``ends``."""
-    return tiling_for(graph, ends).join(first_links(graph), ends)
+def walk(graph: FriendGraph, ends: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """One row for every path that finishes with one of the links in ``ends``.
+
+    With ``n_parts``, paths travel in bundles to their user's ``_part`` and only become rows there.
+    """
+    tiling, starts = tiling_for(graph, ends), first_links(graph)
+    if n_parts is None:
+        return tiling.join(split_by_keys(starts, ends, ["middle"])[0], ends)
+    bundles = _in_user_parts(tiling.join(starts, ends, condense=bundle_listers), n_parts)
+    paths = bundles.withColumn("candidate", F.explode(F.split("candidates", ","))).drop("candidates")
+    return paths.withColumn("candidate", unescape_commas("candidate"))
 
 
-def add_up(paths: DataFrame) -> DataFrame:
+def _in_user_parts(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Send each user's rows to one ``_part``. Groups and joins with that among their keys need no further shuffle."""
+    return rows.withColumn("_part", F.pmod(F.hash("user_id"), F.lit(n_parts))).repartitionById(n_parts, "_part")
+
+
+def add_up(paths: DataFrame, *also_by: str) -> DataFrame:
     """The ``mutual`` score that the given paths give each user and candidate."""
-    return paths.groupBy(PAIR).agg(F.sum(F.col("first_weight") * F.col("second_weight")).alias("mutual"))
+    return paths.groupBy(*PAIR, *also_by).agg(F.sum(F.col("first_weight") * F.col("second_weight")).alias("mutual"))
 
 
-def strangers_only(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """Drop the rows whose candidate is the user or is already on the user's list."""
-    listed = graph.links.select("user_id", F.col("friend_id").alias("candidate"))
-    return pairs.where(F.col("user_id") != F.col("candidate")).join(listed, PAIR, "left_anti")
+def strangers_only(graph: FriendGraph, pairs: DataFrame, *also_on: str, links: DataFrame | None = None) -> DataFrame:
+    """Drop the rows whose candidate is the user or is already on the user's list, by ``links`` or by the graph's."""
+    listed = (graph.links if links is None else links).selectExpr("user_id", "friend_id AS candidate", *also_on)
+    return pairs.where(F.col("user_id") != F.col("candidate")).join(listed, [*PAIR, *also_on], "left_anti")
 
 
 def candidate_scores(graph: FriendGraph) -> DataFrame:
-    """The ``mutual`` score of every candidate of every user. The work is proportional to the paths."""
-    return strangers_only(graph, add_up(walk(graph, second_links(graph))))
+    """The ``mutual`` score of every candidate of every user. The work is proportional to the paths.
+
+    A user is scored within one task. Only the paths of users who are too large for that are shuffled pair by pair.
+    """
+    ends = second_links(graph)
+    heavy = users_beyond(graph, ends, LOAD_PER_PART)
+    if heavy is None:
+        return _score_in_parts(graph, ends, graph.links)
+    light_ends, light_links = (graph.join(rows, heavy, "user_id", how="left_anti") for rows in (ends, graph.links))
+    heavy_paths = walk(graph, graph.join(ends, heavy, "user_id", how="left_semi"))
+    return _score_in_parts(graph, light_ends, light_links).unionByName(strangers_only(graph, add_up(heavy_paths)))
+
+
+def _score_in_parts(graph: FriendGraph, ends: DataFrame, links: DataFrame) -> DataFrame:
+    n_parts = max(shuffle_width(ends.sparkSession), ceil((graph.n_paths + graph.n_links) / LOAD_PER_PART))
+    scores = add_up(walk(graph, ends, n_parts), "_part")
+    # A part's links are bounded, and hashing them spares sorting its far more numerous pairs.
+    links = _in_user_parts(links, n_parts).hint("shuffle_hash")
+    return strangers_only(graph, scores, "_part", links=links).drop("_part")
 
 
 def with_go_betweens(graph: FriendGraph, pairs: DataFrame) -> DataFrame:

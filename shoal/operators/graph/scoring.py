@@ -7,7 +7,6 @@ for one task is scored by an ordinary aggregation instead, which spreads over al
 
 from collections.abc import Iterator
 from enum import Enum
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +20,13 @@ from shoal.operators.graph.links import FriendGraph
 from shoal.operators.graph.paths import (
     add_up,
     bundle_listers,
-    ends_near_large,
     first_links,
-    lister_counts,
     strangers_only,
     tiling_for,
+    users_beyond,
     walk,
 )
 from shoal.operators.ranking import top_per_group
-from shoal.storage.scratch import materialize_measured
 
 LISTERS_PER_ARRAY = 500
 MAX_PATHS_PER_USER = 1_000_000
@@ -61,15 +58,7 @@ def best_candidates(graph: FriendGraph, ends: DataFrame, n: int, ties: Ties) ->
 
 def _heavy_users(graph: FriendGraph, ends: DataFrame) -> DataFrame | None:
     """The users whose paths and own list together are too much for one task, if there are any."""
-    if graph.max_degree * (graph.max_degree + 1) <= MAX_PATHS_PER_USER:
-        return None
-    # Accounts with at most d links each way give a user at most d * d paths and a list of d.
-    ends = ends_near_large(graph, ends, isqrt(MAX_PATHS_PER_USER) - 1)
-    paths = graph.join(ends, lister_counts(graph), "middle").selectExpr("user_id", "n_listed_by AS load")
-    loads = paths.union(graph.degrees.select("user_id", "n_lists"))
-    totals = loads.groupBy("user_id").agg(F.sum("load").alias("load"))
-    heavy, found = materialize_measured(totals.where(F.col("load") > MAX_PATHS_PER_USER), "heavy", n=F.count("*"))
-    return heavy if found["n"] else None
+    return users_beyond(graph, ends, MAX_PATHS_PER_USER)
 
 
 def _lister_arrays(links: DataFrame) -> DataFrame:

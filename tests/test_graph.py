@@ -6,11 +6,11 @@ import pytest
 
 from shoal.jobs import friend_store
 from shoal.operators import joins
-from shoal.operators.graph import hubs, scoring
+from shoal.operators.graph import hubs, paths, scoring
 from shoal.operators.graph.components import connected_components
 from shoal.operators.graph.hubs import Shortlisting
 from shoal.operators.graph.links import FriendGraph
-from shoal.operators.graph.paths import second_links, with_go_betweens
+from shoal.operators.graph.paths import candidate_scores, second_links, with_go_betweens
 from shoal.operators.graph.recommend import recommend
 from shoal.operators.graph.scoring import Ties
 from shoal.plans import friends, friends_sql, streams
@@ -132,8 +132,9 @@ def test_odd_ids_and_repeated_rows_are_ranked_exactly(spark, ties):
     [
         (friends.recommendation_refresh, friends_sql.RECOMMENDATION_REFRESH),
         (streams.stream_friend_recommendations, friends_sql.CURRENT_CANDIDATE_LISTS),
+        (friends.candidate_mutual_counts, friends_sql.CANDIDATE_MUTUAL_COUNTS),
     ],
-    ids=["refresh", "stream"],
+    ids=["refresh", "stream", "candidates"],
 )
 def test_plans_on_odd_ids_and_null_cells_match_their_sql(spark, odd_ids_dir, plan, sql):
     assert_matches_sql(plan(spark, odd_ids_dir), sql, odd_ids_dir)
@@ -208,6 +209,20 @@ def test_salted_and_tiled_plans_match_their_sql(spark, awkward_dir, low_limits,
     assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_all_scores_are_found_without_shuffling_a_row_per_path(spark, no_broadcast):
+    graph = graph_of(spark, random_lists(1000, 20))
+    assert rows_shuffled(spark, lambda: candidate_scores(graph).toArrow()) < graph.n_paths / 4
+
+
+def test_all_scores_are_exact_for_light_and_heavy_users(spark, low_limits, monkeypatch):
+    monkeypatch.setattr(paths, "LOAD_PER_PART", 200)
+    lists = [*lists_with_hubs(seed=5), *lists_with_odd_ids()]
+    graph = graph_of(spark, [*lists, (None, ["0", "alone"]), ("0", [None]), ("1", None)])
+    assert 0 < paths.users_beyond(graph, second_links(graph), paths.LOAD_PER_PART).count() < graph.n_ids / 2
+    everybody = brute_force.recommendations(lists, graph.n_ids)
+    assert tuples(candidate_scores(graph)) == sorted((user, other, score) for user, _, other, score in everybody)
+
+
 def test_explaining_a_pair_does_not_shuffle_a_row_per_friend(spark, no_broadcast):
     users, middles = [f"u{number:02d}" for number in range(40)], [f"m{number:02d}" for number in range(30)]
     graph = graph_of(spark, [*((user, middles) for user in users), *((middle, users) for middle in middles)])
